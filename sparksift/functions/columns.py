@@ -26,6 +26,11 @@ def record(**fields: ColumnLike) -> Column:
     return F.struct(*aliased(fields))
 
 
+def key_text(keys: Iterable[str]) -> Column:
+    """A text that differs for any two combinations of key values."""
+    return F.to_json(F.struct(*keys), {"timestampFormat": "yyyyMMddHHmmssSSSSSS", "timeZone": "UTC"})
+
+
 def holds(condition: Column) -> Column:
     """Two-valued logic: a test on a missing value is false, so its negation is true."""
     return F.coalesce(condition, F.lit(False))

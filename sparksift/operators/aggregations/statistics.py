@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sparksift.functions import metrics
-from sparksift.functions.columns import ColumnLike, aliased
+from sparksift.functions.columns import ColumnLike, aliased, key_text
 from sparksift.plans.joins import join_on, lookup_join
 from sparksift.plans.quantiles import exact_percentiles
 from sparksift.plans.scratch import materialize
@@ -154,7 +154,7 @@ def scripted_metric(rows: DataFrame, fields: Sequence[str], by: Sequence[str], s
         result = pa.Table.from_pylist([values], arrow_outputs)
         return pa.table([*table.select(by).slice(0, 1).columns, *result.columns], [*by, *result.column_names])
 
-    bucket = F.to_json(F.struct(*by), {"timestampFormat": "yyyyMMddHHmmssSSSSSSX"}).alias("_bucket")
+    bucket = key_text(by).alias("_bucket")
     partial_schema = f"_bucket string, {StructType(list(keys)).add('_partial', 'binary').toDDL()}"
     scanned = rows.select(bucket, *dict.fromkeys([*by, *fields])).mapInArrow(scan, partial_schema)
     return scanned.groupBy("_bucket").applyInArrow(finish, StructType([*keys, *outputs]))

@@ -8,14 +8,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparksift.functions.columns import ColumnLike, NamedColumns, aliased, all_of
+from sparksift.functions.columns import ColumnLike, NamedColumns, aliased, all_of, key_text
 from sparksift.operators.search.query import QueryLike, matching
 from sparksift.sources.store import Store
 
 
 def entity_id(keys: Sequence[str]) -> Column:
     """An id that depends on the entity's keys alone."""
-    return F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), *keys)), 16, "0") for seed in (0, 1)))
+    return F.md5(key_text(keys))
 
 
 def transform_pivot(

@@ -115,7 +115,8 @@ def _nearest_in_block(block: pa.Table, units: np.ndarray, k: int) -> pa.Table:
     """Each point's nearest points in the block, itself included, with the other rows that lie at each."""
     spots = block["_point"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
     squares = np.zeros((len(block), len(block)))
-    for axis in ((spots - spots[0]) / units).T:
+    # A pair must get exactly the same distance in every block, or it would later count as two neighbours.
+    for axis in (spots / units).T:
         gaps = np.subtract.outer(axis, axis)
         squares += np.square(gaps, out=gaps)
     width = min(k + 1, len(block))
