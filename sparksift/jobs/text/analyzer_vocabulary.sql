@@ -1,9 +1,14 @@
-WITH analyzers(analyzer, pattern, lowers) AS (
-    VALUES ('standard', '[\p{L}\p{N}]+', true), ('simple', '\p{L}+', true), ('stop', '\p{L}+', true),
-        ('pattern', '[A-Za-z0-9_]+', true), ('whitespace', '[^\s\v]+', false), ('char_group', '[^\s\v,-]+', false),
-        ('simple_pattern', '[0-9]+', false), ('keyword', '(?s).+', false)
+WITH analyzed AS (
+    SELECT product_id, regexp_extract_all(lower(title), '[\p{L}\p{N}]+') AS standard,
+        regexp_extract_all(lower(title), '\p{L}+') AS simple, simple AS stop,
+        [lower(token) FOR token IN regexp_extract_all(title, '[A-Za-z0-9_]+')] AS pattern,
+        regexp_extract_all(title, '[^\s\v]+') AS whitespace, regexp_extract_all(title, '[^\s\v,-]+') AS char_group,
+        regexp_extract_all(title, '[0-9]+') AS simple_pattern, [title] AS keyword
+    FROM products
+), tokens AS (
+    SELECT analyzer, product_id, unnest(terms) AS term
+    FROM (UNPIVOT analyzed ON COLUMNS(* EXCLUDE (product_id)) INTO NAME analyzer VALUE terms)
 )
-SELECT analyzer, if(lowers, lower(token), token) AS term, count(DISTINCT product_id) AS df, count(*) AS ttf
-FROM (SELECT analyzer, lowers, product_id, unnest(regexp_extract_all(title, pattern)) AS token FROM products, analyzers)
-WHERE analyzer <> 'stop' OR lower(token) NOT IN (SELECT match_text FROM text_rules WHERE kind = 'stop')
-GROUP BY 1, 2
+SELECT analyzer, term, count(DISTINCT product_id) AS df, count(*) AS ttf FROM tokens
+WHERE term <> '' AND (analyzer <> 'stop' OR term NOT IN (SELECT match_text FROM text_rules WHERE kind = 'stop'))
+GROUP BY analyzer, term

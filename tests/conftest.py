@@ -8,14 +8,14 @@ from pathlib import Path
 import pytest
 
 from sparksift.session import start_session
-from tests.support import MadeUpShop
+from tests.support import LIKE_LARGE_TABLES, MadeUpShop, settings
 
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that whole jobs run on")
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark():
     session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
@@ -35,3 +35,9 @@ def shop(spark, tmp_path) -> MadeUpShop:
 @pytest.fixture
 def destination(tmp_path) -> str:
     return str(tmp_path / "destination")
+
+
+@pytest.fixture
+def like_large_tables(spark):
+    with settings(spark, LIKE_LARGE_TABLES):
+        yield

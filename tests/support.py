@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -14,7 +14,8 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,9 +32,9 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in Path(data_dir).glob("*.parquet"):
-            files = f"{table}/*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = f"{path}/*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
@@ -101,19 +102,39 @@ class MadeUpShop:
     def __init__(self, folder: Path):
         self.folder, self._files = str(folder), 0
 
-    def add(self, table: str, rows: list[dict]) -> str:
+    def add(self, name: str, rows: list[dict]) -> str:
         """Write one more file of a table, dated later than all before it, and return the shop's folder."""
         self._files += 1
-        file = Path(self.folder) / f"{table}.parquet" / f"{self._files:05d}.parquet"
+        file = Path(self.folder) / f"{name}.parquet" / f"{self._files:05d}.parquet"
         file.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))), file)
-        os.utime(file, (1_700_000_000 + self._files,) * 2)
+        hidden = file.with_name(f".{file.name}")
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))), hidden)
+        os.utime(hidden, (1_700_000_000 + self._files,) * 2)
+        hidden.rename(file)
         return self.folder
 
 
-def read_rows(data_dir: str, table: str) -> list[dict]:
-    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def read_frame(data_dir: str, table: str) -> pd.DataFrame:
-    return pq.read_table(f"{data_dir}/{table}.parquet").to_pandas()
+def read_frame(data_dir: str, name: str) -> pd.DataFrame:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pandas()
+
+
+def table(schema: str, rows: Iterable) -> DataFrame:
+    """A DataFrame of tuples, or of plain values if it has one column."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row if isinstance(row, tuple) else (row,))) for row in rows]
+    return SparkSession.active().createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def applied(function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+    """What a column function makes of each value."""
+    results = table(f"value {kind}", [(value,) for value in values]).select(function(F.col("value")))
+    return [plain(result) for result in results.toArrow()[0].to_pylist()]
+
+
+def assert_maps(function: Callable[[Column], Column], cases: dict) -> None:
+    """A column function turns each text among the keys into its value."""
+    assert dict(zip(cases, applied(function, cases))) == cases
