@@ -84,7 +84,7 @@ def term_count(terms: ColumnLike) -> Column:
 
 
 def occurrences(terms: ColumnLike, term: str | Column) -> Column:
-    return term_count(terms) - term_count(F.array_remove(terms, term))
+    return term_count(F.filter(terms, lambda found: found == term))
 
 
 def term_counts(terms: ColumnLike) -> Column:
@@ -153,8 +153,10 @@ def shingles(terms: ColumnLike, size: int) -> Column:
     """Every run of `size` consecutive terms, joined with spaces, in text order."""
 
     def runs(words: Column) -> Column:
-        starts = counting(1, term_count(words) - (size - 1))
-        return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, size)))
+        def ending_in(last: Column, start: Column) -> Column:
+            return F.concat_ws(" ", *(F.get(words, start + step) for step in range(size - 1)), last)
+
+        return F.transform(F.slice(words, size, F.array_size(words)), ending_in)
 
     return let(as_column(terms), runs)
 

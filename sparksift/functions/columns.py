@@ -91,6 +91,6 @@ def let(value: Column, body) -> Column:
     """`body(value)` with `value` evaluated once.
 
     Spark does not share subexpressions inside lambdas, so a costly array that a lambda mentions would be
-    rebuilt for every element.
+    rebuilt for every element. A fold over nothing just hands its start to its last step.
     """
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))

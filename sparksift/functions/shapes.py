@@ -18,8 +18,6 @@ _TOLERANCE = 1e-12
 # Up to this many edges are written out as plain arithmetic, which Spark compiles; loops it interprets.
 _MAX_UNROLLED_EDGES = 12
 
-_Edge = Column | dict[str, float]
-
 
 def ring(corners: Sequence[tuple[float, float]]) -> Column:
     """A ring of points from (lon, lat) pairs."""
@@ -42,17 +40,17 @@ def outline(corners: ColumnLike) -> Column:
     return F.zip_with(corners, following, edge)
 
 
-def _fixed_edges(corners: Sequence[tuple[float, float]]) -> list[_Edge]:
-    return [
-        {"x": float(x), "y": float(y), "dx": float(end_x - x), "dy": float(end_y - y), "end_y": float(end_y)}
-        for (x, y), (end_x, end_y) in zip(corners, [*corners[1:], corners[0]])
-    ]
+def _sides(corners: Sequence[tuple[float, float]]):
+    return zip(corners, [*corners[1:], corners[0]])
 
 
 def fixed_outline(corners: Sequence[tuple[float, float]]) -> Column:
     """The edges of a polygon of (lon, lat) pairs, as a constant."""
-    edges = (", ".join(f"{value}D AS {name}" for name, value in edge.items()) for edge in _fixed_edges(corners))
-    return F.array(*(F.expr(f"struct({edge})") for edge in edges))
+    edges = (
+        f"struct({x}D AS x, {y}D AS y, {end_x - x}D AS dx, {end_y - y}D AS dy, {end_y}D AS end_y)"
+        for (x, y), (end_x, end_y) in _sides(corners)
+    )
+    return F.expr(f"array({', '.join(edges)})")
 
 
 def envelope(corners: ColumnLike) -> Column:
@@ -65,18 +63,18 @@ def envelopes_meet(first: Column, second: Column) -> Column:
     return across & (first["bottom"] <= second["top"]) & (second["bottom"] <= first["top"])
 
 
-def _turn(edge: _Edge, x: Column, y: Column) -> Column:
+def _turn(edge: Column, x: Column, y: Column) -> Column:
     """Positive if the point is left of the edge, negative if it is right of it."""
     return edge["dx"] * (y - edge["y"]) - edge["dy"] * (x - edge["x"])
 
 
-def _touches(edge: _Edge, x: Column, y: Column) -> Column:
+def _touches(edge: Column, x: Column, y: Column) -> Column:
     dx, dy, east, north = edge["dx"], edge["dy"], x - edge["x"], y - edge["y"]
     on_line = F.abs(dx * north - dy * east) <= _TOLERANCE * F.hypot(dx, dy)
     return (east * (east - dx) + north * (north - dy) <= 0) & on_line
 
 
-def _is_crossed(edge: _Edge, x: Column, y: Column) -> Column:
+def _is_crossed(edge: Column, x: Column, y: Column) -> Column:
     """Whether a ray from the point to the east crosses the edge. Inside a ring, an odd number are."""
     rises = y < edge["end_y"]
     return ((y < edge["y"]) != rises) & ((_turn(edge, x, y) > 0) == rises)
@@ -108,9 +106,15 @@ def in_fixed_polygon(place: ColumnLike, corners: Sequence[tuple[float, float]])
     nearby = in_box(place, max(lats), min(lons), min(lats), max(lons))
     if len(corners) > _MAX_UNROLLED_EDGES:
         return nearby & in_polygon(place, fixed_outline(corners))
-    edges, (y, x) = _fixed_edges(corners), coordinates(place)
-    is_inside = count_true(_is_crossed(edge, x, y) for edge in edges) % 2 == 1
-    return nearby & (is_inside | any_of(_touches(edge, x, y) for edge in edges))
+    (y, x), crossed, touched = coordinates(place), [], []
+    for (x1, y1), (x2, y2) in _sides(corners):
+        if y1 == y2:
+            touched.append((y == y1) & x.between(min(x1, x2), max(x1, x2)))
+        else:
+            east_of_side = x - (y - y1) * ((x2 - x1) / (y2 - y1)) - x1
+            crossed.append(((y < y1) != (y < y2)) & (east_of_side < 0))
+            touched.append(y.between(min(y1, y2), max(y1, y2)) & (F.abs(east_of_side) <= _TOLERANCE))
+    return nearby & ((count_true(crossed) % 2 == 1) | any_of(touched))
 
 
 def _meetings(edge: Column, others: ColumnLike) -> Column:

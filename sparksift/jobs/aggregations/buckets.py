@@ -173,3 +173,13 @@ def parent_child_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "parent": relations.parent_buckets(*family, "stars", *measures).withColumn("key", F.col("key").cast("string")),
     }
     return union_labelled("direction", directions).withColumnRenamed("key", "bucket_key")
+
+
+def top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most used tags of each department, each with its three most popular products."""
+    products = Shop(spark, data_dir).table("products").dropna(subset="department")
+    tags = buckets.terms_buckets(products, "tags", 5, by=["department"], missing="untagged")
+    tagged = buckets.per_value(products, "tags", missing="untagged")
+    return buckets.top_hits(tagged, tags, ["department", "key"], MOST_POPULAR_FIRST, 3).selectExpr(
+        "department", "rank", "key AS tag", "doc_count", "hit_rank", "product_id", "popularity"
+    )

@@ -90,3 +90,9 @@ def scripted_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.scripted_metric(
         Shop(spark, data_dir).table("web_requests"), ["status", "bytes_sent"], ["service"], script
     )
+
+
+def exact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each service's latency percentiles and median absolute deviation exactly, counting copies once."""
+    requests = Shop(spark, data_dir).requests("service", "duration_ms")
+    return statistics.exact_distribution(requests, "duration_ms", ["service"], {"p95": 95, "p99": 99})

@@ -71,7 +71,7 @@ def update_by_query(spark: SparkSession, data_dir: str, destination: str | None
 
 def delete_by_query(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Purge old requests and those of two networks, canaries excepted, and count what is left per service."""
-    requests = Shop(spark, data_dir).on_all_cores("web_requests")
+    requests = Shop(spark, data_dir).table("web_requests")
     unwanted = boolean(
         should=[in_range("ts", lt=utc("2024-03-18")), in_networks("client_ip", "172.16.0.0/12", "2001:db8:100::/42")],
         must_not=[term("tags", "canary")],

@@ -34,7 +34,7 @@ def shape_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_geo_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the customers' home locations, whatever their notation, and flag the unreadable ones."""
-    return with_once(Shop(spark, data_dir).table("accounts"), {"home": geo.parse_point("home")}).select(
+    return with_once(Shop(spark, data_dir).on_all_cores("accounts"), {"home": geo.parse_point("home")}).select(
         "account_id", "home.*"
     )
 

@@ -120,5 +120,4 @@ def ingest_audit_json(spark: SparkSession, data_dir: str, destination: str | Non
 
 def find_log_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a format, time format, field mapping and ingest steps for each dataset of raw lines."""
-    lines = Shop(spark, data_dir).on_all_cores("log_lines").select("line_id", "dataset", "message").distinct()
-    return find_structure(lines, "line_id", "dataset", "message")
+    return find_structure(Shop(spark, data_dir).log_lines(), "line_id", "dataset", "message")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparksift.functions.columns import total
 from sparksift.jobs.shop import Shop, or_scratch
 from sparksift.operators.aggregations.transform import transform_pivot
-from sparksift.operators.ml import language, outliers, profile
+from sparksift.operators.ml import evaluation, language, outliers, profile
 from sparksift.operators.ml.training import train_and_predict
 from sparksift.operators.ml.trees import Node, TreeEnsemble
 from sparksift.plans.ranking import with_rank
@@ -113,4 +113,11 @@ def identify_language(spark: SparkSession, data_dir: str, destination: str | Non
 def profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the request log's fields as if they were untyped text."""
     fields = ["client_ip", "session_id", "email", "service", "http_method", "url", "status", "bytes_sent", "agent"]
-    return profile.profile_fields(Shop(spark, data_dir).on_all_cores("web_requests"), fields)
+    return profile.profile_fields(Shop(spark, data_dir).table("web_requests"), fields)
+
+
+def evaluate_languages(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Measure precision and recall per language on the documents that `identify_language` did not learn from."""
+    labels = Shop(spark, data_dir).table("documents").select("doc_id", "lang")
+    held_out = identify_language(spark, data_dir, destination).where("NOT is_training").join(labels, "doc_id")
+    return evaluation.evaluate_classes(held_out, "lang", "predicted_lang").withColumnRenamed("label", "lang")

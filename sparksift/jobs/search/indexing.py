@@ -42,3 +42,11 @@ def maintain_search_index(
 
     firsts = index.postings().groupBy("term").agg(F.min("product_id").alias("first_product_id"))
     return index.term_statistics().drop("field").join(firsts, "term")
+
+
+def search_stored_index(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Answer the saved searches from the title index at the destination, building it first if there is none."""
+    shop, index = Shop(spark, data_dir), SearchIndex(spark, or_scratch(spark, destination))
+    if not index.is_built:
+        index.build(shop.on_all_cores("products"), "product_id", ["title"])
+    return index.search("title", shop.searches())

@@ -9,10 +9,10 @@ from sparksift.functions import scoring, spans
 from sparksift.functions.columns import aliased
 from sparksift.functions.times import utc
 from sparksift.jobs.shop import Shop
-from sparksift.operators.search import compound, requests
-from sparksift.operators.search.full_text import common_terms, match, multi_match, split_by_frequency
+from sparksift.operators.search import compound, full_text, requests
+from sparksift.operators.search.full_text import match, multi_match
 from sparksift.operators.search.highlight import highlight
-from sparksift.operators.search.query import Corpus, with_scores
+from sparksift.operators.search.query import Corpus, count, with_scores
 from sparksift.operators.search.term_level import in_range, term
 from sparksift.plans.projection import union_labelled, with_once
 
@@ -51,8 +51,8 @@ def common_terms_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search with a wordy query, letting only its rare words select products."""
     query = "description", "the granite bucket with a frame", 0.1
     corpus = Corpus(Shop(spark, data_dir).on_all_cores("products"))
-    clause = corpus.clause(common_terms(*query))
-    rare, frequent = split_by_frequency(corpus, *query)
+    clause = corpus.clause(full_text.common_terms(*query))
+    rare, frequent = full_text.split_by_frequency(corpus, *query)
     columns = {"rare_terms": rare, "frequent_terms": frequent, "score": clause.score}
     return corpus.select(*aliased(columns), where=clause.matches).select("product_id", *columns)
 
@@ -142,3 +142,21 @@ def highlight_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark complaint words in reviews, and cut a snippet around the first."""
     marked = highlight(Shop(spark, data_dir).on_all_cores("reviews"), "body", "broken refund battery life")
     return marked.select("review_id", "matches", "highlighted", "snippet")
+
+
+def count_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the matches of one query of each kind, in a single scan and without scoring any."""
+    bargain = compound.boolean(filters=[term("offers.in_stock", True), in_range("offers.price", lt=20)])
+    queries = {
+        "most_words": match("description", "oak copper kettle lamp", minimum_should_match="50%"),
+        "phrase": full_text.match_phrase("description", "stainless steel"),
+        "sloppy_phrase": full_text.match_phrase("description", "easy clean", slop=1),
+        "phrase_prefix": full_text.match_phrase_prefix("title", "steel la"),
+        "bool_prefix": full_text.match_bool_prefix("title", "oak ta", "and"),
+        "fuzzy": full_text.fuzzy("title", "lmap"),
+        "early_span": full_text.positional(
+            "description", lambda terms: spans.ending_by(spans.of_terms(terms, "steel"), 5)
+        ),
+        "nested": compound.nested("offers", bargain),
+    }
+    return count(Shop(spark, data_dir).on_all_cores("products"), queries)

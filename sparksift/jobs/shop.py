@@ -82,9 +82,11 @@ class Shop:
         """Each request once, with its id and these columns. Copies are alike in every column."""
         return self.table("web_requests").select("request_id", *columns).distinct()
 
-    def log_lines(self, dataset: str) -> DataFrame:
-        """Each line of one dataset once."""
-        return self.table("log_lines").where(F.col("dataset") == dataset).drop("dataset").distinct()
+    def log_lines(self, dataset: str | None = None) -> DataFrame:
+        """Each line once, of one dataset or of all."""
+        lines = self.table("log_lines")
+        chosen = lines.where(F.col("dataset") == dataset) if dataset else lines
+        return spread(chosen.distinct(), "line_id", lines)
 
     def actions(self, *operations: str) -> DataFrame:
         """The write feed's actions of these kinds that name a product."""

@@ -17,9 +17,10 @@ from sparksift.functions.columns import ColumnLike, NamedColumns, aliased, all_o
 from sparksift.functions.geo import Geohash, MapTiles, is_in_range
 from sparksift.functions.patterns import fits
 from sparksift.operators.search.paging import SortKey, ordering, page, sorts_after
+from sparksift.plans.joins import join_on
 from sparksift.plans.projection import union_all
 from sparksift.plans.ranking import top_rows, with_rank
-from sparksift.plans.scratch import materialize
+from sparksift.plans.scratch import checkpointed, materialize
 
 # A tree may keep this many buckets, which bounds what its levels broadcast.
 MAX_TREE_BUCKETS = 10_000
@@ -61,6 +62,11 @@ def terms_buckets(
     return top_rows(kept, ranking, size or 2**31 - 1, by)
 
 
+def top_hits(rows: DataFrame, buckets: DataFrame, by: Sequence[str], sort: Sequence[SortKey], size: int) -> DataFrame:
+    """Each of the buckets with its first `size` rows, which `hit_rank` numbers."""
+    return join_on(buckets, top_rows(rows, ordering(sort), size, by, "hit_rank"), by, null_safe=True)
+
+
 def rare_terms(rows: DataFrame, field: str, max_doc_count: int = 1, metrics: NamedColumns | None = None) -> DataFrame:
     """All values that at most `max_doc_count` documents hold."""
     return aggregate(per_value(rows, field), ["key"], metrics).where(F.col("doc_count") <= max_doc_count)
@@ -101,7 +107,7 @@ def terms_tree(
         best = best.join(F.broadcast(valued), parents) if parents else best.withColumn("_valued", valued.scalar())
         others = F.col("_valued") - F.sum("doc_count").over(Window.partitionBy(*parents))
         best = best.withColumns({"depth": F.lit(depth + 1), "other_count": others}).drop("_valued")
-        kept.append(best if level is levels[-1] else materialize(best))
+        kept.append(best if level is levels[-1] else checkpointed(best))
     return union_all(kept).select("depth", *fields, "rank", "doc_count", *sums, "other_count")
 
 

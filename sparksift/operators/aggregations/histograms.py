@@ -14,7 +14,7 @@ from sparksift.functions.columns import NamedColumns
 from sparksift.functions.times import Interval
 from sparksift.operators.aggregations.buckets import aggregate
 from sparksift.plans.projection import union_labelled
-from sparksift.plans.scratch import materialize
+from sparksift.plans.scratch import checkpointed
 
 # The intervals that `auto_date_histogram` chooses from. The first divides all the others.
 INTERVAL_LADDER = ("1m", "5m", "30m", "1h", "3h", "12h", "1d", "week", "month", "year")
@@ -68,7 +68,7 @@ def auto_date_histogram(
 ) -> DataFrame:
     """For each `budget`, the counts under the finest `chosen_interval` that needs no more buckets than that."""
     intervals = [Interval(unit, zone) for unit in ladder]
-    finest = materialize(date_histogram(rows, time, intervals[0], keep_empty=False))
+    finest = checkpointed(date_histogram(rows, time, intervals[0], keep_empty=False))
     ends = finest.agg(F.min("bucket_start").alias("first"), F.max("bucket_start").alias("last"))
     extents = ends.select(*(F.transform(F.array("first", "last"), interval.number) for interval in intervals)).first()
 
@@ -105,7 +105,7 @@ def histogram(
     values, several = field_values(rows.schema, field)
     numbers = F.transform(F.array_compact(values if several else F.array(values)), number)
     keyed = rows.select("*", F.inline(term_counts(numbers)).alias("bucket", "_values"))
-    buckets = materialize(aggregate(keyed, ["bucket"], {"value_count": F.sum("_values"), **(metrics or {})}))
+    buckets = checkpointed(aggregate(keyed, ["bucket"], {"value_count": F.sum("_values"), **(metrics or {})}))
 
     occupied = buckets.agg(F.min("bucket"), F.max("bucket")).first()
     ends = (

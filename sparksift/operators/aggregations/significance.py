@@ -16,9 +16,9 @@ from sparksift.operators.text.duplicates import repeated_positions
 from sparksift.operators.text.texts import Texts
 from sparksift.operators.text.vocabulary import document_frequencies
 from sparksift.plans.joins import lookup_join
-from sparksift.plans.projection import union_all
+from sparksift.plans.projection import union_all, with_once
 from sparksift.plans.ranking import top_rows
-from sparksift.plans.scratch import materialize
+from sparksift.plans.scratch import checkpointed, materialize
 
 _SEED = ""
 
@@ -115,10 +115,10 @@ def explore_graph(
             counts = counts.join(F.broadcast(union_all(found).select("term")), "term", "left_anti")
         compared = counts.join(background, "term").withColumn("bg_size", bg_size)
         best = _most_significant(compared, ["source"], heuristic, size, min_doc_count)
-        found.append(materialize(best.withColumn("hop", F.lit(hop))))
+        found.append(checkpointed(best.withColumn("hop", F.lit(hop))))
 
         frontier = found[-1].selectExpr("term AS source", "bg_count AS size").distinct()
-        held = rows.select(terms.alias("_terms")).select("_terms", F.explode("_terms").alias("source"))
+        held = with_once(rows, {"_terms": terms}).select("_terms", F.explode("_terms").alias("source"))
         sources = held.join(F.broadcast(frontier), "source")
 
     links = union_all(found).selectExpr("hop", "source", "term AS target", "doc_count", "score AS weight")

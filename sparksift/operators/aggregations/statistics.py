@@ -18,18 +18,20 @@ from sparksift.functions import metrics
 from sparksift.functions.columns import ColumnLike, aliased, key_text
 from sparksift.plans.joins import join_on, lookup_join
 from sparksift.plans.quantiles import exact_percentiles
-from sparksift.plans.scratch import materialize
+from sparksift.plans.scratch import checkpointed
 
 # A task passes on its partial states when it holds more than this many.
 _MAX_OPEN_STATES = 10_000
 
 
-def median_absolute_deviation(rows: DataFrame, field: str, by: Sequence[str]) -> DataFrame:
-    """Per bucket with values: `value_count`, the exact `median`, and `mad`, the median distance from it."""
-    counted = materialize(rows.groupBy(*by, field).count())
-    medians = materialize(exact_percentiles(counted, field, {"median": 50}, by, "count"))
-    centered = lookup_join(counted, medians.drop("value_count"), by, spread_by=field, null_safe=True)
-    return exact_percentiles(centered, F.abs(F.col(field) - F.col("median")), {"mad": 50}, [*by, "median"], "count")
+def exact_distribution(
+    rows: DataFrame, field: str, by: Sequence[str], percents: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Per bucket with values, exactly: `median`, any other percentiles, and `mad`, the median distance from it."""
+    counted, wanted = checkpointed(rows.groupBy(*by, field).count()), {"median": 50, **(percents or {})}
+    found = exact_percentiles(counted, field, wanted, by, "count").drop("value_count")
+    centered = lookup_join(counted, found, by, spread_by=field, null_safe=True)
+    return exact_percentiles(centered, F.abs(F.col(field) - F.col("median")), {"mad": 50}, [*by, *wanted], "count")
 
 
 def approx_distribution(
@@ -49,7 +51,7 @@ def approx_distribution(
         *aliased(shares),
     )
     found = {name: F.get("_found", place) for place, name in enumerate(["_median", *percents])}
-    summary = materialize(sketched.select(*by, "value_count", *aliased(found), *shares))
+    summary = checkpointed(sketched.select(*by, "value_count", *aliased(found), *shares))
     centered = lookup_join(valued, summary.select(*by, "_median"), by, spread_by=id_column, null_safe=True)
     deviation = metrics.approx_percentiles(F.abs(F.col(field) - F.col("_median")), [50])[0]
     return join_on(summary.drop("_median"), centered.groupBy(*by).agg(deviation.alias("mad")), by, null_safe=True)

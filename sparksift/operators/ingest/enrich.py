@@ -18,7 +18,7 @@ from sparksift.operators.search.expansion import starting_with
 from sparksift.plans.joins import lookup_join
 from sparksift.plans.projection import with_once
 from sparksift.plans.ranking import top_rows
-from sparksift.plans.scratch import materialize
+from sparksift.plans.scratch import checkpointed
 from sparksift.sources.store import Store
 
 MAX_MATCHES = 128
@@ -72,7 +72,7 @@ def locate_addresses(addresses: DataFrame, field: str, networks: DataFrame) -> D
 
 def enrich_ip(rows: DataFrame, id_column: str, field: str, networks: DataFrame) -> DataFrame:
     """Add the struct `network` as `locate_addresses` finds it."""
-    return lookup_join(rows, materialize(locate_addresses(rows, field, networks)), [field], "left", spread_by=id_column)
+    return lookup_join(rows, locate_addresses(rows, field, networks), [field], "left", spread_by=id_column)
 
 
 def enrich_user_agent(rows: DataFrame, id_column: str, field: str, rules: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def enrich_user_agent(rows: DataFrame, id_column: str, field: str, rules: DataFr
     outcomes = [found for found in map(outcome, _ordered_rules(rules)) if found is not None]
     headers = rows.select(field).dropna().distinct()
     clients = headers.withColumn("_client", F.coalesce(*outcomes, _client(None, "Other", F.lit(None))))
-    joined = lookup_join(rows, materialize(clients), [field], "left", spread_by=id_column)
+    joined = lookup_join(rows, clients, [field], "left", spread_by=id_column)
     return joined.select(*rows.columns, "_client.*")
 
 
@@ -123,7 +123,7 @@ def zones_of_places(places: DataFrame, field: str, zones: DataFrame, details: Se
     `radius_m`. Each zone is filed in the grid whose cells are about a quarter of its size, so it takes few
     cells however large it is. Points are joined to their cell in each grid in use and then tested exactly.
     """
-    shaped = materialize(_shaped(zones, details))
+    shaped = checkpointed(_shaped(zones, details))
     lat, lon = geo.coordinates(field)
     box, level = F.col("_box"), F.col("_level")
 
@@ -184,4 +184,4 @@ def enrich_geo(rows: DataFrame, id_column: str, field: str, zones: DataFrame, de
     """Add `zone_count`, and as the struct `zone` the containing zone that sorts first by its `details`."""
     found = zones_of_places(rows, field, zones, details).groupBy(field)
     summary = found.agg(F.count("*").cast("int").alias("zone_count"), F.min("zone").alias("zone"))
-    return lookup_join(rows, materialize(summary), [field], "left", spread_by=id_column).fillna({"zone_count": 0})
+    return lookup_join(rows, summary, [field], "left", spread_by=id_column).fillna({"zone_count": 0})

@@ -14,7 +14,7 @@ from sparksift.operators.ingest import processors
 from sparksift.operators.ingest.steps import Step
 from sparksift.plans.joins import join_on, lookup_join
 from sparksift.plans.projection import with_once
-from sparksift.plans.scratch import materialize
+from sparksift.plans.scratch import checkpointed, materialize
 
 # Time formats that are recognized, with the shape of their values.
 TIME_FORMATS = {
@@ -44,7 +44,7 @@ def find_structure(lines: DataFrame, id_column: str, dataset: str, text: str) ->
     """
     line = F.col(text)
     voted = materialize(lines.where(F.trim(line) != "").select(id_column, dataset, text, _format(line).alias("format")))
-    formats = materialize(
+    formats = checkpointed(
         voted.groupBy(dataset, "format")
         .count()
         .groupBy(dataset)

@@ -18,7 +18,7 @@ from sparksift.operators.ml.baseline import Baseline, Rule, advance_series, buck
 from sparksift.plans.joins import lookup_join
 from sparksift.plans.projection import union_all
 from sparksift.plans.quantiles import exact_percentiles
-from sparksift.plans.scratch import materialize
+from sparksift.plans.scratch import checkpointed, materialize
 from sparksift.sources.store import Store
 
 # Detector functions: the aggregate of a bucket, the scale of its noise, and whether an empty bucket means 0.
@@ -179,8 +179,8 @@ def explain_overall_buckets(
 
     `events` has the entity, `bucket_start` and `contributor` of the raw rows behind the records.
     """
-    records = materialize(records)
-    overall = materialize(overall_buckets(records, interval, entity, top_n))
+    records = checkpointed(records)
+    overall = checkpointed(overall_buckets(records, interval, entity, top_n))
     strongest_first = F.sort_array(F.collect_list(record(lowness=-F.col("score"), entity=entity)))["entity"]
     ranked = (
         influencers(records, interval, entity, min_influence)

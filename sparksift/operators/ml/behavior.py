@@ -9,8 +9,9 @@ from sparksift.functions import geo
 from sparksift.functions.columns import ColumnLike, holds, score_key
 from sparksift.functions.metrics import most_frequent
 from sparksift.functions.times import HOUR, Interval
-from sparksift.operators.aggregations.statistics import character_stats, median_absolute_deviation
+from sparksift.operators.aggregations.statistics import character_stats, exact_distribution
 from sparksift.plans.joins import lookup_join
+from sparksift.plans.partitions import before_fan_out
 from sparksift.plans.quantiles import exact_percentiles
 from sparksift.plans.scratch import materialize
 
@@ -26,7 +27,7 @@ def population_anomalies(
     keys = [entity, bucket.floor(time).alias("bucket_start")]
     measured = rows.dropna(subset=[time, entity]).groupBy(*keys).agg(metric.alias("actual")).dropna(subset="actual")
     actuals = materialize(measured).withColumn("_period", population.number("bucket_start"))
-    norms = materialize(median_absolute_deviation(actuals, "actual", ["_period"]))
+    norms = exact_distribution(actuals, "actual", ["_period"])
     compared = lookup_join(actuals, norms, ["_period"], spread_by=entity).selectExpr(
         entity, "bucket_start", "actual", "median AS typical", "mad", "try_divide(actual - median, mad) AS deviation"
     )
@@ -52,7 +53,7 @@ def rare_values(
     totals = by_entity.groupBy(partition).agg(F.count_distinct(entity).alias("_entities")).join(
         by_time.groupBy(partition).agg(F.count_distinct("_bucket").alias("_buckets")), partition
     )
-    return lookup_join(values, materialize(totals), [partition], spread_by=field).selectExpr(
+    return lookup_join(values, totals, [partition], spread_by=field).selectExpr(
         *values.columns,
         "ln(_buckets / buckets) AS time_rarity",
         "ln(_entities / entities) AS population_rarity",
@@ -78,7 +79,7 @@ def unusual_hours(rows: DataFrame, time: str, entity: str, reach: int = 2, min_h
         is_clear = F.pmod(hour, period).between(reach, period - 1 - reach)
         return F.when(is_clear, within_reach(0)).otherwise(within_reach(period // 2))
 
-    counted = active.repartition(entity).withColumn("_date", date).select(
+    counted = before_fan_out(active, entity).withColumn("_date", date).select(
         entity,
         HOUR.start(hour).alias("bucket_start"),
         (
@@ -117,11 +118,11 @@ def unusual_places(
     located = rows.where(F.isnotnull(entity) & geo.is_complete(place))
     x, y, z = map(F.sum, geo.unit_vector(place))
     center = F.when(F.hypot(F.hypot(x, y), z) >= 1e-9, geo.toward(x, y, z))
-    centers = materialize(located.groupBy(entity).agg(center.alias("_center")))
+    centers = located.groupBy(entity).agg(center.alias("_center"))
     kilometres = F.zeroifnull(F.floor(geo.distance_m(place, "_center") / 1000 + 0.5)).cast("int")
     centered = lookup_join(located, centers, [entity], spread_by=id_column)
     distances = materialize(centered.select(id_column, entity, kilometres.alias("distance_km")))
     # Spark's median counts per distinct value, and no distance on Earth exceeds 20,015 whole kilometres.
-    usual = materialize(distances.groupBy(entity).agg(F.median("distance_km").alias("usual_km")))
+    usual = distances.groupBy(entity).agg(F.median("distance_km").alias("usual_km"))
     is_far = F.col("distance_km") > F.greatest(F.lit(min_km), factor * F.col("usual_km"))
     return lookup_join(distances, usual, [entity], spread_by=id_column).withColumn("is_anomaly", is_far)

@@ -86,7 +86,7 @@ def neighbour_distances(
     scored = (
         near.groupBy("_id").agg(distance.alias("knn_distance")).join(points, "_id").select("_point", "knn_distance")
     )
-    return lookup_join(located, materialize(scored), ["_point"], "left", spread_by=id_column).drop("_point")
+    return lookup_join(located, scored, ["_point"], "left", spread_by=id_column).drop("_point")
 
 
 def _curve_key(lows: np.ndarray, highs: np.ndarray, units: np.ndarray):
@@ -143,7 +143,7 @@ def with_share_below(rows: DataFrame, id_column: str, value: str, share: str) ->
     shares = preceding(counts, [], [value], sums={"_below": F.col("count")}).select(
         value, (F.col("_below") / everyone).alias(share)
     )
-    return lookup_join(rows, materialize(shares), [value], "left", spread_by=id_column)
+    return lookup_join(rows, shares, [value], "left", spread_by=id_column)
 
 
 def outlier_detection(

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from sparksift.functions.columns import holds
 from sparksift.operators.ml.evaluation import confusion_matrix, evaluate_regression
 from sparksift.operators.ml.trees import Node, TreeEnsemble
+from sparksift.plans.partitions import spread
 from sparksift.plans.scratch import scratch_path
 from sparksift.sources.store import Store
 
@@ -146,7 +147,9 @@ def train_and_predict(
 
     store = Store(spark, destination)
     with store.commit(label=label, features=list(features)) as commit:
-        held_out = commit.replace("predictions", model.infer(marked, importance=True)).where("NOT is_training")
+        held_out = commit.replace("predictions", model.infer(spread(marked, source.columns[0]), importance=True)).where(
+            "NOT is_training"
+        )
         report = (confusion_matrix if model.classes else evaluate_regression)(held_out, label, "predicted_value")
         commit.notes["held_out"] = [row.asDict() for row in report.collect()]
     return store

@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparksift.functions.analysis import term_counts
-from sparksift.functions.columns import ColumnLike, record
+from sparksift.functions.columns import record
 from sparksift.functions.scoring import BM25, Similarity, TermStats
-from sparksift.operators.search.paging import by_score
+from sparksift.operators.search.accumulate import best_sums
 from sparksift.operators.text.texts import Texts
 from sparksift.plans.joins import fits_broadcast, join_on, lookup_join, salted_join
 from sparksift.plans.partitions import before_fan_out
-from sparksift.plans.ranking import top_rows
-from sparksift.plans.scratch import materialize
+from sparksift.plans.scratch import checkpointed, materialize
 from sparksift.sources.store import Store
 
 # No analyzer yields an empty term, so it can stand for the document as a whole.
@@ -62,32 +61,27 @@ def postings_of(documents: Texts, terms: DataFrame | None = None, keep: Sequence
 
 
 def join_terms(held: DataFrame, wanted: DataFrame, document_id: str, where: Column | None = None) -> DataFrame:
-    """Join the terms that documents hold to the terms that queries want.
+    """Join the terms that documents hold to the terms that queries want. The result is partitioned by document.
 
     A frequent term multiplies its rows by the queries that have it. If the queries can be broadcast, the
-    documents are partitioned before that, so that grouping by query and document shuffles nothing.
+    documents are partitioned before that, so the multiplied rows are never shuffled.
     """
+    wanted = checkpointed(wanted)
     if not fits_broadcast(wanted):
-        return salted_join(held, wanted, ["term"], spread_by=document_id, where=where)
+        return salted_join(held, wanted, ["term"], spread_by=document_id, where=where).repartition(document_id)
     relevant = held.join(F.broadcast(wanted.select("term")), "term", "left_semi")
     return join_on(before_fan_out(relevant, document_id), F.broadcast(wanted), ["term"], where=where)
 
 
-def best_hits(hits: DataFrame, query_id: str, order: Sequence[ColumnLike], size: int) -> DataFrame:
-    """The first hits of each query, with `rank` and `total_hits`. The count costs nothing unless selected."""
-    totals = hits.groupBy(query_id).agg(F.count("*").alias("total_hits"))
-    return top_rows(hits, order, size, [query_id]).join(totals, query_id, "left")
-
-
 def rank_postings(
     queries: Texts, postings: Postings, size: int = 10, only: PairFilter = NO_FILTER, similarity: Similarity = BM25
 ) -> DataFrame:
     """For each query, the best documents that hold any of its terms: `rank`, `score` and `total_hits`."""
-    wanted = materialize(queries.distinct_terms(*only.query_columns).join(postings.statistics, "term"))
+    wanted = queries.distinct_terms(*only.query_columns).join(postings.statistics, "term")
     matches = join_terms(postings.rows, wanted, postings.id, only.condition)
-    hits = matches.groupBy(queries.id, postings.id).agg(F.sum(similarity(TermStats.from_columns())).alias("score"))
-    ranked = best_hits(hits, queries.id, by_score(postings.id), size)
-    return ranked.select(queries.id, "rank", postings.id, "score", "total_hits")
+    scored = matches.select(queries.id, postings.id, similarity(TermStats.from_columns()).cast("double").alias("score"))
+    best = best_sums(scored.sortWithinPartitions(postings.id), queries.id, postings.id, postings.id, size)
+    return best.drop("shared_terms")
 
 
 def multi_search(
@@ -105,15 +99,37 @@ def save_multi_search(
     return Store(documents.rows.sparkSession, destination).save("hits", multi_search(documents, queries, size, only))
 
 
-def match_every_word(documents: Texts, accepted: DataFrame, query_id: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The pairs of query and document in which every word of the query is met by some term.
+def anchored(queries: DataFrame, query_id: str) -> DataFrame:
+    """Add the `word` among each query's `words` that is likely its rarest, and its place as `anchor`.
+
+    A query that needs all its words can be joined by that one alone. It is the word that fewest queries have,
+    and then the longest, so no pass over the corpus is needed.
+    """
+    words = queries.select(query_id, F.posexplode("words").alias("anchor", "word"))
+    choice = F.min(record(uses="count", brevity=-F.length("word"), word="word", anchor="anchor")).alias("_choice")
+    anchors = words.join(words.groupBy("word").count(), "word").groupBy(query_id).agg(choice)
+    return queries.join(anchors, query_id).select(query_id, "words", "_choice.word", "_choice.anchor")
+
+
+def match_every_word(
+    documents: Texts, queries: DataFrame, query_id: str, meanings: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The pairs of query and document in which each of the query's distinct `words` is met by some term.
 
-    `accepted` says that a `term` meets a `word`, one of the query's `word_count`, at a `cost`. A pair's cost
-    sums the cheapest way to meet each word.
+    `meanings` says that a `term` meets a `word` at a `cost`. A pair's cost sums the cheapest way to meet each.
     """
-    held = documents.distinct_terms(*keep).drop("term_count")
-    pair = [query_id, documents.id, *keep]
-    wanted = materialize(accepted.select(query_id, "word", "word_count", "term", "cost"))
-    words = join_terms(held, wanted, documents.id).groupBy(*pair, "word_count", "word").agg(F.min("cost").alias("cost"))
-    pairs = words.groupBy(*pair, "word_count").agg(F.count("*").alias("_met"), F.sum("cost").alias("cost"))
-    return pairs.where("_met = word_count").select(*pair, "cost")
+    met = lookup_join(
+        documents.distinct_terms(*keep), meanings.select("word", "term", "cost"), ["term"], spread_by=documents.id
+    )
+    costs = (
+        before_fan_out(met, documents.id)
+        .groupBy(documents.id, *keep, "word")
+        .agg(F.min("cost").alias("cost"))
+        .groupBy(documents.id, *keep)
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "cost"))).alias("_costs"))
+    )
+    # A word that is not met has no cost, which makes the sum null.
+    cost = F.aggregate("words", F.lit(0), lambda so_far, word: so_far + F.try_element_at("_costs", word))
+    probes = costs.withColumn("word", F.explode(F.map_keys("_costs")))
+    pairs = lookup_join(probes, anchored(queries, query_id), ["word"], spread_by=documents.id, where=cost.isNotNull())
+    return pairs.select(query_id, documents.id, *keep, cost.alias("cost"))

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparksift.functions.edits import MAX_EDITS, auto_fuzziness, deletion_keys, edit_distance
-from sparksift.operators.search.batch import best_hits, match_every_word
-from sparksift.operators.text.rules import TextRules, with_stems
+from sparksift.operators.search.batch import match_every_word
+from sparksift.operators.text.rules import TextRules, inflections, with_stems
 from sparksift.operators.text.texts import Texts
 from sparksift.operators.text.vocabulary import document_frequencies
 from sparksift.plans.joins import lookup_join
 from sparksift.plans.projection import with_once
 from sparksift.plans.ranking import top_rows
-from sparksift.plans.scratch import materialize
+from sparksift.plans.scratch import checkpointed, materialize
 
 
 def similar_terms(words: DataFrame, vocabulary: DataFrame, allowed: Column | int) -> DataFrame:
@@ -32,23 +32,19 @@ def similar_terms(words: DataFrame, vocabulary: DataFrame, allowed: Column | int
     return measured.where(F.col("distance") <= allowed)
 
 
-def _query_words(queries: Texts) -> DataFrame:
-    return queries.distinct_terms().withColumnsRenamed({"term": "word", "term_count": "word_count"})
-
-
 def fuzzy_search(documents: Texts, queries: Texts, size: int = 10, max_expansions: int = 50) -> DataFrame:
     """For each query, the documents that hold all its words with the fewest `edits`.
 
     A word stands for its `max_expansions` nearest and then most frequent terms.
     """
-    words = _query_words(queries)
-    vocabulary = document_frequencies(documents.rows, documents.terms)
-    near = similar_terms(words.select("word").distinct(), vocabulary, auto_fuzziness("word"))
+    words = queries.tokens().selectExpr("term AS word").distinct()
+    near = similar_terms(words, document_frequencies(documents.rows, documents.terms), auto_fuzziness("word"))
     expansions = top_rows(near, ["distance", F.desc("df"), "term"], max_expansions, ["word"])
-    accepted = words.join(expansions.withColumnRenamed("distance", "cost"), "word")
-    hits = match_every_word(documents, accepted, queries.id).withColumn("edits", F.col("cost").cast("int"))
-    ranked = best_hits(hits, queries.id, ["edits", documents.id], size)
-    return ranked.select(queries.id, "rank", documents.id, "edits", "total_hits")
+    asked = queries.analyzed().withColumn("words", F.array_distinct("terms"))
+    hits = materialize(match_every_word(documents, asked, queries.id, expansions.withColumnRenamed("distance", "cost")))
+    totals = hits.groupBy(queries.id).agg(F.count("*").alias("total_hits"))
+    best = top_rows(hits, ["cost", documents.id], size, [queries.id]).join(totals, queries.id)
+    return best.selectExpr(queries.id, "rank", documents.id, "cost AS edits", "total_hits")
 
 
 def content_words(queries: Texts, rules: TextRules) -> DataFrame:
@@ -61,19 +57,15 @@ def synonym_search(documents: Texts, queries: Texts, rules: TextRules) -> DataFr
     """The pairs in which the document holds every content word of the query, by stem or by synonym.
 
     `is_literal` tells those that plain matching would have found too. The documents are not stemmed; the
-    words are instead expanded to all terms of the vocabulary with an accepted stem.
+    words are instead expanded to all terms that would get an accepted stem.
     """
-    words = content_words(queries, rules).selectExpr(
-        queries.id, "array_size(words) AS word_count", "explode(words) AS word"
-    )
-    synonyms = rules.of_kind("synonym").where("NOT contains(replacement, ' ')")
-    meanings = words.selectExpr("word", "word AS term").union(synonyms.select("match_text", "replacement"))
-    vocabulary = documents.tokens().select("term").distinct().join(rules.words("stop"), "term", "left_anti")
-
-    accepted_stems = with_stems(meanings.distinct(), rules, ["suffix"]).select("word", "stem").distinct()
-    expansions = with_stems(vocabulary, rules, ["suffix"]).join(accepted_stems, "stem")
-    accepted = words.join(expansions, "word").withColumn("cost", F.expr("int(term != word)"))
-    hits = match_every_word(documents, accepted, queries.id)
+    asked = checkpointed(content_words(queries, rules))
+    synonyms = rules.of_kind("synonym").where("NOT contains(replacement, ' ')").select("match_text", "replacement")
+    senses = asked.select(F.explode("words").alias("word")).selectExpr("word", "word AS term").union(synonyms)
+    accepted = checkpointed(with_stems(senses.distinct(), rules, ["suffix"]).select("word", "stem"))
+    forms = inflections(accepted, rules).join(rules.words("stop"), "term", "left_anti")
+    meanings = accepted.join(forms, "stem").withColumn("cost", F.expr("int(term != word)"))
+    hits = match_every_word(documents, asked, queries.id, meanings)
     return hits.select(queries.id, documents.id, F.expr("cost = 0").alias("is_literal"))
 
 
@@ -105,7 +97,7 @@ def phrase_prefix_search(
     The prefix stands for its first `max_expansions` terms in code point order.
     """
     typed, completions = _unfinished(documents, queries)
-    wanted = materialize(typed.join(top_rows(completions, ["term"], max_expansions, ["prefix"]), "prefix"))
+    wanted = typed.join(top_rows(completions, ["term"], max_expansions, ["prefix"]), "prefix")
     reach = F.least(F.col("pos"), typed.agg(F.max(F.array_size("leading"))).scalar())
     tokens = (
         documents.analyzed(*keep)
@@ -120,8 +112,9 @@ def phrase_prefix_search(
 def bool_prefix_search(documents: Texts, queries: Texts, keep: Sequence[str] = ()) -> DataFrame:
     """The pairs in which the document holds the query's words in any order, the last one as a prefix."""
     typed, completions = _unfinished(documents, queries)
-    typed = typed.withColumn("word_count", F.expr("array_size(array_distinct(leading)) + 1"))
-    finished = typed.select(queries.id, "word_count", F.posexplode(F.array_distinct("leading")).alias("word", "term"))
-    unfinished = typed.join(completions, "prefix").select(queries.id, "word_count", F.lit(-1).alias("word"), "term")
-    accepted = finished.unionByName(unfinished).withColumn("cost", F.lit(0))
-    return match_every_word(documents, accepted, queries.id, keep).drop("cost")
+    unfinished = F.concat("prefix", F.lit("\N{HORIZONTAL ELLIPSIS}"))
+    meanings = completions.select(unfinished.alias("word"), "term").union(
+        queries.tokens().select("term", "term").distinct()
+    )
+    asked = typed.withColumn("words", F.array_append(F.array_distinct("leading"), unfinished))
+    return match_every_word(documents, asked, queries.id, meanings.withColumn("cost", F.lit(0)), keep).drop("cost")

@@ -17,8 +17,7 @@ from sparksift.operators.text.vocabulary import document_frequencies
 
 
 def _term(corpus: Corpus, field: str, word: str, boost: float = 1.0) -> Clause:
-    stats = corpus.stats(field, word)
-    return boosted(Clause(stats.tf > 0, corpus.similarity(stats)), boost)
+    return boosted(corpus.term_clause(field, word), boost)
 
 
 def _distinct_terms(corpus: Corpus, field: str, text: str) -> list[str]:

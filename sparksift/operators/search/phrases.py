@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparksift.functions.columns import counting, record
+from sparksift.functions.columns import counting
 from sparksift.functions.spans import phrase_fits
+from sparksift.operators.search.batch import anchored
 from sparksift.operators.text.texts import Texts
 from sparksift.plans.joins import lookup_join
 from sparksift.plans.projection import with_once
-from sparksift.plans.scratch import materialize
 
 
 def phrase_search(documents: Texts, queries: Texts, slop: int = 0) -> DataFrame:
@@ -19,25 +19,25 @@ def phrase_search(documents: Texts, queries: Texts, slop: int = 0) -> DataFrame:
     `min_slop` is that of the closest occurrence, and `exact_count` counts the exact ones. Each phrase is
     joined by just one of its words; the few tokens around each occurrence of that word then decide.
     """
-    phrases = materialize(_anchored(queries))
-    reach = (phrases.agg(F.max(F.array_size("_phrase"))).first()[0] or 1) - 1 + slop
+    phrases = queries.analyzed().where("array_size(terms) > 1").withColumnRenamed("terms", "words")
+    reach = (phrases.agg(F.max(F.array_size("words"))).first()[0] or 1) - 1 + slop
     tokens = (
         documents.analyzed()
-        .select("*", F.posexplode("terms").alias("pos", "term"))
+        .select("*", F.posexplode("terms").alias("pos", "word"))
         .selectExpr(
             documents.id,
-            "term",
+            "word",
             f"least(pos, {reach}) AS _at",
             f"slice(terms, greatest(pos - {reach}, 0) + 1, {2 * reach + 1}) AS _around",
         )
     )
-    all_nearby = F.forall("_phrase", lambda word: F.array_contains("_around", word))
-    candidates = lookup_join(tokens, phrases, ["term"], spread_by=documents.id, where=all_nearby)
+    all_nearby = F.forall("words", lambda word: F.array_contains("_around", word))
+    candidates = lookup_join(tokens, anchored(phrases, queries.id), ["word"], spread_by=documents.id, where=all_nearby)
 
     def least_so_far(found: Column, allowed: Column) -> Column:
-        aligned = F.col("_at") - F.col("_anchor")
+        aligned = F.col("_at") - F.col("anchor")
         starts = counting(aligned - allowed, aligned)
-        fits = F.exists(starts, lambda start: phrase_fits("_around", F.col("_phrase"), start, allowed))
+        fits = F.exists(starts, lambda start: phrase_fits("_around", F.col("words"), start, allowed))
         return F.coalesce(found, F.when(fits, allowed))
 
     least = F.aggregate(counting(0, slop), F.lit(None).cast("int"), least_so_far)
@@ -45,12 +45,3 @@ def phrase_search(documents: Texts, queries: Texts, slop: int = 0) -> DataFrame:
     return found.groupBy(queries.id, documents.id).agg(
         F.min("_slop").alias("min_slop"), F.expr("int(count_if(_slop = 0))").alias("exact_count")
     )
-
-
-def _anchored(queries: Texts) -> DataFrame:
-    """Each phrase with the `term` that is likely its rarest: the one fewest phrases use, then the longest."""
-    phrases = queries.analyzed().where("array_size(terms) > 1").withColumnRenamed("terms", "_phrase")
-    words = phrases.select(queries.id, F.posexplode("_phrase").alias("_anchor", "term"))
-    choice = record(uses="count", brevity=-F.length("term"), term="term", _anchor="_anchor")
-    anchors = words.join(words.groupBy("term").count(), "term").groupBy(queries.id).agg(F.min(choice).alias("_choice"))
-    return phrases.join(anchors, queries.id).select(queries.id, "_phrase", "_choice.term", "_choice._anchor")

@@ -47,7 +47,7 @@ class Clause:
 
 
 class Corpus:
-    """A table as queries see it. It hands out helper columns, and `rows` adds those that were asked for."""
+    """A table as queries see it. It hands out helper columns, and `select` adds those that were asked for."""
 
     def __init__(
         self, documents: DataFrame, analyzers: Mapping[str, Analyzer] | None = None, similarity: Similarity = BM25
@@ -116,11 +116,29 @@ class Corpus:
             avgdl=F.col(f"_stats.avgdl{number}"),
         )
 
+    def term_clause(self, field: str, term: str) -> Clause:
+        """The documents that hold a term. It is scored once per row however many clauses use it."""
+        stats = self.stats(field, term)
+        if self.is_nested(field):
+            return Clause(stats.tf > 0, self.similarity(stats))
+        name = f"_score{self._terms[self._number(field), term]}"
+        if name not in self._scores:
+            self._scores[name] = F.when(stats.tf > 0, self.similarity(stats))
+        return Clause(stats.tf > 0, F.col(name))
+
     def _number(self, field: str) -> int:
         return self._fields.setdefault(field, len(self._fields))
 
-    def rows(self) -> DataFrame:
-        """The documents with every helper column that clauses have asked for so far."""
+    def select(self, *added: ColumnLike, where: Column | None = None, scored: bool = True) -> DataFrame:
+        """The documents' own columns and `added` ones, which may use helper columns, as `where` may.
+
+        Unless `scored`, statistics and scores are left for Catalyst to drop if nothing uses them.
+        """
+        rows = self._with_helpers(with_once if scored else lambda frame, columns: frame.withColumns(columns))
+        kept = rows if where is None else rows.where(where)
+        return kept.select(*(f"`{name}`" for name in self.documents.columns), *added)
+
+    def _with_helpers(self, add: Callable[[DataFrame, dict[str, Column]], DataFrame]) -> DataFrame:
         analyzed = with_once(self.documents, {f"_terms{n}": self.analyzed(f) for f, n in self._fields.items()})
         if not self._terms:
             return analyzed
@@ -131,12 +149,8 @@ class Corpus:
         for number in {number for number, _ in self._terms}:
             length = F.nullifzero(term_count(f"_terms{number}"))
             totals |= {f"docs{number}": F.count(length), f"avgdl{number}": F.avg(length)}
-        return with_once(analyzed, {**counts, "_stats": analyzed.agg(F.struct(*aliased(totals))).scalar()})
-
-    def select(self, *added: ColumnLike, where: Column | None = None) -> DataFrame:
-        """The documents' own columns and `added` ones, which may use helper columns, as `where` may."""
-        rows = self.rows() if where is None else self.rows().where(where)
-        return rows.select(*(f"`{name}`" for name in self.documents.columns), *added)
+        statistics = {"_stats": analyzed.agg(F.struct(*aliased(totals))).scalar()}
+        return add(add(with_once(analyzed, counts), statistics), self._scores)
 
 
 Query = Callable[[Corpus], Clause]
@@ -165,28 +179,30 @@ def matching(documents: DataFrame, wanted: QueryLike | None, **settings) -> Data
     if wanted is None:
         return documents
     corpus = Corpus(documents, **settings)
-    return corpus.select(where=corpus.clause(wanted).matches)
+    return corpus.select(where=corpus.clause(wanted).matches, scored=False)
 
 
 def flagged(documents: DataFrame, wanted: QueryLike, flag: str, **settings) -> DataFrame:
     """All documents, with a column that says whether each matches. It is never null."""
     corpus = Corpus(documents, **settings)
-    return corpus.select(holds(corpus.clause(wanted).matches).alias(flag))
+    return corpus.select(holds(corpus.clause(wanted).matches).alias(flag), scored=False)
 
 
 def count(documents: DataFrame, queries: Mapping[str, QueryLike], **settings) -> DataFrame:
     """The number of matches of each named query, from one scan."""
     corpus = Corpus(documents, **settings)
-    counts = [F.count_if(corpus.clause(wanted).matches) for wanted in queries.values()]
-    named = F.map_from_arrays(F.lit(list(queries)), F.array(*counts))
-    return corpus.rows().agg(named.alias("counts")).select(F.explode("counts").alias("query", "doc_count"))
+    tests = {f"_meets{n}": corpus.clause(wanted).matches for n, wanted in enumerate(queries.values())}
+    counts = F.map_from_arrays(F.lit(list(queries)), F.array(*map(F.count_if, tests))).alias("counts")
+    return (
+        corpus.select(*aliased(tests), scored=False).agg(counts).select(F.explode("counts").alias("query", "doc_count"))
+    )
 
 
 def with_matched_names(documents: DataFrame, queries: Mapping[str, QueryLike], **settings) -> DataFrame:
     """All documents, with the sorted names of the queries that each meets in `matched`."""
     corpus = Corpus(documents, **settings)
     tests = {name: corpus.clause(queries[name]).matches for name in sorted(queries)}
-    return corpus.select(labels_of(tests).alias("matched"))
+    return corpus.select(labels_of(tests).alias("matched"), scored=False)
 
 
 def with_scores(documents: DataFrame, queries: Mapping[str, QueryLike], **settings) -> DataFrame:

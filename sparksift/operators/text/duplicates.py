@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparksift.functions.analysis import fingerprint, shingles
-from sparksift.functions.columns import ColumnLike
+from sparksift.functions.columns import ColumnLike, counting
 from sparksift.operators.text.texts import Texts
 from sparksift.plans.joins import lookup_join
 from sparksift.plans.partitions import before_fan_out
@@ -36,10 +36,10 @@ def repeated_positions(texts: Texts, run_length: int = 6, within_text: bool = Tr
 
     Before means in a text with a lower id or, with `within_text`, at an earlier position of the same one.
     """
-    numbered = texts.rows.select(texts.id, F.posexplode(shingles(texts.terms, run_length)).alias("pos", "_run"))
-    runs = materialize(numbered.select(texts.id, "pos", *_wide_hash("_run")))
+    starts = texts.analyzed().select("*", F.explode(counting(0, F.array_size("terms") - run_length)).alias("pos"))
+    runs = materialize(starts.select(texts.id, "pos", *_wide_hash(F.slice("terms", F.col("pos") + 1, run_length))))
     recurring = runs.groupBy(*_KEY).agg(F.min(texts.id).alias("_origin"), F.count("*").alias("_runs"))
-    origins = materialize(recurring.where("_runs > 1").drop("_runs"))
+    origins = recurring.where("_runs > 1").drop("_runs")
     known = lookup_join(runs, origins, _KEY, spread_by=texts.id).repartition(texts.id)
 
     is_repeat = F.col(texts.id) > F.col("_origin")
@@ -85,7 +85,7 @@ def _candidate_links(groups: DataFrame, threshold: float) -> DataFrame:
     held = groups.selectExpr("group", "array_size(_set) AS size", "_set").selectExpr(
         "group", "size", "explode(_set) AS _shingle"
     )
-    shared = materialize(held.groupBy("_shingle").count().where("count > 1"))
+    shared = held.groupBy("_shingle").count().where("count > 1")
     from_the_end = Window.partitionBy("group").orderBy(F.desc("count"), F.desc("_shingle"))
     signatures = materialize(
         lookup_join(held, shared, ["_shingle"], spread_by="group")
@@ -117,9 +117,7 @@ def near_duplicate_pairs(texts: Texts, threshold: float = 0.8, shingle_size: int
     """
     members, links = near_duplicate_groups(texts, threshold, shingle_size)
     own = members.where((F.col("copies") > 1) & (F.col(texts.id) == F.col("group")))
-    links = materialize(
-        links.unionByName(own.selectExpr("group AS left_group", "group AS right_group", "1D AS jaccard"))
-    )
+    links = links.unionByName(own.selectExpr("group AS left_group", "group AS right_group", "1D AS jaccard"))
 
     def linked(side: str) -> DataFrame:
         return members.select(F.col(texts.id).alias(f"_{side}"), F.col("group").alias(f"{side}_group"))

@@ -67,12 +67,27 @@ def with_stems(
     )
 
 
+def inflections(stems: DataFrame, rules: TextRules) -> DataFrame:
+    """Every `term` that the suffix rules turn into one of the given `stem` values."""
+    endings = stems.selectExpr("stem", "explode(transform(sequence(0, length(stem)), n -> right(stem, n))) AS _ending")
+    suffixes = rules.of_kind("suffix").selectExpr("coalesce(replacement, '') AS _ending", "match_text")
+    undone = lookup_join(endings, suffixes, ["_ending"], spread_by="stem").selectExpr(
+        "stem AS _wanted", "left(stem, length(stem) - length(_ending)) || match_text AS term"
+    )
+    candidates = undone.union(stems.select("stem", "stem")).distinct()
+    return with_stems(candidates, rules, ["suffix"]).where("stem = _wanted").select("stem", "term")
+
+
 def stem_vocabulary(texts: Texts, rules: TextRules) -> DataFrame:
     """Each term with its stem, its `df`, and `stem_df`: the texts that hold any term with that stem."""
     stems = materialize(with_stems(document_frequencies(texts.rows, texts.terms), rules))
-    held = lookup_join(texts.distinct_terms(), stems.select("term", "stem"), ["term"], spread_by=texts.id)
+    # Only stems of several terms need their texts counted again.
+    shared = stems.groupBy("stem").count().where("count > 1")
+    conflated = stems.join(shared, "stem", "left_semi").select("term", "stem")
+    held = lookup_join(texts.distinct_terms(), conflated, ["term"], spread_by=texts.id)
     stem_counts = held.groupBy("stem").agg(F.count_distinct(texts.id).alias("stem_df"))
-    return stems.join(stem_counts, "stem").select("term", "stem", "reason", "df", "stem_df")
+    counted = lookup_join(stems, stem_counts, ["stem"], "left", spread_by="term")
+    return counted.select("term", "stem", "reason", "df", F.coalesce("stem_df", "df").alias("stem_df"))
 
 
 def expand_synonyms(texts: Texts, rules: TextRules) -> DataFrame:

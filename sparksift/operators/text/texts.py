@@ -12,7 +12,6 @@ from sparksift.functions.columns import record
 from sparksift.operators.text.vocabulary import term_statistics
 from sparksift.plans.joins import lookup_join
 from sparksift.plans.projection import with_once
-from sparksift.plans.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -70,5 +69,5 @@ def term_vectors(rows: DataFrame, id_column: str, field: str) -> DataFrame:
             "_places.end AS end_offsets",
         )
     )
-    statistics = materialize(term_statistics(rows, standard(field)))
+    statistics = term_statistics(rows, standard(field))
     return lookup_join(vectors, statistics, ["term"], spread_by=id_column)

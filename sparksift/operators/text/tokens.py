@@ -15,7 +15,6 @@ from sparksift.operators.text.texts import Texts
 from sparksift.plans.joins import lookup_join
 from sparksift.plans.projection import with_once
 from sparksift.plans.ranking import top_rows
-from sparksift.plans.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,7 @@ class Tokens:
 
     def stem(self, rules: TextRules, keep_original: bool = False) -> Tokens:
         """Replace terms by their stems, which are worked out once per distinct term, or stack the stems."""
-        stems = materialize(with_stems(self.rows.select("term").distinct(), rules).drop("reason"))
+        stems = with_stems(self.rows.select("term").distinct(), rules).drop("reason")
         joined = replace(self, rows=lookup_join(self.rows, stems, ["term"], spread_by=self.id))
         stemmed = (joined.stack if keep_original else joined.rewrite)(lambda _: F.col("stem"))
         return replace(self, rows=stemmed.rows.drop("stem"))

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from sparksift.functions.columns import all_of, sum_of, total
 from sparksift.plans.partitions import task_count
-from sparksift.plans.scratch import materialize
+from sparksift.plans.scratch import checkpointed
 
 _SLOT_BYTES = 8
 _HOT_KEY_SAMPLE = 0.05
@@ -72,9 +72,9 @@ def lookup_join(
     """Join `rows`, where one key may be very frequent, to a `lookup` with few rows per key.
 
     A lookup that fits the broadcast threshold is broadcast. Beyond it, the rows of each hot key are divided
-    among tasks by their `spread_by` value. `how` is inner, left, left_semi or left_anti. The lookup is
-    evaluated twice, so materialize a costly one first.
+    among tasks by their `spread_by` value. `how` is inner, left, left_semi or left_anti.
     """
+    lookup = checkpointed(lookup)
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how, null_safe=null_safe, where=where)
     return salted_join(rows, lookup, keys, how, spread_by=spread_by, null_safe=null_safe, where=where)
@@ -110,4 +110,4 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_n"))
     quarters = 4 * task_count(rows.sparkSession)
     shares = F.ceil(F.col("_n") / counts.agg(F.sum("_n")).scalar() * quarters).cast("int")
-    return materialize(counts.select(*keys, shares.alias("_shares")).where("_shares > 1"))
+    return checkpointed(counts.select(*keys, shares.alias("_shares")).where("_shares > 1"))

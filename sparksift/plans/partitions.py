@@ -13,12 +13,15 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a file scan among the cores if it is too small to be split. Large scans are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Share rows among the cores if the file `scan` that they are, or come from, is too small to be split.
+
+    Large tables are left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int((scan or rows)._jdf.queryExecution().analyzed().stats().sizeInBytes())
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return scan.repartition(tasks, key) if tasks > 1 and size < cores * _BYTES_OF_A_FULL_SPLIT else scan
+    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _BYTES_OF_A_FULL_SPLIT else rows
 
 
 def before_fan_out(df: DataFrame, *keys: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparksift.functions.times import later
 from sparksift.plans.joins import join_on
-from sparksift.plans.scratch import materialize
+from sparksift.plans.scratch import checkpointed
 from sparksift.sources.store import Commit, Store
 from sparksift.streaming.windows import Buckets
 
@@ -31,11 +31,11 @@ class Watch:
 
     def so_far(self) -> DataFrame:
         """The history, and what the open buckets would add to it if they closed now."""
-        pending = self._with_state(materialize(self._buckets.still_open().where(self._condition)))
+        pending = self._with_state(checkpointed(self._buckets.still_open().where(self._condition)))
         return self.store.read_or_empty("history", pending.schema).unionByName(pending)
 
     def _record(self, met: DataFrame, commit: Commit) -> None:
-        checks = commit.append("history", self._with_state(materialize(met)), ["state"])
+        checks = commit.append("history", self._with_state(checkpointed(met)), ["state"])
         commit.name_part("alerts", "history", "state = 'fired'", met.columns)
         latest = checks.where("state = 'fired'").groupBy(*self._by).agg(F.max("window_start").alias("fired_at"))
         commit.merge("last_fired", latest, self._by)

@@ -6,11 +6,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from sparksift.jobs.documents.copies import load_dynamic_mapping
 from sparksift.operators.documents import by_query, mapping, writes
 from sparksift.operators.documents.export import SlicedExport
 from sparksift.operators.documents.mapping import Field, FieldMapping
 from sparksift.operators.documents.replay import OPERATIONS, replay_actions
 from sparksift.operators.search.term_level import term
+from sparksift.sources.store import Store
 from tests.support import assert_same_rows, rows_of, table, values_of
 
 FEED = "seq_no long, op string, id long, payload string, if_version long, ext_version long"
@@ -186,3 +188,13 @@ def test_an_inferred_mapping_loads_its_documents():
         (2, 3, 0),
         (3, None, 0),
     ]
+
+
+def test_a_dynamic_mapping_ignores_values_whose_type_drifts(spark, shop, destination):
+    messages = ['{"tries":1,"ok":true}', '{"tries":"many","ok":null}', '{"tries":"2","ok":3}', "{"]
+    tables = shop.add(
+        "log_lines", [{"line_id": n, "dataset": "audit", "message": text} for n, text in enumerate(messages)]
+    )
+    report = rows_of(load_dynamic_mapping(spark, tables, destination))
+    assert report == [(0, "loaded", []), (1, "loaded", ["tries"]), (2, "loaded", ["ok"]), (3, "malformed", None)]
+    assert values_of(Store(spark, destination).read("documents"), "tries") == [None, None, 1, 2]

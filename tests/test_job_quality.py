@@ -183,6 +183,12 @@ def test_language_of_held_out_documents(spark, data_dir):
     rows = found[~found["is_training"] & found["lang"].notna() & (found["text"].str.len() >= 200)]
     assert (rows["predicted_lang"] == rows["lang"]).mean() >= 0.9
 
+    judged = found[~found["is_training"]].dropna(subset=["lang", "predicted_lang"])
+    recall = (judged["predicted_lang"] == judged["lang"]).groupby(judged["lang"]).mean()
+    assert frame(models.evaluate_languages(spark, data_dir), "lang")["recall_score"].tolist() == pytest.approx(
+        recall.tolist()
+    )
+
 
 def test_proposed_log_structures_parse_their_lines(spark, data_dir):
     proposals = {row.dataset: row for row in find_log_structure(spark, data_dir).collect()}
