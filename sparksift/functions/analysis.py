@@ -161,6 +161,16 @@ def shingles(terms: ColumnLike, size: int) -> Column:
     return let(as_column(terms), runs)
 
 
+def substrings(term: ColumnLike, length: Column) -> Column:
+    """Every substring of one length. Cutting them out one by one would walk the term's bytes for each."""
+
+    def windows(characters: Column) -> Column:
+        starts = counting(1, F.array_size(characters) - length + 1)
+        return F.transform(starts, lambda start: F.concat_ws("", F.slice(characters, start, length)))
+
+    return let(F.split(term, ""), windows)
+
+
 def ngrams(term: ColumnLike, min_gram: int, max_gram: int) -> Column:
     """Every substring of a term with a length in the given range."""
     return F.concat(*(find_all(term, f"(?s)(?=(.{{{size}}})).", 1) for size in range(min_gram, max_gram + 1)))

@@ -19,16 +19,17 @@ INLINE_TAGS = ("a", "b", "i", "em", "strong", "span")
 _NAME_END = r"(?![^\s/>])"
 _MARKUP = (
     r"(?is)<(?:!--.*?(?:-->|\z)"
-    rf"|(script|style){_NAME_END}.*?(?:</\1{_NAME_END}[^>]*>|\z)"
-    r"|[a-z/!][^>]*>)"
+    rf"|(script|style){_NAME_END}.*?(?:</\1{_NAME_END}[^>]*+>?|\z)"
+    r"|[a-z/!][^>]*+>?)"
 )
-_VANISHES = rf"(?i)\A<(?:!--|(?:script|style|/?(?:{'|'.join(INLINE_TAGS)})){_NAME_END})"
+_VANISHES = rf"(?i)\A<(?:!--|(?:script|style){_NAME_END}|/?(?:{'|'.join(INLINE_TAGS)}){_NAME_END}[^>]*+>)"
+_UNCLOSED_ELEMENT = rf"(?is)<(?:!--|(?:script|style){_NAME_END}).*"
 _ENTITY = r"&(?:[A-Za-z][A-Za-z0-9]*|#\d+|#[xX]\p{XDigit}+);"
 
 
 def strip_html(html: ColumnLike, entities: Mapping[str, str] = ENTITIES) -> Column:
     """Remove comments, scripts, styles and tags, then decode entities once and squeeze white space."""
-    text = replace_matches(as_column(html), _MARKUP, lambda tag: F.when(tag.rlike(_VANISHES), "").otherwise(" "))
+    text = replace_matches(as_column(html), _MARKUP, _in_place_of)
     named = F.create_map(*(F.lit(part) for name, value in entities.items() for part in (f"&{name};", value)))
 
     def decode(entity: Column) -> Column:
@@ -37,6 +38,15 @@ def strip_html(html: ColumnLike, entities: Mapping[str, str] = ENTITIES) -> Colu
     return squeeze_spaces(replace_matches(text, _ENTITY, decode))
 
 
+def _in_place_of(markup: Column) -> Column:
+    """What no '>' closes is text after all. Matching it at once saves searching on from each of its '<'."""
+    return (
+        F.when(markup.rlike(_VANISHES), "")
+        .when(markup.endswith(">"), " ")
+        .otherwise(F.regexp_replace(markup, _UNCLOSED_ELEMENT, ""))
+    )
+
+
 def _code_point(entity: Column) -> Column:
     decimal = F.regexp_extract(entity, r"&#0*(\d{1,7});", 1)
     hexadecimal = F.conv(F.regexp_extract(entity, r"&#[xX]0*(\p{XDigit}{1,6});", 1), 16, 10)

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparksift.functions.columns import ColumnLike, as_column, record
+from sparksift.functions.columns import ColumnLike, as_column, let, record
 from sparksift.functions.ip import IPV4, IPV6
 from sparksift.functions.json_values import PLAIN_NUMBER
 from sparksift.functions.patterns import fits, literal
@@ -113,10 +113,12 @@ def values_of(pairs: Column, key: str) -> Column:
 
 def split_list(text: ColumnLike, separator: str, preserve_trailing: bool = False) -> Column:
     """Split at a pattern. Empty elements at the end are dropped unless `preserve_trailing` is set."""
-    if preserve_trailing:
-        return F.split(text, separator)
-    trimmed = F.regexp_replace(text, rf"(?:{separator})++\z", "")
-    return F.when(trimmed == "", F.array()).otherwise(F.split(trimmed, separator))
+
+    def without_trailing(pieces: Column) -> Column:
+        filled = F.transform(pieces, lambda piece, at: F.when(piece != "", at + 1))
+        return F.slice(pieces, 1, F.zeroifnull(F.array_max(filled)))
+
+    return F.split(text, separator) if preserve_trailing else let(F.split(text, separator), without_trailing)
 
 
 def byte_size(text: ColumnLike, units: Sequence[str] = BYTE_UNITS) -> Column:

@@ -45,17 +45,19 @@ def near(first: ColumnLike, second: ColumnLike, slop: int, in_order: bool = True
         return either(near(first, second, slop), near(second, first, slop))
 
     def stretched(span: Column, others: Column) -> Column:
-        close = F.filter(others, lambda other: (other["start"] - span["end"]).between(0, slop))
-        return F.transform(F.slice(close, 1, 1), lambda other: _span(span["start"], other["end"]))
+        following = F.get(others, _starting_before(others, span["end"]))
+        return let(
+            following, lambda other: F.when(other["start"] - span["end"] <= slop, _span(span["start"], other["end"]))
+        )
 
-    return let(as_column(second), lambda others: F.flatten(F.transform(first, lambda s: stretched(s, others))))
+    return let(as_column(second), lambda others: F.array_compact(F.transform(first, lambda s: stretched(s, others))))
 
 
 def tightest(first: ColumnLike, second: ColumnLike, max_gaps: int, ordered: bool = False) -> Column:
     """The stretches with a span of each kind at their ends that hold no shorter such stretch."""
 
     def minimal(spans: Column) -> Column:
-        return _related(spans, spans, lambda span, other: _contains(span, other) & (span != other), False)
+        return _related(spans, spans, lambda span, other: _contains(span, other) & (span != other), keep=False)
 
     return let(near(first, second, max_gaps, ordered), minimal)
 
@@ -76,11 +78,7 @@ def within(spans: ColumnLike, big: ColumnLike, keep: bool = True) -> Column:
 
 def overlapping(spans: ColumnLike, others: ColumnLike, keep: bool = True, pre: int = 0, post: int = 0) -> Column:
     """The spans that, widened by `pre` and `post` positions, share a position with one of `others`."""
-
-    def overlaps(span: Column, other: Column) -> Column:
-        return (other["end"] > span["start"] - pre) & (other["start"] < span["end"] + post)
-
-    return _related(spans, others, overlaps, keep)
+    return _related(spans, others, lambda span, other: other["end"] > span["start"] - pre, keep, pre, post)
 
 
 def excluding(spans: ColumnLike, others: ColumnLike, pre: int = 0, post: int = 0) -> Column:
@@ -88,11 +86,11 @@ def excluding(spans: ColumnLike, others: ColumnLike, pre: int = 0, post: int = 0
 
 
 def before(spans: ColumnLike, others: ColumnLike) -> Column:
-    return _related(spans, others, lambda span, other: span["end"] <= other["start"], True)
+    return let(F.array_max(as_column(others)["start"]), lambda last: F.filter(spans, lambda span: span["end"] <= last))
 
 
 def after(spans: ColumnLike, others: ColumnLike) -> Column:
-    return _related(spans, others, lambda span, other: span["start"] >= other["end"], True)
+    return let(F.array_min(as_column(others)["end"]), lambda end: F.filter(spans, lambda span: span["start"] >= end))
 
 
 def widths(spans: ColumnLike) -> Column:
@@ -103,11 +101,30 @@ def _contains(big: Column, little: Column) -> Column:
     return (big["start"] <= little["start"]) & (little["end"] <= big["end"])
 
 
-def _related(spans: ColumnLike, others: ColumnLike, relation, keep: bool) -> Column:
-    def kept(bound: Column) -> Column:
-        return F.filter(spans, lambda span: F.exists(bound, lambda other: relation(span, other)) == keep)
+def _starting_before(spans: Column, position: Column) -> Column:
+    """How many of the spans start before a position, by binary search."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(spans, further - 1)["start"] < position, further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.log2(F.array_size(spans) + 1).cast("int"), F.lit(0)), F.lit(0), advance)
+
+
+def _related(spans: ColumnLike, others: ColumnLike, relation, keep: bool, pre: int = 0, post: int = 0) -> Column:
+    """The spans that are in a relation with one of `others`. Only those near enough to touch are tried."""
+
+    def kept(bound: Column, widest: Column) -> Column:
+        def is_related(span: Column) -> Column:
+            end = _starting_before(bound, span["end"] + post)
+            nearby = let(
+                _starting_before(bound, span["start"] - pre - widest), lambda n: F.slice(bound, n + 1, end - n)
+            )
+            return F.exists(nearby, lambda other: relation(span, other))
+
+        return F.filter(spans, lambda span: is_related(span) == keep)
 
-    return let(as_column(others), kept)
+    return let(as_column(others), lambda bound: let(F.array_max(widths(bound)), lambda widest: kept(bound, widest)))
 
 
 def phrase_fits(terms: ColumnLike, phrase: Column, start: Column, slop: Column | int) -> Column:

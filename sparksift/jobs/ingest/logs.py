@@ -22,6 +22,10 @@ ACCESS_LAYOUT = (
 )
 ACCESS_PATTERNS = {"STATUS": r"\d{3}", "SIZE": r"\d{1,18}|-"}
 
+_MASK_CARDS = pattern_replace(r"card=\d+", "card=***")
+# A broken line may not show where its secret ends, so all that follows the key is withheld.
+_WITHHOLD_SECRET = pattern_replace(r'(?s)"secret".*', '"secret"...')
+
 
 def ingest_access_logs(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Parse web server lines into one folder per day, sorted by time."""
@@ -45,11 +49,13 @@ def ingest_app_logs(spark: SparkSession, data_dir: str, destination: str | None
         do.clean("level", F.trim, F.upper),
         do.drop(F.col("level") == "DEBUG"),
         do.date("time", ["ISO8601", "UNIX_MS", "dd/MM/yyyy HH:mm:ss"], "ts", "Europe/Amsterdam"),
-        do.clean("text", pattern_replace(r"card=\d+", "card=***"), pattern_replace(r"[ \t]+", " ")),
+        do.clean("text", _MASK_CARDS, pattern_replace(r"[ \t]+", " ")),
         do.set_fields(summary=F.substring_index("text", "\n", 1), trace_lines=F.regexp_count("text", F.lit("\n"))),
         do.remove("time"),
     ]
-    store = ingest(Shop(spark, data_dir).log_lines("app"), steps, or_scratch(spark, destination))
+    store = ingest(
+        Shop(spark, data_dir).log_lines("app"), steps, or_scratch(spark, destination), redactions=[_MASK_CARDS]
+    )
     return store.read("lines").select("line_id", "error", "ts", "level", "logger", "summary", "trace_lines")
 
 
@@ -112,7 +118,9 @@ def ingest_audit_json(spark: SparkSession, data_dir: str, destination: str | Non
         do.remove_keys("document", "secret"),
         do.expand_dots("document"),
     ]
-    store = ingest(Shop(spark, data_dir).log_lines("audit"), steps, or_scratch(spark, destination))
+    store = ingest(
+        Shop(spark, data_dir).log_lines("audit"), steps, or_scratch(spark, destination), redactions=[_WITHHOLD_SECRET]
+    )
     return store.read("lines").select(
         "line_id", "error", "action", "actor_name", "roles", "client_ip", "outcome", "env"
     )

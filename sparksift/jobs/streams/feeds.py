@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sparksift.functions import json_values as js
 from sparksift.functions.columns import total
 from sparksift.functions.times import Interval
-from sparksift.jobs.shop import Shop, or_scratch
+from sparksift.jobs.shop import SCHEMAS, Shop, or_scratch
 from sparksift.operators.ingest import enrich
 from sparksift.operators.ingest import processors as do
 from sparksift.operators.ingest.steps import routed
@@ -46,14 +47,25 @@ def route_requests(requests: DataFrame, tiers: DataFrame) -> DataFrame:
     return routed(cleaned.drop("matches"), [do.fail(F.isnull("ts"), "no_time")], weekly)
 
 
+def ingest_requests(
+    spark: SparkSession, source: str, lookup: str, destination: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Pass the request files in `source`, less health checks, through `route_requests` into a store."""
+    feed = Feed(spark, source, SCHEMAS["web_requests"], checkpoint, every=every)
+    arriving = feed.read().where("url IS DISTINCT FROM '/health'")
+
+    def process(batch: DataFrame) -> DataFrame:
+        return route_requests(batch, enrich.read_lookup(spark, lookup))
+
+    return tables.stream_ingest(feed, arriving, "request_id", process, Store(spark, destination))
+
+
 def stream_ingest(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Write each arriving request once, enriched, into the table of its week. Health checks are dropped."""
+    """Write each arriving request once, with its user's tier, into the table of its week."""
     shop, destination = Shop(spark, data_dir), or_scratch(spark, destination)
-    feed, store = shop.feed("web_requests", destination), Store(spark, destination)
-    tiers = enrich.build_lookup(shop.table("accounts"), "email", ["account_id", "tier"], f"{destination}/tiers")
-    arriving = feed.read().where("url IS DISTINCT FROM '/health'")
-    tables.stream_ingest(feed, arriving, "request_id", lambda batch: route_requests(batch, tiers), store)
-    return store.read("lines").select("request_id", "target", "http_method", "path", "tier")
+    enrich.build_lookup(shop.table("accounts"), "email", ["account_id", "tier"], f"{destination}/tiers")
+    ingest_requests(spark, shop.path("web_requests"), f"{destination}/tiers", destination, f"{destination}/checkpoint")
+    return Store(spark, destination).read("lines").select("request_id", "target", "http_method", "path", "tier")
 
 
 def stream_upsert(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

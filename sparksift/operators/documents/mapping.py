@@ -34,7 +34,8 @@ _READ_AS = {
     "object": None,
 }
 _WHOLE_SECONDS_UTC = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\dZ\z"
-_LEVELS_PER_PASS = 4
+# One pass over the documents opens this many levels. Further passes, over what lies deeper, open more.
+_FIRST_LEVELS, _FURTHER_LEVELS = 4, 16
 
 
 @dataclass(frozen=True)
@@ -176,7 +177,7 @@ def infer_mapping(rows: DataFrame, id_column: str, json_column: str) -> DataFram
     )
     leaves = []
     while not leaves or not pending.isEmpty():
-        for _ in range(_LEVELS_PER_PASS):
+        for _ in range(_FURTHER_LEVELS if leaves else _FIRST_LEVELS):
             pending = _one_level_down(pending)
         typed = with_once(pending, {"field_type": _leaf_type(F.col("_value"))}).where(js.has_value(F.col("_value")))
         reached = materialize(typed.withColumn("_value", F.when(F.isnull("field_type"), F.col("_value"))))

@@ -164,7 +164,7 @@ def remove_keys(field: str, *keys: str) -> Step:
 
 def expand_dots(field: str) -> Step:
     """Nest the dotted keys of a VARIANT object. Only the documents that have any go through Python."""
-    dotted = let(F.to_json(field), lambda text: F.when(text.rlike(r'\.[^"]*":'), text))
+    dotted = let(F.to_json(field), lambda text: F.when(text.rlike(r'\.[^".]*+":'), text))
 
     @F.pandas_udf("string")
     def nest(texts: pd.Series) -> pd.Series:

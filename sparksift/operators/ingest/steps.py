@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparksift.functions.columns import NamedColumns, holds
+from sparksift.functions.normalizers import Normalizer, normalize
 from sparksift.plans.projection import with_once
 from sparksift.sources.store import Commit, Store
 
@@ -103,13 +104,14 @@ def ingest(
     target: Column | None = None,
     sort_by: Sequence[str] = (),
     raw_text: str = "message",
+    redactions: Sequence[Normalizer] = (),
 ) -> Store:
     """Process raw lines and write one folder per target, sorted by `sort_by`. A rerun replaces them.
 
     The store gets `documents` and a `quarantine`, and `lines` is both together. Only quarantined lines keep
-    their `raw_text`, so whatever a step masks or removes is not stored with the documents.
+    their `raw_text`, after any `redactions`, so what the steps mask or remove need not be stored anywhere.
     """
-    rows = routed(raw, steps, target).withColumn(raw_text, F.when(F.isnotnull(ERROR), F.col(raw_text)))
+    rows = routed(raw, steps, target).withColumn(raw_text, F.when(F.isnotnull(ERROR), normalize(raw_text, redactions)))
     if target is not None:
         # Gathers each target into few files, but splits a large one among tasks.
         rows = rows.hint("rebalance", TARGET)

@@ -17,6 +17,7 @@ from sparksift.functions.arrays import array_sum
 from sparksift.operators.search.batch import join_terms
 from sparksift.operators.search.paging import by_score
 from sparksift.plans.joins import broadcast_limit
+from sparksift.plans.partitions import task_count
 from sparksift.plans.projection import with_once
 from sparksift.plans.ranking import top_rows
 
@@ -60,7 +61,8 @@ def vector_search(
 
         candidates = stored.mapInArrow(scan, schema)
     else:
-        shape = [max(math.ceil(side / _TILE_BYTES), 1) for side in (query_bytes, stored.count() * vector_bytes)]
+        stripes = (math.ceil(side / _TILE_BYTES) for side in (query_bytes, stored.count() * vector_bytes))
+        shape = list(map(max, stripes, (1, task_count(asked.sparkSession))))
         tiles = _tiled(asked, shape, own_axis=0).cogroup(_tiled(stored, shape, own_axis=1))
         candidates = tiles.applyInArrow(lambda left, right: _best_of_tile(left, right, metrics, size), schema)
     best = top_rows(candidates, ["_order", documents.id], size, [queries.id, "metric"])

@@ -56,6 +56,7 @@ class Corpus:
         self._analyzers = analyzers or {}
         self._fields: dict[str, int] = {}
         self._terms: dict[tuple[int, str], int] = {}
+        self._scores: dict[str, Column] = {}
         self._elements: dict[str, tuple[Column, T.DataType]] = {}
 
     def clause(self, query: QueryLike) -> Clause:

@@ -62,11 +62,13 @@ def split_compounds(rows: DataFrame, field: str, dictionary: DataFrame) -> DataF
     words = materialize(document_frequencies(rows, analysis.whitespace(field)).withColumnRenamed("term", "word"))
     lengths = dictionary.agg(F.collect_set(F.nullifzero(F.length("term")))).scalar()
     substrings = (
-        words.select("*", F.lower("word").alias("_lower"), lengths.alias("_lengths"))
-        .select("*", F.explode("_lengths").alias("_length"))
-        .where("_length < length(_lower)")
-        .selectExpr("*", "explode(sequence(1, length(_lower) - _length + 1)) AS _start")
-        .selectExpr("word", "substring(_lower, _start, _length) AS piece", "df")
+        words.withColumn("_lengths", lengths)
+        .withColumn("_length", F.explode("_lengths"))
+        .select(
+            "word",
+            F.explode(F.array_distinct(analysis.substrings(F.lower("word"), F.col("_length")))).alias("piece"),
+            "df",
+        )
     )
     listed = dictionary.select(F.col("term").alias("piece"))
     pieces = {

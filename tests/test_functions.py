@@ -68,7 +68,7 @@ def test_strip_html():
     cases = {
         "a<B>b</b><br>c<abbr>d": "ab c d",
         "a<!-- <script> -->b<SCRIPT x>'<!--'</script >c<style>never closed": "abc",
-        "1 < 2 <3 <a href": "1 < 2 <3 <a href",
+        "1 < 2 <3 <a href <p <!-- x": "1 < 2 <3 <a href <p",
         "&amp;lt; &lt;b&gt;&nbsp;&#x1F526;&#65;&#0;&#xD800;&#99999999999;&euro;&amp": (
             "&lt; <b> 🔦A&#0;&#xD800;&#99999999999;&euro;&amp"
         ),

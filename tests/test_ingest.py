@@ -84,7 +84,13 @@ def test_access_logs_land_in_sorted_daily_folders_once(spark, shop, destination)
 
 
 def test_cards_and_secrets_are_not_stored(spark, shop, tmp_path):
-    tables = log(shop, "app", "[1710151200000] [info ] [pay] card=1111 declined\n at card=1111", "[x] [ Debug] [pay] y")
+    tables = log(
+        shop,
+        "app",
+        "[1710151200000] [info ] [pay] card=1111 declined\n at card=1111",
+        "[x] [ Debug] [pay] y",
+        "card=1111",
+    )
     logs.ingest_app_logs(spark, tables, tmp_path / "app")
     assert "1111" not in str(rows_of(Store(spark, tmp_path / "app").read("lines")))
 
@@ -102,7 +108,7 @@ def test_cards_and_secrets_are_not_stored(spark, shop, tmp_path):
         Store(spark, tmp_path / "audit").read("documents").withColumn("document", F.to_json("document")).collect()
     )
     assert json.loads(stored.document) == {"actor": {"name": "al", "roles": ["b", 1, "a"]}, "x": [{"p": {"q": 1}}]}
-    assert "made-up" not in str(stored)
+    assert "made-up" not in str([stored, *Store(spark, tmp_path / "audit").read("quarantine").collect()])
 
 
 def test_a_lookup_is_checked_and_replaced_whole(spark, destination):
