@@ -75,13 +75,11 @@ def numeric_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each service's requests per Amsterdam day, week and month, and per 90 minutes."""
     requests = Shop(spark, data_dir).requests("ts", "service", "duration_ms").dropna(subset="service")
-
-    def counted(unit: str) -> DataFrame:
-        mean = {"avg_duration_ms": F.avg("duration_ms")}
-        series = histograms.date_histogram(requests, "ts", Interval(unit, "Europe/Amsterdam"), ["service"], mean)
-        return series.select("service", "bucket_start", "doc_count", *mean)
-
-    return union_labelled("bucket_unit", {unit: counted(unit) for unit in ("day", "week", "month", "90m")})
+    intervals = [Interval(unit, "Europe/Amsterdam") for unit in ("day", "week", "month", "90m")]
+    series = histograms.date_histograms(
+        requests, "ts", intervals, ["service"], {"avg_duration_ms": F.avg("duration_ms")}
+    )
+    return series.select("bucket_unit", "service", "bucket_start", "doc_count", "avg_duration_ms")
 
 
 def auto_date_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

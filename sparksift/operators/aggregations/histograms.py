@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparksift.functions.analysis import term_counts
 from sparksift.functions.arrays import field_values
-from sparksift.functions.columns import NamedColumns
+from sparksift.functions.columns import NamedColumns, record
 from sparksift.functions.times import Interval
 from sparksift.operators.aggregations.buckets import aggregate
 from sparksift.plans.projection import union_labelled
@@ -63,6 +63,22 @@ def date_histogram(
     return series.withColumn("bucket_start", interval.start("bucket"))
 
 
+def date_histograms(
+    rows: DataFrame,
+    time: str,
+    intervals: Sequence[Interval],
+    by: Sequence[str] = (),
+    metrics: NamedColumns | None = None,
+) -> DataFrame:
+    """`date_histogram` for several intervals in one pass over the rows; `bucket_unit` tells them apart."""
+    numbers = F.array(*(record(bucket_unit=F.lit(each.unit), bucket=each.number(time)) for each in intervals))
+    buckets = aggregate(
+        rows.where(F.isnotnull(time)).select("*", F.inline(numbers)), ["bucket_unit", *by, "bucket"], metrics
+    )
+    starts = (F.when(F.col("bucket_unit") == each.unit, each.start("bucket")) for each in intervals)
+    return fill_gaps(buckets, ["bucket_unit", *by], {"doc_count": 0}).withColumn("bucket_start", F.coalesce(*starts))
+
+
 def auto_date_histogram(
     rows: DataFrame, time: str, budgets: Sequence[int], zone: str = "UTC", ladder: Sequence[str] = INTERVAL_LADDER
 ) -> DataFrame:

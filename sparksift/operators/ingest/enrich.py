@@ -6,10 +6,10 @@ No enrichment adds or loses a row. The costly kinds are worked out once per dist
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sparksift.functions import geo, ip, shapes
@@ -22,6 +22,8 @@ from sparksift.plans.scratch import checkpointed
 from sparksift.sources.store import Store
 
 MAX_MATCHES = 128
+RULES_PER_PAGE = 200
+_CLIENT = "struct<rule_id:long,family:string,major:string>"
 # The finest grid for zones has cells of 360 / 2^24 degrees, a few metres.
 _FINEST_LEVEL = 24
 
@@ -78,34 +80,31 @@ def enrich_ip(rows: DataFrame, id_column: str, field: str, networks: DataFrame)
 def enrich_user_agent(rows: DataFrame, id_column: str, field: str, rules: DataFrame) -> DataFrame:
     """Add `rule_id`, `family` and `major` by the first rule whose pattern is found in the header.
 
-    `rules` has `rule_id`, `pattern` and `family`; a pattern's first group is the major version. The rules
-    become part of the plan, so more than ten thousand are refused.
+    `rules` has `rule_id`, `pattern` and `family`; a pattern's first group is the major version. Rules become
+    part of the plan, so that each is compiled once. A long list is applied page by page.
     """
     header = F.col(field)
 
-    def outcome(rule) -> Column | None:
-        groups = _group_count(rows.sparkSession, rule.pattern)
-        if groups is None:
-            return None
-        major = F.nullif(F.regexp_extract(header, rule.pattern, 1), F.lit("")) if groups else F.lit(None)
-        return F.when(header.rlike(rule.pattern), _client(rule.rule_id, rule.family, major))
+    def outcomes(page: Sequence[Row]) -> Iterator[Column]:
+        for rule in page:
+            groups = _group_count(rows.sparkSession, rule.pattern)
+            if groups is not None:
+                major = F.nullif(F.regexp_extract(header, rule.pattern, 1), F.lit("")) if groups else F.lit(None)
+                yield F.when(header.rlike(rule.pattern), _client(rule.rule_id, rule.family, major))
 
-    outcomes = [found for found in map(outcome, _ordered_rules(rules)) if found is not None]
-    headers = rows.select(field).dropna().distinct()
-    clients = headers.withColumn("_client", F.coalesce(*outcomes, _client(None, "Other", F.lit(None))))
-    joined = lookup_join(rows, clients, [field], "left", spread_by=id_column)
-    return joined.select(*rows.columns, "_client.*")
-
-
-def _ordered_rules(rules: DataFrame, most: int = 10_000) -> list:
-    ordered = rules.select("rule_id", "pattern", "family").orderBy("rule_id").take(most + 1)
-    if len(ordered) > most:
-        raise ValueError(f"more than {most} user agent rules")
-    return ordered
+    clients, remaining = rows.select(field).dropna().distinct().withColumn("_client", F.lit(None)), rules
+    while True:
+        page = remaining.orderBy("rule_id").take(RULES_PER_PAGE)
+        clients = clients.withColumn("_client", F.coalesce("_client", *outcomes(page)).cast(_CLIENT))
+        if len(page) < RULES_PER_PAGE:
+            break
+        clients, remaining = checkpointed(clients), rules.where(F.col("rule_id") > page[-1].rule_id)
+    named = clients.withColumn("_client", F.coalesce("_client", _client(None, "Other", F.lit(None))))
+    return lookup_join(rows, named, [field], "left", spread_by=id_column).select(*rows.columns, "_client.*")
 
 
 def _client(rule_id: int | None, family: str | None, major: Column) -> Column:
-    return F.struct(F.lit(rule_id), F.lit(family), major).cast("struct<rule_id:long,family:string,major:string>")
+    return F.struct(F.lit(rule_id), F.lit(family), major).cast(_CLIENT)
 
 
 def _group_count(spark: SparkSession, pattern: str) -> int | None:

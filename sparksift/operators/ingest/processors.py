@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparksift.functions import json_values as js
 from sparksift.functions import parsing
@@ -154,6 +155,14 @@ def parse_json(field: str, target: str) -> Step:
     return _conversion("json", field, target, js.parse_object(field), "bad_json", False)
 
 
+def json_fields(field: str, schema: str) -> Step:
+    """Add the members of a strict JSON object that a schema names as typed fields; unfit values become null."""
+    sets = {
+        part.name: js.typed_value(js.member(VALUE, part.name), part.dataType) for part in StructType.fromDDL(schema)
+    }
+    return Step(f"json:{field}", sets, js.parse_object(field), F.isnull(VALUE), "bad_json")
+
+
 def remove_keys(field: str, *keys: str) -> Step:
     """Remove top-level keys from a VARIANT object."""
     return Step(

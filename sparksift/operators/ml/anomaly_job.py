@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +16,7 @@ from sparksift.functions.metrics import most_frequent
 from sparksift.functions.times import Interval, epoch_millis, millis
 from sparksift.operators.ml.baseline import Baseline, Rule, advance_series, bucket_results
 from sparksift.plans.joins import lookup_join
-from sparksift.plans.projection import union_all
+from sparksift.plans.projection import union_labelled
 from sparksift.plans.quantiles import exact_percentiles
 from sparksift.plans.scratch import checkpointed, materialize
 from sparksift.sources.store import Store
@@ -48,6 +48,10 @@ class Detector:
     def function(self) -> str:
         return self.name.removeprefix("high_").removeprefix("low_")
 
+    @property
+    def aggregate(self) -> Column:
+        return _FUNCTIONS[self.function][0](self.field).cast("double")
+
     @property
     def side(self) -> str:
         return {"high": "high", "max": "high", "low": "low", "min": "low"}.get(self.name.partition("_")[0], "both")
@@ -98,47 +102,51 @@ def run_anomaly_job(source: DataFrame, job: AnomalyJob, destination: str, until:
     store = Store(source.sparkSession, destination)
     store.require_settings(**settings)
 
-    interval, time = Interval(job.bucket_span), F.col(job.time)
-    conditions = [F.isnotnull(name) for name in (job.time, *job.by)]
-    if store.notes.get("last_bucket") is not None:
-        conditions.append(time >= interval.start(F.lit(store.notes["last_bucket"] + 1).cast("long")))
-    if until is not None:
-        conditions.append(time < interval.start(F.lit(epoch_millis(until) // millis(job.bucket_span)).cast("long")))
-    is_due = all_of(conditions)
-    processed, untimed, last_bucket = source.agg(
-        F.count_if(is_due), F.count_if(time.isNull()), F.max(F.when(is_due, interval.number(time)))
+    rows = _due_rows(source, job, store.notes.get("last_bucket"), until)
+    aggregates = {detector.name: detector.aggregate for detector in job.detectors if detector.function != "median"}
+    grouped = materialize(rows.groupBy(*job.by, "bucket").agg(F.count("*").alias("_rows"), *aliased(aggregates)))
+    is_usable = all_of(map(F.isnotnull, [*job.by, "bucket"]))
+    processed, untimed, last_bucket = grouped.agg(
+        total(F.when(is_usable, F.col("_rows"))), total(F.when(F.isnull("bucket"), F.col("_rows"))), F.max("bucket")
     ).first()
 
-    series = ["detector", *job.by]
-    values = _bucket_values(source.where(is_due).withColumn("bucket", interval.number(time)), job)
-    models = store.read("models") if "models" in store else None
+    values = _bucket_values(rows, grouped, job).where(is_usable).dropna(subset="actual")
+    baselines = {detector.name: job.baseline(detector) for detector in job.detectors}
     advanced = materialize(
-        union_all(
-            advance_series(values.where(F.col("detector") == detector.name), series, job.baseline(detector), models)
-            for detector in job.detectors
-        )
+        advance_series(values, job.by, baselines, store.read("models") if "models" in store else None)
     )
-    counts = {"processed_records": store.notes.get("processed_records", 0) + processed, "invalid_time_records": untimed}
-    with store.commit(**settings, **counts, **({} if last_bucket is None else {"last_bucket": last_bucket})) as commit:
-        buckets = commit.append("buckets", bucket_results(advanced, series, job.bucket_span))
+    progress = {
+        "processed_records": store.notes.get("processed_records", 0) + processed,
+        "invalid_time_records": untimed,
+        "last_bucket": store.notes.get("last_bucket") if last_bucket is None else last_bucket,
+    }
+    with store.commit(**settings, **progress) as commit:
+        buckets = commit.append("buckets", bucket_results(advanced, job.by, job.bucket_span))
         commit.append("records", buckets.where(F.col("score") >= job.record_threshold), ["detector"])
-        commit.merge("models", advanced.select(*series, "model"), series)
+        commit.merge("models", advanced.select("detector", *job.by, "model"), ["detector", *job.by])
     return store
 
 
-def _bucket_values(rows: DataFrame, job: AnomalyJob) -> DataFrame:
-    """`actual` per detector, series and bucket. All functions but the median share one aggregation."""
-    keys, frames, together = [*job.by, "bucket"], [], {}
-    for detector in job.detectors:
+def _due_rows(source: DataFrame, job: AnomalyJob, last_bucket: int | None, until: datetime | None) -> DataFrame:
+    """The rows of the buckets to analyze, with their `bucket`, and the rows without a time."""
+    span, time, conditions = millis(job.bucket_span), F.col(job.time), []
+    if last_bucket is not None:
+        conditions.append(time >= F.timestamp_millis(F.lit((last_bucket + 1) * span)))
+    if until is not None:
+        conditions.append(time < F.timestamp_millis(F.lit(epoch_millis(until) // span * span)))
+    return source.where(time.isNull() | all_of(conditions)).withColumn("bucket", Interval(job.bucket_span).number(time))
+
+
+def _bucket_values(rows: DataFrame, grouped: DataFrame, job: AnomalyJob) -> DataFrame:
+    """`actual` per detector, series and bucket. Only medians need the raw rows again."""
+    keys = [*job.by, "bucket"]
+
+    def values(detector: Detector) -> DataFrame:
         if detector.function == "median":
-            medians = exact_percentiles(rows, detector.field, {"actual": 50}, keys).drop("value_count")
-            frames.append(medians.withColumn("detector", F.lit(detector.name)))
-        else:
-            together[detector.name] = _FUNCTIONS[detector.function][0](detector.field).cast("double")
-    if together:
-        frames.append(rows.groupBy(*keys).agg(*aliased(together)).unpivot(keys, list(together), "detector", "actual"))
-    values = union_all(frames).where("actual IS NOT NULL")
-    return materialize(values) if len(job.detectors) > 1 else values
+            return exact_percentiles(rows, detector.field, {"actual": 50}, keys).drop("value_count")
+        return grouped.select(*keys, F.col(detector.name).alias("actual"))
+
+    return union_labelled("detector", {detector.name: values(detector) for detector in job.detectors})
 
 
 def overall_buckets(records: DataFrame, interval: Interval, entity: str, top_n: int = 1) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
@@ -30,6 +30,7 @@ _COMPARISONS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": ope
 _LEVEL_RATE, _SEASON_RATE, _SPREAD_RATE = 0.05, 0.15, 0.01
 # An error of this many deviations scores 50, and a model learns no more than this much from any one.
 _HALF_SCORE = 3.0
+_RECORD_WEIGHT = 1.5
 _DEVIATION_PER_MEAN_ERROR = math.sqrt(math.pi / 2)
 
 
@@ -127,23 +128,23 @@ class Baseline:
     def _score(self, model: Model, actual: float, typical: float, deviations: float) -> float:
         if (self.side == "high" and actual <= typical) or (self.side == "low" and actual >= typical):
             return 0.0
-        if self.scale == "count" and actual > model.peak:
-            # However noisy a count is, a new record is at least as surprising as it would be at the old one's rate.
+        if self.scale == "count" and actual > 2 * model.peak:
+            # However wildly a count swings, doubling its record is judged by chance variation alone.
             root, _, noise = SCALES["count"]
-            deviations = max(
-                abs(deviations), 1.5 * (root(actual) - root(model.peak)) / noise * (actual > 2 * model.peak)
-            )
+            deviations = max(abs(deviations), _RECORD_WEIGHT * (root(actual) - root(model.peak)) / noise)
         return 100 - 100 / (1 + (deviations / _HALF_SCORE) ** 2)
 
 
 def advance_series(
-    buckets: DataFrame, by: Sequence[str], baseline: Baseline, models: DataFrame | None = None
+    buckets: DataFrame, by: Sequence[str], baselines: Mapping[str, Baseline], models: DataFrame | None = None
 ) -> DataFrame:
-    """Run rows of `bucket` and `actual` through each series' stored `model`, or a new one.
+    """Run rows of `detector`, `bucket` and `actual` through each series' stored `model`, or a new one.
 
-    The result has one row per series with its new `model`; `bucket_results` unpacks the scores. A series has
-    one value per bucket however many raw rows there were, and buckets that its model has seen are ignored.
+    `baselines` has the settings of each detector. The result has one row per series with its new `model`, and
+    `bucket_results` unpacks the scores. A series has one value per bucket however many raw rows there were.
+    Buckets that its model has seen are ignored.
     """
+    by = ["detector", *by]
     points = F.sort_array(F.collect_list(record(bucket="bucket", actual=F.col("actual").cast("double"))))
     series = before_fan_out(buckets, *by).groupBy(*by).agg(points.alias("_points"))
     if models is None:
@@ -154,19 +155,21 @@ def advance_series(
     columns = {"bucket": "long", "actual": "double", "skipped": "boolean", "typical": "double", "score": "double"}
 
     @F.pandas_udf(", ".join(["model string", *(f"{name} array<{kind}>" for name, kind in columns.items())]))
-    def advance(stored: pd.Series, numbers: pd.Series, actuals: pd.Series) -> pd.DataFrame:
+    def advance(detectors: pd.Series, stored: pd.Series, numbers: pd.Series, actuals: pd.Series) -> pd.DataFrame:
         advanced = []
-        for text, bucket_numbers, values in zip(stored, numbers, actuals):
+        for detector, text, bucket_numbers, values in zip(detectors, stored, numbers, actuals):
             model = Model(**json.loads(text)) if text else Model()
-            results = list(baseline.advance(model, dict(zip(bucket_numbers.tolist(), values.tolist()))))
+            results = list(baselines[detector].advance(model, dict(zip(bucket_numbers.tolist(), values.tolist()))))
             advanced.append([json.dumps(asdict(model)), *([row[n] for row in results] for n in range(len(columns)))])
         return pd.DataFrame(advanced, columns=["model", *columns])
 
-    return series.select(*by, advance("model", "_points.bucket", "_points.actual").alias("_run")).select(*by, "_run.*")
+    return series.select(
+        *by, advance("detector", "model", "_points.bucket", "_points.actual").alias("_run")
+    ).select(*by, "_run.*")
 
 
 def bucket_results(advanced: DataFrame, by: Sequence[str], bucket_span: str) -> DataFrame:
     """A row per series and bucket: `bucket_start`, `actual`, `skipped`, `typical` and `score`."""
     values = ["actual", "skipped", "typical", "score"]
-    rows = advanced.select(*by, F.inline(F.arrays_zip("bucket", *values)))
-    return rows.select(*by, Interval(bucket_span).start("bucket").alias("bucket_start"), *values)
+    rows = advanced.select("detector", *by, F.inline(F.arrays_zip("bucket", *values)))
+    return rows.select("detector", *by, Interval(bucket_span).start("bucket").alias("bucket_start"), *values)

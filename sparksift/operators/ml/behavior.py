@@ -43,15 +43,17 @@ def rare_values(
     `is_rare` if it is in at most one of `rare_one_in` buckets. `top_entity` meets it most often.
     """
     used = rows.dropna(subset=[time, field, entity, partition])
-    by_entity = materialize(used.groupBy(partition, field, entity).count())
-    by_time = used.select(partition, field, bucket.number(time).alias("_bucket")).distinct()
-    values = by_entity.groupBy(partition, field).agg(
+    counts = materialize(used.groupBy(partition, field, entity, bucket.number(time).alias("_bucket")).count())
+    by_entity = counts.groupBy(partition, field, entity).agg(F.sum("count").alias("count"))
+    among_entities = by_entity.groupBy(partition, field).agg(
         F.count("*").alias("entities"),
         most_frequent(entity, "count").alias("top_entity"),
         F.max("count").alias("top_count"),
-    ).join(by_time.groupBy(partition, field).agg(F.count("*").alias("buckets")), [partition, field])
-    totals = by_entity.groupBy(partition).agg(F.count_distinct(entity).alias("_entities")).join(
-        by_time.groupBy(partition).agg(F.count_distinct("_bucket").alias("_buckets")), partition
+    )
+    in_time = counts.groupBy(partition, field).agg(F.count_distinct("_bucket").alias("buckets"))
+    values = among_entities.join(in_time, [partition, field])
+    totals = counts.groupBy(partition).agg(
+        F.count_distinct(entity).alias("_entities"), F.count_distinct("_bucket").alias("_buckets")
     )
     return lookup_join(values, totals, [partition], spread_by=field).selectExpr(
         *values.columns,

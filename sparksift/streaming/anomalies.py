@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparksift.functions.times import Interval
@@ -36,14 +37,13 @@ class AnomalyStream:
         advanced = materialize(self._advance(closed))
         if not advanced.isEmpty():
             commit.append("buckets", self._results(advanced))
-            commit.merge("models", advanced.select(*self._by, "model"), self._by)
+            commit.merge("models", advanced.select("detector", *self._by, "model"), self._by)
 
     def _advance(self, buckets: DataFrame) -> DataFrame:
         number = Interval(self._baseline.bucket_span).number("window_start")
-        values = buckets.select(*self._by, number.alias("bucket"), self._actual.alias("actual")).dropna(subset="actual")
-        return advance_series(
-            values, self._by, self._baseline, self.store.read("models") if "models" in self.store else None
-        )
+        values = buckets.withColumns({"detector": F.lit("actual"), "bucket": number, "actual": self._actual})
+        models = self.store.read("models") if "models" in self.store else None
+        return advance_series(values.dropna(subset="actual"), self._by, {"actual": self._baseline}, models)
 
     def _results(self, advanced: DataFrame) -> DataFrame:
-        return bucket_results(advanced, self._by, self._baseline.bucket_span)
+        return bucket_results(advanced, self._by, self._baseline.bucket_span).drop("detector")

@@ -10,6 +10,15 @@ import pytest
 from sparksift.session import start_session
 from tests.support import LIKE_LARGE_TABLES, MadeUpShop, settings
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # A join that loses its keys fails instead of quietly pairing all rows.
+    "spark.sql.crossJoin.enabled": "false",
+    "spark.driver.memory": "6g",
+    # Test queries end before the optimizing compiler would pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that whole jobs run on")
@@ -17,7 +26,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
-    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = start_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

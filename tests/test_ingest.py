@@ -69,6 +69,17 @@ def test_delimiters_lists_and_markup():
     assert rows_of(run_steps(lines_of("a;c;b   skip|<b>x</b>|y"), steps), "sum", "rest") == [("c+b+a", "x|y")]
 
 
+def test_json_members_become_typed_fields():
+    parsed = run_steps(
+        lines_of('{"n":1,"tags":["a"]}', '{"n":"1"}', "1"), [do.json_fields("message", "n int, tags array<string>")]
+    )
+    assert rows_of(parsed, "id", "n", "tags", "error") == [
+        (0, 1, ["a"], None),
+        (1, None, None, None),
+        (2, None, None, "bad_json"),
+    ]
+
+
 def test_access_logs_land_in_sorted_daily_folders_once(spark, shop, destination):
     times = ["12/Mar/2024:09:00:00", "12/Mar/2024:08:00:00", "12/Mar/2024:01:00:00", "31/Feb/2024:01:00:00"]
     tables = log(
@@ -125,7 +136,9 @@ def test_a_lookup_is_checked_and_replaced_whole(spark, destination):
     assert rows_of(enriched, "id", "matches") == [(0, [(1, None), (2, "x")]), (1, None), (2, None)]
 
 
-def test_an_invalid_agent_pattern_matches_nothing():
+@pytest.mark.parametrize("rules_per_page", [1, 200])
+def test_the_first_valid_agent_rule_wins(monkeypatch, rules_per_page):
+    monkeypatch.setattr(enrich, "RULES_PER_PAGE", rules_per_page)
     rules = table(
         "rule_id long, pattern string, family string", [(1, "(", "Broken"), (3, r"Fox/?(\d*)", "Fox"), (2, "bot", None)]
     )

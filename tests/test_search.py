@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparksift.functions import analysis, spans
-from sparksift.operators.search import compound, full_text, nearest, relations
+from sparksift.operators.search import accumulate, compound, full_text, nearest, relations
 from sparksift.operators.search import term_level as exact
 from sparksift.operators.search.access import Role, restricted_view
 from sparksift.operators.search.batch import multi_search
@@ -18,6 +18,7 @@ from sparksift.operators.search.query import matching, search
 from sparksift.operators.search.requests import rescore
 from sparksift.operators.search.similar import more_like_this
 from sparksift.operators.text.texts import Texts
+from sparksift.plans.ranking import top_rows
 from tests import brute_force as slow
 from tests.support import LIKE_LARGE_TABLES, assert_same_rows, rows_of, settings, table, values_of
 
@@ -204,3 +205,34 @@ def test_pages_lose_and_repeat_nothing(descending, nulls_first):
         assert found == rows_of(page(rows, sort, 2, offset=len(seen)), "place", "age", "id")
         seen += [hit[1:] for hit in found]
     assert seen == [(row.age, row.id) for row in rows.orderBy(*ordering(sort)).collect()]
+
+
+def test_filters_reach_the_scan_and_only_scoring_needs_statistics(documents, tmp_path, capsys):
+    documents.write.parquet(str(tmp_path / "stored"))
+    stored = documents.sparkSession.read.parquet(str(tmp_path / "stored"))
+    wanted = compound.boolean(must=[full_text.match("text", "quick fox")], filters=[exact.in_range("id", gt=1)])
+
+    def plan(result) -> str:
+        result.select("id", *result.columns[5:]).explain("formatted")
+        return capsys.readouterr().out
+
+    unscored, scored = plan(matching(stored, wanted)), plan(search(stored, wanted))
+    assert "GreaterThan(id,1)" in unscored and "ReadSchema: struct<id:bigint,text:string>" in unscored
+    assert unscored.count("regexp_extract_all") == 1 and "Exchange" not in unscored
+    assert scored.count("regexp_extract_all") == 2 and "hashpartitioning" not in scored
+
+
+@pytest.mark.parametrize("adjacent", ["query", "id"])
+def test_sums_survive_chunk_borders(spark, monkeypatch, adjacent):
+    chance = random.Random(14)
+    parts = [(chance.randrange(9), f"d{chance.randrange(150)}", chance.choice([-1.0, 0.5, 2.0])) for _ in range(3000)]
+    matches = table("query long, id string, score double", parts)
+    sums = matches.groupBy("query", "id").agg(F.count("*").alias("shared_terms"), F.sum("score").alias("score"))
+    totals = sums.groupBy("query").agg(F.count("*").alias("total_hits"))
+    expected = top_rows(sums, [F.desc("score"), "id"], 5, ["query"]).join(totals, "query")
+    monkeypatch.setattr(accumulate, "CHUNK_ROWS", 40)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
+        found = accumulate.best_sums(
+            matches.repartition(3, adjacent).sortWithinPartitions(adjacent), "query", "id", adjacent, 5
+        )
+        assert_same_rows(found, expected.select(*found.columns))
