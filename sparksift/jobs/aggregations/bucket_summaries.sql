@@ -2,7 +2,8 @@ WITH counts AS (
     SELECT service, ts::DATE AS day, count(DISTINCT request_id) AS requests
     FROM web_requests WHERE ts IS NOT NULL AND service IS NOT NULL GROUP BY 1, 2
 ), grid AS (
-    SELECT service, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM counts GROUP BY service
+    SELECT service, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM counts
+        GROUP BY service
 ), days AS (
     SELECT service, day, coalesce(requests, 0) AS n, min(n) OVER (PARTITION BY service) AS low,
         max(n) OVER (PARTITION BY service) AS high

@@ -1,7 +1,7 @@
 WITH cells AS (
     SELECT account_id, unnest(['visits', 'tickets', 'idle_days', 'basket_avg']) AS field,
         unnest([visits, tickets, idle_days, basket_avg]) AS x
-    FROM accounts WHERE visits + tickets + idle_days + basket_avg IS NOT NULL
+    FROM accounts WHERE basket_avg + visits + tickets + idle_days IS NOT NULL
 ), centered AS (
     SELECT *, x - avg(x) OVER (PARTITION BY field) AS d FROM cells
 )

@@ -44,9 +44,8 @@ def sql_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_scalar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive codes, pack counts, dates and availability for a listing of every product."""
     products = Shop(spark, data_dir).table("products")
-    return products.withColumns(
-        {"listed_day": local_date("listed_at"), "review_due": months_later("listed_at", 1)}
-    ).selectExpr(
+    dates = {"listed_day": local_date("listed_at"), "review_due": months_later("listed_at", 1)}
+    return products.withColumns(dates).selectExpr(
         "product_id",
         "concat_ws('', upper(left(department, 3)), '-', lower(right(brand, 2))) AS code",
         "replace(title, ' ', '_') AS slug",

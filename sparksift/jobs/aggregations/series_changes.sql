@@ -1,5 +1,6 @@
 WITH hours AS (
-    SELECT host, date_trunc('hour', ts) AS bucket_start, max(sent_mb) AS counter, max(cpu_pct) AS cpu, count(*) AS samples
+    SELECT host, date_trunc('hour', ts) AS bucket_start, max(sent_mb) AS counter, max(cpu_pct) AS cpu,
+        count(*) AS samples
     FROM host_metrics WHERE host IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
 ), grid AS (
     SELECT host, unnest(generate_series(min(bucket_start), max(bucket_start), INTERVAL 1 HOUR)) AS bucket_start

@@ -4,4 +4,5 @@ WITH report AS (
     FROM products WHERE stock > 0 GROUP BY 1, 2, 3 HAVING count(*) >= 2
 )
 SELECT (row_number() OVER ranking)::INT AS rank, * FROM report
-WINDOW ranking AS (ORDER BY total_stock DESC, department NULLS LAST, listed_year DESC NULLS FIRST, price_band NULLS LAST)
+WINDOW ranking AS (ORDER BY total_stock DESC, department NULLS LAST, listed_year DESC NULLS FIRST,
+    price_band NULLS LAST)

@@ -1,5 +1,6 @@
 WITH tagged AS (
-    SELECT department, product_id, popularity, unnest(if(list_count(tags) > 0, list_distinct(tags), ['untagged'])) AS tag
+    SELECT department, product_id, popularity,
+        unnest(if(list_count(tags) > 0, list_distinct(tags), ['untagged'])) AS tag
     FROM products WHERE department IS NOT NULL
 ), top_tags AS (
     SELECT department, (row_number() OVER (PARTITION BY department ORDER BY count(*) DESC, tag))::INT AS rank, tag,

@@ -12,7 +12,8 @@ WITH RECURSIVE actions AS (
     FROM numbered LEFT JOIN products USING (product_id) WHERE turn = 1
     UNION ALL
     SELECT a.document, a.turn, a.seq_no, CASE
-            WHEN op = 'create' AND live OR if_version IS NOT NULL AND NOT (live AND version = if_version) THEN 'conflict'
+            WHEN op = 'create' AND live OR if_version IS NOT NULL
+                AND NOT (live AND version = if_version) THEN 'conflict'
             WHEN op IN ('update', 'delete') AND NOT live THEN 'not_found'
             WHEN op = 'delete' THEN 'deleted' WHEN live THEN 'updated' ELSE 'created' END AS outcome,
         outcome = 'created' OR live AND outcome <> 'deleted',

@@ -2,7 +2,8 @@ WITH RECURSIVE nodes(line_id, path, value) AS (
     SELECT DISTINCT line_id, NULL::VARCHAR, try_cast(message AS JSON) FROM log_lines
     WHERE dataset = 'audit' AND json_type(try_cast(message AS JSON)) = 'OBJECT'
     UNION ALL
-    SELECT line_id, if(json_type(nodes.value) = 'OBJECT', concat_ws('.', nodes.path, child.key), nodes.path), child.value
+    SELECT line_id, if(json_type(nodes.value) = 'OBJECT', concat_ws('.', nodes.path, child.key), nodes.path),
+        child.value
     FROM nodes, json_each(nodes.value) AS child WHERE json_type(nodes.value) IN ('OBJECT', 'ARRAY')
 ), leaves AS (
     SELECT line_id, path, CASE json_type(value)

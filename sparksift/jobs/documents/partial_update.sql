@@ -2,7 +2,8 @@ WITH RECURSIVE parsed AS (
     SELECT DISTINCT seq_no, product_id, try_cast(payload AS JSON) AS p FROM bulk_actions
     WHERE op = 'update' AND product_id IS NOT NULL
 ), patches AS (
-    SELECT *, json_type(p, '$.dims') = 'NULL' AS no_dims, row_number() OVER (PARTITION BY product_id ORDER BY seq_no) AS turn
+    SELECT *, json_type(p, '$.dims') = 'NULL' AS no_dims,
+        row_number() OVER (PARTITION BY product_id ORDER BY seq_no) AS turn
     FROM parsed
     WHERE json_type(p) = 'OBJECT'
         AND coalesce(json_type(p, '$.dims'), 'NULL') IN ('NULL', 'OBJECT')
@@ -15,7 +16,8 @@ WITH RECURSIVE parsed AS (
         ])
 ), states(product_id, turn, document, changes) AS (
     SELECT product_id, 0::BIGINT,
-        if(doc_version IS NULL, NULL, {title: title, price: price, stock: stock, width: dims.width, height: dims.height}),
+        if(doc_version IS NULL, NULL,
+        {title: title, price: price, stock: stock, width: dims.width, height: dims.height}),
         0::BIGINT
     FROM products FULL JOIN (SELECT DISTINCT product_id FROM patches) USING (product_id)
     UNION ALL

@@ -4,7 +4,8 @@ WITH points AS (
     )) AS km
     FROM web_requests
 ), rings AS (
-    SELECT from_km, count(km) AS doc_count, max(lat) AS top_lat, min(lat) AS bottom_lat, min(lon) AS low, max(lon) AS high,
+    SELECT from_km, count(km) AS doc_count, max(lat) AS top_lat, min(lat) AS bottom_lat, min(lon) AS low,
+        max(lon) AS high,
         min(lon) FILTER (lon >= 0) AS east, max(lon) FILTER (lon < 0) AS west, 360 + west - east < high - low AS wraps
     FROM (VALUES (0, 100), (100, 1000), (1000, 5000), (5000, 12000), (12000, 99999)) AS limits(from_km, to_km)
     LEFT JOIN points ON km >= from_km AND km < to_km GROUP BY from_km

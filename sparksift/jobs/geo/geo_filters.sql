@@ -8,7 +8,8 @@ WITH edges(x1, y1, x2, y2) AS (
 ), tested AS (
     SELECT request_id, lat BETWEEN -20 AND -10 AND (lon >= 179 OR lon <= -177.5) AS in_box,
         distance_m <= 75000 AS in_circle,
-        (SELECT count(*) FROM edges WHERE (y1 > lat) <> (y2 > lat) AND lon < x1 + (lat - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1
+        (SELECT count(*) FROM edges WHERE (y1 > lat) <> (y2 > lat)
+            AND lon < x1 + (lat - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1
             AS in_polygon,
         distance_m
     FROM points

@@ -11,5 +11,6 @@ WITH notations(notation, form, lat_at) AS (
     FROM accounts LEFT JOIN patterns ON regexp_matches(trim(home, ' '), pattern)
 )
 SELECT account_id, state, notation, if(state = 'ok', y::DOUBLE, NULL) AS lat, if(state = 'ok', x::DOUBLE, NULL) AS lon,
-    if(state = 'ok', try_cast(third AS DOUBLE), NULL) AS z, if(state = 'ok', 'POINT (' || x || ' ' || y || ')', NULL) AS wkt
+    if(state = 'ok', try_cast(third AS DOUBLE), NULL) AS z,
+    if(state = 'ok', 'POINT (' || x || ' ' || y || ')', NULL) AS wkt
 FROM parsed

@@ -7,7 +7,8 @@ WITH places AS (
         WHERE kind = 'polygon' AND list_bool_and([corner.lat + corner.lon IS NOT NULL FOR corner IN flatten(rings)])
     )
 ), encircled AS (
-    SELECT lat, lon, zone_id, ring_number FROM places JOIN edges ON lat >= least(a.lat, b.lat) AND lat < greatest(a.lat, b.lat)
+    SELECT lat, lon, zone_id, ring_number FROM places JOIN edges ON lat >= least(a.lat, b.lat)
+        AND lat < greatest(a.lat, b.lat)
     WHERE lon < a.lon + (lat - a.lat) * (b.lon - a.lon) / (b.lat - a.lat) GROUP BY ALL HAVING count(*) % 2 = 1
 ), inside AS (
     SELECT lat, lon, zone_id FROM encircled GROUP BY ALL HAVING max(ring_number) = 1

@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT DISTINCT line_id, regexp_extract(
-        message, '^(\S+) - (\S+) \[([^\]]*)\] "(\S+) (\S+) \S+" (\d{3}) (\d{1,18}|-) "([^"]*)"$',
+        message,
+        replace('^(\S+) - (\S+) \[([^\]]*)\] "(\S+) (\S+) \S+" (\d{3}) (\d{1,18}|-) "([^"]*)"$', '\S', '[^\s\v]'),
         ['ip', 'name', 'time', 'method', 'url', 'status', 'bytes', 'agent']
     ) AS f
     FROM log_lines WHERE dataset = 'access'

@@ -1,7 +1,8 @@
 WITH lines AS (
     SELECT DISTINCT line_id, regexp_extract_all(message, '[^ ]+') AS pieces FROM log_lines WHERE dataset = 'firewall'
 ), fields AS (
-    SELECT *, [p[5:] FOR p IN pieces IF p ^@ 'src='][1] AS src, lower([p[9:] FOR p IN pieces IF p ^@ 'verdict='][1]) AS verdict,
+    SELECT *, [p[5:] FOR p IN pieces IF p ^@ 'src='][1] AS src,
+        lower([p[9:] FOR p IN pieces IF p ^@ 'verdict='][1]) AS verdict,
         lower([p[6:] FOR p IN pieces IF p ^@ 'size='][1]) AS size,
         rtrim([p[7:] FOR p IN pieces IF p ^@ 'ports='][1], ',') AS port_list,
         [p[5:] FOR p IN pieces IF p ^@ 'tag='] || ['firewall'] AS tags
@@ -18,5 +19,6 @@ WITH lines AS (
         WHEN NOT list_bool_and([regexp_full_match(p, '\d{1,5}') FOR p IN port_texts]) THEN 'bad_port' END AS error
     FROM typed
 )
-SELECT line_id, error, src, verdict, size_bytes, list_sort(port_texts::INT[]) AS ports, tags FROM checked WHERE error IS NULL
+SELECT line_id, error, src, verdict, size_bytes, list_sort(port_texts::INT[]) AS ports, tags FROM checked
+    WHERE error IS NULL
 UNION ALL BY NAME SELECT line_id, error FROM checked WHERE error IS NOT NULL

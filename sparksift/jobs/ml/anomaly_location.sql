@@ -3,7 +3,8 @@ WITH vectors AS (
         cos(radians(geo.lat)) * sin(radians(geo.lon)) AS y, sin(radians(geo.lat)) AS z
     FROM web_requests WHERE email IS NOT NULL AND geo.lat + geo.lon IS NOT NULL
 ), centers AS (
-    SELECT email, sum(x) AS sx, sum(y) AS sy, sum(z) AS sz, sqrt(sx ^ 2 + sy ^ 2 + sz ^ 2) AS size FROM vectors GROUP BY email
+    SELECT email, sum(x) AS sx, sum(y) AS sy, sum(z) AS sz, sqrt(sx ^ 2 + sy ^ 2 + sz ^ 2) AS size FROM vectors
+        GROUP BY email
 ), distances AS (
     SELECT request_id, email, if(size < 1e-9, 0, round(
         2 * 6371.0087714 * asin(least(list_distance([x, y, z], [sx / size, sy / size, sz / size]) / 2, 1))

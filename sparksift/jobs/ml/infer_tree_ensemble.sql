@@ -6,4 +6,5 @@ WITH margins AS (
     )::DOUBLE AS margin
     FROM accounts
 )
-SELECT *, if(margin > 0, 'churn', 'stay') AS predicted_value, 1 / (1 + exp(-abs(margin))) AS top_probability FROM margins
+SELECT *, if(margin > 0, 'churn', 'stay') AS predicted_value, 1 / (1 + exp(-abs(margin))) AS top_probability
+    FROM margins

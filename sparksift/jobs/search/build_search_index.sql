@@ -1,7 +1,8 @@
 WITH texts AS (
     SELECT field, product_id, regexp_extract_all(lower(text), '[\p{L}\p{N}]+') AS terms,
         count(*) FILTER (len(terms) > 0) OVER (PARTITION BY field) AS field_docs
-    FROM (SELECT product_id, unnest(['title', 'description']) AS field, unnest([title, description]) AS text FROM products)
+    FROM (SELECT product_id, unnest(['title', 'description']) AS field, unnest([title, description]) AS text
+        FROM products)
 ), tokens AS (
     SELECT field, product_id, field_docs, len(terms)::INT AS dl, unnest(terms) AS term,
         (generate_subscripts(terms, 1) - 1)::INT AS pos

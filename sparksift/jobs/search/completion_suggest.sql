@@ -1,5 +1,6 @@
 WITH typed AS (
-    SELECT search_id, department, trim(regexp_replace(lower(query_text), '[\s\v]+', ' ', 'g'), ' ') AS text FROM searches
+    SELECT search_id, department, trim(regexp_replace(lower(query_text), '[\s\v]+', ' ', 'g'), ' ') AS text
+        FROM searches
 ), titles AS (
     SELECT product_id, department, coalesce(popularity, 0) AS weight,
         trim(regexp_replace(lower(title), '[\s\v]+', ' ', 'g'), ' ') AS suggestion

@@ -13,6 +13,7 @@ WITH texts AS (
             OR list_has_any(t, ['mlap', 'lamp', 'lmpa'])) AS fuzzy,
         count(*) FILTER (list_contains(d[:5], 'steel')) AS early_span,
         count(*) FILTER (list_bool_or([offer.in_stock AND offer.price < 20 FOR offer IN offers])) AS nested
-    FROM texts, (SELECT min(term, 50) AS expansions FROM (SELECT DISTINCT unnest(t) AS term FROM texts) WHERE term ^@ 'la')
+    FROM texts, (SELECT min(term, 50) AS expansions FROM (SELECT DISTINCT unnest(t) AS term FROM texts)
+        WHERE term ^@ 'la')
 )
 UNPIVOT counts ON COLUMNS(*) INTO NAME query VALUE doc_count

@@ -7,7 +7,8 @@ WITH texts AS (
     FROM (SELECT product_id, len(terms) AS dl, unnest(terms) AS term FROM texts), corpus
     GROUP BY product_id, term, dl, n, avgdl
 ), matches AS (
-    SELECT product_id, department, sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
+    SELECT product_id, department,
+        sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
     FROM postings JOIN products USING (product_id)
     WHERE term IN ('steel', 'lamp', 'frame', 'light') AND price BETWEEN 10 AND 200
         AND list_contains(tags, 'clearance') IS NOT TRUE

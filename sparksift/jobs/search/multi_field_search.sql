@@ -8,7 +8,8 @@ WITH texts AS (
     WHERE term IN ('oak', 'table', 'lamp') GROUP BY product_id, boost, dl, n, avgdl, term
 ), per_term AS (
     SELECT product_id, sum(if(boost = 2, 2 * score, 0)) AS in_title, sum(if(boost = 1, score, 0)) AS in_text
-    FROM (SELECT *, ln(1 + (n - df + 0.5) / (df + 0.5)) * tf / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl)) AS score FROM postings)
+    FROM (SELECT *, ln(1 + (n - df + 0.5) / (df + 0.5)) * tf / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl)) AS score
+        FROM postings)
     GROUP BY product_id, term
 )
 SELECT product_id, greatest(sum(in_title), sum(in_text)) + 0.3 * least(sum(in_title), sum(in_text)) AS best_fields,

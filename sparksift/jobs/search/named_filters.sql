@@ -3,7 +3,8 @@ SELECT product_id, list_sort([name FOR name IN [
     if(department = 'home', 'term', NULL),
     if(list_has_any(tags, ['eco', 'gift']), 'terms', NULL),
     if(required_matches IS NOT NULL
-        AND len(list_intersect(['sale', 'new', 'eco', 'gift'], tags)) >= greatest(required_matches, 1), 'terms_set', NULL),
+        AND len(list_intersect(['sale', 'new', 'eco', 'gift'], tags)) >= greatest(required_matches, 1), 'terms_set',
+            NULL),
     if(list_bool_or([offer.price > 20 AND offer.price <= 25 FOR offer IN offers]), 'range', NULL),
     if(list_count(tags) > 0, 'exists', NULL),
     if(category LIKE '/kitchen/k%', 'prefix', NULL),

@@ -1,7 +1,10 @@
 WITH specs AS (
-    SELECT *, coalesce(list_distinct(regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+')), []) AS words, len(words) AS n,
-        try_cast(regexp_extract(min_match, '^(\d+)<', 1) AS INT) AS all_up_to, regexp_replace(min_match, '^\d+<', '') AS spec,
-        try_cast(regexp_extract(spec, '^-?(\d+)%?$', 1) AS INT) AS k, if(spec LIKE '%\%' ESCAPE '\', n * k // 100, k) AS amount,
+    SELECT *, coalesce(list_distinct(regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+')), []) AS words,
+        len(words) AS n,
+        try_cast(regexp_extract(min_match, '^(\d+)<', 1) AS INT) AS all_up_to,
+        regexp_replace(min_match, '^\d+<', '') AS spec,
+        try_cast(regexp_extract(spec, '^-?(\d+)%?$', 1) AS INT) AS k,
+        if(spec LIKE '%\%' ESCAPE '\', n * k // 100, k) AS amount,
         least(greatest(CASE WHEN n <= all_up_to THEN n WHEN spec LIKE '-%' THEN n - amount ELSE amount END, 1), n) AS m
     FROM searches
 ), titles AS (

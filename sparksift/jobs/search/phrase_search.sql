@@ -1,5 +1,6 @@
 WITH RECURSIVE phrases AS (
-    SELECT search_id, regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+') AS words FROM searches WHERE len(words) >= 2
+    SELECT search_id, regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+') AS words FROM searches
+        WHERE len(words) >= 2
 ), tokens AS (
     SELECT product_id, unnest(terms) AS term, generate_subscripts(terms, 1) AS pos
     FROM (SELECT product_id, regexp_extract_all(lower(description), '[\p{L}\p{N}]+') AS terms FROM products)

@@ -24,7 +24,8 @@ WITH titles AS (
 ), counted AS (
     SELECT steps.*, coalesce(together, 0) AS c_vw, coalesce(a.seen, 0) AS c_v, distinct_terms,
         (coalesce(b.seen, 0) + 1) / (all_tokens + distinct_terms) AS u
-    FROM steps LEFT JOIN pairs USING (v, w) LEFT JOIN vocabulary AS a ON a.term = v LEFT JOIN vocabulary AS b ON b.term = w,
+    FROM steps LEFT JOIN pairs USING (v, w) LEFT JOIN vocabulary AS a ON a.term = v LEFT JOIN vocabulary AS b
+        ON b.term = w,
         (SELECT sum(seen) AS all_tokens, count(*) AS distinct_terms FROM vocabulary)
 )
 SELECT search_id, smoothing, suggestion, sum(ln(CASE WHEN v IS NULL THEN u

@@ -7,5 +7,6 @@ WITH hits AS (
     FROM products, (SELECT geomean(popularity) AS middle FROM products WHERE popularity > 0)
     WHERE pinned OR department = 'kitchen'
 )
-SELECT (row_number() OVER (ORDER BY pin NULLS LAST, round(score, 6) DESC, product_id))::INT AS rank, product_id, pinned, score
+SELECT (row_number() OVER (ORDER BY pin NULLS LAST, round(score, 6) DESC, product_id))::INT AS rank, product_id, pinned,
+    score
 FROM hits QUALIFY rank <= 100

@@ -7,8 +7,10 @@ WITH texts AS (
     FROM (SELECT product_id, len(terms) AS dl, unnest(terms) AS term FROM texts), corpus
     GROUP BY product_id, term, dl, n, avgdl
 ), scores AS (
-    SELECT search_id, product_id, sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
-    FROM (SELECT DISTINCT search_id, unnest(regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+')) AS term FROM searches)
+    SELECT search_id, product_id,
+        sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
+    FROM (SELECT DISTINCT search_id, unnest(regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+')) AS term
+        FROM searches)
     JOIN postings USING (term) GROUP BY search_id, product_id
 ), grades AS (
     SELECT search_id, product_id, least(greatest(max(grade), 0), 3) AS grade FROM ratings GROUP BY search_id, product_id

@@ -10,7 +10,8 @@ WITH texts AS (
     SELECT search_id, product_id,
         sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS text_score,
         (row_number() OVER (PARTITION BY search_id ORDER BY round(text_score, 6) DESC, product_id))::INT AS text_rank
-    FROM (SELECT DISTINCT search_id, unnest(regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+')) AS term FROM searches)
+    FROM (SELECT DISTINCT search_id, unnest(regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+')) AS term
+        FROM searches)
     JOIN postings USING (term) GROUP BY search_id, product_id
 ), rescored AS (
     SELECT hits.*, s.embedding::DOUBLE[] AS a, p.embedding::DOUBLE[] AS b, 0.7 * text_score + if(

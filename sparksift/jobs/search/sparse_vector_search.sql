@@ -1,9 +1,11 @@
 WITH asked AS (
     SELECT search_id, topic.dim AS dim, sum(topic.weight::DOUBLE) AS x
-    FROM (SELECT search_id, unnest(topics) AS topic FROM searches) WHERE topic.dim IS NOT NULL GROUP BY 1, 2 HAVING x <> 0
+    FROM (SELECT search_id, unnest(topics) AS topic FROM searches) WHERE topic.dim IS NOT NULL GROUP BY 1,
+        2 HAVING x <> 0
 ), stored AS (
     SELECT product_id, topic.dim AS dim, sum(topic.weight::DOUBLE) AS y
-    FROM (SELECT product_id, unnest(topics) AS topic FROM products) WHERE topic.dim IS NOT NULL GROUP BY 1, 2 HAVING y <> 0
+    FROM (SELECT product_id, unnest(topics) AS topic FROM products) WHERE topic.dim IS NOT NULL GROUP BY 1,
+        2 HAVING y <> 0
 ), candidates AS (
     SELECT DISTINCT search_id, product_id FROM asked JOIN stored USING (dim)
 ), aligned AS (

@@ -4,7 +4,8 @@ WITH held AS (
     SELECT match_text AS term FROM text_rules WHERE kind = 'stop'
 ), words AS (
     SELECT search_id, term AS word, count(*) OVER (PARTITION BY search_id) AS n
-    FROM (SELECT DISTINCT search_id, unnest(regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+')) AS term FROM searches)
+    FROM (SELECT DISTINCT search_id, unnest(regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+')) AS term
+        FROM searches)
     ANTI JOIN stops USING (term)
 ), meanings AS (
     SELECT word, word AS term FROM words

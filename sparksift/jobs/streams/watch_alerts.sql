@@ -8,7 +8,8 @@ WITH RECURSIVE checks AS (
     SELECT service, min(window_start) FROM checks GROUP BY service
     UNION ALL
     SELECT checks.service, min(checks.window_start)
-    FROM fired JOIN checks ON checks.service = fired.service AND checks.window_start >= fired.window_start + INTERVAL 1 HOUR
+    FROM fired JOIN checks ON checks.service = fired.service
+        AND checks.window_start >= fired.window_start + INTERVAL 1 HOUR
     GROUP BY checks.service
 )
 SELECT checks.*, if(fired.service IS NULL, 'throttled', 'fired') AS state

@@ -1,9 +1,11 @@
 WITH surnames AS (
-    SELECT upper(regexp_replace(regexp_extract(full_name, '([^ ]+) *$', 1), '[^A-Za-z]', '', 'g')) AS surname, count(*) AS n
+    SELECT upper(regexp_replace(regexp_extract(full_name, '([^ ]+) *$', 1), '[^A-Za-z]', '', 'g')) AS surname,
+        count(*) AS n
     FROM accounts WHERE surname <> '' GROUP BY surname
 ), sounds AS (
     SELECT *, string_split(translate(
-        surname[1] || regexp_replace(surname[2:], '[HW]', '', 'g'), 'BFPVCGJKQSXZDTLMNRAEIOUYHW', '11112222222233455600000000'
+        surname[1] || regexp_replace(surname[2:], '[HW]', '', 'g'), 'BFPVCGJKQSXZDTLMNRAEIOUYHW',
+        '11112222222233455600000000'
     ), '') AS digits
     FROM surnames
 )

@@ -4,7 +4,8 @@ WITH tokens AS (
 ), stops AS (
     SELECT match_text FROM text_rules WHERE kind = 'stop'
 ), runs AS (
-    SELECT review_id, a || ' ' || b AS shingle, 2 AS words, a IN (FROM stops) OR b IN (FROM stops) AS is_common_gram FROM tokens
+    SELECT review_id, a || ' ' || b AS shingle, 2 AS words, a IN (FROM stops) OR b IN (FROM stops) AS is_common_gram
+        FROM tokens
     UNION ALL SELECT review_id, a || ' ' || b || ' ' || c, 3, false FROM tokens
 )
 SELECT shingle, words, count(*) AS ttf, count(DISTINCT review_id) AS df, is_common_gram

@@ -1,5 +1,6 @@
 WITH cut AS (
-    SELECT page_id, regexp_extract_all(html, '(?is)<!--.*?(-->|$)|<script\b.*?(</script\s*>|$)|<style\b.*?(</style\s*>|$)'
+    SELECT page_id, regexp_extract_all(html,
+        '(?is)<!--.*?(-->|$)|<script\b.*?(</script\s*>|$)|<style\b.*?(</style\s*>|$)'
         || '|<[a-z/!][^>]*>|[^<]+|<') AS pieces
     FROM pages
 ), bare AS (
@@ -20,5 +21,6 @@ WITH cut AS (
     ], '') AS text
     FROM bare
 )
-SELECT page_id, trim(regexp_replace(text, '[\s\v]+', ' ', 'g'), ' ') AS plain_text, length(plain_text)::INT AS text_length
+SELECT page_id, trim(regexp_replace(text, '[\s\v]+', ' ', 'g'), ' ') AS plain_text,
+    length(plain_text)::INT AS text_length
 FROM decoded

@@ -4,7 +4,8 @@ WITH found AS (
     FROM products
     UNION ALL
     SELECT product_id, 'email', unnest(regexp_extract_all(
-        regexp_replace(description, '(?i)https?://[^\s\v]*', ' ', 'g'), '[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+'
+        regexp_replace(description, '(?i)https?://[^\s\v]*', ' ', 'g'),
+        '[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+'
     ))
     FROM products
 )

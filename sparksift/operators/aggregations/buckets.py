@@ -159,9 +159,8 @@ def composite_pages(
 ) -> DataFrame:
     """All pages of `composite_page` at once, with `page` and `place` from 1."""
     ranked = with_rank(aggregate(rows, [source.value for source in sources], metrics), ordering(sources), "_rank")
-    return ranked.selectExpr(
-        f"int((_rank - 1) div {size} + 1) AS page", f"int((_rank - 1) % {size} + 1) AS place", "*"
-    ).drop("_rank")
+    places = f"int((_rank - 1) div {size} + 1) AS page", f"int((_rank - 1) % {size} + 1) AS place"
+    return ranked.selectExpr(*places, "* EXCEPT (_rank)")
 
 
 def sample(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparksift.functions import json_values as js
 from sparksift.functions.columns import aliased, any_of, first_label, holds, record
-from sparksift.operators.documents.patches import VERSION, content_fields, leaves_of, reassembled
+from sparksift.operators.documents.patches import VERSION, Leaf, content_fields, leaves_of, reassembled
 from sparksift.operators.documents.replay import OPERATIONS, replay_actions
 from sparksift.plans.projection import with_once
 from sparksift.plans.ranking import preceding
@@ -93,52 +93,56 @@ def partial_update(
     The store gets the `documents`, with their numbers of `changes` and `noops`, and in `quarantine` the
     patches that were skipped for not being objects or for a value of the wrong type.
     """
-    leaves, payload = leaves_of(documents.schema, fields), F.col("_payload")
-    parsed = with_once(
-        patches.select("seq_no", id_column, "payload").distinct(), {"_payload": js.parse_object("payload")}
+    leaves = leaves_of(documents.schema, fields)
+    checked = materialize(_checked_patches(patches.select("seq_no", id_column, "payload").distinct(), leaves))
+    effects = _effects(documents, checked.where("reason IS NULL").drop("payload", "reason"), id_column, leaves)
+    values = {
+        leaf: F.when(F.isnull(leaf.helper), leaf.stored).otherwise(F.col(f"{leaf.helper}.value")) for leaf in leaves
+    }
+    patched = (
+        documents.join(effects, id_column, "full")
+        .fillna(0, ["changes", "noops"])
+        .withColumns({VERSION: F.zeroifnull(VERSION) + F.col("changes"), **reassembled(values, F.col("changes") > 0)})
     )
-    writes, unfit = {}, []
+    store = Store(documents.sparkSession, destination)
+    with store.commit() as commit:
+        commit.replace("documents", patched.select(*documents.columns, "changes", "noops"))
+        commit.replace("quarantine", checked.select("seq_no", id_column, "payload", "reason").dropna(subset="reason"))
+    return store
+
+
+def _checked_patches(patches: DataFrame, leaves: Sequence[Leaf]) -> DataFrame:
+    """Add for each leaf that a patch sets a struct of `seq_no` and `value`, and any `reason` to skip the patch."""
+    payload, settings, unfit = F.col("_payload"), {}, []
     for leaf in leaves:
         given = leaf.setting(payload)
-        writes[leaf.helper] = F.when(given.isNotNull(), record(seq_no="seq_no", value=js.typed_value(given, leaf.kind)))
+        settings[leaf.helper] = F.when(
+            given.isNotNull(), record(seq_no="seq_no", value=js.typed_value(given, leaf.kind))
+        )
         unfit.append(leaf.is_misplaced(payload) | (js.has_value(given) & F.isnull(f"{leaf.helper}.value")))
     reason = first_label({"malformed": payload.isNull(), "bad_value": any_of(unfit)})
-    checked = materialize(with_once(parsed, writes).withColumn("reason", reason).drop("_payload"))
+    parsed = with_once(patches, {"_payload": js.parse_object("payload")})
+    return with_once(parsed, settings).withColumn("reason", reason).drop("_payload")
+
 
-    usable = checked.where("reason IS NULL").select(id_column, "seq_no", *writes)
+def _effects(documents: DataFrame, patches: DataFrame, id_column: str, leaves: Sequence[Leaf]) -> DataFrame:
+    """Per patched id: the last setting of each leaf, and how many patches differed from the settings before."""
+    names = [leaf.helper for leaf in leaves]
     originals = {leaf.helper: record(seq_no=F.lit(_STORED), value=leaf.stored) for leaf in leaves}
     history = preceding(
-        usable.unionByName(_as_first_actions(documents, usable, id_column, originals)),
+        patches.unionByName(_as_first_actions(documents, patches, id_column, originals)),
         [id_column],
         ["seq_no"],
         sums={"_before": F.lit(1)},
-        maxima={f"_old{name}": F.col(name) for name in writes},
+        maxima={f"_old{name}": F.col(name) for name in names},
     )
-    differs = " OR ".join(f"{name} IS NOT NULL AND {name}.value IS DISTINCT FROM _old{name}.value" for name in writes)
-    summary = (
-        history.where(F.col("seq_no") > _STORED)
-        .withColumn("_changes", F.expr(f"_before = 0 OR {differs}"))
-        .groupBy(id_column)
-        .agg(
-            F.count_if("_changes").alias("changes"),
-            F.count_if(~F.col("_changes")).alias("noops"),
-            *(F.max(name).alias(name) for name in writes),
-        )
+    differs = " OR ".join(f"{name} IS NOT NULL AND {name}.value IS DISTINCT FROM _old{name}.value" for name in names)
+    judged = history.where(F.col("seq_no") > _STORED).withColumn("_changes", F.expr(f"_before = 0 OR {differs}"))
+    return judged.groupBy(id_column).agg(
+        F.count_if("_changes").alias("changes"),
+        F.count_if(~F.col("_changes")).alias("noops"),
+        *(F.max(name).alias(name) for name in names),
     )
-    values = {
-        leaf: F.when(F.isnull(leaf.helper), leaf.stored).otherwise(F.col(f"{leaf.helper}.value")) for leaf in leaves
-    }
-    patched = (
-        documents.join(summary, id_column, "full")
-        .fillna(0, ["changes", "noops"])
-        .withColumns({VERSION: F.zeroifnull(VERSION) + F.col("changes"), **reassembled(values, F.col("changes") > 0)})
-    )
-
-    store = Store(documents.sparkSession, destination)
-    with store.commit() as commit:
-        commit.replace("documents", patched.select(*documents.columns, "changes", "noops"))
-        commit.replace("quarantine", checked.where("reason IS NOT NULL").drop(*writes))
-    return store
 
 
 def _as_first_actions(documents: DataFrame, feed: DataFrame, id_column: str, columns: Mapping) -> DataFrame:

@@ -163,9 +163,8 @@ def advance_series(
             advanced.append([json.dumps(asdict(model)), *([row[n] for row in results] for n in range(len(columns)))])
         return pd.DataFrame(advanced, columns=["model", *columns])
 
-    return series.select(
-        *by, advance("detector", "model", "_points.bucket", "_points.actual").alias("_run")
-    ).select(*by, "_run.*")
+    run = advance("detector", "model", "_points.bucket", "_points.actual")
+    return series.withColumn("_run", run).select(*by, "_run.*")
 
 
 def bucket_results(advanced: DataFrame, by: Sequence[str], bucket_span: str) -> DataFrame:

@@ -72,6 +72,9 @@ def unusual_hours(rows: DataFrame, time: str, entity: str, reach: int = 2, min_h
     active = rows.dropna(subset=[time, entity]).select(entity, HOUR.number(time).alias("_hour")).distinct()
     hour, date = F.col("_hour"), F.floor(F.col("_hour") / 24)
 
+    def among(*scope: ColumnLike) -> Column:
+        return F.count("*").over(Window.partitionBy(entity, *scope))
+
     def near(period: int, *scope: ColumnLike) -> Column:
         def within_reach(turn: int) -> Column:
             dial = Window.partitionBy(entity, *scope).orderBy(F.pmod(hour + turn, period))
@@ -84,9 +87,7 @@ def unusual_hours(rows: DataFrame, time: str, entity: str, reach: int = 2, min_h
     counted = before_fan_out(active, entity).withColumn("_date", date).select(
         entity,
         HOUR.start(hour).alias("bucket_start"),
-        (
-            F.count("*").over(Window.partitionBy(entity)) - F.count("*").over(Window.partitionBy(entity, "_date"))
-        ).alias("others"),
+        (among() - among("_date")).alias("others"),
         (near(24) - near(24, "_date")).alias("near_day"),
         (near(168) - near(168, "_date")).alias("near_week"),
     )

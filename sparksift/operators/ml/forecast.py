@@ -8,7 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparksift.functions.columns import counting
 from sparksift.functions.times import Interval
+from sparksift.plans.partitions import before_fan_out
+
+# A spike is this many times further from the median of its place in the period than most values are.
+_SPIKE = 4
 
 
 def forecast(
@@ -25,40 +30,45 @@ def forecast(
     """`predicted`, `lower_bound` and `upper_bound` for the `steps` buckets from `start`, learned before it.
 
     `buckets` is a date histogram, in which gaps may simply be missing. Each series with `min_buckets` values
-    gets a least-squares trend and an offset for every place in the `period`. The bounds enclose the share
-    `coverage` of its past errors, so rare spikes do not widen them.
+    gets a trend and an offset for every place in the `period`. The bounds enclose the share `coverage` of its
+    past errors.
     """
     first = interval.number(F.lit(start))
     past = buckets.where(F.isnotnull(value) & (F.col("bucket") < first)).select(
         *by, (F.col("bucket") - first).alias("t"), F.pmod("bucket", period).alias("slot"), F.col(value).alias("y")
     )
+    models = _fit(past, by, period, coverage).where(F.col("size") >= min_buckets)
+
+    t, margin = F.col("t"), F.col("margin")
+    predicted = F.col("slope") * t + F.coalesce(F.try_element_at("offsets", F.pmod(first + t, period)), "mean_offset")
+    return models.withColumn("t", F.explode(counting(0, steps - 1))).select(
+        *by,
+        interval.start(first + t).alias("bucket_start"),
+        predicted.alias("predicted"),
+        (predicted - margin).alias("lower_bound"),
+        (predicted + margin).alias("upper_bound"),
+    )
+
+
+def _fit(past: DataFrame, by: Sequence[str], period: int, coverage: float) -> DataFrame:
+    """One model per series of `y` over `t`, by least squares. Spikes count toward the margin but not the fit."""
     series, slot = Window.partitionBy(*by), Window.partitionBy(*by, "slot")
     t, y, slope = F.col("t"), F.col("y"), F.col("slope")
     fitted = (
-        past.repartition(*by)
-        .withColumn("dt", t - F.avg(t).over(slot))
+        before_fan_out(past, *by)
+        .withColumn("oddity", F.abs(y - F.median(y).over(slot)))
+        .withColumn("calm_t", F.when(F.col("oddity") <= _SPIKE * F.percentile("oddity", 0.75).over(series), t))
+        .withColumn("dt", F.col("calm_t") - F.avg("calm_t").over(slot))
         .withColumn("slope", F.zeroifnull(F.regr_slope(y, "dt").over(series)))
-        .withColumn("offset", F.avg(y - slope * t).over(slot))
+        .withColumn("offset", F.avg(y - slope * F.col("calm_t")).over(slot))
     )
     # Errors on the fitted buckets understate future ones, the more so the fewer buckets there are per offset.
     size, parameters = F.count("*"), period + 1
     widening = F.sqrt((size + parameters) / F.greatest(size - parameters, F.lit(1)))
-    models = fitted.groupBy(*by).agg(
+    return fitted.groupBy(*by).agg(
         size.alias("size"),
         F.first(slope).alias("slope"),
         F.avg("offset").alias("mean_offset"),
         F.map_from_entries(F.collect_set(F.struct("slot", "offset"))).alias("offsets"),
-        (F.percentile_approx(F.abs(y - slope * t - F.col("offset")), coverage) * widening).alias("margin"),
-    )
-
-    ahead = models.where(F.col("size") >= min_buckets).withColumn(
-        "t", F.explode(F.sequence(F.lit(0), F.lit(steps - 1)))
-    )
-    predicted = slope * t + F.coalesce(F.try_element_at("offsets", F.pmod(first + t, period)), "mean_offset")
-    return ahead.select(
-        *by,
-        interval.start(first + t).alias("bucket_start"),
-        predicted.alias("predicted"),
-        (predicted - F.col("margin")).alias("lower_bound"),
-        (predicted + F.col("margin")).alias("upper_bound"),
+        (F.percentile(F.abs(y - slope * t - F.col("offset")), coverage) * widening).alias("margin"),
     )

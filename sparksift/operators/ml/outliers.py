@@ -8,6 +8,7 @@ neighbour, so it is never too small; up to one block of distinct points, it is e
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparksift.functions.arrays import summarize
-from sparksift.functions.columns import all_of
+from sparksift.functions.columns import all_of, counting
 from sparksift.plans.joins import lookup_join
 from sparksift.plans.partitions import before_fan_out
 from sparksift.plans.ranking import preceding, with_rank
@@ -49,44 +50,41 @@ def neighbour_distances(
             raise ValueError(f"'{name}' is not a numeric column")
     vector = F.when(all_of(map(F.isnotnull, fields)), F.array(*fields).cast("array<double>"))
     located = rows.withColumn("_point", vector)
-    merged = (
+    points = materialize(
         located.dropna(subset="_point")
         .groupBy("_point")
         .agg(F.min(id_column).alias("_id"), F.count("*").alias("_rows"))
     )
-    points = materialize(merged)
-
     axes = [F.get("_point", axis) for axis in range(len(fields))]
     summary = located.agg(*(F.array(*map(fold, axes)) for fold in (F.min, F.max, F.stddev_pop))).first()
     lows, highs, deviations = (np.nan_to_num(np.array(values, dtype=float)) for values in summary)
     units = np.where(deviations > 0, deviations, 1.0) if standardize else np.ones(len(fields))
 
-    on_curves = points.withColumn("_curve", F.explode(F.sequence(F.lit(0), F.lit(curves - 1))))
-    keyed = on_curves.withColumn("_key", _curve_key(lows, highs, units)("_point", "_curve"))
-    # Every curve holds all points, and is cut into equally long blocks.
+    blocks = _in_blocks(points, _curve_key(lows, highs, units), curves, block_size)
+    nearest = _nearest(blocks, units, k).join(points, "_id")
+    scored = nearest.select("_point", F.zeroifnull(summarize("_distances", METHODS[method])).alias("knn_distance"))
+    return lookup_join(located, scored, ["_point"], "left", spread_by=id_column).drop("_point")
+
+
+def _in_blocks(points: DataFrame, key, curves: int, block_size: int) -> DataFrame:
+    """Every point once per curve, with its `_block`. Each curve is cut into equally long blocks."""
+    keyed = points.withColumn("_curve", F.explode(counting(0, curves - 1))).withColumn("_key", key("_point", "_curve"))
     size = max(points.count(), 1)
-    blocks = -(-size // block_size)
+    blocks = math.ceil(size / block_size)
     block = F.floor((F.col("_rank") - 1) % size * (blocks / size)) + F.col("_curve").cast("long") * blocks
-    placed = with_rank(keyed, ["_curve", "_key", "_point"], "_rank").select(
-        "_id", "_rows", "_point", block.alias("_block")
-    )
+    ordered = with_rank(keyed, ["_curve", "_key", "_point"], "_rank")
+    return ordered.select("_id", "_rows", "_point", block.alias("_block"))
 
-    key_type = rows.schema[id_column].dataType.simpleString()
+
+def _nearest(blocks: DataFrame, units: np.ndarray, k: int) -> DataFrame:
+    """Each point's `_distances` to the k nearest other rows in any of its blocks."""
+    key_type = blocks.schema["_id"].dataType.simpleString()
     schema = f"_id {key_type}, distance array<double>, neighbour array<{key_type}>, copies array<long>"
-    near = (
-        before_fan_out(placed, "_block")
-        .groupBy("_block")
-        .applyInArrow(lambda table: _nearest_in_block(table, units, k), schema)
-    )
-    candidates = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("distance", "neighbour", "copies"))))
-    repeated = F.transform(
-        F.sort_array(candidates), lambda one: F.array_repeat(one["distance"], one["copies"].cast("int"))
-    )
-    distance = F.zeroifnull(summarize(F.slice(F.flatten(repeated), 1, k), METHODS[method]))
-    scored = (
-        near.groupBy("_id").agg(distance.alias("knn_distance")).join(points, "_id").select("_point", "knn_distance")
-    )
-    return lookup_join(located, scored, ["_point"], "left", spread_by=id_column).drop("_point")
+    per_block = before_fan_out(blocks, "_block").groupBy("_block")
+    near = per_block.applyInArrow(lambda block: _nearest_in_block(block, units, k), schema)
+    found = F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("distance", "neighbour", "copies")))))
+    per_row = F.transform(found, lambda point: F.array_repeat(point["distance"], point["copies"].cast("int")))
+    return near.groupBy("_id").agg(F.slice(F.flatten(per_row), 1, k).alias("_distances"))
 
 
 def _curve_key(lows: np.ndarray, highs: np.ndarray, units: np.ndarray):

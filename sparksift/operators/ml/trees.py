@@ -67,9 +67,8 @@ class TreeEnsemble:
         if importance:
             names, sizes = F.lit(list(self.inputs)), F.transform("_moves", F.abs)
             top = F.element_at(names, F.array_position(sizes, F.array_max(sizes)).cast("int"))
-            scored = scored.withColumns(
-                {"feature_importance": F.map_from_arrays(names, "_moves"), "top_feature": top}
-            ).drop("_moves")
+            shares = F.map_from_arrays(names, "_moves")
+            scored = scored.withColumns({"feature_importance": shares, "top_feature": top}).drop("_moves")
         if not self.classes:
             return scored.withColumn("predicted_value", F.col("margin"))
         chance = F.col("probability")

@@ -24,6 +24,7 @@ from sparksift.functions.scoring import BM25, Similarity, TermStats
 from sparksift.plans.projection import with_once
 
 _Arguments = ParamSpec("_Arguments")
+_POSITION_GAP = 100
 
 
 @dataclass(frozen=True)
@@ -93,10 +94,16 @@ class Corpus:
         return one_row.select(self.analyzer(field)(F.lit(text))).first()[0] or []
 
     def analyzed(self, field: str) -> Column:
-        """The terms of all values of a field, as an expression."""
+        """The terms of a field, as an expression. Null positions keep phrases from running across its values."""
         values, several = self.values(field)
         analyze = self.analyzer(field)
-        return F.flatten(F.array_compact(F.transform(values, analyze))) if several else analyze(values)
+        if not several:
+            return analyze(values)
+        gap = F.array_repeat(F.lit(None).cast("string"), _POSITION_GAP)
+        return F.flatten(F.array_compact(F.transform(values, lambda value: F.concat(analyze(value), gap))))
+
+    def _length(self, field: str, terms: ColumnLike) -> Column:
+        return term_count(F.array_compact(terms) if self.values(field)[1] else terms)
 
     def is_nested(self, field: str) -> bool:
         return any(field.startswith(f"{path}.") for path in self._elements)
@@ -111,7 +118,7 @@ class Corpus:
         slot = self._terms.setdefault((number, term), len(self._terms))
         return TermStats(
             tf=occurrences(self.terms(field), term) if self.is_nested(field) else F.col(f"_tf{slot}"),
-            dl=F.array_size(self.terms(field)),
+            dl=self._length(field, self.terms(field)),
             df=F.col(f"_stats.df{slot}"),
             docs=F.col(f"_stats.docs{number}"),
             avgdl=F.col(f"_stats.avgdl{number}"),
@@ -147,8 +154,8 @@ class Corpus:
         for (number, term), slot in self._terms.items():
             counts[f"_tf{slot}"] = occurrences(f"_terms{number}", term)
             totals[f"df{slot}"] = F.count_if(F.array_contains(f"_terms{number}", term))
-        for number in {number for number, _ in self._terms}:
-            length = F.nullifzero(term_count(f"_terms{number}"))
+        for field, number in self._fields.items():
+            length = F.nullifzero(self._length(field, f"_terms{number}"))
             totals |= {f"docs{number}": F.count(length), f"avgdl{number}": F.avg(length)}
         statistics = {"_stats": analyzed.agg(F.struct(*aliased(totals))).scalar()}
         return add(add(with_once(analyzed, counts), statistics), self._scores)

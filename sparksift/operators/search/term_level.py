@@ -55,6 +55,17 @@ def in_range(corpus: Corpus, field: str, *, gt=None, gte=None, lt=None, lte=None
     return Clause.constant(corpus.any_value(field, inside))
 
 
+@query
+def stored_range(corpus: Corpus, field: str, low, high, relation: str = "intersects") -> Clause:
+    """A range stored as a struct of `low` and `high` intersects, contains or lies within the given one."""
+    tests = {
+        "intersects": lambda stored: (stored["low"] <= high) & (stored["high"] >= low),
+        "contains": lambda stored: (stored["low"] <= low) & (stored["high"] >= high),
+        "within": lambda stored: (stored["low"] >= low) & (stored["high"] <= high),
+    }
+    return Clause.constant(corpus.any_value(field, tests[relation]))
+
+
 def relative_range(field: str, now: datetime, interval: Interval, start: int, end: int) -> Query:
     """Whole intervals counted from the one that holds `now`: `start` -1 and `end` 0 mean the previous one."""
     return in_range(field, gte=interval.floor(F.lit(now), start), lt=interval.floor(F.lit(now), end))

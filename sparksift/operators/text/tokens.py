@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparksift.functions.columns import holds
 from sparksift.functions.normalizers import Normalizer, normalize
 from sparksift.functions.patterns import fits
-from sparksift.operators.text.rules import TextRules, with_stems
+from sparksift.operators.text.rules import TextRules, expand_synonyms, with_stems
 from sparksift.operators.text.texts import Texts
 from sparksift.plans.joins import lookup_join
 from sparksift.plans.projection import with_once
@@ -28,6 +28,15 @@ class Tokens:
     def of(cls, texts: Texts) -> Tokens:
         return cls(texts.tokens().withColumn("stacked", F.lit(False)), texts.id)
 
+    @classmethod
+    def with_synonyms(cls, texts: Texts, rules: TextRules, keep_original: bool = True) -> Tokens:
+        """Start a chain with each synonym at the first position of its match, beside the matched tokens or not."""
+        synonyms, originals = expand_synonyms(texts, rules), cls.of(texts).rows
+        if not keep_original:
+            covered = synonyms.selectExpr(texts.id, "explode(sequence(pos, pos + pos_length - 1)) AS pos")
+            originals = originals.join(covered, [texts.id, "pos"], "left_anti")
+        return cls(originals.union(synonyms.select(texts.id, "pos", "synonym", F.lit(keep_original))), texts.id)
+
     def rewrite(self, *steps: Normalizer, when: Column | None = None) -> Tokens:
         """Pass every term, or those that meet a condition, through normalizers."""
         changed = normalize("term", steps)

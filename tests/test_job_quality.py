@@ -37,9 +37,11 @@ def test_distinct_counts_are_close(spark, data_dir):
 
 
 def test_percentiles_are_close_in_rank(spark, data_dir):
-    rows = read_frame(data_dir, "web_requests").dropna(subset="duration_ms").fillna({"service": ""})
+    rows = read_frame(data_dir, "web_requests").dropna(subset="duration_ms").fillna({"service": "(none)"})
     for found in approx_percentiles(spark, data_dir).collect():
-        values = rows.loc[rows["service"] == (found.service or ""), "duration_ms"].to_numpy()
+        values = rows.loc[
+            rows["service"] == ("(none)" if found.service is None else found.service), "duration_ms"
+        ].to_numpy()
         slack = 0.005 + 1 / len(values)
         checks = (
             (values, found.p50, 0.5),

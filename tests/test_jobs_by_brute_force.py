@@ -1,4 +1,4 @@
-"""Jobs that plain SQL cannot state, against brute force or a round trip."""
+"""Jobs that plain SQL cannot state, against brute force or by reading back what they wrote."""
 
 import unicodedata
 from collections import Counter, defaultdict
@@ -224,7 +224,8 @@ def test_normalize_keywords(spark, tables):
     def normalized(brand):
         narrow = regex.sub("[！-～]", lambda form: chr(ord(form[0]) - 0xFEE0), brand)
         digits = regex.sub(r"\d", lambda digit: str(int(digit[0])), narrow)
-        return regex.sub("^[ld]'", "", " ".join(without_accents(digits.replace("&", "and").lower()).split()))
+        words = regex.findall(r"(?a)\S+", without_accents(digits.replace("&", "and").lower()))
+        return regex.sub("^[ld]'", "", " ".join(words))
 
     brands = [product["brand"] for product in read_rows(tables, "products") if product["brand"] is not None]
     forms = Counter(map(normalized, brands))

@@ -54,6 +54,7 @@ QUERIES = {
     "objects lose their pairing": (OAK_AND_LARGE, [1, 2]),
     "nested objects keep it": (compound.nested("parts", OAK_AND_LARGE), [2]),
     "text in an array": (full_text.match("tags", "WINE"), [1]),
+    "a phrase within one value": (full_text.match_phrase("parts.name", "oak top", slop=5), [2]),
     "no terms": (full_text.match("text", "?"), []),
     "all terms": (full_text.match("text", "quick dog", "and"), [3]),
     "most terms": (full_text.match("text", "the fox dog", minimum_should_match="-1"), [1]),
@@ -92,6 +93,15 @@ def test_compound_scores(documents):
     ) == 8
 
 
+def test_stored_ranges():
+    spans_of_days = [
+        (n, {"low": low, "high": high}) for n, (low, high) in enumerate([(1, 3), (3, 5), (0, 9), (7, None)])
+    ]
+    rows = table("id long, days struct<low:int,high:int>", spans_of_days)
+    for relation, ids in {"intersects": [0, 1, 2], "contains": [2], "within": [1]}.items():
+        assert values_of(matching(rows, exact.stored_range("days", 3, 6, relation)), "id") == ids
+
+
 def test_another_analyzer(documents):
     assert values_of(
         matching(documents, full_text.match("text", "QUICK"), analyzers={"text": analysis.whitespace}), "id"

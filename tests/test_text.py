@@ -59,6 +59,18 @@ def test_synonyms_overlap_but_do_not_chain():
     assert expand_synonyms(texts_of("a"), rules_of()).count() == 0
 
 
+def test_synonyms_can_replace_their_words():
+    texts, rules = texts_of("a tea pot"), rules_of(("synonym", "tea pot", "teapot"))
+    assert rows_of(Tokens.with_synonyms(texts, rules, keep_original=False).rows, "pos", "term") == [
+        (0, "a"),
+        (1, "teapot"),
+    ]
+    assert rows_of(Tokens.with_synonyms(texts, rules).rows.where("pos = 1"), "term", "stacked") == [
+        ("tea", False),
+        ("teapot", True),
+    ]
+
+
 def test_token_filters_keep_positions():
     tokens = Tokens.of(texts_of("The cats|2 CATS run far", analyzer=analysis.whitespace))
     assert rows_of(tokens.limit(2).with_payloads(), "pos", "term", "payload") == [(0, "The", None), (1, "cats", 2.0)]
