@@ -33,7 +33,7 @@ def _most_significant(
 
 
 def _row_count(rows: DataFrame) -> Column:
-    return rows.groupBy().count().scalar()
+    return F.lit(rows.count()).cast("long")
 
 
 def significant_terms(
@@ -102,7 +102,7 @@ def explore_graph(
     background = materialize(
         document_frequencies(rows, terms).where(F.col("df") >= min_doc_count).toDF("term", "bg_count")
     )
-    bg_size = F.lit(rows.count())
+    bg_size = _row_count(rows)
 
     seeds = matching(rows, seed)
     sources = seeds.select(F.lit(_SEED).alias("source"), _row_count(seeds).alias("size"), terms.alias("_terms"))

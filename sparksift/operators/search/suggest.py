@@ -17,7 +17,6 @@ from sparksift.operators.search.expansion import similar_terms, starting_with
 from sparksift.operators.search.paging import by_score
 from sparksift.operators.text.texts import Texts
 from sparksift.operators.text.vocabulary import document_frequencies
-from sparksift.plans.joins import lookup_join
 from sparksift.plans.projection import with_once
 from sparksift.plans.ranking import top_rows
 from sparksift.plans.scratch import materialize
@@ -102,7 +101,7 @@ def phrase_suggest(
         " AS (_role, term)",
     )
     counted = (
-        lookup_join(lookups, counts, ["term"], "left", spread_by=queries.id)
+        lookups.join(counts, "term", "left")
         .groupBy(*reading, "pos")
         .agg(
             *(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,7 +107,10 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The sample only decides how work is divided. It is written down so that both join sides see the same.
     """
-    counts = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_n"))
     quarters = 4 * task_count(rows.sparkSession)
-    shares = F.ceil(F.col("_n") / counts.agg(F.sum("_n")).scalar() * quarters).cast("int")
-    return checkpointed(counts.select(*keys, shares.alias("_shares")).where("_shares > 1"))
+    sample = rows.select(F.struct(*keys).alias("_key")).sample(_HOT_KEY_SAMPLE, seed=0)
+    # The rollup adds a row without a key that counts the whole sample, so one pass gives keys and total.
+    frequent = sample.rollup("_key").count().orderBy(F.desc("count")).limit(quarters + 1)
+    shares = F.ceil(F.col("count") / F.max("count").over(Window.partitionBy()) * quarters).cast("int")
+    hot = frequent.withColumn("_shares", shares).where("_key IS NOT NULL AND _shares > 1")
+    return checkpointed(hot.select("_key.*", "_shares"))

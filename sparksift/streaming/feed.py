@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +24,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ class Feed:
 
     def run(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _state_settings(self.spark):
+        with _STARTING, _state_settings(self.spark):
             query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         if not self.every:
             query.awaitTermination()
@@ -60,14 +63,16 @@ class Feed:
         self, store: Store, stream: DataFrame, write: Callable[[DataFrame, Commit], object], mode: str = "append"
     ) -> StreamingQuery:
         """Make each batch one commit of the store. A batch that comes again after a stop is not written again."""
-        store.require_settings(checkpoint=self.checkpoint)
 
         def commit_once(batch: DataFrame, number: int) -> None:
+            # Another checkpoint would count its batches from 0 again, and they would pass for repeats.
+            query_id = json.loads((Location(self.spark, self.checkpoint) / "metadata").read_text())["id"]
+            store.require_settings(checkpoint=query_id)
             if number <= store.notes.get("batch", -1):
                 # Spark's own state only advances when the batch is read.
                 batch.write.format("noop").mode("append").save()
                 return
-            with store.commit(checkpoint=self.checkpoint, batch=number) as commit:
+            with store.commit(checkpoint=query_id, batch=number) as commit:
                 write(batch, commit)
 
         return self.run(stream.writeStream.outputMode(mode).foreachBatch(commit_once))

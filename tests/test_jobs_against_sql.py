@@ -1,6 +1,7 @@
 """Every job that has SQL beside it returns what that SQL does."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,15 @@ JOBS = find_jobs()
 SQL_FILES = {name: Path(inspect.getfile(job)).with_name(f"{name}.sql") for name, job in JOBS.items()}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs run side by side, as each alone would leave most cores idle on small tables."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, file in SQL_FILES.items() if file.exists()])
-def test_job_agrees_with_its_sql(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(SQL_FILES[name].read_text(encoding="utf-8"), data_dir))
+def test_job_agrees_with_its_sql(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(SQL_FILES[name].read_text(encoding="utf-8"), data_dir))

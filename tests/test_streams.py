@@ -73,6 +73,7 @@ def test_open_buckets_survive_restarts(spark, shop, destination, job, folder):
         so_far = job(spark, tables, destination)
         assert_same_rows(so_far, expected(job, tables))
         has_both.append(0 < spark.read.parquet(f"{destination}/{folder}").count() < so_far.count())
+    assert any(Path(destination).rglob("*.changelog")), "state should be kept on disk"
     assert all(has_both[:-1]), "each restart should meet written and open buckets"
 
 
@@ -104,6 +105,20 @@ def test_distant_copies_are_ingested_once_and_like_a_table(spark, shop, destinat
     )
 
 
+def test_a_store_refuses_batches_of_another_checkpoint(spark, shop, tmp_path, destination):
+    source = Shop(spark, shop.add("reviews", [{"review_id": 1}])).path("reviews")
+
+    def copy(checkpoint):
+        feed = Feed(spark, source, SCHEMAS["reviews"], str(tmp_path / checkpoint), files_per_batch=1)
+        feed.run_into(Store(spark, destination), feed.read(), lambda batch, commit: commit.append("copies", batch))
+
+    shop.add("reviews", [{"review_id": 2}])
+    copy("first")
+    assert Store(spark, destination).notes["batch"] == 1
+    with pytest.raises(StreamingQueryException, match="was made with checkpoint"):
+        copy("second")
+
+
 def test_upserts_in_any_order(spark, shop, destination):
     chance = random.Random(12)
     shop.add("products", [{"product_id": n, "doc_version": 2, "title": "stored"} for n in range(20)])
