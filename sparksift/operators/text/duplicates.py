@@ -100,7 +100,7 @@ def _candidate_links(groups: DataFrame, threshold: float) -> DataFrame:
             AND least(left_rest, right_rest) >= {overlap}D * (left_size + right_size)"""
     )
     met = lookup_join(
-        larger,
+        before_fan_out(larger, "left_group"),
         smaller.toDF("_shingle", "right_group", "right_size", "right_rest"),
         ["_shingle"],
         spread_by="left_group",
