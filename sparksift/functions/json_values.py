@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +35,10 @@ def parse_object(text: ColumnLike) -> Column:
 
 def member(value: ColumnLike, *keys: str) -> Column:
     """The value under a path of literal keys: SQL null if it is absent, a JSON null if it is explicit."""
-    return F.try_variant_get(value, "$" + "".join(f'["{key}"]' for key in keys), "variant")
+    if all(re.fullmatch(r"[\w.-]+", key) for key in keys):
+        return F.try_variant_get(value, "$" + "".join(f'["{key}"]' for key in keys), "variant")
+    # Spark's paths cannot spell every key.
+    return reduce(lambda holder, key: F.try_element_at(members(holder), F.lit(key)), keys, value)
 
 
 def members(value: ColumnLike) -> Column:

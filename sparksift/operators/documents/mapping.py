@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -94,6 +95,9 @@ def apply_mapping(rows: DataFrame, json_column: str, mapping: FieldMapping) -> D
 
     That is 'malformed', 'unknown_field', 'bad_value' or 'loaded'. Fields are null unless the row is loaded.
     """
+    names = Counter(name.lower() for name in (*rows.columns, *mapping.fields, "result", "ignored"))
+    if taken := [name for name, uses in names.items() if uses > 1]:
+        raise ValueError(f"the column names {taken} are taken twice")
     document = F.col("_document")
     raw, typed, stored, unfit = {}, {}, {}, {}
     for number, (path, field) in enumerate(mapping.fields.items()):

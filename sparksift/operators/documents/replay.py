@@ -28,7 +28,8 @@ _UNNAMED = -(2**62)
 
 def _step(op: str, guard: int, bump: int, live, version):
     """Apply one action to a state, or to arrays of states: whether it succeeds, and the state afterwards."""
-    allowed = live if op in ("update", "delete") else (live ^ True) | (op == "index")
+    dead = live ^ True
+    allowed = live if op in ("update", "delete") else dead | (op == "index")
     succeeds = allowed if guard == _UNGUARDED else allowed & live & (version == guard)
     return succeeds, (live ^ succeeds if op == "delete" else live | succeeds), version + bump * succeeds
 
@@ -45,15 +46,20 @@ def _actions(block: pd.DataFrame) -> list[tuple[str, int, int]]:
     return list(zip(block["op"].tolist(), block["guard"].tolist(), block["bump"].tolist()))
 
 
-def _summarize(block: pd.DataFrame) -> pd.DataFrame:
-    """How one id's actions in a block end: for a dead and a live start, and for each start a guard accepts."""
+def _summarize(block: pd.DataFrame, lowest_version: int) -> pd.DataFrame:
+    """How one id's actions in a block end, for each way to start that makes a difference.
+
+    All starting versions that no guard accepts fare alike, so one dead and one live start stand for them.
+    Walking these two shows which other versions a guard would accept; then all starts are walked side by side.
+    """
     actions = _actions(block.sort_values("seq_no"))
     starts = dict.fromkeys([(False, _UNNAMED), (True, _UNNAMED)])
     for began_live in (False, True):
         live, version = began_live, _UNNAMED
         for op, guard, bump in actions:
-            if live and guard != _UNGUARDED and guard >= version - _UNNAMED:
-                starts[began_live, guard - (version - _UNNAMED)] = None
+            accepted_start = guard - (version - _UNNAMED)
+            if live and guard != _UNGUARDED and accepted_start >= lowest_version:
+                starts[began_live, accepted_start] = None
             _, live, version = _step(op, guard, bump, live, version)
     began_live, began_at = map(np.array, zip(*starts))
     live, version = began_live, began_at
@@ -108,6 +114,7 @@ def replay_actions(documents: DataFrame, actions: DataFrame, id_column: str, blo
     placed = with_rank(feed.union(stored), ["id", "seq_no"], "place")
     blocks = placed.withColumn("block", F.expr(f"place div {block_size}"))
 
+    lowest_version = placed.agg(F.least(F.min("bump"), F.lit(0))).first()[0]
     continued = blocks.where(F.col("place") % block_size == 0).selectExpr("id", "block - 1 AS block")
     summary = (
         f"id {feed.schema['id'].dataType.simpleString()}, block long,"
@@ -116,7 +123,7 @@ def replay_actions(documents: DataFrame, actions: DataFrame, id_column: str, blo
     starts = (
         blocks.join(continued, ["id", "block"], "left_semi")
         .groupBy("block")
-        .applyInPandas(_summarize, summary)
+        .applyInPandas(lambda block: _summarize(block, lowest_version), summary)
         .repartition("id")
         .sortWithinPartitions("id", "block")
         .mapInPandas(_follow, "block long, live boolean, version long")

@@ -25,8 +25,9 @@ def stored():
 
 
 @pytest.mark.parametrize("block_size", [1, 7, 64, 4096])
-def test_replay_in_blocks_equals_replay_in_order(stored, like_large_tables, block_size):
-    chance, states, actions, expected = random.Random(block_size), {1: (True, 3), 2: (True, 1), 3: (True, 1)}, [], []
+def test_replay_in_blocks_equals_replay_in_order(like_large_tables, block_size):
+    chance, states, actions, expected = random.Random(block_size), {1: (True, 3), 2: (True, -40), 3: (True, 1)}, [], []
+    stored = table("id long, doc_version long", [(key, version) for key, (_, version) in states.items()])
     for seq_no in range(-5, 500):
         key, op = chance.choice([1, 1, 1, 1, 2, 7, 7, chance.randrange(40)]), chance.choice(OPERATIONS)
         live, version = states.get(key, (False, 0))
@@ -190,6 +191,13 @@ def test_an_inferred_mapping_loads_its_documents():
     ]
 
 
+def test_any_key_can_be_mapped_unless_its_name_is_taken():
+    rows = table("text string", [json.dumps({'why? "so"': 1})])
+    assert mapping.apply_mapping(rows, "text", FieldMapping({'why? "so"': Field("long")})).first()[2] == 1
+    with pytest.raises(ValueError, match="taken"):
+        mapping.apply_mapping(rows, "text", FieldMapping({"Result": Field("long")}))
+
+
 def test_a_dynamic_mapping_ignores_values_whose_type_drifts(spark, shop, destination):
     messages = ['{"tries":1,"ok":true}', '{"tries":"many","ok":null}', '{"tries":"2","ok":3}', "{"]
     tables = shop.add(
