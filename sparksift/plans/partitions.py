@@ -4,13 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_WORTH_A_TASK = 128 << 10
 _BYTES_OF_A_FULL_SPLIT = 64 << 20
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle should feed: the session's setting, and at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks a shuffle should feed: what the session asks for, and at least one per core.
+
+    Spark's default of 200 is meant for clusters, so on one machine it does not count as asked for.
+    """
+    asked = (
+        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or spark.conf.get(SHUFFLE_PARTITIONS, None)
+        or (1 if is_single_machine(spark) else spark.conf.get(SHUFFLE_PARTITIONS))
+    )
+    return max(int(asked), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparksift.plans.partitions import is_single_machine
 from sparksift.sources.files import Location
 
 _run_folders: dict[str, str] = {}
@@ -42,7 +43,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return _single_machine_folder()
 
