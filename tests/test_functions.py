@@ -249,6 +249,20 @@ def test_span_relations():
     assert on_text(lambda t: spans.before(spans.after(word(t, "a"), word(t, "b")), word(t, "b"))) == [(3, 4)]
 
 
+def test_span_relations_in_a_long_text():
+    chance = random.Random(15)
+    words = chance.choices("abx", k=20_000)
+
+    def rule(terms):
+        found = spans.near(spans.of_terms(terms, "a"), spans.of_terms(terms, "b"), 2)
+        return spans.excluding(found, spans.of_phrase(terms, ["x", "x"]), pre=1)
+
+    text = "".join(words)
+    ends = {start: text.find("b", start, start + 4) + 1 for start, word in enumerate(words) if word == "a"}
+    expected = [(start, end) for start, end in ends.items() if end and "xx" not in text[max(start - 2, 0) : end]]
+    assert applied(rule, [words], "array<string>") == [expected]
+
+
 def test_distances_and_cells():
     def at(place, function):
         return applied(lambda _: function(geo.point(*place)), [""])[0]
