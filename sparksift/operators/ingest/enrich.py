@@ -18,7 +18,7 @@ from sparksift.operators.search.expansion import starting_with
 from sparksift.plans.joins import lookup_join
 from sparksift.plans.projection import with_once
 from sparksift.plans.ranking import top_rows
-from sparksift.plans.scratch import checkpointed
+from sparksift.plans.scratch import checkpointed, materialize
 from sparksift.sources.store import Store
 
 MAX_MATCHES = 128
@@ -74,7 +74,9 @@ def locate_addresses(addresses: DataFrame, field: str, networks: DataFrame) -> D
 
 def enrich_ip(rows: DataFrame, id_column: str, field: str, networks: DataFrame) -> DataFrame:
     """Add the struct `network` as `locate_addresses` finds it."""
-    return lookup_join(rows, locate_addresses(rows, field, networks), [field], "left", spread_by=id_column)
+    counts = materialize(rows.groupBy(field).count())
+    located = locate_addresses(counts, field, networks)
+    return lookup_join(rows, located, [field], "left", spread_by=id_column, counts=counts)
 
 
 def enrich_user_agent(rows: DataFrame, id_column: str, field: str, rules: DataFrame) -> DataFrame:
@@ -181,6 +183,7 @@ def _shaped(zones: DataFrame, details: Sequence[str]) -> DataFrame:
 
 def enrich_geo(rows: DataFrame, id_column: str, field: str, zones: DataFrame, details: Sequence[str]) -> DataFrame:
     """Add `zone_count`, and as the struct `zone` the containing zone that sorts first by its `details`."""
-    found = zones_of_places(rows, field, zones, details).groupBy(field)
+    counts = materialize(rows.groupBy(field).count())
+    found = zones_of_places(counts, field, zones, details).groupBy(field)
     summary = found.agg(F.count("*").cast("int").alias("zone_count"), F.min("zone").alias("zone"))
-    return lookup_join(rows, summary, [field], "left", spread_by=id_column).fillna({"zone_count": 0})
+    return lookup_join(rows, summary, [field], "left", spread_by=id_column, counts=counts).fillna({"zone_count": 0})

@@ -118,7 +118,7 @@ def unusual_places(
 
     A row is anomalous beyond both `min_km` and `factor` times the usual distance.
     """
-    located = rows.where(F.isnotnull(entity) & geo.is_complete(place))
+    located = materialize(rows.where(F.isnotnull(entity) & geo.is_complete(place)).select(id_column, entity, place))
     x, y, z = map(F.sum, geo.unit_vector(place))
     center = F.when(F.hypot(F.hypot(x, y), z) >= 1e-9, geo.toward(x, y, z))
     centers = located.groupBy(entity).agg(center.alias("_center"))

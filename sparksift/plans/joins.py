@@ -11,10 +11,12 @@ from pyspark.sql import types as T
 
 from sparksift.functions.columns import all_of, sum_of, total
 from sparksift.plans.partitions import task_count
-from sparksift.plans.scratch import checkpointed
+from sparksift.plans.scratch import checkpointed, materialize
 
 _SLOT_BYTES = 8
 _HOT_KEY_SAMPLE = 0.05
+# What an optimized plan consists of if it only reads stored rows.
+_SCAN_NODES = {"Project", "Filter", "LogicalRelation", "LogicalRDD", "LocalRelation"}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -68,16 +70,17 @@ def lookup_join(
     spread_by: str,
     null_safe: bool = False,
     where: Column | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, where one key may be very frequent, to a `lookup` with few rows per key.
 
     A lookup that fits the broadcast threshold is broadcast. Beyond it, the rows of each hot key are divided
-    among tasks by their `spread_by` value. `how` is inner, left, left_semi or left_anti.
+    among tasks by their `spread_by` value, as `salted_join` describes. `how` is inner, left, left_semi or left_anti.
     """
     lookup = checkpointed(lookup)
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how, null_safe=null_safe, where=where)
-    return salted_join(rows, lookup, keys, how, spread_by=spread_by, null_safe=null_safe, where=where)
+    return salted_join(rows, lookup, keys, how, spread_by=spread_by, null_safe=null_safe, where=where, counts=counts)
 
 
 def salted_join(
@@ -89,9 +92,17 @@ def salted_join(
     spread_by: str,
     null_safe: bool = False,
     where: Column | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffle join in which a hot key's `rows` are divided among tasks that each get its `lookup` rows."""
-    hot = F.broadcast(_hot_keys(rows, keys))
+    """A shuffle join in which a hot key's `rows` are divided among tasks that each get its `lookup` rows.
+
+    `rows` are computed once. Hot keys are taken from `counts`, a table of the keys and their `count`, if the caller
+    has one. Otherwise the key columns of the stored rows are sampled; rows that are not stored yet are written first.
+    """
+    if counts is None:
+        rows = rows if _is_scan(rows.select(*keys)) else materialize(rows)
+        counts = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).withColumn("count", F.lit(1))
+    hot = F.broadcast(_hot_keys(counts, keys))
     shares = F.coalesce("_shares", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -102,15 +113,24 @@ def salted_join(
     return join_on(divided, repeated, [*keys, "_salt"], how, null_safe=null_safe, where=where).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _is_scan(rows: DataFrame) -> bool:
+    node = rows._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in _SCAN_NODES:
+        if node.children().isEmpty():
+            return True
+        node = node.children().head()
+    return False
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that would fill more than a quarter of a task, so at most four per task, and their shares.
 
-    The sample only decides how work is divided. It is written down so that both join sides see the same.
+    They only decide how work is divided. They are written down so that both join sides see the same.
     """
-    quarters = 4 * task_count(rows.sparkSession)
-    sample = rows.select(F.struct(*keys).alias("_key")).sample(_HOT_KEY_SAMPLE, seed=0)
-    # The rollup adds a row without a key that counts the whole sample, so one pass gives keys and total.
-    frequent = sample.rollup("_key").count().orderBy(F.desc("count")).limit(quarters + 1)
+    quarters = 4 * task_count(counts.sparkSession)
+    # The rollup adds a row without a key that counts all rows, so one pass gives keys and total.
+    summed = counts.select(F.struct(*keys).alias("_key"), "count").rollup("_key").agg(F.sum("count").alias("count"))
+    frequent = summed.orderBy(F.desc("count")).limit(quarters + 1)
     shares = F.ceil(F.col("count") / F.max("count").over(Window.partitionBy()) * quarters).cast("int")
     hot = frequent.withColumn("_shares", shares).where("_key IS NOT NULL AND _shares > 1")
     return checkpointed(hot.select("_key.*", "_shares"))

@@ -26,13 +26,18 @@ def task_count(spark: SparkSession) -> int:
     return max(int(asked), spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`. It is good for a scan of files, and can be far too high otherwise."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
     """Share rows among the cores if the file `scan` that they are, or come from, is too small to be split.
 
     Large tables are left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int((scan or rows)._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    size = estimated_bytes(scan or rows)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks, key) if tasks > 1 and size < cores * _BYTES_OF_A_FULL_SPLIT else rows
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ from sparksift.plans.partitions import is_single_machine
 from sparksift.sources.files import Location
 
 _run_folders: dict[str, str] = {}
+_short_lived: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -21,7 +25,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         folder = Location(spark, shared) / f"sparksift-{uuid.uuid4().hex}"
         folder.create_temporary_folder()
         _run_folders[shared] = folder.uri
-    return f"{_run_folders[shared]}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_short_lived.get() or _run_folders[shared]}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """The scratch tables that this thread makes within the block are removed at its end."""
+    with Location(spark, scratch_path(spark, "block")).as_temporary_folder() as folder:
+        outer = _short_lived.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived.reset(outer)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -33,6 +48,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Like `materialize`, but quicker to start and without column pruning: for narrow summaries and lookups."""
+    if _short_lived.get():
+        return materialize(df)
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_folder(df.sparkSession))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,13 @@ class Location:
             raise FileExistsError(self.uri)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    @contextmanager
+    def as_temporary_folder(self) -> Iterator[str]:
+        """Make this new folder and remove it again when the block ends."""
+        self.create_temporary_folder()
+        try:
+            yield self.uri
+        finally:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)

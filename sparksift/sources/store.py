@@ -129,19 +129,24 @@ class Commit:
         self._tables[name] = {"part_of": table, "where": where, "columns": list(columns)}
 
     def merge(
-        self, table: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        replacing: DataFrame | None = None,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Put `rows` in the place of stored rows with the same key, without rewriting the others.
 
         `replacing` lists all keys whose stored rows go, where some of them get no new rows.
         """
         if table not in self._tables:
-            return self.append(table, rows)
+            return self.append(table, rows, partition_by)
         entry = self._tables[table]
         entry["key"] = list(key)
         if len(entry["merges"]) >= _MAX_MERGES:
             rows, replacing = self._absorb_merges(table, rows, rows if replacing is None else replacing)
-        written = self.append(table, rows)
+        written = self.append(table, rows, partition_by)
         keys = (written if replacing is None else replacing).select(*key)
         keys.write.parquet(self._path(f"{table}.keys", entry["writes"][-1]))
         entry["merges"].append(entry["writes"][-1])

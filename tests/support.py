@@ -60,6 +60,10 @@ def values_of(result: DataFrame, column: str) -> list:
     return [row[0] for row in rows_of(result, column)]
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _sortable(value):
     if isinstance(value, (list, tuple)):
         return 1, [_sortable(element) for element in value]
@@ -96,6 +100,18 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def rows_passed_to(monkeypatch, module, function: str) -> list[int]:
+    """A list that gets the size of the first argument of each call of a module's function."""
+    sizes, original = [], getattr(module, function)
+
+    def counting(rows: DataFrame, *rest):
+        sizes.append(rows.count())
+        return original(rows, *rest)
+
+    monkeypatch.setattr(module, function, counting)
+    return sizes
+
+
 class MadeUpShop:
     """A folder of shop tables with rows that a test makes up. Columns that a row does not name are null."""
 

@@ -40,6 +40,20 @@ def test_salted_lookup_divides_a_hot_key(skewed):
     assert max(sizes) < 0.4 * sum(sizes)
 
 
+@pytest.mark.parametrize("with_counts", [False, True])
+def test_a_salted_lookup_computes_its_rows_once(spark, skewed, with_counts):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def costly(batches):
+        for batch in batches:
+            evaluated.add(len(batch))
+            yield batch
+
+    rows, counts = skewed.mapInArrow(costly, skewed.schema), skewed.groupBy("key").count() if with_counts else None
+    joined = lookup_join(rows, table("key string", ["hot"]), ["key"], "left", spread_by="id", counts=counts)
+    assert len(joined.collect()) == evaluated.value == 4000
+
+
 def test_broadcast_size_is_measured_after_an_explode(spark):
     one_row = spark.range(1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
