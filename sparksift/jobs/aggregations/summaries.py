@@ -39,17 +39,17 @@ def rollup_build(spark: SparkSession, data_dir: str, destination: str | None = N
     hourly = rollup.Rollup(
         "ts", "1h", ["service", "status"], {"size_bucket": ("bytes_sent", 10_000)}, {"duration": "duration_ms"}
     )
-    requests = Shop(spark, data_dir).requests("ts", "service", "status", "bytes_sent", "duration_ms")
-    store = rollup.build_rollup(requests, hourly, or_scratch(spark, destination))
+    requests = Shop(spark, data_dir).deliveries("ts", "service", "status", "bytes_sent", "duration_ms")
+    store = rollup.build_rollup(requests, hourly, or_scratch(spark, destination), drop_copies=True)
     return store.read("summary").withColumnRenamed("bucket_start", "hour_start")
 
 
 def rollup_search(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Report failed requests per day and service, from an hourly summary up to a cut and raw rows after it."""
-    requests = Shop(spark, data_dir).requests("ts", "service", "status", "duration_ms")
+    requests, cut = Shop(spark, data_dir).deliveries("ts", "service", "status", "duration_ms"), utc("2024-04-01 12:00")
     hourly = rollup.Rollup("ts", "1h", ["service", "status"], metrics={"duration": "duration_ms"})
-    store = rollup.build_rollup(requests, hourly, or_scratch(spark, destination), until=utc("2024-04-01 12:00"))
-    days = rollup.rollup_search(store, DAY, ["service"], ["duration"], F.col("status") >= 400, live=requests)
+    store = rollup.build_rollup(requests, hourly, or_scratch(spark, destination), until=cut, drop_copies=True)
+    days = rollup.rollup_search(store, DAY, ["service"], ["duration"], F.col("status") >= 400, live=requests.distinct())
     return days.select(
         local_date("bucket_start").alias("day"), "service", "doc_count", "duration_min", "duration_max", "duration_avg"
     )

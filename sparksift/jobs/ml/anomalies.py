@@ -11,19 +11,22 @@ from sparksift.operators.aggregations.histograms import date_histogram
 from sparksift.operators.ml import behavior
 from sparksift.operators.ml.anomaly_job import AnomalyJob, Detector, run_anomaly_job
 from sparksift.operators.ml.baseline import Rule
-from sparksift.operators.ml.categorize import categorize
+from sparksift.operators.ml.categorize import categorize, category_anomalies
 from sparksift.operators.ml.forecast import forecast
 from sparksift.sources.store import Store
 
 MAINTENANCE = (utc("2024-04-02 02:00"), utc("2024-04-02 06:00"))
 FORECAST_START = utc("2024-04-07")
+# Requests are delivered up to two days late, and some of them twice.
+_DELIVERY = {"arrival": "ingested_at", "latency": "2d", "drop_copies": True}
 
 
 def anomaly_event_rate(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Score each service's hourly request count, leaving out a maintenance window and very quiet hours."""
     too_quiet = Rule([("actual", "<", 5), ("typical", "<", 5)])
-    job = AnomalyJob("ts", "1h", [Detector("count", rules=[too_quiet])], ["service"], calendar=[MAINTENANCE])
-    store = run_anomaly_job(Shop(spark, data_dir).requests("ts", "service"), job, or_scratch(spark, destination))
+    job = AnomalyJob("ts", "1h", [Detector("count", rules=[too_quiet])], ["service"], [MAINTENANCE], **_DELIVERY)
+    requests = Shop(spark, data_dir).deliveries("ts", "ingested_at", "service")
+    store = run_anomaly_job(requests, job, or_scratch(spark, destination))
     return store.read("buckets").selectExpr(
         "service", "bucket_start", "bigint(actual) AS actual", "skipped", "typical", "score"
     )
@@ -36,9 +39,19 @@ def anomaly_metrics(spark: SparkSession, data_dir: str, destination: str | None
         Detector("non_null_sum", "bytes_sent"),
         Detector("low_distinct_count", "client_ip"),
     ]
-    requests = Shop(spark, data_dir).requests("ts", "service", "duration_ms", "bytes_sent", "client_ip")
-    store = run_anomaly_job(requests, AnomalyJob("ts", "1h", detectors, ["service"]), or_scratch(spark, destination))
-    return store.read("buckets").drop("skipped")
+    job = AnomalyJob("ts", "1h", detectors, ["service"], **_DELIVERY)
+    fields = "ts", "ingested_at", "service", "duration_ms", "bytes_sent", "client_ip"
+    store = run_anomaly_job(Shop(spark, data_dir).deliveries(*fields), job, or_scratch(spark, destination))
+    return store.read("buckets").drop("skipped", "is_open")
+
+
+def anomaly_log_categories(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Count each kind of application message by hour, and flag kinds that are new or suddenly frequent."""
+    lines, folder = Shop(spark, data_dir).log_lines("app"), or_scratch(spark, destination)
+    store = category_anomalies(lines, "line_id", "message", "received_at", "1h", folder)
+    return store.read("buckets").selectExpr(
+        "category", "bucket_start", "bigint(actual) AS actual", "zeroifnull(typical) AS typical", "score"
+    )
 
 
 def anomaly_population(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,9 +78,13 @@ class Shop:
         """The table for work that is costly per row, so worth sharing out even if the table is small."""
         return spread(self.table(name), _id_of(name))
 
+    def deliveries(self, *columns: str) -> DataFrame:
+        """The id and these columns of each request as often as it was delivered. Copies are alike in every column."""
+        return self.table("web_requests").select("request_id", *columns)
+
     def requests(self, *columns: str) -> DataFrame:
-        """Each request once, with its id and these columns. Copies are alike in every column."""
-        return self.table("web_requests").select("request_id", *columns).distinct()
+        """Each request once, with its id and these columns."""
+        return self.deliveries(*columns).distinct()
 
     def log_lines(self, dataset: str | None = None) -> DataFrame:
         """Each line once, of one dataset or of all."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from sparksift.functions.columns import aliased, total
 from sparksift.functions.times import UNIT_MILLIS, Interval, epoch_millis, millis
 from sparksift.operators.aggregations.buckets import aggregate
+from sparksift.sources.progress import BucketProgress
 from sparksift.sources.store import Store
 
 # How each part of a metric is made from raw values, and how such parts combine.
@@ -55,25 +56,31 @@ class Rollup:
         return aggregate(rows.where(F.isnotnull(self.time)), keys, parts)
 
 
-def build_rollup(source: DataFrame, rollup: Rollup, destination: str, until: datetime | None = None) -> Store:
+def build_rollup(
+    source: DataFrame, rollup: Rollup, destination: str, until: datetime | None = None, drop_copies: bool = False
+) -> Store:
     """Bring the table `summary` up to date, or up to the last bucket that ends by `until`.
 
-    A later run starts again at the newest stored bucket and replaces it, so none is counted twice.
+    A later run summarizes again each bucket that has gained rows, however old it is, and replaces it whole. With
+    `drop_copies`, equal rows count once; only the rows of those buckets are then shuffled.
     """
     rollup.check(source.schema)
-    store = Store(source.sparkSession, destination)
+    store, span = Store(source.sparkSession, destination), millis(rollup.interval)
     store.require_settings(rollup=asdict(rollup))
-    start, end = store.notes.get("complete_until"), None
-    if start is not None:
-        source = source.where(F.col(rollup.time) >= F.timestamp_millis(F.lit(start)))
+    end = epoch_millis(until or datetime.now(UTC)) // span * span
     if until is not None:
-        end = epoch_millis(until) - epoch_millis(until) % millis(rollup.interval)
         source = source.where(F.col(rollup.time) < F.timestamp_millis(F.lit(end)))
+    progress = BucketProgress(store, source, rollup.time, Interval(rollup.interval))
+    grown = progress.grown()
+    rows = progress.rows_of(grown)
     with store.commit(rollup=asdict(rollup)) as commit:
-        written = commit.merge("summary", rollup.summarize(source), ["bucket_start", *rollup.terms, *rollup.histograms])
-        if end is None:
-            end = written.agg(F.unix_millis(F.max("bucket_start"))).first()[0]
-        commit.notes["complete_until"] = max((moment for moment in (start, end) if moment is not None), default=None)
+        written = commit.merge("summary", rollup.summarize(rows.distinct() if drop_copies else rows), ["bucket_start"])
+        progress.record(commit, grown)
+        if until is None:
+            begun = written.where(F.unix_millis("bucket_start") <= end)
+            end = begun.agg(F.unix_millis(F.max("bucket_start"))).first()[0]
+        ends = (store.notes.get("complete_until"), end)
+        commit.notes["complete_until"] = max((moment for moment in ends if moment is not None), default=None)
     return store
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -11,15 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparksift.functions.arrays import summarize
-from sparksift.functions.columns import aliased, all_of, record, total
+from sparksift.functions.columns import aliased, all_of, holds, record, total
 from sparksift.functions.metrics import most_frequent
-from sparksift.functions.times import Interval, epoch_millis, millis
-from sparksift.operators.ml.baseline import Baseline, Rule, advance_series, bucket_results
-from sparksift.plans.joins import lookup_join
+from sparksift.functions.times import Interval, later
+from sparksift.operators.ml.baseline import Baseline, Rule, advance_series, bucket_results, learned_models
+from sparksift.plans.joins import join_on, lookup_join
 from sparksift.plans.projection import union_labelled
 from sparksift.plans.quantiles import exact_percentiles
 from sparksift.plans.scratch import checkpointed, materialize
-from sparksift.sources.store import Store
+from sparksift.sources.progress import BucketProgress
+from sparksift.sources.store import Commit, Store
 
 # Detector functions: the aggregate of a bucket, the scale of its noise, and whether an empty bucket means 0.
 _FUNCTIONS = {
@@ -68,7 +70,12 @@ class Detector:
 
 @dataclass(frozen=True)
 class AnomalyJob:
-    """Each detector is modelled separately for every combination of the `by` fields."""
+    """Each detector is modelled separately for every combination of the `by` fields.
+
+    A bucket closes once rows have arrived `latency` after its end. Name the column of the `arrival` time if there
+    is one; without it, one row from a clock that is ahead closes buckets early. With `drop_copies`, equal rows count
+    once. With `settling_buckets`, a series that starts so long after the job's first bucket is an anomaly itself.
+    """
 
     time: str
     bucket_span: str
@@ -76,13 +83,18 @@ class AnomalyJob:
     by: Sequence[str] = ()
     calendar: Sequence[tuple[datetime, datetime]] = ()
     record_threshold: float = 50
+    arrival: str | None = None
+    latency: str = "0s"
+    drop_copies: bool = False
+    settling_buckets: int | None = None
 
-    def baseline(self, detector: Detector) -> Baseline:
-        _, scale, empty_is_zero = _FUNCTIONS[detector.function]
-        return Baseline(self.bucket_span, scale, detector.side, empty_is_zero, detector.rules, self.calendar)
+    def baseline(self, detector: Detector, first_bucket: int | None = None) -> Baseline:
+        _, scale, is_zero = _FUNCTIONS[detector.function]
+        established = None if None in (first_bucket, self.settling_buckets) else first_bucket + self.settling_buckets
+        return Baseline(self.bucket_span, scale, detector.side, is_zero, detector.rules, self.calendar, established)
 
     def check(self, schema: T.StructType) -> None:
-        if missing := sorted({self.time, *self.by} - set(schema.names)):
+        if missing := sorted({self.time, self.arrival or self.time, *self.by} - set(schema.names)):
             raise ValueError(f"the source lacks {missing}")
         if not self.detectors or len({detector.name for detector in self.detectors}) < len(self.detectors):
             raise ValueError("a job needs detectors with different names")
@@ -92,59 +104,84 @@ class AnomalyJob:
 
 
 def run_anomaly_job(source: DataFrame, job: AnomalyJob, destination: str, until: datetime | None = None) -> Store:
-    """Analyze the buckets that end by `until`, or all, going on from where the last run stopped.
+    """Analyze what the source has gained since the last run. With `until`, stop at that time and close all before.
 
-    The store gets all scored `buckets`, the anomalous ones as `records`, and the `models`. Its notes count
-    the `processed_records` and the `invalid_time_records`.
+    The store gets all scored `buckets`, the anomalous ones as `records`, and the `models`. Results that are `is_open`
+    are provisional, and the next run replaces them. Closed results never change, so rows that come too late for
+    their bucket are counted as `missed` in the table `intake`. The notes total the `processed_records`, the
+    `missed_records` and the `invalid_time_records`.
     """
     job.check(source.schema)
     settings = {"bucket_span": job.bucket_span, "by": job.by, "detectors": {d.name: d.field for d in job.detectors}}
-    store = Store(source.sparkSession, destination)
+    store, interval = Store(source.sparkSession, destination), Interval(job.bucket_span)
     store.require_settings(**settings)
-
-    rows = _due_rows(source, job, store.notes.get("last_bucket"), until)
+    if until is not None:
+        source = source.where(F.isnull(job.time) | (F.col(job.time) < interval.floor(F.lit(until))))
+    marks = _marks(source, job, store.notes, until)
+
+    was_closed = holds(F.col("bucket") < F.lit(store.notes.get("first_open")))
+    progress = BucketProgress(store, source, job.time, interval)
+    grown, intake = progress.grown(), store.read_or_empty("intake", "bucket long, processed long, missed long")
+    rows = progress.rows_of(grown.select("bucket").union(intake.where(~was_closed).select("bucket")))
+    rows = rows.distinct() if job.drop_copies else rows
     aggregates = {detector.name: detector.aggregate for detector in job.detectors if detector.function != "median"}
+    if len(aggregates) < len(job.detectors):
+        rows = materialize(rows)
     grouped = materialize(rows.groupBy(*job.by, "bucket").agg(F.count("*").alias("_rows"), *aliased(aggregates)))
+
     is_usable = all_of(map(F.isnotnull, [*job.by, "bucket"]))
-    processed, untimed, last_bucket = grouped.agg(
-        total(F.when(is_usable, F.col("_rows"))), total(F.when(F.isnull("bucket"), F.col("_rows"))), F.max("bucket")
-    ).first()
-
-    values = _bucket_values(rows, grouped, job).where(is_usable).dropna(subset="actual")
-    baselines = {detector.name: job.baseline(detector) for detector in job.detectors}
-    advanced = materialize(
-        advance_series(values, job.by, baselines, store.read("models") if "models" in store else None)
-    )
-    progress = {
-        "processed_records": store.notes.get("processed_records", 0) + processed,
-        "invalid_time_records": untimed,
-        "last_bucket": store.notes.get("last_bucket") if last_bucket is None else last_bucket,
-    }
-    with store.commit(**settings, **progress) as commit:
-        buckets = commit.append("buckets", bucket_results(advanced, job.by, job.bucket_span))
-        commit.append("records", buckets.where(F.col("score") >= job.record_threshold), ["detector"])
-        commit.merge("models", advanced.select("detector", *job.by, "model"), ["detector", *job.by])
+    values = _bucket_values(rows, grouped, job).where(is_usable & ~was_closed).dropna(subset="actual")
+    baselines = {detector.name: job.baseline(detector, marks["first_bucket"]) for detector in job.detectors}
+    models = store.read("models") if "models" in store else None
+    first_open = -math.inf if marks["first_open"] is None else marks["first_open"]
+    advanced = materialize(advance_series(values, job.by, baselines, models, first_open))
+
+    provisional = source.sparkSession.sql("SELECT true AS is_open")
+    with store.commit(**settings, **marks) as commit:
+        buckets = commit.merge("buckets", bucket_results(advanced, job.by, job.bucket_span), ["is_open"], provisional)
+        records = buckets.where(F.col("score") >= job.record_threshold)
+        commit.merge("records", records, ["is_open"], provisional, ["detector"])
+        commit.merge("models", learned_models(advanced, job.by), ["detector", *job.by])
+        progress.record(commit, grown)
+        _record_intake(commit, intake, grouped.where(is_usable | F.isnull("bucket")), was_closed)
     return store
 
 
-def _due_rows(source: DataFrame, job: AnomalyJob, last_bucket: int | None, until: datetime | None) -> DataFrame:
-    """The rows of the buckets to analyze, with their `bucket`, and the rows without a time."""
-    span, time, conditions = millis(job.bucket_span), F.col(job.time), []
-    if last_bucket is not None:
-        conditions.append(time >= F.timestamp_millis(F.lit((last_bucket + 1) * span)))
-    if until is not None:
-        conditions.append(time < F.timestamp_millis(F.lit(epoch_millis(until) // span * span)))
-    return source.where(time.isNull() | all_of(conditions)).withColumn("bucket", Interval(job.bucket_span).number(time))
+def _marks(source: DataFrame, job: AnomalyJob, notes: dict, until: datetime | None) -> dict[str, int | None]:
+    """The job's first bucket, and the first that is still open. The latter never moves back."""
+    interval = Interval(job.bucket_span)
+    clock = F.lit(until) if until else later(F.max(job.arrival or job.time), f"-{job.latency}")
+    marks = {
+        "first_bucket": F.coalesce(F.lit(notes.get("first_bucket")), interval.number(F.min(job.time))),
+        "first_open": F.greatest(F.lit(notes.get("first_open")), interval.number(clock)),
+    }
+    return source.agg(*aliased(marks)).first().asDict()
+
+
+def _record_intake(commit: Commit, intake: DataFrame, grouped: DataFrame, was_closed: Column) -> None:
+    counted = grouped.groupBy("bucket").agg(F.sum("_rows").alias("_now"))
+    processed = F.when(was_closed, F.zeroifnull("processed")).otherwise(F.col("_now"))
+    changed = join_on(counted, intake, ["bucket"], "left").select(
+        "bucket", processed.alias("processed"), (F.col("_now") - processed).alias("missed")
+    )
+    written = commit.replace("intake", join_on(intake, counted, ["bucket"], "left_anti", null_safe=True).union(changed))
+    totals = {
+        "processed_records": total(F.when(F.isnotnull("bucket"), F.col("processed"))),
+        "missed_records": total("missed"),
+        "invalid_time_records": total(F.when(F.isnull("bucket"), F.col("processed"))),
+    }
+    commit.notes.update(written.agg(*aliased(totals)).first().asDict())
 
 
 def _bucket_values(rows: DataFrame, grouped: DataFrame, job: AnomalyJob) -> DataFrame:
-    """`actual` per detector, series and bucket. Only medians need the raw rows again."""
+    """`actual` and `samples` per detector, series and bucket. Only medians need the raw rows again."""
     keys = [*job.by, "bucket"]
 
     def values(detector: Detector) -> DataFrame:
         if detector.function == "median":
-            return exact_percentiles(rows, detector.field, {"actual": 50}, keys).drop("value_count")
-        return grouped.select(*keys, F.col(detector.name).alias("actual"))
+            medians = exact_percentiles(rows, detector.field, {"actual": 50}, keys)
+            return medians.withColumnRenamed("value_count", "samples")
+        return grouped.select(*keys, F.col(detector.name).alias("actual"), F.lit(1).alias("samples"))
 
     return union_labelled("detector", {detector.name: values(detector) for detector in job.detectors})
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 import json
 import math
 import operator
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from itertools import chain, groupby, islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from sparksift.functions.columns import record
 from sparksift.functions.times import UNIT_MILLIS, Interval, epoch_millis, millis
-from sparksift.plans.joins import join_on
 from sparksift.plans.partitions import before_fan_out
 
 WARM_UP_BUCKETS = 24
@@ -32,6 +33,9 @@ _LEVEL_RATE, _SEASON_RATE, _SPREAD_RATE = 0.05, 0.15, 0.01
 _HALF_SCORE = 3.0
 _RECORD_WEIGHT = 1.5
 _DEVIATION_PER_MEAN_ERROR = math.sqrt(math.pi / 2)
+_NEW_SERIES_SCORE = 90.0
+_RESULTS = "bucket long, actual double, skipped boolean, typical double, score double, is_open boolean, model string"
+_ROWS_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,7 @@ class Model:
     def expected(self, hour: int) -> float:
         return self.level + self.seasons[hour]
 
-    def learn(self, hour: int, error: float, deviation: float) -> None:
+    def learn(self, hour: int, error: float, deviation: float, steadiness: float) -> None:
         self.seen += 1
         self.visits[hour] += 1
         if self.seen == 1:
@@ -79,7 +83,7 @@ class Model:
             return
         if self.seen > WARM_UP_BUCKETS and self.visits[hour] > 1 and self.spread > 0:
             error = max(-_HALF_SCORE * deviation, min(error, _HALF_SCORE * deviation))
-        self.spread += (abs(error) - self.spread) * max(2 / self.seen, _SPREAD_RATE)
+        self.spread += (abs(error) * steadiness - self.spread) * max(2 / self.seen, _SPREAD_RATE)
         drift = error * _LEVEL_RATE if self.visits[hour] > 1 else 0.0
         self.level += drift
         self.seasons[hour] += (error - drift) * max(1 / self.visits[hour], _SEASON_RATE)
@@ -91,6 +95,9 @@ class Baseline:
 
     `side` is 'high', 'low' or 'both', and `scale` one of `SCALES`. With `empty_is_zero`, buckets without rows
     are scored too. Buckets that overlap an event of the `calendar` are neither scored nor learned from.
+
+    A series is not scored while its model warms up. But from the bucket `established` on, the feed is taken to have
+    shown all its usual series: one that starts then is an anomaly, and so is a young count that doubles its record.
     """
 
     bucket_span: str = "1h"
@@ -99,6 +106,7 @@ class Baseline:
     empty_is_zero: bool = False
     rules: Sequence[Rule] = ()
     calendar: Sequence[tuple[datetime, datetime]] = ()
+    established: int | None = None
 
     def __post_init__(self):
         if self.scale not in SCALES or self.side not in ("high", "low", "both") or millis(self.bucket_span) <= 0:
@@ -106,25 +114,41 @@ class Baseline:
         if any(start >= end for start, end in self.calendar):
             raise ValueError("a calendar event must end after it starts")
 
-    def advance(self, model: Model, values: dict[int, float]) -> Iterator[tuple]:
-        """Score and learn the buckets after the model's last: bucket, actual, skipped, typical, score."""
+    def advance(self, model: Model, points: Iterable[tuple[int, float, int]]) -> Iterator[tuple]:
+        """Score and learn the buckets after the model's last: bucket, actual, skipped, typical, score.
+
+        Each point is a bucket, in ascending order, its value, and the number of samples that this is an estimate
+        from. An estimate from four times as many samples is expected to stray half as far.
+        """
         span, (there, back, least_deviation) = millis(self.bucket_span), SCALES[self.scale]
         events = [(epoch_millis(start), epoch_millis(end)) for start, end in self.calendar]
-        first = min(values) if model.last_bucket is None else model.last_bucket + 1
-        for bucket in range(first, max(values) + 1) if self.empty_is_zero else sorted(b for b in values if b >= first):
-            model.last_bucket, actual = bucket, values.get(bucket, 0.0)
+        for bucket, actual, samples in self._unseen(model, points):
+            model.last_bucket, steadiness = bucket, math.sqrt(samples)
             hour = bucket * span // UNIT_MILLIS["h"] % 24
             skipped = any(start < (bucket + 1) * span and bucket * span < end for start, end in events)
             typical, error = back(model.expected(hour)), there(actual) - model.expected(hour)
-            deviation = max(model.spread * _DEVIATION_PER_MEAN_ERROR, least_deviation)
+            deviation = max(model.spread * _DEVIATION_PER_MEAN_ERROR / steadiness, least_deviation)
             actions = {rule.action for rule in self.rules if rule.applies(actual, typical)}
-            is_scored = model.seen >= WARM_UP_BUCKETS and not skipped and "skip_result" not in actions
-            score = self._score(model, actual, typical, error / deviation) if is_scored else 0.0
+            if skipped or "skip_result" in actions:
+                score = 0.0
+            elif model.seen >= WARM_UP_BUCKETS:
+                score = self._score(model, actual, typical, error / deviation)
+            elif self.established is not None and bucket >= self.established:
+                score = self._score(model, actual, typical, 0.0) if model.seen else _NEW_SERIES_SCORE
+            else:
+                score = 0.0
             yield bucket, actual, skipped, typical if model.seen else None, score
             if not skipped and "skip_model_update" not in actions:
-                model.learn(hour, error, deviation)
+                model.learn(hour, error, deviation, steadiness)
                 model.peak = max(model.peak, actual)
 
+    def _unseen(self, model: Model, points: Iterable[tuple[int, float, int]]) -> Iterator[tuple[int, float, int]]:
+        for point in points:
+            if self.empty_is_zero and model.last_bucket is not None:
+                yield from ((empty, 0.0, 1) for empty in range(model.last_bucket + 1, point[0]))
+            if model.last_bucket is None or point[0] > model.last_bucket:
+                yield point
+
     def _score(self, model: Model, actual: float, typical: float, deviations: float) -> float:
         if (self.side == "high" and actual <= typical) or (self.side == "low" and actual >= typical):
             return 0.0
@@ -136,39 +160,57 @@ class Baseline:
 
 
 def advance_series(
-    buckets: DataFrame, by: Sequence[str], baselines: Mapping[str, Baseline], models: DataFrame | None = None
+    buckets: DataFrame,
+    by: Sequence[str],
+    baselines: Mapping[str, Baseline],
+    models: DataFrame | None = None,
+    first_open: float = math.inf,
 ) -> DataFrame:
-    """Run rows of `detector`, `bucket` and `actual` through each series' stored `model`, or a new one.
+    """Run rows of `detector`, `bucket`, `actual` and `samples` through each series' stored `model`, or a new one.
 
-    `baselines` has the settings of each detector. The result has one row per series with its new `model`, and
-    `bucket_results` unpacks the scores. A series has one value per bucket however many raw rows there were.
-    Buckets that its model has seen are ignored.
+    `baselines` has the settings of each detector. Buckets that a model has seen are ignored. Those from `first_open`
+    on may still gain rows, so they are scored but leave no trace in the models. Series stream through their task
+    in order, however long they are. `bucket_results` and `learned_models` take the result apart.
     """
-    by = ["detector", *by]
-    points = F.sort_array(F.collect_list(record(bucket="bucket", actual=F.col("actual").cast("double"))))
-    series = before_fan_out(buckets, *by).groupBy(*by).agg(points.alias("_points"))
-    if models is None:
-        series = series.withColumn("model", F.lit(None).cast("string"))
-    else:
-        series = join_on(series, models.select(*by, "model"), by, "left", null_safe=True)
+    keys = ["detector", *by]
+    rows = buckets.select(*keys, "bucket", F.col("actual").cast("double"), "samples", F.lit("").alias("model"))
+    if models is not None:
+        rows = rows.unionByName(models.select(*keys, "model"), allowMissingColumns=True)
+    schema = StructType([*rows.schema[: len(keys)], *StructType.fromDDL(_RESULTS)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ordered = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        results = (
+            (*key, *result)
+            for key, series in groupby(ordered, lambda row: row[: len(keys)])
+            for result in _advance_one(baselines[key[0]], (row[len(keys) :] for row in series), first_open)
+        )
+        while portion := list(islice(results, _ROWS_AT_ONCE)):
+            yield pa.record_batch(list(map(list, zip(*portion))), schema=arrow_schema)
+
+    return before_fan_out(rows, *keys).sortWithinPartitions(*keys, "bucket").mapInArrow(advance, schema)
+
+
+def _advance_one(baseline: Baseline, rows: Iterable[tuple], first_open: float) -> Iterator[tuple]:
+    """One series: its stored model if any, then its closed buckets, then its open ones."""
+    model = Model()
+    for is_open, part in groupby(rows, lambda row: None if row[0] is None else row[0] >= first_open):
+        if is_open is None:
+            model = Model(**json.loads(next(part)[-1]))
+            continue
+        yield from ((*result, is_open, None) for result in baseline.advance(model, (row[:-1] for row in part)))
+        if not is_open:
+            yield *[None] * 6, json.dumps(asdict(model))
 
-    columns = {"bucket": "long", "actual": "double", "skipped": "boolean", "typical": "double", "score": "double"}
 
-    @F.pandas_udf(", ".join(["model string", *(f"{name} array<{kind}>" for name, kind in columns.items())]))
-    def advance(detectors: pd.Series, stored: pd.Series, numbers: pd.Series, actuals: pd.Series) -> pd.DataFrame:
-        advanced = []
-        for detector, text, bucket_numbers, values in zip(detectors, stored, numbers, actuals):
-            model = Model(**json.loads(text)) if text else Model()
-            results = list(baselines[detector].advance(model, dict(zip(bucket_numbers.tolist(), values.tolist()))))
-            advanced.append([json.dumps(asdict(model)), *([row[n] for row in results] for n in range(len(columns)))])
-        return pd.DataFrame(advanced, columns=["model", *columns])
-
-    run = advance("detector", "model", "_points.bucket", "_points.actual")
-    return series.withColumn("_run", run).select(*by, "_run.*")
+def bucket_results(advanced: DataFrame, by: Sequence[str], bucket_span: str) -> DataFrame:
+    """A row per series and bucket: `bucket_start`, `actual`, `skipped`, `typical`, `score` and `is_open`."""
+    start = Interval(bucket_span).start("bucket").alias("bucket_start")
+    scored = advanced.where("model IS NULL")
+    return scored.select("detector", *by, start, "actual", "skipped", "typical", "score", "is_open")
 
 
-def bucket_results(advanced: DataFrame, by: Sequence[str], bucket_span: str) -> DataFrame:
-    """A row per series and bucket: `bucket_start`, `actual`, `skipped`, `typical` and `score`."""
-    values = ["actual", "skipped", "typical", "score"]
-    rows = advanced.select("detector", *by, F.inline(F.arrays_zip("bucket", *values)))
-    return rows.select("detector", *by, Interval(bucket_span).start("bucket").alias("bucket_start"), *values)
+def learned_models(advanced: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The new `model` of each series that had closed buckets to learn from."""
+    return advanced.where("model IS NOT NULL").select("detector", *by, "model")

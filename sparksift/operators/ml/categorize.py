@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from sparksift.functions.columns import ColumnLike
 from sparksift.functions.patterns import find_all
+from sparksift.operators.ml.anomaly_job import AnomalyJob, Detector, run_anomaly_job
+from sparksift.plans.scratch import materialize
+from sparksift.sources.store import Store
 
 # Words that belong to dates, in full or as their first three letters.
 _DATE_WORDS = (
@@ -27,8 +30,36 @@ def category(line: ColumnLike) -> Column:
 
 def categorize(rows: DataFrame, id_column: str, message: str, time: str) -> DataFrame:
     """A row per `category` of the messages' first lines, with the line of the lowest id as its `example`."""
+    return _definitions(_categorized(rows, id_column, message, time), id_column, time)
+
+
+def category_anomalies(
+    rows: DataFrame,
+    id_column: str,
+    message: str,
+    time: str,
+    bucket_span: str,
+    destination: str,
+    settling_buckets: int = 168,
+) -> Store:
+    """Score the count of each category in each bucket. One that first appears after `settling_buckets` scores high.
+
+    The store gets the `categories` as `categorize` describes them, and all that `run_anomaly_job` writes.
+    """
+    lines = materialize(_categorized(rows, id_column, message, time))
+    job = AnomalyJob(time, bucket_span, [Detector("count")], ["category"], settling_buckets=settling_buckets)
+    store = run_anomaly_job(lines.select(time, "category"), job, destination)
+    store.save("categories", _definitions(lines, id_column, time))
+    return store
+
+
+def _categorized(rows: DataFrame, id_column: str, message: str, time: str) -> DataFrame:
     lines = rows.where(F.isnotnull(message)).withColumn("_line", F.substring_index(message, "\n", 1))
-    return lines.groupBy(category("_line").alias("category")).agg(
+    return lines.select(id_column, time, "_line", category("_line").alias("category"))
+
+
+def _definitions(lines: DataFrame, id_column: str, time: str) -> DataFrame:
+    return lines.groupBy("category").agg(
         F.count("*").alias("doc_count"),
         F.min(time).alias("first_seen"),
         F.max(time).alias("last_seen"),

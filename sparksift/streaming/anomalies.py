@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparksift.functions.times import Interval
-from sparksift.operators.ml.baseline import Baseline, advance_series, bucket_results
+from sparksift.operators.ml.baseline import Baseline, advance_series, bucket_results, learned_models
 from sparksift.plans.scratch import materialize
 from sparksift.sources.store import Commit, Store
 from sparksift.streaming.windows import Buckets
@@ -37,13 +37,15 @@ class AnomalyStream:
         advanced = materialize(self._advance(closed))
         if not advanced.isEmpty():
             commit.append("buckets", self._results(advanced))
-            commit.merge("models", advanced.select("detector", *self._by, "model"), self._by)
+            commit.merge("models", learned_models(advanced, self._by), self._by)
 
     def _advance(self, buckets: DataFrame) -> DataFrame:
         number = Interval(self._baseline.bucket_span).number("window_start")
-        values = buckets.withColumns({"detector": F.lit("actual"), "bucket": number, "actual": self._actual})
+        values = buckets.withColumns(
+            {"detector": F.lit("actual"), "bucket": number, "actual": self._actual, "samples": F.lit(1)}
+        )
         models = self.store.read("models") if "models" in self.store else None
         return advance_series(values.dropna(subset="actual"), self._by, {"actual": self._baseline}, models)
 
     def _results(self, advanced: DataFrame) -> DataFrame:
-        return bucket_results(advanced, self._by, self._baseline.bucket_span).drop("detector")
+        return bucket_results(advanced, self._by, self._baseline.bucket_span).drop("detector", "is_open")
