@@ -1,4 +1,7 @@
-"""Each job takes in the files that have arrived and returns the result so far."""
+"""Each job takes in the files that have arrived and returns the result so far.
+
+Jobs over time windows take a `slack`: how far the arrival times of successive files may overlap.
+"""
 
 from __future__ import annotations
 
@@ -21,9 +24,11 @@ from sparksift.streaming.alerts import Watch
 from sparksift.streaming.anomalies import AnomalyStream
 from sparksift.streaming.delays import DelayCheck
 from sparksift.streaming.feed import Feed
-from sparksift.streaming.windows import Measures, Timing, sessions, time_windows
+from sparksift.streaming.windows import SLACK, Measures, Timing, sessions, time_windows
+
 
-REQUEST_TIMING = Timing(event="ts", arrival="ingested_at", id="request_id")
+def _request_timing(slack: str = SLACK) -> Timing:
+    return Timing(event="ts", arrival="ingested_at", id="request_id", slack=slack)
 
 
 def _requests(feed: Feed, *columns: str) -> DataFrame:
@@ -104,7 +109,9 @@ def continuous_transform(spark: SparkSession, data_dir: str, destination: str |
     return store.read("entities").drop("doc_id")
 
 
-def stream_sessions(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def stream_sessions(
+    spark: SparkSession, data_dir: str, destination: str | None = None, slack: str = SLACK
+) -> DataFrame:
     """Fuse each client's requests into sessions that end after half an hour of silence."""
     destination = or_scratch(spark, destination)
     feed = Shop(spark, data_dir).feed("web_requests", destination)
@@ -112,14 +119,14 @@ def stream_sessions(spark: SparkSession, data_dir: str, destination: str | None
     measures = Measures(
         counts={"requests": "request_id", "errors": _server_error()}, sums={"total_bytes": F.zeroifnull("bytes_sent")}
     )
-    visits = sessions(feed, arriving, REQUEST_TIMING, ["client_ip"], measures, gap="30m", delay="2h")
+    visits = sessions(feed, arriving, _request_timing(slack), ["client_ip"], measures, gap="30m", delay="2h")
     visits.write_closed(f"{destination}/sessions")
     return visits.so_far(f"{destination}/sessions").select(
         "client_ip", "started_at", "ended_at", "requests", "errors", "total_bytes"
     )
 
 
-def stream_rollup(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def stream_rollup(spark: SparkSession, data_dir: str, destination: str | None = None, slack: str = SLACK) -> DataFrame:
     """Sum up each service's last hour every 15 minutes, waiting ten minutes for late requests."""
     destination = or_scratch(spark, destination)
     feed = Shop(spark, data_dir).feed("web_requests", destination)
@@ -129,7 +136,7 @@ def stream_rollup(spark: SparkSession, data_dir: str, destination: str | None =
         maxima={"duration_max": "duration_ms"},
     )
     arriving = _requests(feed, "service", "bytes_sent", "duration_ms")
-    hours = time_windows(feed, arriving, REQUEST_TIMING, ["service"], measures, "1h", slide="15m", delay="10m")
+    hours = time_windows(feed, arriving, _request_timing(slack), ["service"], measures, "1h", slide="15m", delay="10m")
     hours.write_closed(f"{destination}/summary")
     return hours.so_far(f"{destination}/summary").selectExpr(
         "window_start",
@@ -141,25 +148,27 @@ def stream_rollup(spark: SparkSession, data_dir: str, destination: str | None =
     )
 
 
-def watch_alerts(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def watch_alerts(spark: SparkSession, data_dir: str, destination: str | None = None, slack: str = SLACK) -> DataFrame:
     """Alert, at most hourly per service, when a fifth or more of a quarter hour's requests fail."""
     destination = or_scratch(spark, destination)
     feed = Shop(spark, data_dir).feed("web_requests", destination)
     arriving = _requests(feed, "service", "status").dropna(subset="service")
     measures = Measures(counts={"requests": "request_id", "errors": _server_error()})
-    quarters = time_windows(feed, arriving, REQUEST_TIMING, ["service"], measures, "15m", delay="1m")
+    quarters = time_windows(feed, arriving, _request_timing(slack), ["service"], measures, "15m", delay="1m")
     watch = Watch(quarters, ["service"], F.expr("errors >= 2 AND 5 * errors >= requests"), "60m", destination)
     watch.run()
     return watch.so_far().select("service", "window_start", "requests", "errors", "state")
 
 
-def stream_anomalies(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def stream_anomalies(
+    spark: SparkSession, data_dir: str, destination: str | None = None, slack: str = SLACK
+) -> DataFrame:
     """Score each host's mean load as its hours close."""
     destination = or_scratch(spark, destination)
     feed = Shop(spark, data_dir).feed("host_metrics", destination)
     samples = feed.read().select("host", "ts", "cpu_pct").dropna()
     measures = Measures(counts={"samples": "cpu_pct"}, sums={"load": "cpu_pct"})
-    hours = time_windows(feed, samples, Timing(event="ts", arrival="ts"), ["host"], measures, "1h")
+    hours = time_windows(feed, samples, Timing(event="ts", arrival="ts", slack=slack), ["host"], measures, "1h")
     scoring = AnomalyStream(hours, ["host"], F.col("load") / F.col("samples"), Baseline("1h"), destination)
     scoring.run()
     return scoring.so_far().drop("skipped")
@@ -177,6 +186,6 @@ def stream_percolate(spark: SparkSession, data_dir: str, destination: str | None
 def delayed_data_check(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Find the quarter hours that were counted, two minutes after their end, before all requests had come."""
     requests = Shop(spark, data_dir).requests("ts", "ingested_at")
-    check = DelayCheck(Store(spark, or_scratch(spark, destination)), REQUEST_TIMING, span="15m", delay="2m")
+    check = DelayCheck(Store(spark, or_scratch(spark, destination)), _request_timing(), span="15m", delay="2m")
     check.finalize(requests)
     return check.recount(requests).drop("bucket_end", "annotation")

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import json
+import logging
 import threading
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sparksift.plans.partitions import SHUFFLE_PARTITIONS, task_count
+from sparksift.plans.scratch import short_lived_scratch
 from sparksift.sources.files import Location
 from sparksift.sources.store import Commit, Store
 
@@ -26,6 +29,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _STARTING = threading.Lock()
+_WATCH_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -56,10 +60,40 @@ class Feed:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         with _STARTING, _state_settings(self.spark):
             query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        if not self.every:
+        if self.every:
+            threading.Thread(target=self._note_disorder, args=[query], daemon=True).start()
+        else:
+            self._note_disorder(query)
             query.awaitTermination()
         return query
 
+    def rows_out_of_order(self) -> int:
+        """How many rows, over all runs, were left out because their file came too far out of arrival order.
+
+        Late copies of rows that did count are among them. Where rows are summed before they are checked, each
+        partial sum counts as one.
+        """
+        folder = self._disorder()
+        names = [name for name in folder.names() if name.isdigit()] if folder.exists() else []
+        return sum(int((folder / name).read_text()) for name in names)
+
+    def _disorder(self) -> Location:
+        return Location(self.spark, self.checkpoint) / "out_of_order"
+
+    def _note_disorder(self, query: StreamingQuery) -> None:
+        """Until the query ends, log and record what each batch has lost to the watermark."""
+        running = True
+        while running:
+            # A failure is raised to whoever awaits the query.
+            with suppress(StreamingQueryException):
+                query.awaitTermination(_WATCH_SECONDS)
+            running = query.isActive
+            for progress in query.recentProgress:
+                lost = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                if lost and not (note := self._disorder() / str(progress.batchId)).exists():
+                    note.publish_text(str(lost))
+                    logging.getLogger(__name__).warning("%d rows of %s came too far out of order", lost, self.path)
+
     def run_into(
         self, store: Store, stream: DataFrame, write: Callable[[DataFrame, Commit], object], mode: str = "append"
     ) -> StreamingQuery:
@@ -73,7 +107,7 @@ class Feed:
                 # Spark's own state only advances when the batch is read.
                 batch.write.format("noop").mode("append").save()
                 return
-            with store.commit(checkpoint=query_id, batch=number) as commit:
+            with short_lived_scratch(self.spark), store.commit(checkpoint=query_id, batch=number) as commit:
                 write(batch, commit)
 
         return self.run(stream.writeStream.outputMode(mode).foreachBatch(commit_once))

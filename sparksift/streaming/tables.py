@@ -16,6 +16,8 @@ from sparksift.operators.search.percolate import percolate
 from sparksift.operators.text.texts import Texts
 from sparksift.plans.projection import union_all
 from sparksift.plans.ranking import top_rows
+from sparksift.plans.scratch import materialize
+from sparksift.sources.shards import SHARD, Sharding, shards_for
 from sparksift.sources.store import Commit, Store
 from sparksift.streaming.feed import Feed, drop_copies
 
@@ -39,24 +41,27 @@ def stream_upsert(feed: Feed, changes: DataFrame, id_column: str, initial: DataF
     """Keep each id's highest `doc_version`, in whatever order the changes come; `live_documents` reads them.
 
     Changes have the columns of `initial`, a `seq_no` and `deleted`. Among equal versions the initial row wins,
-    then the lowest `seq_no`. A deletion stays on record, so that an older change cannot undo it.
+    then the lowest `seq_no`. A deletion stays on record, so that an older change cannot undo it. The table is
+    sharded by id, and a batch reads only the versions in the shards that it touches.
     """
     if "versions" not in store:
-        store.save("versions", initial.withColumns({"seq_no": F.lit(None).cast("long"), "deleted": F.lit(False)}))
-    staleness = record(age=-F.col(VERSION), seq_no="seq_no")
+        first = initial.withColumns({"seq_no": F.lit(None).cast("long"), "deleted": F.lit(False)})
+        with store.commit(shards=shards_for(initial)) as commit:
+            commit.replace("versions", Sharding(id_column, commit.notes["shards"]).laid_out(first), [SHARD])
+    by_id, staleness = Sharding(id_column, store.notes["shards"]), record(age=-F.col(VERSION), seq_no="seq_no")
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        stored = store.read("versions")
-        newest = top_rows(batch, [F.desc(VERSION), "seq_no"], 1, [id_column])
+        newest = materialize(top_rows(batch, [F.desc(VERSION), "seq_no"], 1, [id_column]))
+        stored = by_id.rows_for(store.read("versions"), newest, spread_by=id_column)
         compared = newest.join(stored.select(id_column, staleness.alias("_stored")), id_column, "left")
         winners = compared.where(F.isnull("_stored") | (staleness < F.col("_stored")))
-        commit.merge("versions", winners.select(*stored.columns), [id_column])
+        commit.merge("versions", by_id.laid_out(winners.select(*stored.columns)), [id_column], partition_by=[SHARD])
 
     return feed.run_into(store, changes, write)
 
 
 def live_documents(store: Store) -> DataFrame:
-    return store.read("versions").where("NOT deleted").drop("deleted")
+    return store.read("versions").where("NOT deleted").drop("deleted", SHARD)
 
 
 def continuous_transform(

@@ -3,7 +3,7 @@
 A watermark on event time would let one row with a wrong clock close every bucket, and what counts as late
 would depend on where batches are cut. Here the watermark follows the arrival time, each row carries the
 deadline of its bucket, and a row is late exactly if it arrived after that. Files must come in arrival order,
-give or take the `slack`.
+give or take the `slack`; `Feed.rows_out_of_order` counts what came later than that.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from sparksift.functions.times import Interval, later, millis
 from sparksift.sources.files import Location
 from sparksift.streaming.feed import Feed, drop_copies
 
+# Parallel writers close their files at different times, so the arrival times in successive files overlap.
+SLACK = "1 hour"
+
 
 @dataclass(frozen=True)
 class Timing:
@@ -29,7 +32,7 @@ class Timing:
     event: str
     arrival: str
     id: str | None = None
-    slack: str = "1 second"
+    slack: str = SLACK
 
     def watermarked(self, stream: DataFrame) -> DataFrame:
         timed = stream.where(F.isnotnull(self.event))

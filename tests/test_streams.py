@@ -13,6 +13,7 @@ from sparksift.functions.times import utc
 from sparksift.jobs.shop import SCHEMAS, Shop
 from sparksift.jobs.streams import feeds
 from sparksift.operators.ingest.enrich import read_lookup
+from sparksift.plans.scratch import checkpointed, materialize
 from sparksift.sources.files import Location
 from sparksift.sources.store import Store
 from sparksift.streaming.feed import Feed
@@ -119,6 +120,31 @@ def test_a_store_refuses_batches_of_another_checkpoint(spark, shop, tmp_path, de
         copy("second")
 
 
+def test_overlapping_files_lose_nothing_unreported(spark, shop, destination):
+    for number, seconds in enumerate([0, -6, -7200]):
+        moment = START + timedelta(seconds=seconds)
+        request = {"request_id": number, "ts": moment, "ingested_at": moment, "client_ip": "a"}
+        tables = shop.add("web_requests", [request])
+        visits = feeds.stream_sessions(spark, tables, destination)
+    assert rows_of(visits, "requests") == [(2,)]
+    assert Shop(spark, tables).feed("web_requests", destination).rows_out_of_order() == 1
+
+
+def test_batches_leave_no_scratch_tables(spark, shop, destination):
+    for number in range(5):
+        source = Shop(spark, shop.add("reviews", [{"review_id": number}])).path("reviews")
+    feed, files = Feed(spark, source, SCHEMAS["reviews"], f"{destination}/at", files_per_batch=1), []
+
+    def write(batch, commit):
+        staged = checkpointed(materialize(batch))
+        files.extend(staged.inputFiles())
+        commit.append("copies", staged)
+
+    feed.run_into(Store(spark, destination), feed.read(), write)
+    assert Store(spark, destination).read("copies").count() == len(files) == 5
+    assert not any(Location(spark, file).exists() for file in files)
+
+
 def test_upserts_in_any_order(spark, shop, destination):
     chance = random.Random(12)
     shop.add("products", [{"product_id": n, "doc_version": 2, "title": "stored"} for n in range(20)])
