@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparksift.functions.columns import ColumnLike, as_column, holds, let
+from sparksift.functions.columns import ColumnLike, any_of, as_column, holds, let
 
 PLAIN_NUMBER = r"-?\d+(?:\.\d+)?"
 
@@ -51,6 +52,11 @@ def elements(value: ColumnLike) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
+def lies_under(path: Column, roots: Sequence[str]) -> Column:
+    """Whether a dotted path is one of `roots` or leads through one."""
+    return any_of((path == root) | path.startswith(f"{root}.") for root in roots)
+
+
 def has_value(value: Column) -> Column:
     """Neither absent nor an explicit null."""
     return F.isnotnull(value) & ~F.is_variant_null(value)

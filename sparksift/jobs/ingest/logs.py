@@ -1,4 +1,7 @@
-"""Turning each kind of raw log line into typed documents. Lines that fail are quarantined with the reason."""
+"""Turning each kind of raw log line into typed documents. Lines that fail are quarantined with the reason.
+
+A job adds to its destination the lines that are not there yet.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +11,15 @@ from pyspark.sql import functions as F
 from sparksift.functions import json_values as js
 from sparksift.functions.normalizers import pattern_replace
 from sparksift.functions.patterns import fits
-from sparksift.functions.times import DAY
+from sparksift.functions.times import DAY, utc
 from sparksift.jobs.shop import Shop, or_scratch
+from sparksift.operators.aggregations.buckets import in_span
 from sparksift.operators.ingest import processors as do
-from sparksift.operators.ingest.steps import ingest
+from sparksift.operators.ingest.steps import TARGET, Step, ingest, routed
 from sparksift.operators.ingest.structure import find_structure
+from sparksift.plans.joins import lookup_join
+from sparksift.plans.projection import union_labelled
+from sparksift.sources.store import Store
 
 # The layout of a web server's access log line, and the patterns that it adds to the named ones.
 ACCESS_LAYOUT = (
@@ -24,24 +31,57 @@ ACCESS_PATTERNS = {"STATUS": r"\d{3}", "SIZE": r"\d{1,18}|-"}
 
 _MASK_CARDS = pattern_replace(r"card=\d+", "card=***")
 # A broken line may not show where its secret ends, so all that follows the key is withheld.
-_WITHHOLD_SECRET = pattern_replace(r'(?s)"secret".*', '"secret"...')
+_WITHHOLD_SECRET = pattern_replace(r'(?s)"secret[".].*', '"secret"...')
+_ACCESS_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
+
+
+def _ingest(shop: Shop, dataset: str, steps: list[Step], destination: str | None, **options) -> Store:
+    return ingest(shop.log_lines(dataset), steps, or_scratch(shop.spark, destination), id_column="line_id", **options)
+
+
+def _access_day() -> Column:
+    return do.dated_name(F.lit("access-"), "ts", DAY)
 
 
 def ingest_access_logs(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Parse web server lines into one folder per day, sorted by time."""
     steps = [
         do.grok("message", ACCESS_LAYOUT, definitions=ACCESS_PATTERNS),
-        do.date("time", ["dd/MMM/yyyy:HH:mm:ss Z"], "ts"),
+        do.date("time", [_ACCESS_TIME], "ts"),
         do.url_decode("url"),
         do.set_fields(user_name=F.nullif("user_name", F.lit("-"))),
         do.remove("time"),
     ]
-    lines, daily = Shop(spark, data_dir).log_lines("access"), do.dated_name(F.lit("access-"), "ts", DAY)
-    store = ingest(lines, steps, or_scratch(spark, destination), daily, sort_by=["ts"])
+    store = _ingest(Shop(spark, data_dir), "access", steps, destination, target=_access_day(), sort_by=["ts"])
     request = "client_ip", "user_name", "http_method", "url", "status", "bytes_sent", "agent"
     return store.read("lines").select("line_id", "target", "error", "ts", *request)
 
 
+def append_daily_logs(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Add three overlapping deliveries of access lines to daily tables, and count what each added and skipped."""
+    lines, folder = Shop(spark, data_dir).log_lines("access"), or_scratch(spark, destination)
+    steps = [do.grok("message", r"(?s)[^\[]*\[%{BRACKETED:time}\].*"), do.date("time", [_ACCESS_TIME], "ts")]
+
+    def per_target(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(TARGET).agg(F.count("*").alias(name))
+
+    def deliver(start: str | None, end: str | None) -> DataFrame:
+        delivery = lines.where(in_span("received_at", start and utc(start), end and utc(end)))
+        before = Store(spark, folder).read_or_empty("lines", f"{TARGET} string")
+        after = ingest(delivery, steps, folder, _access_day(), ["ts"], id_column="line_id").read("lines")
+        created = F.col("stored_lines") - F.zeroifnull("earlier")
+        skipped = F.zeroifnull("delivered") - created
+        return (
+            per_target(after, "stored_lines")
+            .join(per_target(before, "earlier"), TARGET, "left")
+            .join(per_target(routed(delivery, steps, _access_day()), "delivered"), TARGET, "left")
+            .select(TARGET, created.alias("created_lines"), skipped.alias("skipped_lines"), "stored_lines")
+        )
+
+    spans = [(None, "2024-03-20"), ("2024-03-29", None), ("2024-03-18", "2024-03-31")]
+    return union_labelled("run_no", {number: deliver(*span) for number, span in enumerate(spans, 1)})
+
+
 def ingest_app_logs(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Structure application lines, drop debug noise, and mask card numbers before anything is stored."""
     steps = [
@@ -53,9 +93,7 @@ def ingest_app_logs(spark: SparkSession, data_dir: str, destination: str | None
         do.set_fields(summary=F.substring_index("text", "\n", 1), trace_lines=F.regexp_count("text", F.lit("\n"))),
         do.remove("time"),
     ]
-    store = ingest(
-        Shop(spark, data_dir).log_lines("app"), steps, or_scratch(spark, destination), redactions=[_MASK_CARDS]
-    )
+    store = _ingest(Shop(spark, data_dir), "app", steps, destination, redactions=[_MASK_CARDS])
     return store.read("lines").select("line_id", "error", "ts", "level", "logger", "summary", "trace_lines")
 
 
@@ -72,7 +110,7 @@ def ingest_firewall_logs(spark: SparkSession, data_dir: str, destination: str |
         do.append("tags", "firewall"),
         do.remove("size", "port_list", "port_texts"),
     ]
-    store = ingest(Shop(spark, data_dir).log_lines("firewall"), steps, or_scratch(spark, destination))
+    store = _ingest(Shop(spark, data_dir), "firewall", steps, destination)
     return store.read("lines").select("line_id", "error", "src", "verdict", "size_bytes", "ports", "tags")
 
 
@@ -89,7 +127,7 @@ def ingest_billing_csv(spark: SparkSession, data_dir: str, destination: str | No
         *(do.convert(f"{name}_text", kind, name, ignore_missing=True) for name, kind in types.items()),
         do.remove(*texts),
     ]
-    store = ingest(Shop(spark, data_dir).log_lines("billing"), steps, or_scratch(spark, destination))
+    store = _ingest(Shop(spark, data_dir), "billing", steps, destination)
     return store.read("lines").select("line_id", "error", "invoice", "payer", *types)
 
 
@@ -118,14 +156,18 @@ def ingest_audit_json(spark: SparkSession, data_dir: str, destination: str | Non
         do.remove_keys("document", "secret"),
         do.expand_dots("document"),
     ]
-    store = ingest(
-        Shop(spark, data_dir).log_lines("audit"), steps, or_scratch(spark, destination), redactions=[_WITHHOLD_SECRET]
-    )
+    store = _ingest(Shop(spark, data_dir), "audit", steps, destination, redactions=[_WITHHOLD_SECRET])
     return store.read("lines").select(
         "line_id", "error", "action", "actor_name", "roles", "client_ip", "outcome", "env"
     )
 
 
-def find_log_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a format, time format, field mapping and ingest steps for each dataset of raw lines."""
-    return find_structure(Shop(spark, data_dir).log_lines(), "line_id", "dataset", "message")
+def find_log_structure(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """List every field of each dataset of raw lines, with the format, time format and ingest steps proposed for it.
+
+    The stored `proposals` can be run with `proposed_steps`.
+    """
+    found = find_structure(Shop(spark, data_dir).log_lines(), "line_id", "dataset", "message")
+    with Store(spark, or_scratch(spark, destination)).commit() as commit:
+        proposals, fields = commit.replace("proposals", found.proposals), commit.replace("fields", found.fields)
+    return lookup_join(fields, proposals.drop("fields"), ["dataset"], spread_by="field", null_safe=True)

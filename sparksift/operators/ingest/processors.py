@@ -164,11 +164,9 @@ def json_fields(field: str, schema: str) -> Step:
 
 
 def remove_keys(field: str, *keys: str) -> Step:
-    """Remove top-level keys from a VARIANT object."""
-    return Step(
-        f"remove_keys:{field}",
-        {field: F.to_variant_object(F.map_filter(js.members(field), lambda key, _: ~key.isin(*keys)))},
-    )
+    """Remove top-level keys from a VARIANT object, and with them the dotted keys that lie under them."""
+    kept = F.map_filter(js.members(field), lambda key, _: ~js.lies_under(key, keys))
+    return Step(f"remove_keys:{field}", {field: F.to_variant_object(kept)})
 
 
 def expand_dots(field: str) -> Step:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from sparksift.functions.columns import NamedColumns, holds
 from sparksift.functions.normalizers import Normalizer, normalize
+from sparksift.plans.joins import join_on
 from sparksift.plans.projection import with_once
+from sparksift.plans.scratch import materialize
 from sparksift.sources.store import Commit, Store
 
 ERROR, FAILED_STEP, TARGET = "error", "failed_step", "target"
@@ -105,18 +107,32 @@ def ingest(
     sort_by: Sequence[str] = (),
     raw_text: str = "message",
     redactions: Sequence[Normalizer] = (),
+    id_column: str | None = None,
 ) -> Store:
-    """Process raw lines and write one folder per target, sorted by `sort_by`. A rerun replaces them.
+    """Process raw lines and write one folder per target, sorted by `sort_by`.
+
+    With an `id_column`, in which no value may be null or repeated, the lines are added to those of earlier runs,
+    except for ids that their target already holds. So deliveries may overlap or come again. Without one, they
+    replace all that is stored.
 
     The store gets `documents` and a `quarantine`, and `lines` is both together. Only quarantined lines keep
     their `raw_text`, after any `redactions`, so what the steps mask or remove need not be stored anywhere.
     """
     rows = routed(raw, steps, target).withColumn(raw_text, F.when(F.isnotnull(ERROR), normalize(raw_text, redactions)))
+    store = Store(raw.sparkSession, destination)
+    if id_column and "lines" in store:
+        rows = _not_yet_stored(materialize(rows), store.read("lines"), id_column)
     if target is not None:
         # Gathers each target into few files, but splits a large one among tasks.
         rows = rows.hint("rebalance", TARGET)
-    store = Store(raw.sparkSession, destination)
     with store.commit() as commit:
-        commit.replace("lines", rows.sortWithinPartitions(TARGET, *sort_by), [TARGET])
+        write = commit.append if id_column else commit.replace
+        write("lines", rows.sortWithinPartitions(TARGET, *sort_by), [TARGET])
         name_parts(commit, rows, raw.columns, raw_text)
     return store
+
+
+def _not_yet_stored(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
+    """A line always goes to the same target, so only the ids in the folders that this delivery reaches are read."""
+    reached = [row[0] for row in rows.select(TARGET).distinct().collect()]
+    return join_on(rows, stored.where(F.col(TARGET).isin(reached)).select(id_column), [id_column], "left_anti")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -29,18 +31,26 @@ SEPARATORS = {"csv": ",", "tsv": "\t", "semicolon_separated": ";", "pipe_separat
 
 # A trait holds for a field or position if at least this share of its values have it.
 _AGREEMENT = 0.9
-# Keys in fewer than this share of lines are taken for data, not for fields.
-_RAREST_FIELD = 0.01
+# A key gets a column of its own from this share of lines on. The proposed steps keep rarer ones together in one.
+_COLUMN_SHARE = 0.01
+# The field that stands for the lines of a text message after its first, such as a stack trace.
+CONTINUATION = "continuation"
 _PIECE = r'"[^"]*"(?!\S)|\[[^\]]*\](?!\S)|\S+'
 _LAYOUT_MARKS = {"quoted": '"%%{QUOTED:%s}"', "bracketed": r"\[%%{BRACKETED:%s}\]", "bare": "%%{NOTSPACE:%s}"}
 
 
-def find_structure(lines: DataFrame, id_column: str, dataset: str, text: str) -> DataFrame:
-    """A proposal per dataset, which `proposed_steps` can run.
+class Structure(NamedTuple):
+    proposals: DataFrame
+    fields: DataFrame
+
 
-    It has the `format` (json, key_value, one of `SEPARATORS`, or text) with the share of lines in it; the
-    `fields` with their types and shares; the `time_field` and its `time_formats`; for text a `layout` of
-    named patterns; and the `ingest_steps` in words.
+def find_structure(lines: DataFrame, id_column: str, dataset: str, text: str) -> Structure:
+    """A proposal per dataset, which `proposed_steps` can run, and a row for each field, however rare.
+
+    A proposal has the `format` (json, key_value, one of `SEPARATORS`, or text) with the share of lines in it; the
+    `fields` that deserve a column; the `time_field` and its `time_formats`; for text a `layout` of named
+    patterns; and the `ingest_steps` in words. A `field` has its `field_type`, its `value_count` and the `share` of
+    lines that hold it.
     """
     line = F.col(text)
     voted = materialize(lines.where(F.trim(line) != "").select(id_column, dataset, text, _format(line).alias("format")))
@@ -58,12 +68,18 @@ def find_structure(lines: DataFrame, id_column: str, dataset: str, text: str) ->
     values = with_once(
         typical.select(dataset, "_fitting", F.inline(_values(line))), {"_type": _value_type(F.col("value"))}
     )
-    described = join_on(formats, _fields(values, dataset), [dataset], "left", null_safe=True)
+    fields = materialize(_fields(values, dataset))
+    columns = (
+        fields.where((F.col("_field.share") >= _COLUMN_SHARE) & (F.col("place") >= 0))
+        .groupBy(dataset)
+        .agg(F.sort_array(F.collect_list("_field")).alias("_fields"))
+    )
+    described = join_on(formats, columns, [dataset], "left", null_safe=True)
 
     is_text = F.col("format") == "text"
     chosen = F.coalesce(F.when(is_text, _steady_start(F.col("_fields"))), "_fields", F.array())
     time = F.get(F.filter("_fields", lambda field: field["type"] == "date"), 0)
-    return described.withColumn("_fields", chosen).select(
+    proposals = described.withColumn("_fields", chosen).select(
         dataset,
         "line_count",
         "format",
@@ -74,6 +90,8 @@ def find_structure(lines: DataFrame, id_column: str, dataset: str, text: str) ->
         F.when(is_text, _layout(F.col("_fields"))).alias("layout"),
         _steps_in_words().alias("ingest_steps"),
     )
+    listed = fields.selectExpr(dataset, "name AS field", "_field.type AS field_type", "value_count", "_field.share")
+    return Structure(proposals, listed)
 
 
 def _format(line: Column) -> Column:
@@ -100,10 +118,14 @@ def _values(line: Column) -> Column:
         value = F.when(wrapping == "bare", piece).otherwise(F.substring(piece, 2, F.length(piece) - 2))
         return record(place=place, name=F.concat_ws("", F.lit("field"), place + 1), wrapping=wrapping, value=value)
 
+    def continuing(rest: Column) -> Column:
+        return record(place=F.lit(-1), name=F.lit(CONTINUATION), wrapping=F.lit("bare"), value=rest)
+
+    pieces = F.transform(find_all(F.substring_index(line, "\n", 1), _PIECE), placed)
     ways = {
         "json": F.transform(F.map_entries(js.members(js.parse_object(line))), named),
         "key_value": F.transform(parsing.key_values(line), named),
-        "text": F.transform(find_all(F.substring_index(line, "\n", 1), _PIECE), placed),
+        "text": F.concat(pieces, F.transform(F.slice(F.split(line, "\n", 2), 2, 1), continuing)),
     }
     for name, mark in SEPARATORS.items():
         cells = find_all(F.concat(line, F.lit(mark)), f'((?:"[^"]*")*[^{literal(mark)}]*){literal(mark)}', 1)
@@ -135,9 +157,8 @@ def _fields(values: DataFrame, dataset: str) -> DataFrame:
         wrapping=first_label(steady),
         time_formats=F.sort_array(F.collect_set(F.when(kind.isin(*TIME_FORMATS), kind))),
     )
-    fields = values.groupBy(dataset, "_fitting", "place", "name").agg(field.alias("_field"))
-    frequent = fields.where(F.col("_field.share") >= _RAREST_FIELD)
-    return frequent.groupBy(dataset).agg(F.sort_array(F.collect_list("_field")).alias("_fields"))
+    grouped = values.groupBy(dataset, "_fitting", "place", "name")
+    return grouped.agg(field.alias("_field"), F.count("*").alias("value_count"))
 
 
 def _steady_start(fields: Column) -> Column:
@@ -169,17 +190,22 @@ def _steps_in_words() -> Column:
 
 
 def proposed_steps(proposal: Row, text: str) -> list[Step]:
-    """The steps that carry out one row of `find_structure`. Converted values go to `<field>_<type>`."""
+    """The steps that carry out a proposal. Converted values go to `<field>_<type>`.
+
+    Nothing is lost: keys without a column of their own, or the free text and further lines of a message, go to `rest`.
+    """
     names = {field.name: field.name.replace(".", "_").replace("-", "_") for field in proposal.fields}
     if proposal.format == "json":
         members = {column: js.member("_document", key).try_cast("string") for key, column in names.items()}
+        rest = F.to_json(F.map_filter(js.members("_document"), lambda key, _: ~key.isin(*names)))
         steps = [
             processors.parse_json(text, "_document"),
-            processors.set_fields(**members),
+            processors.set_fields(**{"rest": rest, **members}),
             processors.remove("_document"),
         ]
     elif proposal.format == "key_value":
-        steps = [processors.key_values(text, names)]
+        rest = F.filter(parsing.key_values(text), lambda pair: ~pair["key"].isin(*names))
+        steps = [processors.set_fields(rest=rest), processors.key_values(text, names)]
     elif proposal.format == "text":
         steps = [processors.grok(text, proposal.layout)]
     else:

@@ -11,6 +11,7 @@ from sparksift.jobs.ingest import logs
 from sparksift.operators.ingest import enrich
 from sparksift.operators.ingest import processors as do
 from sparksift.operators.ingest.steps import run_steps
+from sparksift.operators.ingest.structure import proposed_steps
 from sparksift.sources.store import Store
 from tests.support import rows_of, table, values_of
 
@@ -108,8 +109,8 @@ def test_cards_and_secrets_are_not_stored(spark, shop, tmp_path):
     log(
         shop,
         "audit",
-        '{"actor.name":"al","actor":{"roles":["b",1,"a"]},"secret":"made-up","x":[{"p.q":1}]}',
-        '{"secret":"made-up"}',
+        '{"actor.name":"al","actor":{"roles":["b",1,"a"]},"secret":"made-up","secret.k":"made-up","x":[{"p.q":1}]}',
+        '{"secret.key":"made-up","secret":"made-up"}',
     )
     assert rows_of(logs.ingest_audit_json(spark, tables, tmp_path / "audit"), "error", "roles") == [
         (None, "A,B"),
@@ -122,6 +123,19 @@ def test_cards_and_secrets_are_not_stored(spark, shop, tmp_path):
     assert "made-up" not in str([stored, *Store(spark, tmp_path / "audit").read("quarantine").collect()])
 
 
+def test_rare_keys_and_continuation_lines_are_reported_and_kept(spark, shop, destination):
+    log(shop, "app", "[a] first\n at second line", *["[a] only"] * 3)
+    tables = log(shop, "audit", '{"usual":1,"rare":true}', *['{"usual":2}'] * 199)
+    found = logs.find_log_structure(spark, tables, destination).where("share < 1")
+    assert rows_of(found, "dataset", "field", "field_type", "share") == [
+        ("app", "continuation", "text", 0.25),
+        ("audit", "rare", "boolean", 0.005),
+    ]
+    proposal = Store(spark, destination).read("proposals").where("dataset = 'audit'").first()
+    parsed = run_steps(lines_of('{"usual":1,"rare":true}'), proposed_steps(proposal, "message"))
+    assert rows_of(parsed, "usual_long", "rest") == [(1, '{"rare":true}')]
+
+
 def test_a_lookup_is_checked_and_replaced_whole(spark, destination):
     people = table(
         "mail string, id long, note string",

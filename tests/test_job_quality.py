@@ -12,6 +12,7 @@ from sparksift.jobs.shop import Shop
 from sparksift.jobs.streams.feeds import stream_anomalies
 from sparksift.operators.ingest.steps import run_steps
 from sparksift.operators.ingest.structure import proposed_steps
+from sparksift.sources.store import Store
 from tests.brute_force import nearest_distances
 from tests.support import read_frame
 
@@ -192,8 +193,20 @@ def test_language_of_held_out_documents(spark, data_dir):
     )
 
 
-def test_proposed_log_structures_parse_their_lines(spark, data_dir):
-    proposals = {row.dataset: row for row in find_log_structure(spark, data_dir).collect()}
+def test_log_categories_flag_new_kinds_and_bursts_and_little_else(spark, data_dir):
+    found = frame(anomalies.anomaly_log_categories(spark, data_dir), "category", "bucket_start")
+    series, counted = found.groupby("category"), frame(anomalies.categorize_logs(spark, data_dir), "category")
+    assert series["actual"].sum().to_dict() == dict(zip(counted["category"], counted["doc_count"]))
+    record = series["actual"].transform(lambda actual: actual.cummax().shift())
+    settled = found["bucket_start"] >= found["bucket_start"].min() + np.timedelta64(168, "h")
+    due = settled & (record.isna() | (found["actual"] >= 20) & (found["actual"] > 3 * record))
+    assert (found.loc[due, "score"] >= 75).all() and (found.loc[~due, "score"] >= 75).mean() <= 0.03
+    assert (found["typical"] >= 0).all() and found["score"].between(0, 100).all()
+
+
+def test_proposed_log_structures_parse_their_lines(spark, data_dir, destination):
+    find_log_structure(spark, data_dir, destination)
+    proposals = {row.dataset: row for row in Store(spark, destination).read("proposals").collect()}
     formats = {"access": "text", "app": "text", "firewall": "key_value", "billing": "csv", "audit": "json"}
     assert {name: proposals[name].format for name in formats} == formats
     assert proposals["access"].time_formats == ["dd/MMM/yyyy:HH:mm:ss Z"]
