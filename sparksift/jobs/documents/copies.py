@@ -61,14 +61,6 @@ def infer_mapping(spark: SparkSession, data_dir: str, destination: str | None =
 
 
 def load_dynamic_mapping(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Store the audit log with a column for each field that 1% of its lines have, and report unfit values."""
-    lines, store = (
-        Shop(spark, data_dir).log_lines("audit").select("line_id", "message"),
-        Store(spark, or_scratch(spark, destination)),
-    )
-    inferred = store.save("mapping", mapping.infer_mapping(lines, "line_id", "message"))
-    common = inferred.groupBy("path").agg(F.sum("docs").alias("docs")).where(F.col("docs") * 100 >= lines.count())
-    fields = mapping.FieldMapping.from_inferred(inferred.join(common, "path", "left_semi"))
-    return store.save("documents", mapping.apply_mapping(lines, "message", fields)).select(
-        "line_id", "result", "ignored"
-    )
+    """Store every value of the audit log, less its secrets, in its field's type, and report unfit values."""
+    lines, folder = Shop(spark, data_dir).log_lines("audit"), or_scratch(spark, destination)
+    return mapping.load_dynamic(lines, "line_id", "message", folder, withheld=["secret"]).read("documents")

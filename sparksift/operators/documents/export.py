@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparksift.sources.files import Location
+from sparksift.sources.store import Store
 
 # With these, a quoted empty field is '', an unquoted one null, and no character of a value is touched.
 _CSV_OPTIONS = {
@@ -25,7 +25,10 @@ _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 @dataclass(frozen=True)
 class SlicedExport:
-    """The export of `documents` to `<folder>/<format>/slice_id=<n>`. A slice depends on the id alone."""
+    """The export of `documents` to `<folder>/<format>/_run=<r>/slice_id=<n>`. A slice depends on the id alone.
+
+    Nothing is overwritten. Each write is a new run, and a slice is read from the last finished run that wrote it.
+    """
 
     documents: DataFrame
     id_column: str
@@ -33,27 +36,34 @@ class SlicedExport:
     slices: int
 
     def write(self, file_format: str, only_slice: int | None = None) -> None:
-        """Write all slices in one pass, or just one, such as a slice that was lost. Nothing is overwritten."""
+        """Write all slices in one pass, or just one, such as a slice that was lost or damaged."""
         slice_id = F.pmod(F.xxhash64(self.id_column), self.slices).cast("int")
-        rows, target = self._rows(file_format), self._location(file_format)
-        if only_slice is None:
-            writer = rows.withColumn("slice_id", slice_id).write.partitionBy("slice_id")
-        else:
-            writer, target = rows.where(slice_id == only_slice).write, target / f"slice_id={only_slice}"
-        writer.format(file_format).options(**_options(file_format)).save(target.uri)
+        chosen, run = range(self.slices) if only_slice is None else [only_slice], f"_run={uuid.uuid4().hex[:12]}"
+        rows, store = self._rows(file_format).withColumn("slice_id", slice_id), self._store(file_format)
+        store.require_settings(slices=self.slices)
+        with store.commit(slices=self.slices, runs=store.notes.get("runs", {}) | {str(n): run for n in chosen}):
+            writer = rows.where(F.col("slice_id").isin(*chosen)).write.partitionBy("slice_id")
+            writer.format(file_format).options(**_options(file_format)).save((store.location / run).uri)
+
+    def folders(self, file_format: str) -> dict[int, str]:
+        """The current folder of each slice that has rows."""
+        store = self._store(file_format)
+        places = {int(n): store.location / f"{run}/slice_id={n}" for n, run in store.notes.get("runs", {}).items()}
+        return {number: place.uri for number, place in places.items() if place.exists()}
 
     def read(self, file_format: str) -> DataFrame:
         """The exported rows with their `slice_id`. In CSV, the fields of objects have dotted names."""
-        schema = T.StructType(list(self._rows(file_format).schema)).add("slice_id", "integer")
+        schema = T.StructType(list(self._rows(file_format).schema)).add("_run", "string").add("slice_id", "integer")
         reader = self.documents.sparkSession.read.schema(schema).format(file_format).options(**_options(file_format))
         # Spark takes every CSV value that equals this option for null, by default '' too.
-        return reader.option("nullValue", uuid.uuid4().hex).load(self._location(file_format).uri)
+        reader = reader.options(nullValue=uuid.uuid4().hex, basePath=self._store(file_format).location.uri)
+        return reader.load(list(self.folders(file_format).values())).drop("_run")
 
     def _rows(self, file_format: str) -> DataFrame:
         return _flattened(self.documents) if file_format == "csv" else self.documents
 
-    def _location(self, file_format: str) -> Location:
-        return Location(self.documents.sparkSession, self.folder) / file_format
+    def _store(self, file_format: str) -> Store:
+        return Store(self.documents.sparkSession, f"{self.folder}/{file_format}")
 
 
 def _options(file_format: str) -> dict[str, str]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparksift.functions import json_values as js
-from sparksift.functions.columns import any_of, first_label, holds, labels_of, record
+from sparksift.functions.columns import aliased, any_of, first_label, holds, labels_of, record
 from sparksift.functions.ip import is_address
 from sparksift.functions.times import parse_time
+from sparksift.plans.joins import join_on, lookup_join
 from sparksift.plans.projection import union_all, with_once
 from sparksift.plans.scratch import materialize
 from sparksift.sources.store import Store
@@ -37,6 +37,9 @@ _READ_AS = {
 _WHOLE_SECONDS_UTC = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\dZ\z"
 # One pass over the documents opens this many levels. Further passes, over what lies deeper, open more.
 _FIRST_LEVELS, _FURTHER_LEVELS = 4, 16
+_INFERRED_TYPES = ("boolean", "long", "float", "date", "text")
+# A JSON string, which is kept, or a run of digits outside strings, of which the first nine are.
+_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+")|(\d{9})\d+'
 
 
 @dataclass(frozen=True)
@@ -82,22 +85,31 @@ class FieldMapping:
     strict: bool = False
 
     @classmethod
-    def from_inferred(cls, inferred: DataFrame, max_fields: int = 1000) -> FieldMapping:
-        """The mapping that `infer_mapping` found. Values of a conflicting type will be ignored."""
-        rows = inferred.where("is_mapped").orderBy("path").take(max_fields + 1)
-        if len(rows) > max_fields:
-            raise ValueError(f"the documents have more than {max_fields} fields")
+    def from_inferred(cls, inferred: DataFrame) -> FieldMapping:
+        """A column for each of these rows of `infer_mapping`. Values of a conflicting type will be ignored.
+
+        Where documents have free keys, choose the rows first, or load all of them with `load_dynamic`.
+        """
+        rows = inferred.where("is_mapped").orderBy("path").collect()
         return cls({row.path: Field(row.field_type, ignore_malformed=True, is_list=row.is_list) for row in rows})
 
+    def columns(self, others: Sequence[str]) -> dict[str, str]:
+        """The column of each field: its path, with 'doc.' in front until no other column has the name in any case."""
+        taken, names = {name.lower() for name in (*others, "result", "ignored")}, {}
+        for path in self.fields:
+            names[path] = path
+            while names[path].lower() in taken:
+                names[path] = f"doc.{names[path]}"
+            taken.add(names[path].lower())
+        return names
+
 
 def apply_mapping(rows: DataFrame, json_column: str, mapping: FieldMapping) -> DataFrame:
-    """Add a column per field, the names of `ignored` fields, and a `result`.
+    """Add the mapping's `columns`, the paths of `ignored` fields, and a `result`.
 
     That is 'malformed', 'unknown_field', 'bad_value' or 'loaded'. Fields are null unless the row is loaded.
     """
-    names = Counter(name.lower() for name in (*rows.columns, *mapping.fields, "result", "ignored"))
-    if taken := [name for name, uses in names.items() if uses > 1]:
-        raise ValueError(f"the column names {taken} are taken twice")
+    names = mapping.columns(rows.columns)
     document = F.col("_document")
     raw, typed, stored, unfit = {}, {}, {}, {}
     for number, (path, field) in enumerate(mapping.fields.items()):
@@ -122,7 +134,8 @@ def apply_mapping(rows: DataFrame, json_column: str, mapping: FieldMapping) -> D
     }
     parsed = with_once(rows, {"_document": js.parse_object(json_column)})
     judged = with_once(with_once(parsed, raw), typed).withColumn("result", first_label(reasons, "loaded"))
-    outputs = {**stored, "ignored": labels_of(lenient).cast("array<string>")}
+    outputs = {names[path]: value for path, value in stored.items()}
+    outputs["ignored"] = labels_of(lenient).cast("array<string>")
     is_loaded = F.col("result") == "loaded"
     return judged.select(
         *rows.columns, "result", *(F.when(is_loaded, value).alias(name) for name, value in outputs.items())
@@ -150,20 +163,31 @@ def _all_values(value: Column, path: Sequence[str]) -> Column:
 
 
 def bulk_load(
-    spark: SparkSession, folder: str, mapping: FieldMapping, destination: str, with_ids: bool = False
+    spark: SparkSession,
+    folder: str,
+    mapping: FieldMapping,
+    destination: str,
+    with_ids: bool = False,
+    replace: bool = False,
 ) -> Store:
     """Load a folder of JSON lines, as `read_json_lines` describes them. Repeated lines count once.
 
     The store gets `documents`, which keep their `source` text, and a `quarantine` with the reason for each
-    rejected line; `lines` is both together. A rerun replaces them.
+    rejected line; `lines` is both together. Unless they are to `replace` these, the lines are added to them,
+    except for ids that are loaded already and for lines that were rejected before.
     """
-    lines = apply_mapping(read_json_lines(spark, folder, with_ids).distinct(), "source", mapping)
-    store = Store(spark, destination)
+    store, raw = Store(spark, destination), read_json_lines(spark, folder, with_ids).distinct()
     store.require_apart_from(folder)
-    with store.commit() as commit:
-        commit.replace("lines", lines, ["result"])
-        commit.name_part("documents", "lines", "result = 'loaded'", ["id", "source", *mapping.fields, "ignored"])
-        commit.name_part("quarantine", "lines", "result != 'loaded'", ["id", "source", "result"])
+    fields = {path: [field.type, field.is_list] for path, field in mapping.fields.items()}
+    if "lines" in store and not replace:
+        store.require_settings(fields=fields)
+        raw = join_on(raw, store.read("documents").select("id"), ["id"], "left_anti")
+        raw = join_on(raw, store.read("quarantine").select(*raw.columns), raw.columns, "left_anti", null_safe=True)
+    with store.commit(fields=fields) as commit:
+        (commit.replace if replace else commit.append)("lines", apply_mapping(raw, "source", mapping), ["result"])
+        loaded = [*raw.columns, *mapping.columns(raw.columns).values(), "ignored"]
+        commit.name_part("documents", "lines", "result = 'loaded'", loaded)
+        commit.name_part("quarantine", "lines", "result != 'loaded'", [*raw.columns, "result"])
     return store
 
 
@@ -173,30 +197,75 @@ def infer_mapping(rows: DataFrame, id_column: str, json_column: str) -> DataFram
     `docs` and `value_count` count the documents and values. Of a path's types, the one in the document with
     the lowest id, `first_id`, `is_mapped`. `is_list` says whether the path was ever reached through an array.
     """
+    # A number's type follows from how it is written, which the parser forgets for very long ones.
+    shortened = F.regexp_replace(json_column, _LONG_DIGITS, "$1$2")
+    types = _leaves(rows, id_column, shortened, with_values=False).groupBy("path", "field_type").agg(
+        F.count_distinct("_id").alias("docs"),
+        F.count("*").alias("value_count"),
+        F.min("_id").alias("first_id"),
+        F.max("is_list").alias("is_list"),
+    )
+    path = Window.partitionBy("path")
+    is_mapped = F.row_number().over(path.orderBy("first_id", "field_type")) == 1
+    return types.withColumns({"is_mapped": is_mapped, "is_list": F.max("is_list").over(path)})
+
+
+def load_dynamic(
+    rows: DataFrame, id_column: str, json_column: str, destination: str, withheld: Sequence[str] = ()
+) -> Store:
+    """Load JSON objects with any keys, and any number of them, under the mapping inferred from them.
+
+    The store gets the `mapping`, and `values` with a row per leaf: the id, the `path`, and the value in the column
+    `<type>_value` of the path's type. `documents` has each id's `result`, 'loaded' or 'malformed', and the paths at
+    which unfit values were `ignored`. Nothing at or under a `withheld` path is stored.
+    """
+    rows = materialize(rows.select(F.col(id_column).alias("_id"), F.col(json_column).alias("_json")))
+    is_public, store = ~js.lies_under(F.col("path"), withheld), Store(rows.sparkSession, destination)
+    typed = {
+        f"{kind}_value": F.when(F.col("field_type") == kind, Field(kind).typed(F.col("_value")))
+        for kind in _INFERRED_TYPES
+    }
+    with store.commit() as commit:
+        inferred = commit.replace("mapping", infer_mapping(rows, "_id", "_json").where(is_public))
+        leaves = lookup_join(
+            _leaves(rows, "_id", F.col("_json"), with_values=True).where(is_public).drop("field_type"),
+            inferred.where("is_mapped").select("path", "field_type"),
+            ["path"],
+            spread_by="_id",
+            counts=inferred.selectExpr("path", "value_count AS count"),
+        )
+        checked = leaves.select(F.col("_id").alias(id_column), "path", *aliased(typed))
+        written = commit.replace("leaves", checked.withColumn("fits", any_of(map(F.isnotnull, typed))), ["fits"])
+        commit.name_part("values", "leaves", "fits", checked.columns)
+
+        unfit = written.where("NOT fits").groupBy(F.col(id_column).alias("_id"))
+        is_object = js.parse_object("_json").isNotNull()
+        reported = rows.join(unfit.agg(F.sort_array(F.collect_set("path")).alias("_paths")), "_id", "left").select(
+            F.col("_id").alias(id_column),
+            F.when(is_object, "loaded").otherwise("malformed").alias("result"),
+            F.when(is_object, F.coalesce("_paths", F.array())).alias("ignored"),
+        )
+        commit.replace("documents", reported)
+    return store
+
+
+def _leaves(rows: DataFrame, id_column: str, text: Column, with_values: bool) -> DataFrame:
+    """A row per plain value: its document's `_id`, its `path`, `is_list` and `field_type`, and if asked `_value`."""
     pending = rows.select(
         F.col(id_column).alias("_id"),
         F.lit(None).cast("string").alias("path"),
         F.lit(False).alias("is_list"),
-        js.parse_object(json_column).alias("_value"),
+        js.parse_object(text).alias("_value"),
     )
-    leaves = []
+    leaves, needed = [], F.when(F.isnull("field_type") | F.lit(with_values), F.col("_value"))
     while not leaves or not pending.isEmpty():
         for _ in range(_FURTHER_LEVELS if leaves else _FIRST_LEVELS):
             pending = _one_level_down(pending)
         typed = with_once(pending, {"field_type": _leaf_type(F.col("_value"))}).where(js.has_value(F.col("_value")))
-        reached = materialize(typed.withColumn("_value", F.when(F.isnull("field_type"), F.col("_value"))))
-        leaves.append(reached.where("field_type IS NOT NULL").drop("_value"))
+        reached = materialize(typed.withColumn("_value", needed))
+        leaves.append(reached.where("field_type IS NOT NULL"))
         pending = reached.where("field_type IS NULL").drop("field_type")
-
-    types = union_all(leaves).groupBy("path", "field_type").agg(
-        F.count_distinct("_id").alias("docs"),
-        F.count("*").alias("value_count"),
-        F.min("_id").alias("first_id"),
-        F.max("is_list").alias("is_list"),
-    )
-    path = Window.partitionBy("path")
-    is_mapped = F.row_number().over(path.orderBy("first_id", "field_type")) == 1
-    return types.withColumns({"is_mapped": is_mapped, "is_list": F.max("is_list").over(path)})
+    return union_all(leaves)
 
 
 def _one_level_down(values: DataFrame) -> DataFrame:
@@ -218,7 +287,7 @@ def _leaf_type(value: Column) -> Column:
     return first_label(
         {
             "boolean": kind == "BOOLEAN",
-            "long": kind.rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))"),
+            "long": kind == "BIGINT",
             "float": kind.rlike("^(DECIMAL|DOUBLE)"),
             "date": holds(text.rlike(_WHOLE_SECONDS_UTC)) & text.try_cast("timestamp").isNotNull(),
             "text": kind == "STRING",

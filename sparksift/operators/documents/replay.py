@@ -1,6 +1,8 @@
 """Deciding what each action of an ordered write feed does, even if one id gets a large share of them.
 
-Whether an action succeeds depends on all earlier ones for its id. So the sorted feed is cut into blocks.
+Whether an action succeeds depends on all earlier ones for its id. An id with few actions folds them within one
+row, in SQL expressions. The actions of the other ids are sorted and cut into blocks.
+
 For an id that runs on into the next block, each block works out, in parallel, how it would end for any state
 it might start in. Following these summaries gives every block its true start, and then all blocks replay in
 parallel. Only ids, operations and versions take part; payloads stay behind.
@@ -12,14 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparksift.functions.columns import record
 from sparksift.operators.documents.patches import VERSION
+from sparksift.plans.joins import lookup_join
 from sparksift.plans.ranking import with_rank
+from sparksift.plans.scratch import materialize
 
 OPERATIONS = ("index", "create", "update", "delete")
 BLOCK_SIZE = 4096
+_MOST_FOLDED = 512
 _BEFORE_ALL = -(2**63)
 _UNGUARDED = -(2**63)
 # A starting version that no guard can name, whatever is added to it.
@@ -111,7 +117,45 @@ def replay_actions(documents: DataFrame, actions: DataFrame, id_column: str, blo
     stored = documents.join(actions.select(id_column).distinct(), id_column, "left_semi").select(
         id_column, F.lit(_BEFORE_ALL), F.lit("index"), F.lit(_UNGUARDED), VERSION
     )
-    placed = with_rank(feed.union(stored), ["id", "seq_no"], "place")
+    history = materialize(feed.union(stored))
+    busy = materialize(history.groupBy("id").count().where(F.col("count") > min(block_size, _MOST_FOLDED)))
+
+    def part(how: str) -> DataFrame:
+        return lookup_join(history, busy.select("id"), ["id"], how, spread_by="seq_no", counts=busy)
+
+    if busy.isEmpty():
+        replayed = _folded(history)
+    else:
+        replayed = _folded(part("left_anti")).unionByName(_in_blocks(part("left_semi"), block_size))
+    return replayed.where(F.col("seq_no") > _BEFORE_ALL)
+
+
+def _folded(history: DataFrame) -> DataFrame:
+    """`_step` and `_result` as a fold over each id's actions."""
+    outcomes = f"array<struct<seq_no:long,result:string,{VERSION}:long>>"
+    start = record(live=F.lit(False), version=F.lit(0).cast("long"), outcomes=F.array().cast(outcomes))
+
+    def step(state: Column, action: Column) -> Column:
+        live, op, unguarded = state["live"], action["op"], action["guard"] == _UNGUARDED
+        allowed = F.when(op.isin("update", "delete"), live).otherwise(~live | (op == "index"))
+        succeeds = allowed & (unguarded | live & (state["version"] == action["guard"]))
+        applied = F.when(op == "delete", "deleted").when(live, "updated").otherwise("created")
+        refused = F.when((op == "create") | ~unguarded, "conflict").otherwise("not_found")
+        version = F.when(succeeds, state["version"] + action["bump"])
+        result = F.when(succeeds, applied).otherwise(refused)
+        outcome = record(seq_no=action["seq_no"], result=result, **{VERSION: version})
+        return record(
+            live=F.when(succeeds, op != "delete").otherwise(live),
+            version=F.coalesce(version, state["version"]),
+            outcomes=F.concat(state["outcomes"], F.array(outcome)),
+        )
+
+    in_order = F.sort_array(F.collect_list(F.struct("seq_no", "op", "guard", "bump"))).alias("_actions")
+    return history.groupBy("id").agg(in_order).select(F.inline(F.aggregate("_actions", start, step)["outcomes"]))
+
+
+def _in_blocks(feed: DataFrame, block_size: int) -> DataFrame:
+    placed = with_rank(feed, ["id", "seq_no"], "place")
     blocks = placed.withColumn("block", F.expr(f"place div {block_size}"))
 
     lowest_version = placed.agg(F.least(F.min("bump"), F.lit(0))).first()[0]
@@ -129,6 +173,4 @@ def replay_actions(documents: DataFrame, actions: DataFrame, id_column: str, blo
         .mapInPandas(_follow, "block long, live boolean, version long")
     )
     replayed = blocks.groupBy("block").cogroup(starts.groupBy("block"))
-    return replayed.applyInPandas(_replay, f"seq_no long, result string, {VERSION} long").where(
-        F.col("seq_no") > _BEFORE_ALL
-    )
+    return replayed.applyInPandas(_replay, f"seq_no long, result string, {VERSION} long")

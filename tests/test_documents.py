@@ -2,18 +2,19 @@
 
 import json
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from sparksift.jobs.documents.copies import load_dynamic_mapping
-from sparksift.operators.documents import by_query, mapping, writes
+from sparksift.operators.documents import by_query, fields, mapping, writes
 from sparksift.operators.documents.export import SlicedExport
 from sparksift.operators.documents.mapping import Field, FieldMapping
 from sparksift.operators.documents.replay import OPERATIONS, replay_actions
 from sparksift.operators.search.term_level import term
 from sparksift.sources.store import Store
-from tests.support import assert_same_rows, rows_of, table, values_of
+from tests.support import assert_same_rows, plan_of, rows_of, table, values_of
 
 FEED = "seq_no long, op string, id long, payload string, if_version long, ext_version long"
 
@@ -132,12 +133,42 @@ def test_changes_by_query_report_counts_and_can_run_again(spark, stored, tmp_pat
 
 
 @pytest.mark.parametrize("file_format", ["json", "csv"])
-def test_one_slice_can_be_exported_alone(stored, tmp_path, file_format):
-    whole, alone = (SlicedExport(stored, "id", str(tmp_path / name), 2) for name in ("whole", "alone"))
-    whole.write(file_format)
-    chosen = whole.read(file_format).first().slice_id
-    alone.write(file_format, only_slice=chosen)
-    assert_same_rows(alone.read(file_format), whole.read(file_format).where(F.col("slice_id") == chosen))
+def test_a_damaged_slice_can_be_exported_again_in_place(stored, destination, file_format):
+    export = SlicedExport(stored, "id", destination, 2)
+    export.write(file_format)
+    intact, folders = export.read(file_format).toArrow(), export.folders(file_format)
+    chosen, folder = folders.popitem()
+    # Deliberate damage.
+    Path(folder.removeprefix("file:"), "part-stray").write_text("id\n7\n")
+    export.write(file_format, only_slice=chosen)
+    assert_same_rows(export.read(file_format), intact)
+    assert folders.items() < export.folders(file_format).items()
+
+
+def test_ids_with_few_actions_never_reach_python(stored):
+    replayed = replay_actions(stored, table(FEED, [(n, "update", n % 5) for n in range(50)]), "id")
+    assert "Pandas" not in plan_of(replayed)
+
+
+def test_field_caps(stored):
+    other = table("id string, extra array<int>", [("a", [None]), (None, [1])])
+    found = fields.field_caps({"old": stored.select("id", "dims"), "new": other})
+    assert rows_of(found, "table_name", "field", "doc_count", "filled", "in_all", "conflict") == [
+        ("new", "extra", 2, 1, False, False),
+        ("new", "id", 2, 1, True, True),
+        ("old", "dims.h", 3, 2, False, False),
+        ("old", "dims.w", 3, 2, False, False),
+        ("old", "id", 3, 3, True, True),
+    ]
+
+
+def test_a_load_adds_to_the_documents_already_there(spark, tmp_path, destination):
+    deliveries = [[(1, 1), (2, "unfit")], [(1, 7), (2, 2), (3, 3)]]
+    for number, documents in enumerate(deliveries):
+        (tmp_path / str(number)).write_text("\n".join(json.dumps({"id": i, "source": {"id": n}}) for i, n in documents))
+        numbers = FieldMapping({"id": Field("long")})
+        store = mapping.bulk_load(spark, str(tmp_path / str(number)), numbers, destination, with_ids=True)
+    assert rows_of(store.read("documents"), "id", "`doc.id`") == [("1", 1), ("2", 2), ("3", 3)]
 
 
 def test_a_bad_line_fails_alone(spark, tmp_path, destination):
@@ -152,14 +183,14 @@ def test_a_bad_line_fails_alone(spark, tmp_path, destination):
     ]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "lines.json").write_text("\n".join(lines))
-    fields = {
+    typed = {
         "n": Field("integer"),
         "code": Field("keyword", null_value="?", ignore_above=3),
         "ip": Field("ip", ignore_malformed=True),
     }
     for _ in range(2):
-        store = mapping.bulk_load(spark, str(tmp_path / "in"), FieldMapping(fields, strict=True), destination)
-        loaded = rows_of(store.read("documents"), *fields, "ignored", "source")
+        store = mapping.bulk_load(spark, str(tmp_path / "in"), FieldMapping(typed, strict=True), destination)
+        loaded = rows_of(store.read("documents"), *typed, "ignored", "source")
         assert loaded == [(None, None, None, ["ip"], lines[1]), (7, "?", None, [], lines[0])]
         assert values_of(store.read("quarantine"), "result") == ["bad_value", "malformed", "unknown_field"]
 
@@ -191,18 +222,31 @@ def test_an_inferred_mapping_loads_its_documents():
     ]
 
 
-def test_any_key_can_be_mapped_unless_its_name_is_taken():
-    rows = table("text string", [json.dumps({'why? "so"': 1})])
-    assert mapping.apply_mapping(rows, "text", FieldMapping({'why? "so"': Field("long")})).first()[2] == 1
-    with pytest.raises(ValueError, match="taken"):
-        mapping.apply_mapping(rows, "text", FieldMapping({"Result": Field("long")}))
+def test_any_key_can_be_mapped():
+    document = {'why? "so"': 1, "Result": 2, "result": 3, "text": 4}
+    longs = FieldMapping(dict.fromkeys(document, Field("long")))
+    loaded = mapping.apply_mapping(table("text string", [json.dumps(document)]), "text", longs)
+    assert loaded.columns[2:-1] == ['why? "so"', "doc.Result", "doc.doc.result", "doc.text"]
+    assert loaded.first()[1:-1] == ("loaded", 1, 2, 3, 4)
+
+
+def test_a_numbers_type_follows_from_how_it_is_written():
+    text = f'{{"a":{"1" * 40},"b":1{"0" * 19}.0,"c":1e2,"{"7" * 12}":"{"8" * 12}"}}'
+    inferred = mapping.infer_mapping(table("id long, text string", [(1, text)]), "id", "text")
+    assert dict(rows_of(inferred, "path", "field_type")) == {"a": "long", "b": "float", "c": "float", "7" * 12: "text"}
 
 
-def test_a_dynamic_mapping_ignores_values_whose_type_drifts(spark, shop, destination):
+def test_a_dynamic_load_takes_every_key_but_secrets_and_reports_drift(spark, shop, destination):
     messages = ['{"tries":1,"ok":true}', '{"tries":"many","ok":null}', '{"tries":"2","ok":3}', "{"]
+    messages += ['{"result":"ok","Result":1,"message":"m","secret":"made-up","secret.key":"made-up"}']
+    messages += [json.dumps({f"rare{number}": number}) for number in range(1100)] + ['{"rare7":"x"}']
     tables = shop.add(
         "log_lines", [{"line_id": n, "dataset": "audit", "message": text} for n, text in enumerate(messages)]
     )
-    report = rows_of(load_dynamic_mapping(spark, tables, destination))
-    assert report == [(0, "loaded", []), (1, "loaded", ["tries"]), (2, "loaded", ["ok"]), (3, "malformed", None)]
-    assert values_of(Store(spark, destination).read("documents"), "tries") == [None, None, 1, 2]
+    report = [row[1:] for row in rows_of(load_dynamic_mapping(spark, tables, destination))]
+    assert report[:4] == [("loaded", []), ("loaded", ["tries"]), ("loaded", ["ok"]), ("malformed", None)]
+    assert report[4:] == [("loaded", [])] * 1101 + [("loaded", ["rare7"])]
+    values = Store(spark, destination).read("values")
+    assert values_of(values.where("path = 'tries'"), "long_value") == [1, 2]
+    assert values.select("path").distinct().count() == 1105
+    assert "made-up" not in str(rows_of(Store(spark, destination).read("leaves")))
