@@ -34,6 +34,20 @@ CHURN_MODEL = TreeEnsemble(
 )
 
 
+def _three_bands(name: str, low: float, high: float) -> Node:
+    return Node(input=name, below=low, yes=Node(0), no=Node(input=name, below=high, yes=Node(1), no=Node(2)))
+
+
+# Three trees, trained elsewhere, that vote on the tier which suits a customer.
+TIER_MODEL = TreeEnsemble(
+    inputs=["basket_avg", "visits", "yearly_spend"],
+    classes=["free", "plus", "pro"],
+    trees=[_three_bands("basket_avg", 35, 55), _three_bands("visits", 20, 40), _three_bands("yearly_spend", 170, 380)],
+    weights=[1.5, 0.5, 2.0],
+    voting=True,
+)
+
+
 def _not_held_out(id_column: str) -> Column:
     """Every fifth row is scored like the others, but kept out of training to measure the model by."""
     return F.col(id_column) % 5 != 0
@@ -99,6 +113,16 @@ def infer_tree_ensemble(spark: SparkSession, data_dir: str, destination: str | N
     return scored.selectExpr("account_id", "margin", "predicted_value", "top_classes[0].probability AS top_probability")
 
 
+def infer_multiclass(spark: SparkSession, data_dir: str, destination: str | None = None, top: int = 2) -> DataFrame:
+    """Store the given tier model, load it by its id, and give every account its likeliest tiers."""
+    folder = or_scratch(spark, destination)
+    TIER_MODEL.save(spark, folder, "tier")
+    scored = TreeEnsemble.load(spark, folder, "tier").infer(Shop(spark, data_dir).table("accounts"), top_classes=top)
+    return scored.selectExpr("account_id", "posexplode(top_classes) AS (place, class)").selectExpr(
+        "account_id", "place + 1 AS rank", "class.name AS class_name", "class.probability AS class_probability"
+    )
+
+
 def identify_language(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Store language profiles learned from labelled documents, and tell the language of every document."""
     is_training = F.isnotnull("text") & F.isnotnull("lang") & _not_held_out("doc_id")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 
 from sparksift.functions.columns import holds
 from sparksift.operators.ml.evaluation import confusion_matrix, evaluate_regression
-from sparksift.operators.ml.trees import Node, TreeEnsemble
+from sparksift.operators.ml.trees import Node, TreeEnsemble, with_encoded
 from sparksift.plans.partitions import spread
-from sparksift.plans.scratch import scratch_path
+from sparksift.plans.scratch import materialize, scratch_path
 from sparksift.sources.store import Store
 
 MODEL_ID = "model"
@@ -25,44 +25,17 @@ MODEL_ID = "model"
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the training. Beyond a feature's `max_categories` most frequent values, all count as one."""
-
     trees: int = 20
     depth: int = 3
     learning_rate: float = 0.3
     min_rows_per_leaf: int = 5
-    max_categories: int = 100
-
-
-@dataclass(frozen=True)
-class _Feature:
-    """How a column becomes a number: itself, or the mean label of its category. `default` fills the gaps."""
-
-    name: str
-    default: float
-    categories: dict[str, float] | None = None
-
-    @property
-    def encoded(self) -> Column:
-        if self.categories is None:
-            return F.coalesce(F.col(self.name).cast("double"), F.lit(self.default))
-        means = F.create_map(*(F.lit(part) for pair in self.categories.items() for part in pair)).cast(
-            "map<string,double>"
-        )
-        return F.coalesce(F.try_element_at(means, F.col(self.name).cast("string")), F.lit(self.default))
-
-    def test(self, value: float, threshold: float, lower: Node, higher: Node) -> Node:
-        """A split of the encoded number as a test on the raw column, so that scoring needs no encoding."""
-        default_is_lower = self.default <= threshold
-        if self.categories is None:
-            return Node(value, self.name, math.nextafter(threshold, math.inf), None, lower, higher, default_is_lower)
-        apart = [name for name, mean in self.categories.items() if (mean <= threshold) != default_is_lower]
-        yes, no = (higher, lower) if default_is_lower else (lower, higher)
-        return Node(value, self.name, None, apart, yes, no, missing_is_yes=False)
 
 
 def train(rows: DataFrame, label: str, features: Sequence[str], boosting: Boosting = Boosting()) -> TreeEnsemble:
-    """Fit an ensemble to labelled rows: a regression for a numeric label, a classifier for a boolean one."""
+    """Fit an ensemble to labelled rows: a regression for a numeric label, a classifier for a boolean one.
+
+    A text or boolean feature stands for the mean label of its category, and a missing value for the overall mean.
+    """
     kinds = {field.name: field.dataType for field in rows.schema}
     if not isinstance(kinds.get(label), (T.NumericType, T.BooleanType)) or label in features:
         raise ValueError(f"the label '{label}' has to be a numeric or boolean column, and no feature")
@@ -71,11 +44,17 @@ def train(rows: DataFrame, label: str, features: Sequence[str], boosting: Boosti
             raise ValueError(f"the feature '{name}' has to be a numeric, text or boolean column")
     is_classifier = isinstance(kinds[label], T.BooleanType)
 
-    labelled = rows.dropna(subset=label).select(*features, F.col(label).cast("double").alias("_label"))
-    encodings = _encodings(labelled, features, boosting.max_categories)
-    vectors = labelled.select(
-        "_label", array_to_vector(F.array(*(feature.encoded for feature in encodings))).alias("features")
-    )
+    labelled = rows.dropna(subset=label).withColumn("_label", F.col(label).cast("double"))
+    categorical = [name for name in features if not isinstance(kinds[name], T.NumericType)]
+    averaged = ["_label", *(name for name in features if name not in categorical)]
+    means = labelled.agg(*(F.avg(name).cast("double").alias(name) for name in averaged)).first()
+    if means["_label"] is None:
+        raise ValueError("there are no labelled rows to train on")
+    defaults = {name: means["_label" if name in categorical else name] or 0.0 for name in features}
+    encodings = _encodings(labelled, categorical, means["_label"]) if categorical else None
+    numbers = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(value)) for name, value in defaults.items()))
+    encoded = with_encoded(labelled, {name: name for name in categorical}, encodings)
+    vectors = encoded.select("_label", array_to_vector(numbers).alias("features"))
     learner = (GBTClassifier if is_classifier else GBTRegressor)(
         labelCol="_label",
         maxIter=boosting.trees,
@@ -85,27 +64,20 @@ def train(rows: DataFrame, label: str, features: Sequence[str], boosting: Boosti
         seed=0,
     )
     # MLlib's classifier adds up half log odds.
-    trees = _exported(rows, learner.fit(vectors), encodings, 2 if is_classifier else 1)
-    return TreeEnsemble(list(features), trees, [False, True] if is_classifier else None)
-
+    trees = _exported(rows, learner.fit(vectors), defaults, 2 if is_classifier else 1)
+    classes = [False, True] if is_classifier else None
+    return TreeEnsemble(list(features), trees, classes, encoded=categorical, encodings=encodings)
 
-def _encodings(labelled: DataFrame, features: Sequence[str], max_categories: int) -> list[_Feature]:
-    numeric = [name for name in features if isinstance(labelled.schema[name].dataType, T.NumericType)]
-    means = labelled.agg(*(F.avg(name).cast("double").alias(name) for name in ("_label", *numeric))).first()
-    if means["_label"] is None:
-        raise ValueError("there are no labelled rows to train on")
 
-    def categorical(name: str) -> _Feature:
-        # Ten imagined rows at the overall mean keep rare categories from looking extreme.
-        smoothed = (F.sum("_label") + 10 * means["_label"]) / (F.count("*") + 10)
-        groups = labelled.dropna(subset=name).groupBy(F.col(name).cast("string").alias("value"))
-        frequent = groups.agg(smoothed.alias("mean"), F.count("*").alias("size")).orderBy(F.desc("size"), "value")
-        return _Feature(name, means["_label"], {row.value: row.mean for row in frequent.take(max_categories)})
+def _encodings(labelled: DataFrame, features: Sequence[str], overall_mean: float) -> DataFrame:
+    # Ten imagined rows at the overall mean keep rare categories from looking extreme.
+    smoothed = (F.sum("_label") + 10 * overall_mean) / (F.count("*") + 10)
+    texts = labelled.select("_label", *(F.col(name).cast("string") for name in features))
+    values = texts.unpivot("_label", list(features), "input", "category").dropna(subset="category")
+    return materialize(values.groupBy("input", "category").agg(smoothed.alias("number")))
 
-    return [_Feature(name, means[name] or 0.0) if name in numeric else categorical(name) for name in features]
 
-
-def _exported(rows: DataFrame, fitted, encodings: Sequence[_Feature], factor: float) -> list[Node]:
+def _exported(rows: DataFrame, fitted, defaults: Mapping[str, float], factor: float) -> list[Node]:
     """The trees of an MLlib model, read from the table of nodes that it saves."""
     path = scratch_path(rows.sparkSession, "trees")
     fitted.save(path)
@@ -118,9 +90,9 @@ def _exported(rows: DataFrame, fitted, encodings: Sequence[_Feature], factor: fl
         if node.leftChild < 0:
             return Node(weight * node.prediction)
         ways = build(tree, node.leftChild, weight), build(tree, node.rightChild, weight)
-        return encodings[node.split.featureIndex].test(
-            weight * node.prediction, node.split.leftCategoriesOrThreshold[0], *ways
-        )
+        name, threshold = list(defaults)[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0]
+        below = math.nextafter(threshold, math.inf)
+        return Node(weight * node.prediction, name, below, None, *ways, missing_is_yes=defaults[name] < below)
 
     return [build(tree, 0, factor * weight) for tree, weight in enumerate(fitted.treeWeights)]
 

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
+from functools import partial
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparksift.functions.columns import record
+from sparksift.functions.arrays import array_sum
+from sparksift.functions.columns import let, record
+from sparksift.plans.joins import join_on, lookup_join
 from sparksift.plans.projection import with_once
 from sparksift.sources.store import Store
 
@@ -35,35 +39,80 @@ class Node:
         return cls(**{**stored, **{way: cls.from_dict(stored[way]) for way in ("yes", "no") if stored[way]}})
 
 
+def with_encoded(rows: DataFrame, columns: Mapping[str, str], encodings: DataFrame) -> DataFrame:
+    """Replace categories by numbers from a table of `input`, `category` and `number`; unknown ones become null.
+
+    `columns` maps the inputs to their columns. The table is joined, so it may hold any number of categories.
+    """
+    for name, column in columns.items():
+        lookup = encodings.where(F.col("input") == name).selectExpr("category AS _category", "number AS _number")
+        keyed = rows.withColumn("_category", F.col(column).cast("string"))
+        if rows.isStreaming:
+            joined = join_on(keyed, lookup, ["_category"], "left")
+        else:
+            joined = lookup_join(keyed, lookup, ["_category"], "left", spread_by=rows.columns[0])
+        rows = joined.withColumn(column, F.col("_number")).drop("_category", "_number")
+    return rows
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Trees whose values add up to a margin. With two `classes`, it is the log odds of the second."""
+    """Trees whose values, times their `weights`, add up to a margin: with two `classes`, the second's log odds.
+
+    In a `voting` ensemble, a leaf's value is instead the number of one of the classes, and each tree gives
+    its weight to the class that it chooses. Trees see the `encoded` inputs as their numbers in `encodings`.
+    """
 
     inputs: Sequence[str]
     trees: Sequence[Node]
     classes: Sequence | None = None
+    weights: Sequence[float] | None = None
+    voting: bool = False
+    encoded: Sequence[str] = ()
+    encodings: DataFrame | None = None
+
+    def __post_init__(self):
+        if self.weights is not None and len(self.weights) != len(self.trees):
+            raise ValueError("there has to be one weight for each tree")
+        if len(self.classes or ()) < 2 if self.voting else len(self.classes or ()) not in (0, 2):
+            raise ValueError("a margin decides between two classes, and votes between two or more")
 
     def save(self, spark: SparkSession, folder: str, model_id: str) -> None:
-        with Store(spark, f"{folder}/{model_id}").commit(model=json.dumps(asdict(self))):
-            pass
+        plain = {part.name: getattr(self, part.name) for part in fields(self) if part.name != "encodings"}
+        with Store(spark, f"{folder}/{model_id}").commit(model=json.dumps(plain, default=asdict)) as commit:
+            if self.encoded:
+                commit.replace("encodings", self.encodings)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, model_id: str) -> TreeEnsemble:
-        notes = Store(spark, f"{folder}/{model_id}").notes
-        if "model" not in notes:
+        store = Store(spark, f"{folder}/{model_id}")
+        if "model" not in store.notes:
             raise FileNotFoundError(f"{folder} holds no model '{model_id}'")
-        stored = json.loads(notes["model"])
-        return cls(stored["inputs"], [Node.from_dict(tree) for tree in stored["trees"]], stored["classes"])
-
-    def infer(self, rows: DataFrame, field_map: Mapping[str, str] | None = None, importance: bool = False) -> DataFrame:
-        """Add `margin` and `predicted_value`. `field_map` names the columns of inputs that are called otherwise.
-
-        A classifier also adds the second class's `probability` and `top_classes`, the likelier first.
-        `importance` adds `feature_importance`, each input's share in the margin, and the `top_feature`.
+        stored = json.loads(store.notes["model"])
+        stored["trees"] = [Node.from_dict(tree) for tree in stored["trees"]]
+        return cls(**stored, encodings=store.read("encodings") if stored.get("encoded") else None)
+
+    def infer(
+        self,
+        rows: DataFrame,
+        field_map: Mapping[str, str] | None = None,
+        importance: bool = False,
+        top_classes: int = 2,
+    ) -> DataFrame:
+        """Add `margin` or `votes`, and `predicted_value`. `field_map` names the columns of inputs called otherwise.
+
+        A classifier also adds its likeliest `top_classes`, ties in the order of the classes, and with a margin the
+        second class's `probability`. `importance` adds `feature_importance`, each input's share in the margin,
+        and the `top_feature`.
         """
-        inputs = {f"_input{n}": F.col((field_map or {}).get(name, name)) for n, name in enumerate(self.inputs)}
-        outputs = {"margin": self._margin(), **({"_moves": self._moves()} if importance else {})}
-        scored = with_once(rows.withColumns(inputs), outputs).drop(*inputs)
+        if importance and self.voting:
+            raise ValueError("votes have no margin that inputs could share")
+        columns = {name: f"_input{n}" for n, name in enumerate(self.inputs)}
+        named = rows.withColumns({column: F.col((field_map or {}).get(name, name)) for name, column in columns.items()})
+        prepared = with_encoded(named, {name: columns[name] for name in self.encoded}, self.encodings)
+        outputs = {"votes": self._votes()} if self.voting else {"margin": self._margin()}
+        scored = with_once(prepared, outputs | ({"_moves": self._moves()} if importance else {}))
+        scored = scored.drop(*columns.values())
         if importance:
             names, sizes = F.lit(list(self.inputs)), F.transform("_moves", F.abs)
             top = F.element_at(names, F.array_position(sizes, F.array_max(sizes)).cast("int"))
@@ -71,31 +120,54 @@ class TreeEnsemble:
             scored = scored.withColumns({"feature_importance": shares, "top_feature": top}).drop("_moves")
         if not self.classes:
             return scored.withColumn("predicted_value", F.col("margin"))
-        chance = F.col("probability")
-        first, second = (record(name=F.lit(name), probability=p) for name, p in zip(self.classes, (1 - chance, chance)))
-        return (
-            scored.withColumn("probability", 1 / (1 + F.exp(-F.col("margin"))))
-            .withColumn("top_classes", F.when(chance > 0.5, F.array(second, first)).otherwise(F.array(first, second)))
-            .withColumn("predicted_value", F.col("top_classes")[0]["name"])
+        if self.voting:
+            odds = F.transform("votes", lambda vote: F.exp(vote - F.array_max("votes")))
+            chances = let(odds, lambda bound: F.transform(bound, lambda own: own / array_sum(bound)))
+        else:
+            scored = scored.withColumn("probability", 1 / (1 + F.exp(-F.col("margin"))))
+            chances = F.array(1 - F.col("probability"), "probability")
+        ranked = scored.withColumn("top_classes", self._likeliest(chances, top_classes))
+        return ranked.withColumn("predicted_value", F.col("top_classes")[0]["name"])
+
+    def _likeliest(self, chances: Column, count: int) -> Column:
+        ordered = F.sort_array(F.transform(chances, lambda chance, number: record(doubt=-chance, number=number)))
+        return F.transform(
+            F.slice(ordered, 1, count),
+            lambda one: record(name=F.get(F.lit(list(self.classes)), one["number"]), probability=-one["doubt"]),
         )
 
+    def _per_tree(self, at_leaf: Callable[[Sequence[Node], float], str]) -> str:
+        """SQL for an array of what `at_leaf` makes of each tree's path and weight."""
+        weighted = zip(self.trees, self.weights or repeat(1.0))
+        cases = (self._case(tree, partial(at_leaf, weight=float(weight))) for tree, weight in weighted)
+        return f"array({', '.join(cases)})"
+
     def _margin(self) -> Column:
-        values = ", ".join(self._case(tree, lambda path: f"{path[-1].value!r}D") for tree in self.trees)
-        return F.expr(f"aggregate(array({values}), 0D, (so_far, value) -> so_far + value)")
+        return array_sum(F.expr(self._per_tree(lambda path, weight: f"{path[-1].value * weight!r}D")))
+
+    def _votes(self) -> Column:
+        def ballot(path: Sequence[Node], weight: float) -> list[float]:
+            return [weight * (number == path[-1].value) for number in range(len(self.classes))]
+
+        return self._summed(ballot, len(self.classes))
 
     def _moves(self) -> Column:
         """How far the tests on each input move the value along the row's path, summed over the trees."""
 
-        def along(path: Sequence[Node]) -> str:
+        def along(path: Sequence[Node], weight: float) -> list[float]:
             moves = dict.fromkeys(self.inputs, 0.0)
             for node, child in zip(path, path[1:]):
-                moves[node.input] += child.value - node.value
-            return f"array({', '.join(f'{move!r}D' for move in moves.values())})"
+                moves[node.input] += (child.value - node.value) * weight
+            return list(moves.values())
 
-        paths = ", ".join(self._case(tree, along) for tree in self.trees)
-        return F.expr(
-            f"aggregate(array({paths}), {along([])}, (so_far, moves) -> zip_with(so_far, moves, (a, b) -> a + b))"
-        )
+        return self._summed(along, len(self.inputs))
+
+    def _summed(self, at_leaf: Callable[[Sequence[Node], float], list[float]], size: int) -> Column:
+        def vector(values: list[float]) -> str:
+            return f"array({', '.join(f'{value!r}D' for value in values)})"
+
+        parts, zero = self._per_tree(lambda path, weight: vector(at_leaf(path, weight))), vector([0.0] * size)
+        return F.expr(f"aggregate({parts}, {zero}, (so_far, part) -> zip_with(so_far, part, (a, b) -> a + b))")
 
     def _case(self, node: Node, at_leaf: Callable[[Sequence[Node]], str], above: Sequence[Node] = ()) -> str:
         path = [*above, node]

@@ -25,6 +25,10 @@ def hours(number: float):
     return START + timedelta(hours=number)
 
 
+def points(values) -> list[tuple]:
+    return [(bucket, value, 1) for bucket, value in enumerate(values)]
+
+
 def test_a_reopened_job_continues_where_it_stopped(tmp_path):
     chance = random.Random(7)
     rows = [
@@ -64,7 +68,7 @@ def test_a_job_is_checked_before_it_starts(destination):
 
 def test_scores_depend_on_earlier_buckets_only_and_skip_events():
     def scores(values, **settings):
-        return [row[-1] for row in Baseline(**settings).advance(Model(), dict(enumerate(values)))]
+        return [row[-1] for row in Baseline(**settings).advance(Model(), points(values))]
 
     noise = np.random.default_rng(8).normal(50, 2, 300).tolist()
     assert scores(noise)[:200] == scores(noise[:200] + [999.0] * 100)[:200]
@@ -77,7 +81,21 @@ def test_scores_depend_on_earlier_buckets_only_and_skip_events():
 @pytest.mark.parametrize("record", [6, 7, 40, 5000])
 def test_tripling_the_record_of_a_wild_count_scores_high(record):
     counts = np.random.default_rng(record).choice([0.0, record], 200).tolist() + [max(20.0, 3.0 * record + 1)]
-    assert list(Baseline(scale="count").advance(Model(), dict(enumerate(counts))))[-1][-1] >= 75
+    assert list(Baseline(scale="count").advance(Model(), points(counts)))[-1][-1] >= 75
+
+
+def test_a_slow_median_of_many_values_outscores_wild_medians_of_few():
+    # Deliberately damaged durations: some are negative, some a hundred times too large.
+    chance = np.random.default_rng(3)
+
+    def median(size: int, level: float) -> float:
+        durations = level * chance.lognormal(0, 0.5, size)
+        return np.median(durations * chance.choice([1, -1, 100], size, p=[0.9, 0.05, 0.05]))
+
+    sizes = [60 if bucket % 100 == 99 else chance.integers(1, 8) for bucket in range(600)]
+    series = [(bucket, median(size, 250 if size == 60 else 50), size) for bucket, size in enumerate(sizes)]
+    scores = [row[-1] for row in Baseline(scale="ratio").advance(Model(), series)]
+    assert min(scores[99::100]) > np.quantile(scores, 0.9)
 
 
 def test_overall_buckets_name_their_causes():
@@ -179,6 +197,12 @@ def test_a_saved_model_scores_a_stream_like_a_table(spark, tmp_path, destination
             training.train(source, label, features)
 
 
+def test_every_one_of_a_thousand_categories_is_learned(spark, like_large_tables):
+    rows = spark.range(6000).selectExpr("id", "string(id % 1000) AS kind", "pmod(hash(id % 1000), 2) = 0 AS y")
+    model = training.train(rows, "y", ["kind"], training.Boosting(trees=2))
+    assert model.infer(rows).where("predicted_value != y").isEmpty()
+
+
 def test_evaluations():
     rows = table(
         "actual boolean, p double", [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1), (None, 0.3), (True, None)]
