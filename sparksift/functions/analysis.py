@@ -1,8 +1,12 @@
-"""Analyzers: functions from a text column to an array of terms. A term's position is its index."""
+"""Analyzers: functions from a text column to an array of terms. A term's position is its index.
+
+An analyzer that drops a token leaves a null in its place, so the words around it do not become neighbours.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,19 +67,38 @@ def char_group(separators: str) -> Analyzer:
     return splitting(rf"[\s{literal(separators)}]+")
 
 
+@dataclass(frozen=True)
+class _Custom:
+    tokenizer: Analyzer
+    char_filters: Sequence[Normalizer]
+    term_filters: Sequence[Normalizer]
+    stop_words: Sequence[str]
+
+    def __call__(self, text: ColumnLike) -> Column:
+        tokens = self.tokenizer(normalize(text, self.char_filters))
+        terms = F.transform(tokens, lambda token: normalize(token, self.term_filters))
+        return F.transform(terms, lambda term: F.when(~term.isin("", *self.stop_words), term))
+
+
 def custom(
     tokenizer: Analyzer = standard,
     char_filters: Sequence[Normalizer] = (),
     term_filters: Sequence[Normalizer] = (),
     stop_words: Sequence[str] = (),
 ) -> Analyzer:
-    """Normalize the text, tokenize it, normalize each term, and drop stop words and emptied terms."""
+    """Normalize the text, tokenize it, normalize each term, and leave gaps for stop words and emptied terms."""
+    return _Custom(tokenizer, char_filters, term_filters, stop_words)
 
-    def analyze(text: ColumnLike) -> Column:
-        terms = F.transform(tokenizer(normalize(text, char_filters)), lambda term: normalize(term, term_filters))
-        return F.filter(terms, lambda term: ~term.isin("", *stop_words))
 
-    return analyze
+def leaves_gaps(analyzer: Analyzer) -> bool:
+    return isinstance(analyzer, _Custom)
+
+
+def analyzer_name(analyzer: Analyzer) -> str:
+    if not leaves_gaps(analyzer):
+        return getattr(analyzer, "__qualname__", type(analyzer).__name__).partition(".")[0]
+    steps = map(analyzer_name, [*analyzer.char_filters, analyzer.tokenizer, *analyzer.term_filters])
+    return f"custom({', '.join(steps)}; {' '.join(sorted(analyzer.stop_words))})"
 
 
 def term_count(terms: ColumnLike) -> Column:

@@ -8,13 +8,39 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparksift.functions.columns import ColumnLike, let
+from sparksift.functions.columns import ColumnLike, as_column, counting, let
 
 
 def array_sum(values: ColumnLike) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
+def running_sums(values: ColumnLike) -> Column:
+    """The sum up to each element. Doubling the reach takes log n passes, where a growing array would take n."""
+
+    def doubled(sums: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+
+    def summed(bound: Column) -> Column:
+        return F.aggregate(counting(0, F.log2(F.array_size(bound) - 0.5).cast("int")), bound, doubled)
+
+    return let(as_column(values), summed)
+
+
+def scattered(entries: ColumnLike) -> Column:
+    """An array with each entry's `value` at its `pos` and nulls in between. Positions have to ascend."""
+
+    def padded(bound: Column) -> Column:
+        def stretch(entry: Column, at: Column) -> Column:
+            gap = entry["pos"] - F.coalesce(F.get(bound, at - 1)["pos"], F.lit(-1)) - 1
+            return F.concat(F.array_repeat(F.lit(None), gap), F.array(entry["value"]))
+
+        return F.flatten(F.transform(bound, stretch))
+
+    return let(as_column(entries), padded)
+
+
 def summarize(values: ColumnLike, mode: str) -> Column:
     """The min, max, sum, avg or median of an array's non-null values; null without any."""
     if mode in ("min", "max"):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sparksift.functions.analysis import term_count
 from sparksift.jobs.shop import Shop
 from sparksift.operators.text import duplicates
-from sparksift.plans.joins import lookup_join
 
 
 def fingerprint_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +35,5 @@ def duplicate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each description its group of copies and the lowest id that it resembles, in one row per product."""
-    members, links = duplicates.near_duplicate_groups(Shop(spark, data_dir).descriptions())
-    lowest = links.groupBy(F.greatest("left_group", "right_group").alias("group")).agg(
-        F.min(F.least("left_group", "right_group")).alias("lowest")
-    )
-    return lookup_join(members, lowest, ["group"], "left", spread_by="product_id").selectExpr(
-        "product_id", "group AS group_id", "copies", "coalesce(lowest, group) AS first_similar_id"
-    )
+    found = duplicates.first_similar(Shop(spark, data_dir).descriptions())
+    return found.selectExpr("product_id", "group AS group_id", "copies", "first_similar AS first_similar_id")

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from sparksift.functions.analysis import fingerprint, shingles
 from sparksift.functions.columns import ColumnLike, counting
 from sparksift.operators.text.texts import Texts
-from sparksift.plans.joins import lookup_join
+from sparksift.plans.joins import lookup_join, salted_join
 from sparksift.plans.partitions import before_fan_out
-from sparksift.plans.projection import with_once
+from sparksift.plans.projection import union_all, with_once
+from sparksift.plans.ranking import preceding
 from sparksift.plans.scratch import materialize
 
 _KEY = ["_key0", "_key1"]
 _SLACK = 1e-9
+# Each pass of `first_similar` reaches so many times as far into the buckets as the one before.
+_WIDENING = 8
 
 
 def _wide_hash(value: ColumnLike) -> list[Column]:
@@ -57,6 +60,42 @@ def near_duplicate_groups(texts: Texts, threshold: float = 0.8, shingle_size: in
     text's `group` and its number of `copies`. The second links `left_group` and `right_group` wherever their
     `jaccard` similarity reaches the threshold. No link is missed.
     """
+    members, groups = _groups_of_copies(texts, shingle_size)
+    return members, _verified(_candidate_links(groups, threshold), groups, threshold)
+
+
+def first_similar(texts: Texts, threshold: float = 0.8, shingle_size: int = 3) -> DataFrame:
+    """Each text's `group` and `copies` as in `near_duplicate_groups`, and the lowest id that it resembles.
+
+    That needs only one link per group, so the work stays linear in a family of near copies. The buckets of a
+    group's signature are read in ascending order of id, a longer stretch in each pass, and each only as far as it
+    can still hold a lower id than the best found.
+    """
+    members, groups = _groups_of_copies(texts, shingle_size)
+    ranked = materialize(preceding(_signatures(groups, threshold), ["_shingle"], ["group"], {"place": F.lit(1)}))
+    others = ranked.toDF("_shingle", "right_group", "right_size", "right_rest", "right_place")
+    probes = ranked.toDF("_shingle", "left_group", "left_size", "left_rest", "left_place").where("left_place > 0")
+    probes, found, start, end = probes.withColumn("best", F.col("left_group")), [], 0, 2
+    lower = F.expr("right_group < best")
+    while not found or not probes.isEmpty():
+        stretch = others.where(F.col("right_place").between(start, end - 1))
+        met = lookup_join(probes, stretch, ["_shingle"], spread_by="left_group", where=lower & _can_overlap(threshold))
+        links = _verified(met.select("left_group", "right_group").distinct(), groups, threshold)
+        found.append(materialize(links.groupBy("left_group").agg(F.min("right_group").alias("lowest"))))
+
+        unread = others.where(F.col("right_place") == end).select("_shingle", "right_group")
+        probes = probes.where(F.col("left_place") > end).join(found[-1], "left_group", "left")
+        probes = probes.withColumn("best", F.least("best", "lowest")).drop("lowest")
+        probes = materialize(
+            lookup_join(probes, unread, ["_shingle"], "left_semi", spread_by="left_group", where=lower)
+        )
+        start, end = end, end * _WIDENING
+    lowest = union_all(found).groupBy(F.col("left_group").alias("group")).agg(F.min("lowest").alias("lowest"))
+    joined = lookup_join(members, lowest, ["group"], "left", spread_by=texts.id)
+    return joined.select(texts.id, "group", "copies", F.coalesce("lowest", "group").alias("first_similar"))
+
+
+def _groups_of_copies(texts: Texts, shingle_size: int) -> tuple[DataFrame, DataFrame]:
     hashed = F.transform(shingles(texts.terms, shingle_size), lambda shingle: F.xxhash64(shingle))
     with_sets = with_once(texts.rows, {"_set": F.sort_array(F.array_distinct(hashed))})
     sets = materialize(with_sets.where("array_size(_set) > 0").select(texts.id, "_set", *_wide_hash("_set")))
@@ -64,47 +103,55 @@ def near_duplicate_groups(texts: Texts, threshold: float = 0.8, shingle_size: in
         sets.groupBy(*_KEY)
         .agg(F.min(texts.id).alias("group"), F.count("*").alias("copies"), F.first("_set").alias("_set"))
     )
-    members = lookup_join(sets.drop("_set"), groups.drop("_set"), _KEY, spread_by=texts.id).drop(*_KEY)
+    return lookup_join(sets.drop("_set"), groups.drop("_set"), _KEY, spread_by=texts.id).drop(*_KEY), groups
+
 
-    pairs = _candidate_links(groups, threshold)
-    for side in ("left", "right"):
-        pairs = pairs.join(groups.selectExpr(f"group AS {side}_group", f"_set AS _{side}"), f"{side}_group")
+def _verified(pairs: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    for side, other in (("left", "right"), ("right", "left")):
+        sets = groups.selectExpr(f"group AS {side}_group", f"_set AS _{side}")
+        pairs = salted_join(pairs, sets, [f"{side}_group"], spread_by=f"{other}_group")
     overlaps = with_once(pairs, {"_shared": F.array_size(F.array_intersect("_left", "_right"))})
     jaccard = F.expr("_shared / (array_size(_left) + array_size(_right) - _shared)")
-    links = overlaps.select("left_group", "right_group", jaccard.alias("jaccard"))
-    return members, links.where(F.col("jaccard") >= threshold)
+    return overlaps.select("left_group", "right_group", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
 
 
-def _candidate_links(groups: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of groups whose signatures meet (Bayardo, Ma and Srikant 2007; Xiao et al. 2008).
+def _signatures(groups: DataFrame, threshold: float) -> DataFrame:
+    """Shingles of each group, of which two similar groups share one (Bayardo, Ma and Srikant 2007).
 
     As in MinHash, a signature is a set's least shingles. But shingles are ordered by how many sets hold them
-    before their hash, so boilerplate comes last and never puts unrelated texts into one bucket. Two sets can
-    only be similar enough if the first shingle they share leaves enough others to share.
+    before their hash, so boilerplate comes last and never puts unrelated texts into one bucket. `rest` counts
+    the set's shingles from this one on.
     """
     held = groups.selectExpr("group", "array_size(_set) AS size", "_set").selectExpr(
         "group", "size", "explode(_set) AS _shingle"
     )
-    shared = held.groupBy("_shingle").count().where("count > 1")
+    shared = materialize(held.groupBy("_shingle").count().where("count > 1"))
     from_the_end = Window.partitionBy("group").orderBy(F.desc("count"), F.desc("_shingle"))
-    signatures = materialize(
-        lookup_join(held, shared, ["_shingle"], spread_by="group")
+    return materialize(
+        lookup_join(held, shared, ["_shingle"], spread_by="group", counts=shared)
         .select("_shingle", "group", "size", F.row_number().over(from_the_end).alias("rest"))
         .where(F.col("rest") >= F.col("size") * (threshold - _SLACK))
     )
+
+
+def _can_overlap(threshold: float) -> Column:
+    """The first shingle that two similar sets share leaves enough others to share (Xiao et al. 2008)."""
     overlap = threshold / (1 + threshold) - _SLACK
+    return F.least("left_rest", "right_rest") >= (F.col("left_size") + F.col("right_size")) * overlap
+
+
+def _candidate_links(groups: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of groups whose signatures meet. The smaller of two sets gets by with a shorter signature."""
+    signatures = _signatures(groups, threshold)
     larger = signatures.toDF("_shingle", "left_group", "left_size", "left_rest")
-    smaller = signatures.where(F.col("rest") >= F.col("size") * (2 * overlap))
-    promising = F.expr(
-        f"""(right_size < left_size OR right_size = left_size AND right_group < left_group)
-            AND least(left_rest, right_rest) >= {overlap}D * (left_size + right_size)"""
-    )
+    smaller = signatures.where(F.col("rest") >= F.col("size") * (2 * threshold / (1 + threshold) - _SLACK))
+    is_smaller = F.expr("right_size < left_size OR right_size = left_size AND right_group < left_group")
     met = lookup_join(
         before_fan_out(larger, "left_group"),
         smaller.toDF("_shingle", "right_group", "right_size", "right_rest"),
         ["_shingle"],
         spread_by="left_group",
-        where=promising,
+        where=is_smaller & _can_overlap(threshold),
     )
     return met.select("left_group", "right_group").distinct()
 

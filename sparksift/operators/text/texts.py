@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparksift.functions.analysis import Analyzer, spaced_tokens, standard, term_counts, term_positions
-from sparksift.functions.columns import record
-from sparksift.operators.text.vocabulary import term_statistics
+from sparksift.functions.analysis import Analyzer, leaves_gaps, spaced_tokens, standard, term_counts, term_positions
+from sparksift.functions.arrays import running_sums
 from sparksift.plans.joins import lookup_join
 from sparksift.plans.projection import with_once
+from sparksift.plans.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -28,16 +28,19 @@ class Texts:
 
     @property
     def terms(self) -> Column:
-        return self.analyzer(self.field)
+        """The terms without the gaps that dropped tokens leave."""
+        placed = self.analyzer(self.field)
+        return F.array_compact(placed) if leaves_gaps(self.analyzer) else placed
 
-    def analyzed(self, *keep: str) -> DataFrame:
-        """A row per text with its `terms`, which are empty for a missing text."""
-        with_terms = with_once(self.rows, {"terms": F.coalesce(self.terms, F.array())})
-        return with_terms.select(self.id, *keep, "terms")
+    def analyzed(self, *keep: str, gaps: bool = False) -> DataFrame:
+        """A row per text with its `terms`, which are empty for a missing text. With `gaps`, they keep their places."""
+        terms = self.analyzer(self.field) if gaps else self.terms
+        return with_once(self.rows, {"terms": F.coalesce(terms, F.array())}).select(self.id, *keep, "terms")
 
     def tokens(self, *keep: str) -> DataFrame:
         """A row per token: `pos` from 0 and `term`."""
-        return self.rows.select(self.id, *keep, F.posexplode(self.terms).alias("pos", "term"))
+        placed = self.rows.select(self.id, *keep, F.posexplode(self.analyzer(self.field)).alias("pos", "term"))
+        return placed.where("term IS NOT NULL")
 
     def distinct_terms(self, *keep: str) -> DataFrame:
         """A row per text and distinct `term`, with their number `term_count`."""
@@ -47,27 +50,29 @@ class Texts:
 
     def postings(self, *keep: str, positions: bool = False) -> DataFrame:
         """A row per text and distinct `term`, with its count `tf` and the text's length `dl`."""
-        entries = term_positions("terms") if positions else term_counts("terms")
+        if positions:
+            return placed_postings(self.analyzed(*keep, gaps=True), self.id, *keep)
         sized = self.analyzed(*keep).withColumn("dl", F.array_size("terms"))
-        return sized.select(self.id, *keep, "dl", F.inline(entries))
+        return sized.select(self.id, *keep, "dl", F.inline(term_counts("terms")))
+
+
+def placed_postings(analyzed: DataFrame, *keep: str) -> DataFrame:
+    """From rows with `terms`, which may have gaps: a row per distinct `term`, with `dl`, `tf` and its `positions`."""
+    sized = analyzed.withColumn("dl", F.array_size(F.array_compact("terms")))
+    return sized.select(*keep, "dl", F.inline(term_positions("terms"))).where("term IS NOT NULL")
 
 
 def term_vectors(rows: DataFrame, id_column: str, field: str) -> DataFrame:
     """A row per text and standard term: `tf`, positions, code point offsets, and the corpus's `df`, `ttf`."""
-    tokens = rows.select(id_column, F.posexplode(spaced_tokens(field)).alias("pos", "_piece"))
-    end = F.sum("_piece.width").over(Window.partitionBy(id_column).orderBy("pos")).cast("int")
-    placed = tokens.withColumn("end", end).withColumn("start", F.col("end") - F.length("_piece.token"))
-    vectors = (
-        placed.groupBy(id_column, F.lower("_piece.token").alias("term"))
-        .agg(F.sort_array(F.collect_list(record(pos="pos", start="start", end="end"))).alias("_places"))
-        .selectExpr(
-            id_column,
-            "term",
-            "array_size(_places) AS tf",
-            "_places.pos AS positions",
-            "_places.start AS start_offsets",
-            "_places.end AS end_offsets",
-        )
-    )
-    statistics = term_statistics(rows, standard(field))
+    pieces = with_once(rows, {"_pieces": spaced_tokens(field)})
+    placed = with_once(pieces, {"_tokens": F.col("_pieces.token"), "_ends": running_sums("_pieces.width")})
+
+    def with_offsets(entry: Column) -> Column:
+        starts = F.transform(entry["positions"], lambda at: F.get("_ends", at) - F.length(F.get("_tokens", at)))
+        ends = F.transform(entry["positions"], lambda at: F.get("_ends", at))
+        return entry.withField("start_offsets", starts).withField("end_offsets", ends)
+
+    entries = F.transform(term_positions(F.transform("_tokens", F.lower)), with_offsets)
+    vectors = materialize(placed.select(id_column, F.inline(entries)))
+    statistics = vectors.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("ttf"))
     return lookup_join(vectors, statistics, ["term"], spread_by=id_column)

@@ -37,7 +37,7 @@ def test_custom_analyzer():
         [normalizers.classic, F.lower],
         ["the"],
     )
-    assert_maps(analyzer, {"The U.S.A.'s dog :) a:b": ["usa", "dog", "happy", "a-b"]})
+    assert_maps(analyzer, {"The U.S.A.'s dog :) a:b": [None, "usa", "dog", "happy", "a-b"]})
 
 
 def test_grams_paths_and_pieces():

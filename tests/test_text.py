@@ -6,11 +6,12 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from sparksift.functions import analysis
+from sparksift.operators.text import duplicates
 from sparksift.operators.text.duplicates import near_duplicate_groups, near_duplicate_pairs, repeated_positions
 from sparksift.operators.text.rules import TextRules, expand_synonyms, with_stems
 from sparksift.operators.text.texts import Texts, term_vectors
 from sparksift.operators.text.tokens import Tokens
-from tests.support import is_close, rows_of, table
+from tests.support import is_close, rows_of, rows_passed_to, table
 
 
 def texts_of(*texts, analyzer=analysis.standard) -> Texts:
@@ -103,6 +104,19 @@ def test_no_near_duplicate_is_missed(like_large_tables):
     ]
     found = near_duplicate_pairs(texts_of(*map(" ".join, texts), None))
     assert is_close(rows_of(found), [pair for pair in similar if pair[2] >= 0.8])
+    lowest = {b: a for a, b, share in reversed(similar) if share >= 0.8}
+    firsts = duplicates.first_similar(texts_of(*map(" ".join, texts)))
+    assert rows_of(firsts, "id", "first_similar") == [(n, lowest.get(n, n)) for n, own in enumerate(sets) if own]
+
+
+def test_a_family_of_near_copies_costs_pairs_in_proportion(monkeypatch):
+    examined = rows_passed_to(monkeypatch, duplicates, "_verified")
+    template, costs = " ".join(f"word{n}" for n in range(40)), []
+    for size in (300, 600):
+        found = duplicates.first_similar(texts_of(*(f"{template} sku{n}" for n in range(size))))
+        assert rows_of(found, "first_similar") == [(0,)] * size
+        costs.append(sum(examined) - sum(costs))
+    assert costs[0] <= 2 * 300 and costs[1] <= 2.1 * costs[0]
 
 
 def test_mass_copies_and_shared_notices_stay_linear():
