@@ -72,6 +72,16 @@ def in_box(place: ColumnLike, top: float, left: float, bottom: float, right: flo
     return lat.between(bottom, top) & across
 
 
+def in_box_around(place: ColumnLike, lat: float, lon: float, radius_m: float) -> Column:
+    """Within the rectangle that encloses a circle."""
+    angle = radius_m / EARTH_RADIUS_M + 1e-9
+    north = math.degrees(angle)
+    if abs(lat) + north >= 90:
+        return in_box(place, lat + north, -180, lat - north, 180)
+    east = math.degrees(math.asin(math.sin(angle) / math.cos(math.radians(lat))))
+    return in_box(place, lat + north, (lon - east + 180) % 360 - 180, lat - north, (lon + east + 180) % 360 - 180)
+
+
 def unit_vector(place: ColumnLike) -> list[Column]:
     lat, lon = map(F.radians, coordinates(place))
     return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
@@ -111,14 +121,33 @@ class Geohash:
 
     precision: int
 
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The number of columns and of rows."""
+        return 1 << (5 * self.precision + 1) // 2, 1 << 5 * self.precision // 2
+
     def cell(self, place: ColumnLike) -> tuple[Column, Column]:
-        lat, lon = coordinates(place)
-        columns, rows = 1 << (5 * self.precision + 1) // 2, 1 << 5 * self.precision // 2
+        (lat, lon), (columns, rows) = coordinates(place), self.shape
         return (
             _clamped(F.floor(lon / (360 / columns)) + columns // 2, columns),
             _clamped(F.floor(lat / (180 / rows)) + rows // 2, rows),
         )
 
+    def number(self, place: ColumnLike) -> Column:
+        """One integer for a point's cell."""
+        x, y = self.cell(place)
+        return y * self.shape[0] + x
+
+    def neighbourhood(self, place: ColumnLike) -> Column:
+        """The `cell` numbers around a point, of which one `is_own`. They wrap across the date line, not the poles."""
+        (x, y), (columns, rows) = self.cell(place), self.shape
+
+        def neighbour(east: int, north: int) -> Column:
+            cell = record(cell=(y + north) * columns + F.pmod(x + east, columns), is_own=F.lit(east == north == 0))
+            return F.when((y + north).between(0, rows - 1), cell)
+
+        return F.array_compact(F.array(*(neighbour(east, north) for east in (-1, 0, 1) for north in (-1, 0, 1))))
+
     def name(self, x: Column, y: Column) -> Column:
         bits = 5 * self.precision
 

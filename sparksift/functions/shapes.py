@@ -100,10 +100,15 @@ def in_polygon(place: ColumnLike, edges: ColumnLike, holes: ColumnLike | None =
     return _covers(edges, x, y) & ~F.exists(holes, lambda hole: _encircled(hole, x, y) & ~_on_border(hole, x, y))
 
 
+def in_bounds_of(place: ColumnLike, corners: Sequence[tuple[float, float]]) -> Column:
+    """Within the bounding box of (lon, lat) pairs."""
+    lons, lats = zip(*corners)
+    return in_box(place, max(lats), min(lons), min(lats), max(lons))
+
+
 def in_fixed_polygon(place: ColumnLike, corners: Sequence[tuple[float, float]]) -> Column:
     """`in_polygon` for (lon, lat) pairs. The test of the bounding box in front reaches the scan."""
-    lons, lats = zip(*corners)
-    nearby = in_box(place, max(lats), min(lons), min(lats), max(lons))
+    nearby = in_bounds_of(place, corners)
     if len(corners) > _MAX_UNROLLED_EDGES:
         return nearby & in_polygon(place, fixed_outline(corners))
     (y, x), crossed, touched = coordinates(place), [], []

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparksift.functions.columns import ColumnLike, as_column, holds, let, record
+from sparksift.functions.columns import ColumnLike, all_of, as_column, holds, let, record
 
 
 def _span(start: Column, end: Column) -> Column:
@@ -27,9 +27,11 @@ def of_prefix(terms: ColumnLike, prefix: str) -> Column:
     return where_term(terms, lambda term: term.startswith(prefix))
 
 
-def of_phrase(terms: ColumnLike, phrase: Sequence[str]) -> Column:
-    def starting(term: Column, at: Column) -> Column:
-        found = (term == phrase[0]) & (F.slice(terms, at + 1, len(phrase)) == F.lit(list(phrase)))
+def of_phrase(terms: ColumnLike, phrase: Sequence[str | None]) -> Column:
+    """A span for every occurrence of a phrase. None stands for any one position."""
+
+    def starting(_: Column, at: Column) -> Column:
+        found = all_of(F.get(terms, at + step) == word for step, word in enumerate(phrase) if word is not None)
         return F.when(found, _span(at, at + len(phrase)))
 
     return F.array_compact(F.transform(terms, starting))
@@ -62,6 +64,43 @@ def tightest(first: ColumnLike, second: ColumnLike, max_gaps: int, ordered: bool
     return let(near(first, second, max_gaps, ordered), minimal)
 
 
+def all_near(clauses: ColumnLike, slop: int, in_order: bool = False) -> Column:
+    """The stretches that give each clause a position of its own, and hold no shorter such stretch.
+
+    `clauses` is an array of any number of ascending position lists, such as the starts of one-term spans. They may
+    come from different fields with aligned positions. At most `slop` positions of a stretch stay unused, all gaps
+    together. Without `in_order`, any two lists must be disjoint, or one must lie within the other.
+    """
+
+    def from_start(lists: Column, start: Column) -> Column:
+        def place(taken: Column, positions: Column) -> Column:
+            earliest = F.coalesce(F.array_max(taken) + 1, start) if in_order else start
+            following = F.slice(positions, _count_below(positions, earliest) + 1, F.array_size(taken) + 1)
+            return let(F.get(F.array_except(following, taken), 0), lambda at: _extended(taken, at))
+
+        def stretch(taken: Column) -> Column:
+            end = F.array_max(taken) + 1
+            is_close = (F.array_min(taken) == start) & (end - start - F.array_size(taken) <= slop)
+            return F.when(is_close, _span(start, end))
+
+        return F.aggregate(lists, F.array().cast("array<int>"), place, stretch)
+
+    def minimal(found: Column) -> Column:
+        return F.filter(found, lambda span, at: ~holds(F.get(found, at + 1)["end"] == span["end"]))
+
+    def stretches(lists: Column) -> Column:
+        starts = F.get(lists, 0) if in_order else F.sort_array(F.array_distinct(F.flatten(lists)))
+        return let(F.array_compact(F.transform(starts, lambda start: from_start(lists, start))), minimal)
+
+    # If the shorter lists choose first, taking the first free position never blocks a later clause.
+    shortest_first = F.sort_array(F.transform(clauses, lambda own: record(size=F.array_size(own), own=own)))["own"]
+    return let(as_column(clauses) if in_order else shortest_first, stretches)
+
+
+def _extended(taken: Column, position: Column) -> Column:
+    return F.when(F.isnotnull(position), F.array_append(taken, position))
+
+
 def ending_by(spans: ColumnLike, end: int) -> Column:
     """The spans that lie within the first `end` positions."""
     return F.filter(spans, lambda span: span["end"] <= end)
@@ -101,14 +140,18 @@ def _contains(big: Column, little: Column) -> Column:
     return (big["start"] <= little["start"]) & (little["end"] <= big["end"])
 
 
-def _starting_before(spans: Column, position: Column) -> Column:
-    """How many of the spans start before a position, by binary search."""
+def _count_below(ordered: Column, limit: Column, key: Callable[[Column], Column] = lambda value: value) -> Column:
+    """How many elements of a sorted array are below a limit, by binary search."""
 
     def advance(count: Column, power: Column) -> Column:
         further = count + F.call_function("shiftleft", F.lit(1), power)
-        return F.when(F.get(spans, further - 1)["start"] < position, further).otherwise(count)
+        return F.when(key(F.get(ordered, further - 1)) < limit, further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.log2(F.array_size(ordered) + 1).cast("int"), F.lit(0)), F.lit(0), advance)
 
-    return F.aggregate(F.sequence(F.log2(F.array_size(spans) + 1).cast("int"), F.lit(0)), F.lit(0), advance)
+
+def _starting_before(spans: Column, position: Column) -> Column:
+    return _count_below(spans, position, lambda span: span["start"])
 
 
 def _related(spans: ColumnLike, others: ColumnLike, relation, keep: bool, pre: int = 0, post: int = 0) -> Column:
@@ -131,6 +174,7 @@ def phrase_fits(terms: ColumnLike, phrase: Column, start: Column, slop: Column |
     """Whether the i-th phrase term can be given its own position from `start` + i to `slop` further on.
 
     All these ranges are equally long, so handing each term the first free position never blocks a later one.
+    A gap in the phrase needs no position.
     """
 
     def place(taken: Column, term: Column) -> Column:
@@ -139,6 +183,6 @@ def phrase_fits(terms: ColumnLike, phrase: Column, start: Column, slop: Column |
             F.sequence(earliest, earliest + slop),
             lambda at: (F.get(terms, at) == term) & ~F.array_contains(taken, at),
         )
-        return let(F.get(free, 0), lambda at: F.when(F.isnotnull(at), F.array_append(taken, at)))
+        return let(F.when(term.isNull(), -1).otherwise(F.get(free, 0)), lambda at: _extended(taken, at))
 
     return holds(F.array_size(F.aggregate(phrase, F.array().cast("array<int>"), place)) > 0)

@@ -21,7 +21,9 @@ def geo_filters(spark: SparkSession, data_dir: str) -> DataFrame:
         "in_circle": geo.within_distance("geo", geo.point(48, 11), 75_000),
         "in_polygon": shapes.in_fixed_polygon("geo", region),
     }
-    found = located.withColumns(tests).where("in_box OR in_circle OR in_polygon")
+    # Only plain comparisons reach the scan, so the boxes around the three shapes are a condition of their own.
+    boxes = tests["in_box"] | geo.in_box_around("geo", 48, 11, 75_000) | shapes.in_bounds_of("geo", region)
+    found = with_once(located.where(boxes), tests).where("in_box OR in_circle OR in_polygon")
     return found.select("request_id", *tests, geo.distance_m("geo", geo.point(48, 11)).alias("distance_m"))
 
 

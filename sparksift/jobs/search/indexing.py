@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksift.functions import json_values as js
+from sparksift.jobs.search.saved import within_limits
 from sparksift.jobs.shop import Shop, or_scratch
-from sparksift.operators.search.index import SearchIndex
+from sparksift.operators.search.index import VERSION, SearchIndex
 from sparksift.plans.joins import lookup_join
+from sparksift.plans.scratch import materialize
 
 
 def build_search_index(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -24,21 +26,21 @@ def maintain_search_index(
 ) -> DataFrame:
     """Index the titles, apply the write feed batch by batch, and return the index's terms.
 
-    With the same destination and feed, a stopped run goes on after its last finished batch.
+    The index remembers the last action applied to each product. So a run with the same destination applies just
+    what a stopped run left over and what the feed has gained, even below the highest `seq_no` so far.
     """
     shop, index = Shop(spark, data_dir), SearchIndex(spark, or_scratch(spark, destination))
     if not index.is_built:
         index.build(shop.table("products"), "product_id", ["title"])
 
-    actions = shop.actions("index", "delete")
-    first, last = actions.agg(F.min("seq_no"), F.max("seq_no")).first()
-    for number in range(index.last_batch + 1, 0 if first is None else batches):
+    payload = F.max_by(F.when(F.col("op") == "index", F.col("payload")), "seq_no").alias("payload")
+    latest = shop.actions("index", "delete").groupBy("product_id").agg(F.max("seq_no").alias(VERSION), payload)
+    title = js.string_value(js.member(js.parse_object("payload"), "title"))
+    changes = materialize(index.pending(latest).withColumn("title", title).drop("payload"))
+    first, last = changes.agg(F.min(VERSION), F.max(VERSION)).first()
+    for number in range(0 if first is None else batches):
         start, end = (first + (last - first + 1) * part // batches for part in (number, number + 1))
-        latest = actions.where(F.col("seq_no").between(start, end - 1)).groupBy("product_id")
-        payloads = latest.agg(F.max_by(F.when(F.col("op") == "index", F.col("payload")), "seq_no").alias("payload"))
-        index.update(
-            payloads.withColumn("title", js.string_value(js.member(js.parse_object("payload"), "title"))), number
-        )
+        index.update(changes.where(F.col(VERSION).between(start, end - 1)))
 
     firsts = index.postings().groupBy("term").agg(F.min("product_id").alias("first_product_id"))
     return index.term_statistics().drop("field").join(firsts, "term")
@@ -50,3 +52,26 @@ def search_stored_index(spark: SparkSession, data_dir: str, destination: str | N
     if not index.is_built:
         index.build(shop.on_all_cores("products"), "product_id", ["title"])
     return index.search("title", shop.searches())
+
+
+def _current_index(shop: Shop, field: str, destination: str | None) -> SearchIndex:
+    """The index of a field at the destination, built or brought up to the versions in the catalogue."""
+    index = SearchIndex(shop.spark, or_scratch(shop.spark, destination))
+    products = shop.on_all_cores("products").withColumnRenamed("doc_version", VERSION)
+    if index.is_built:
+        index.update(products.unionByName(index.deletions(products), allowMissingColumns=True))
+    else:
+        index.build(products, "product_id", [field], ["department", "price"])
+    return index
+
+
+def indexed_filtered_search(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Index new and changed titles, and answer the saved searches within their limits from the index alone."""
+    shop = Shop(spark, data_dir)
+    return _current_index(shop, "title", destination).search("title", shop.searches(), only=within_limits())
+
+
+def indexed_phrase_search(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Index new and changed descriptions, and find the saved searches as phrases from the stored positions."""
+    shop = Shop(spark, data_dir)
+    return _current_index(shop, "description", destination).phrase_search("description", shop.searches(), slop=2)

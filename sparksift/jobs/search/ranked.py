@@ -9,9 +9,8 @@ from sparksift.functions import scoring, spans
 from sparksift.functions.columns import aliased
 from sparksift.functions.times import utc
 from sparksift.jobs.shop import Shop
-from sparksift.operators.search import compound, full_text, requests
+from sparksift.operators.search import compound, full_text, highlight, requests
 from sparksift.operators.search.full_text import match, multi_match
-from sparksift.operators.search.highlight import highlight
 from sparksift.operators.search.query import Corpus, count, with_scores
 from sparksift.operators.search.term_level import in_range, term
 from sparksift.plans.projection import union_labelled, with_once
@@ -42,7 +41,7 @@ def multi_field_search(spark: SparkSession, data_dir: str) -> DataFrame:
     ways = {
         "best_fields": multi_match(fields, text, "best_fields", tie_breaker=0.3),
         "most_fields": multi_match(fields, text, "most_fields"),
-        "per_term_best": multi_match(fields, text, "cross_fields"),
+        "per_term_best": multi_match(fields, text, "best_per_term"),
     }
     return with_scores(Shop(spark, data_dir).on_all_cores("products"), ways).select("product_id", *ways)
 
@@ -140,12 +139,22 @@ def interval_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def highlight_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark complaint words in reviews, and cut a snippet around the first."""
-    marked = highlight(Shop(spark, data_dir).on_all_cores("reviews"), "body", "broken refund battery life")
+    marked = highlight.highlight(Shop(spark, data_dir).on_all_cores("reviews"), "body", "broken refund battery life")
     return marked.select("review_id", "matches", "highlighted", "snippet")
 
 
+def highlight_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the sentences of titles and descriptions in which a phrase, a prefix and a term match most."""
+    fields = ["title", "description"]
+    phrases = (full_text.match_phrase(field, "steel frame") for field in fields)
+    prefixes = (full_text.any_term(field, lambda found: found.startswith("clean")) for field in fields)
+    wanted = compound.boolean(should=[*phrases, *prefixes, match("title", "lamp")])
+    best = highlight.highlight_fragments(Shop(spark, data_dir).on_all_cores("products"), wanted, fields)
+    return best.select("product_id", "field", "rank", "marks", "fragment")
+
+
 def count_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the matches of one query of each kind, in a single scan and without scoring any."""
+    """Count the matches of one query of each kind without scoring, in one scan after one for the titles' words."""
     bargain = compound.boolean(filters=[term("offers.in_stock", True), in_range("offers.price", lt=20)])
     queries = {
         "most_words": match("description", "oak copper kettle lamp", minimum_should_match="50%"),

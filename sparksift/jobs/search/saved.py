@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksift.functions import vectors
 from sparksift.functions.columns import record
+from sparksift.functions.geo import Geohash
 from sparksift.jobs.shop import Shop, or_scratch
 from sparksift.operators.search import batch, evaluation, expansion, nearest, phrases, similar, suggest
 from sparksift.operators.search.percolate import percolate as match_stored_queries
@@ -22,13 +26,36 @@ _AFFORDABLE = "(max_price IS NULL OR price <= max_price)"
 _NOT_BANNED = "arrays_overlap(tags, banned_tags) IS NOT TRUE"
 
 
+def within_limits(of_search: Sequence[str] = (), of_product: Sequence[str] = ()) -> batch.PairFilter:
+    """A search's department and price limit. Further columns of both sides can be carried along."""
+    columns = ["only_department", "max_price", *of_search], ["department", "price", *of_product]
+    return batch.PairFilter(F.expr(f"{_IN_DEPARTMENT} AND {_AFFORDABLE}"), *columns)
+
+
 def multi_search(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Store the ten best titles for every saved search, within its department and price limit."""
     shop = Shop(spark, data_dir)
-    only = batch.PairFilter(
-        F.expr(f"{_IN_DEPARTMENT} AND {_AFFORDABLE}"), ["only_department", "max_price"], ["department", "price"]
-    )
-    return batch.save_multi_search(shop.titles(), shop.searches(), 10, or_scratch(spark, destination), only)
+    return batch.save_multi_search(shop.titles(), shop.searches(), 10, or_scratch(spark, destination), within_limits())
+
+
+def script_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the filtered matches of each search by a blend of title relevance, embedding similarity and popularity."""
+    shop, embedding = Shop(spark, data_dir), vectors.dense("embedding", EMBEDDING_DIMENSIONS)
+    products = shop.on_all_cores("products").withColumn("offered", embedding)
+    searches = shop.searches().rows.dropna(subset="embedding").withColumn("asked", embedding)
+
+    def blend(relevance: Column) -> Column:
+        popularity = F.greatest("popularity", F.lit(0.0))
+        return relevance * (1 + F.zeroifnull(vectors.cosine("asked", "offered"))) + popularity / (popularity + 10)
+
+    sides = Texts(products, "product_id", "title"), Texts(searches, "search_id", "query_text")
+    return batch.scripted_search(*sides, blend, within_limits(["asked"], ["offered", "popularity"]), min_score=2)
+
+
+def cross_fields_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each search the ten best products that hold all its words across title, brand and description."""
+    shop, boosts = Shop(spark, data_dir), {"title": 2, "brand": 1, "description": 1}
+    return batch.cross_fields_search(shop.on_all_cores("products"), "product_id", boosts, shop.searches())
 
 
 def rank_eval(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -79,6 +106,18 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrases.phrase_search(shop.descriptions(), shop.searches(), slop=2)
 
 
+def proximity_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the descriptions in which all words of a longer search stand close together, the last in either number."""
+
+    def singular(term: Column) -> Column:
+        return F.when((F.length(term) > 3) & term.endswith("s"), F.left(term, F.length(term) - 1)).otherwise(term)
+
+    shop = Shop(spark, data_dir)
+    searches = shop.searches()
+    longer = replace(searches, rows=searches.rows.where(F.array_size(searches.terms) >= 3))
+    return phrases.proximity_search(shop.descriptions(), longer, slop=12, stem=singular)
+
+
 def search_as_you_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each search's last word as unfinished; count the matching titles and name the most popular."""
     shop = Shop(spark, data_dir)
@@ -99,7 +138,8 @@ def search_as_you_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend ten related products for every product, by the telling words of its description."""
-    return similar.more_like_this(Shop(spark, data_dir).descriptions(), unlike="stainless steel", max_query_terms=12)
+    descriptions = Shop(spark, data_dir).descriptions()
+    return similar.more_like_this(descriptions, unlike="stainless steel", max_query_terms=12, max_doc_freq=500)
 
 
 def term_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +162,14 @@ def completion_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest.completion_suggest(shop.titles(), shop.searches(), F.zeroifnull("popularity"), context=context)
 
 
+def geo_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete each search, asked from the center of each round zone, with popular titles that ship nearby."""
+    shop = Shop(spark, data_dir)
+    centers = shop.table("zones").where("kind = 'circle'").select("zone_id", "center")
+    popularity = F.zeroifnull("popularity")
+    return suggest.geo_completion(shop.titles(), shop.searches(), "ship_area", centers, popularity, Geohash(3))
+
+
 def rescore_with_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each search's thirty best titles, and rank the first twenty again by their embeddings."""
     shop = Shop(spark, data_dir)

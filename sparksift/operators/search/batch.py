@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparksift.functions.analysis import term_counts
-from sparksift.functions.columns import record
+from sparksift.functions.analysis import Analyzer, standard, term_counts
+from sparksift.functions.columns import record, score_key
 from sparksift.functions.scoring import BM25, Similarity, TermStats
 from sparksift.operators.search.accumulate import best_sums
 from sparksift.operators.text.texts import Texts
 from sparksift.plans.joins import fits_broadcast, join_on, lookup_join, salted_join
 from sparksift.plans.partitions import before_fan_out
+from sparksift.plans.projection import with_once
 from sparksift.plans.scratch import checkpointed, materialize
 from sparksift.sources.store import Store
 
@@ -43,16 +44,20 @@ class Postings:
     id: str
 
 
-def postings_of(documents: Texts, terms: DataFrame | None = None, keep: Sequence[str] = ()) -> Postings:
-    """Analyze the documents once and keep the postings, all or only those of a table of `term` values."""
+def _held_terms(documents: Texts, terms: DataFrame | None, keep: Sequence[str]) -> DataFrame:
+    """The postings, and one more under `WHOLE_DOCUMENT` for each text that has any term."""
     entries = F.array_append(term_counts("terms"), record(term=F.lit(WHOLE_DOCUMENT), tf="dl"))
     sized = documents.analyzed(*keep).withColumn("dl", F.array_size("terms")).where("dl > 0")
     rows = sized.select(documents.id, *keep, "dl", F.inline(entries))
     if terms is not None:
         wanted = terms.select(F.explode(F.array("term", F.lit(WHOLE_DOCUMENT))).alias("term")).distinct()
         rows = lookup_join(rows, wanted, ["term"], "left_semi", spread_by=documents.id)
-    rows = materialize(rows)
+    return materialize(rows)
+
 
+def postings_of(documents: Texts, terms: DataFrame | None = None, keep: Sequence[str] = ()) -> Postings:
+    """Analyze the documents once and keep the postings, all or only those of a table of `term` values."""
+    rows = _held_terms(documents, terms, keep)
     is_whole = F.col("term") == WHOLE_DOCUMENT
     corpus = rows.where(is_whole).agg(record(docs=F.count("*"), avgdl=F.avg("dl"))).scalar()
     frequencies = rows.where(~is_whole).groupBy("term").agg(F.count("*").alias("df"))
@@ -77,10 +82,18 @@ def rank_postings(
     queries: Texts, postings: Postings, size: int = 10, only: PairFilter = NO_FILTER, similarity: Similarity = BM25
 ) -> DataFrame:
     """For each query, the best documents that hold any of its terms: `rank`, `score` and `total_hits`."""
+    return _best_hits(_term_scores(queries, postings, only, similarity), queries.id, postings.id, size)
+
+
+def _term_scores(queries: Texts, postings: Postings, only: PairFilter, similarity: Similarity) -> DataFrame:
+    """A `score` for each term that a query and a document share, partitioned by document."""
     wanted = queries.distinct_terms(*only.query_columns).join(postings.statistics, "term")
     matches = join_terms(postings.rows, wanted, postings.id, only.condition)
-    scored = matches.select(queries.id, postings.id, similarity(TermStats.from_columns()).cast("double").alias("score"))
-    best = best_sums(scored.sortWithinPartitions(postings.id), queries.id, postings.id, postings.id, size)
+    return matches.select(queries.id, postings.id, similarity(TermStats.from_columns()).cast("double").alias("score"))
+
+
+def _best_hits(scores: DataFrame, query_id: str, document_id: str, size: int) -> DataFrame:
+    best = best_sums(scores.sortWithinPartitions(document_id), query_id, document_id, document_id, size)
     return best.drop("shared_terms")
 
 
@@ -92,6 +105,66 @@ def multi_search(
     return rank_postings(queries, postings, size, only, similarity)
 
 
+def scripted_search(
+    documents: Texts,
+    queries: Texts,
+    formula: Callable[[Column], Column],
+    only: PairFilter = NO_FILTER,
+    min_score: float = 0.0,
+    size: int = 10,
+    similarity: Similarity = BM25,
+) -> DataFrame:
+    """`multi_search` in which every match is scored by a `formula` of its text score. Hits need `min_score`.
+
+    The formula may use the columns of the document and the parameters of the query that `only` names.
+    """
+    postings = postings_of(documents, queries.distinct_terms())
+    terms = _term_scores(queries, postings, NO_FILTER, similarity)
+    matches = terms.groupBy(documents.id, queries.id).agg(F.sum("score").alias("score"))
+    fields = documents.rows.select(documents.id, *only.document_columns).hint("shuffle_hash")
+    parameters = queries.rows.select(queries.id, *only.query_columns)
+    paired = lookup_join(
+        matches.join(fields, documents.id), parameters, [queries.id], spread_by=documents.id, where=only.condition
+    )
+    scored = with_once(paired, {"score": formula(F.col("score")).cast("double")})
+    return _best_hits(scored.where(score_key("score") >= round(min_score * 1e6)), queries.id, documents.id, size)
+
+
+def cross_fields_search(
+    documents: DataFrame,
+    id_column: str,
+    boosts: Mapping[str, float],
+    queries: Texts,
+    size: int = 10,
+    analyzer: Analyzer = standard,
+    similarity: Similarity = BM25,
+) -> DataFrame:
+    """For each query, the best documents that hold all its terms in some field of `boosts`.
+
+    A term scores by its best field. Its document frequency is the greatest of any field, and all documents with a
+    term in some field count, so being rare in one field gains it nothing.
+    """
+    fields = Texts(documents.unpivot(id_column, list(boosts), "field", "_text"), id_column, "_text", analyzer)
+    rows, is_whole = _held_terms(fields, queries.distinct_terms(), ["field"]), F.col("term") == WHOLE_DOCUMENT
+    lengths = F.array(*(F.avg(F.when(F.col("field") == name, F.col("dl"))) for name in boosts))
+    corpus = rows.where(is_whole).agg(record(docs=F.count_distinct(id_column), lengths=lengths)).scalar()
+    frequencies = rows.where(~is_whole).groupBy("term", "field").count().groupBy("term").agg(F.max("count").alias("df"))
+    wanted = queries.distinct_terms().join(frequencies, "term").withColumn("_corpus", corpus)
+
+    place = F.array_position(F.lit(list(boosts)), F.col("field")).cast("int")
+    stats = TermStats(*map(F.col, ("tf", "dl", "df", "_corpus.docs")), F.element_at("_corpus.lengths", place))
+    score = similarity(stats) * F.element_at(F.lit([float(boost) for boost in boosts.values()]), place)
+    complete = (
+        join_terms(rows.where(~is_whole), wanted, id_column)
+        .groupBy(id_column, queries.id, "term_count", "term")
+        .agg(F.max(score).alias("score"))
+        .groupBy(id_column, queries.id, "term_count")
+        .agg(F.sum("score").alias("score"), F.count("*").alias("_held"))
+        .where("_held = term_count")
+    )
+    return _best_hits(complete, queries.id, id_column, size)
+
+
 def save_multi_search(
     documents: Texts, queries: Texts, size: int, destination: str, only: PairFilter = NO_FILTER
 ) -> DataFrame:
@@ -105,7 +178,7 @@ def anchored(queries: DataFrame, query_id: str) -> DataFrame:
     A query that needs all its words can be joined by that one alone. It is the word that fewest queries have,
     and then the longest, so no pass over the corpus is needed.
     """
-    words = queries.select(query_id, F.posexplode("words").alias("anchor", "word"))
+    words = queries.select(query_id, F.posexplode("words").alias("anchor", "word")).where("word IS NOT NULL")
     choice = F.min(record(uses="count", brevity=-F.length("word"), word="word", anchor="anchor")).alias("_choice")
     anchors = words.join(words.groupBy("word").count(), "word").groupBy(query_id).agg(choice)
     return queries.join(anchors, query_id).select(query_id, "words", "_choice.word", "_choice.anchor")

@@ -50,7 +50,7 @@ def boolean(
     """
     required = [corpus.clause(wanted) for wanted in must]
     tests = [clause.matches for clause in (*map(corpus.clause, filters), *required)]
-    tests += [~holds(corpus.clause(unwanted).matches) for unwanted in must_not]
+    tests += [~holds(corpus.unmarked().clause(unwanted).matches) for unwanted in must_not]
     optional = at_least([corpus.clause(wanted) for wanted in should], minimum_should_match or 1)
     if should and (minimum_should_match or not (must or filters)):
         tests.append(optional.matches)

@@ -81,10 +81,9 @@ def starting_with(
 
 def _unfinished(documents: Texts, queries: Texts) -> tuple[DataFrame, DataFrame]:
     """The queries as `leading` words and a last `prefix`, and every `term` that completes a prefix."""
-    typed = queries.analyzed().where("array_size(terms) > 0")
-    typed = typed.selectExpr(
-        queries.id, "slice(terms, 1, array_size(terms) - 1) AS leading", "element_at(terms, -1) AS prefix"
-    )
+    last = F.array_max(F.transform("terms", lambda term, at: F.when(term.isNotNull(), at)))
+    typed = queries.analyzed(gaps=True).withColumn("_last", last).where("_last IS NOT NULL")
+    typed = typed.selectExpr(queries.id, "slice(terms, 1, _last) AS leading", "terms[_last] AS prefix")
     vocabulary = documents.tokens().select("term").distinct()
     return typed, starting_with(vocabulary, "term", typed.select("prefix").distinct(), "term")
 
@@ -100,11 +99,12 @@ def phrase_prefix_search(
     wanted = typed.join(top_rows(completions, ["term"], max_expansions, ["prefix"]), "prefix")
     reach = F.least(F.col("pos"), typed.agg(F.max(F.array_size("leading"))).scalar())
     tokens = (
-        documents.analyzed(*keep)
+        documents.analyzed(*keep, gaps=True)
         .select("*", F.posexplode("terms").alias("pos", "term"))
         .select(documents.id, *keep, "term", F.slice("terms", F.col("pos") - reach + 1, reach).alias("_before"))
     )
-    follows = F.expr("slice(reverse(_before), 1, array_size(leading)) = reverse(leading)")
+    agree = F.zip_with(F.reverse("leading"), F.reverse("_before"), lambda word, term: word.isNull() | (word == term))
+    follows = F.forall(agree, lambda agrees: agrees)
     found = lookup_join(tokens, wanted, ["term"], spread_by=documents.id, where=follows)
     return found.select(queries.id, documents.id, *keep).distinct()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sparksift.functions import spans
@@ -13,10 +13,14 @@ from sparksift.functions.columns import all_of, any_of, count_true, counting, su
 from sparksift.functions.edits import auto_fuzziness, edit_distance
 from sparksift.operators.search.compound import at_least, best_of, boosted
 from sparksift.operators.search.query import Clause, Corpus, Query, query
-from sparksift.operators.text.vocabulary import document_frequencies
+
+
+def _mark_term(corpus: Corpus, field: str, word: str) -> None:
+    corpus.mark(field, lambda: spans.of_terms(corpus.terms(field), word))
 
 
 def _term(corpus: Corpus, field: str, word: str, boost: float = 1.0) -> Clause:
+    _mark_term(corpus, field, word)
     return boosted(corpus.term_clause(field, word), boost)
 
 
@@ -24,10 +28,6 @@ def _distinct_terms(corpus: Corpus, field: str, text: str) -> list[str]:
     return list(dict.fromkeys(corpus.analyze(field, text)))
 
 
-def _vocabulary(corpus: Corpus, field: str) -> DataFrame:
-    return document_frequencies(corpus.documents, corpus.analyzed(field))
-
-
 @query
 def match(
     corpus: Corpus,
@@ -56,7 +56,7 @@ def fuzzy(
     wanted, found = F.lit(word), F.col("term")
     allowed = auto_fuzziness(wanted) if fuzziness == "auto" else F.lit(fuzziness)
     expansions = (
-        _vocabulary(corpus, field)
+        corpus.vocabulary(field)
         .where(found.startswith(word[:prefix_length]) & (F.abs(F.length(found) - len(word)) <= allowed))
         .select("term", "df", edit_distance(wanted, found).alias("edits"), allowed.alias("allowed"))
         .orderBy(F.asc_nulls_last("edits"), F.desc("df"), "term")
@@ -66,9 +66,9 @@ def fuzzy(
     return best_of([_term(corpus, field, row.term, 1 / (1 + row.edits)) for row in near])
 
 
-def _scored_as_phrase(corpus: Corpus, field: str, words: Sequence[str], frequency: Column) -> Clause:
+def _scored_as_phrase(corpus: Corpus, field: str, words: Sequence[str | None], frequency: Column) -> Clause:
     """Score as if each word occurred as often as the whole phrase does."""
-    stats = [corpus.stats(field, word) for word in words]
+    stats = [corpus.stats(field, word) for word in words if word is not None]
     present = all_of(word.tf > 0 for word in stats)
     score = sum_of(corpus.similarity(replace(word, tf=frequency)) for word in stats)
     return Clause(present & (frequency > 0), score if words else F.lit(1.0))
@@ -77,7 +77,7 @@ def _scored_as_phrase(corpus: Corpus, field: str, words: Sequence[str], frequenc
 @query
 def match_phrase(corpus: Corpus, field: str, text: str, slop: int = 0) -> Clause:
     """The terms in sequence. One word in between needs `slop` 1, and two swapped words need 2."""
-    words, found = corpus.analyze(field, text), corpus.terms(field)
+    words, found = corpus.phrase(field, text), corpus.terms(field)
     if not words:
         return Clause.constant(F.lit(False))
 
@@ -86,20 +86,23 @@ def match_phrase(corpus: Corpus, field: str, text: str, slop: int = 0) -> Clause
         return F.exists(starts, lambda start: spans.phrase_fits(found, F.lit(words), start, slop))
 
     places = F.filter(spans.of_terms(found, words[0]), leads_phrase) if slop else spans.of_phrase(found, words)
+    reach = {"pre": len(words) - 1 + slop, "post": slop} if slop else {}
+    corpus.mark(field, lambda: spans.overlapping(spans.of_terms(found, *words), places, **reach))
     return _scored_as_phrase(corpus, field, words, F.array_size(places))
 
 
 @query
 def match_phrase_prefix(corpus: Corpus, field: str, text: str, max_expansions: int = 50) -> Clause:
     """A phrase whose last word stands for the first `max_expansions` terms that start with it."""
-    words, found = corpus.analyze(field, text), corpus.terms(field)
+    words, found = corpus.phrase(field, text), corpus.terms(field)
     if not words:
         return Clause.constant(F.lit(False))
     *leading, last = words
-    completions = _vocabulary(corpus, field).where(F.col("term").startswith(last)).orderBy("term")
+    completions = corpus.vocabulary(field).where(F.col("term").startswith(last)).orderBy("term")
     places = spans.of_terms(found, *(row.term for row in completions.take(max_expansions)))
     if leading:
         places = spans.near(spans.of_phrase(found, leading), places, slop=0)
+    corpus.mark(field, lambda: places)
     return _scored_as_phrase(corpus, field, leading, F.array_size(places))
 
 
@@ -116,6 +119,7 @@ def match_bool_prefix(corpus: Corpus, field: str, text: str, operator: str = "or
 @query
 def any_term(corpus: Corpus, field: str, test: Callable[[Column], Column]) -> Clause:
     """Some term of the analyzed field passes a test, such as a prefix or a pattern. The score is 1."""
+    corpus.mark(field, lambda: spans.where_term(corpus.terms(field), test))
     return Clause.constant(F.exists(corpus.terms(field), lambda found: test(found)))
 
 
@@ -125,19 +129,31 @@ def multi_match(
 ) -> Clause:
     """Match several fields, each with a boost.
 
-    'best_fields' takes the best field, 'most_fields' their sum, and 'cross_fields' each term's best field.
+    'best_fields' takes the best field, 'most_fields' their sum, and 'best_per_term' each term's best field. So does
+    'cross_fields', but with blended statistics, under which a term gains nothing from being rare in one field.
     """
+    if mode == "cross_fields":
+        words = dict.fromkeys(word for field in fields for word in corpus.analyze(field, text))
+        return at_least([best_of(_blended(corpus, fields, word), tie_breaker) for word in words])
     clauses = [
         {word: _term(corpus, field, word, boost) for word in _distinct_terms(corpus, field, text)}
         for field, boost in fields.items()
     ]
-    if mode == "cross_fields":
+    if mode == "best_per_term":
         words = dict.fromkeys(word for field in clauses for word in field)
         return at_least([best_of([field[w] for field in clauses if w in field], tie_breaker) for w in words])
     per_field = [at_least(list(field.values())) for field in clauses]
     return {"best_fields": lambda: best_of(per_field, tie_breaker), "most_fields": lambda: at_least(per_field)}[mode]()
 
 
+def _blended(corpus: Corpus, fields: Mapping[str, float], word: str) -> list[Clause]:
+    clauses = []
+    for field, stats in corpus.blended_stats(list(fields), word).items():
+        _mark_term(corpus, field, word)
+        clauses.append(Clause(stats.tf > 0, corpus.similarity(stats) * fields[field]))
+    return clauses
+
+
 def split_by_frequency(corpus: Corpus, field: str, text: str, cutoff: float) -> tuple[Column, Column]:
     """How many rare and how many frequent terms of the text a document holds.
 
@@ -159,14 +175,16 @@ def common_terms(corpus: Corpus, field: str, text: str, cutoff: float = 0.01) ->
     return Clause(selected, at_least(clauses).score)
 
 
-def positional(field: str, rule: Callable[[Column], Column]) -> Query:
+def positional(field: str, rule: Callable[..., Column], aligned: Sequence[str] = ()) -> Query:
     """Span and interval queries: `rule` builds spans from the field's terms with `functions.spans`.
 
+    It also gets the terms of any `aligned` fields, which hold the same text under other analyzers.
     The score grows toward 1 with the number of spans, and narrow spans count more.
     """
 
     def clause(corpus: Corpus) -> Clause:
-        found = rule(corpus.terms(field))
+        found = rule(*(corpus.terms(name) for name in (field, *aligned)))
+        corpus.mark(field, lambda: found)
         weight = F.aggregate(spans.widths(found), F.lit(0.0), lambda so_far, width: so_far + 1 / width)
         return Clause(F.array_size(found) > 0, 1 - 1 / (1 + weight))
 

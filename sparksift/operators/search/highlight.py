@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparksift.functions.analysis import SEPARATOR, WORD_CHARACTER
+from sparksift.functions.arrays import running_sums, scattered
+from sparksift.functions.columns import aliased, let, record
 from sparksift.functions.patterns import find_all
-from sparksift.operators.search.query import Corpus
+from sparksift.operators.search.query import Corpus, QueryLike
 from sparksift.plans.projection import with_once
 
+_WORD = f"{WORD_CHARACTER}+"
+_SENTENCE_END = r"(?<=[.!?])\s++"
+
 
 def highlight(
     documents: DataFrame, field: str, text: str, tags: tuple[str, str] = ("<em>", "</em>"), context: int = 5
@@ -46,3 +53,55 @@ def highlight(
         marked(pieces).alias("highlighted"),
         marked(F.slice(pieces, first, last - first + 1)).alias("snippet"),
     )
+
+
+def highlight_fragments(
+    documents: DataFrame,
+    wanted: QueryLike,
+    fields: Sequence[str],
+    tags: tuple[str, str] = ("<em>", "</em>"),
+    fragments: int = 5,
+    **settings,
+) -> DataFrame:
+    """A row for each of the best sentences of each `field` of each hit, with the tokens that matched in `tags`.
+
+    A `fragment` gets its `rank` by its number of `marks`, then by its place. Clauses mark only what they match: a
+    word of a phrase is not marked elsewhere, nor is anything that `must_not` names. The fields have to be single
+    texts whose analyzers cut tokens as the standard one does. Nothing is shuffled.
+    """
+    corpus = Corpus(documents, **settings)
+    matches = corpus.clause(wanted).matches
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    marked = {name: F.concat(none, *corpus.marked_spans(name)) for name in fields}
+    found = (record(field=F.lit(name), _text=name, _spans=spans) for name, spans in marked.items())
+    texts = corpus.select(F.inline(F.array(*found)), where=matches, scored=False).where("array_size(_spans) > 0")
+
+    positions = F.flatten(F.transform("_spans", lambda span: F.sequence(span["start"], span["end"] - 1)))
+    flags = scattered(F.transform(F.sort_array(F.array_distinct(positions)), lambda at: record(pos=at, value=at)))
+    sentences = F.split(F.btrim("_text", F.lit(" \t\n\v\f\r")), _SENTENCE_END)
+    cut = with_once(texts, {"_flags": flags, "_sentences": sentences})
+    ends = running_sums(F.transform("_sentences", lambda sentence: F.regexp_count(sentence, F.lit(_WORD))))
+
+    def described(sentence: Column, end: Column) -> Column:
+        def with_flags(tokens: Column) -> Column:
+            own = F.slice("_flags", end - F.array_size(tokens) + 1, F.array_size(tokens))
+            return record(marks=F.array_size(F.array_compact(own)), fragment=_marked(sentence, tokens, own, tags))
+
+        return let(find_all(sentence, _WORD), with_flags)
+
+    def sortable(sentence: Column, at: Column) -> Column:
+        return F.when(sentence["marks"] > 0, record(fewness=-sentence["marks"], at=at, sentence=sentence))
+
+    candidates = F.array_compact(F.transform(F.zip_with("_sentences", ends, described), sortable))
+    best = F.slice(F.sort_array(candidates), 1, fragments)["sentence"]
+    outputs = {"rank": F.col("_place") + 1, "marks": "_best.marks", "fragment": "_best.fragment"}
+    ranked = cut.select("*", F.posexplode(best).alias("_place", "_best"))
+    return ranked.select(*documents.columns, "field", *aliased(outputs))
+
+
+def _marked(sentence: Column, tokens: Column, flags: Column, tags: tuple[str, str]) -> Column:
+    def wrapped(token: Column, flag: Column) -> Column:
+        return F.when(flag.isNull(), token).otherwise(F.concat(F.lit(tags[0]), token, F.lit(tags[1])))
+
+    between, words = F.split(sentence, _WORD), F.zip_with(tokens, flags, wrapped)
+    return F.array_join(F.zip_with(between, words, lambda gap, word: F.concat_ws("", gap, word)), "")

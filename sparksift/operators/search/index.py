@@ -1,71 +1,113 @@
-"""A stored search index: Parquet tables of postings, lengths, and term and field statistics."""
+"""A stored search index: Parquet tables of postings, documents, and term and field statistics.
+
+Postings and term statistics are sharded by term, so a search opens only the folders of its terms. The analyzed
+documents are sharded by id, so an update finds the terms that it retires without reading any postings.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparksift.functions.analysis import Analyzer, standard
-from sparksift.functions.columns import record
-from sparksift.operators.search.batch import Postings, rank_postings
-from sparksift.operators.text.texts import Texts
+from sparksift.functions.analysis import Analyzer, analyzer_name, standard
+from sparksift.functions.arrays import scattered
+from sparksift.functions.columns import any_of, as_column, record
+from sparksift.operators.search.batch import NO_FILTER, PairFilter, Postings, rank_postings
+from sparksift.operators.search.phrases import phrase_search
+from sparksift.operators.text.texts import Texts, placed_postings
+from sparksift.plans.joins import join_on
+from sparksift.plans.projection import with_once
 from sparksift.plans.scratch import materialize
-from sparksift.sources.store import Commit, Store
+from sparksift.sources.shards import SHARD, Sharding, shards_for
+from sparksift.sources.store import Store
+
+VERSION = "version"
 
-# With up to this many distinct query terms, a search names them to the scan, which skips other terms' pages.
-_MAX_PUSHED_TERMS = 1000
+# Analyzers of one name that cut or change this text differently are told apart by its terms.
+_SAMPLE_TEXT = "The Oak-Lamp's 2nd café: WiFi_x, U.S.A. and 東京 <b>a@b.example/c</b> running"
 
 
 class SearchIndex:
-    """The index under `path`. A build or an update that stops half way is never seen."""
+    """The index under `path`. A build or an update that stops half way is never seen.
+
+    An index can be updated and searched only with the analyzer that built it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, analyzer: Analyzer = standard):
         self._store, self._analyzer = Store(spark, path), analyzer
 
-    def build(self, documents: DataFrame, id_column: str, fields: Sequence[str]) -> None:
-        """Index the fields anew. Each task sorts its own postings by term, so they are never shuffled."""
-        with self._store.commit(id=id_column, fields=list(fields), batch=-1) as commit:
-            postings = commit.replace("postings", self._analyze(documents, id_column, fields))
-            commit.replace("lengths", _lengths(postings, id_column))
-            terms = commit.replace("terms", _term_totals(postings.withColumn("_sign", F.lit(1))))
-            commit.replace("fields", _field_totals(terms))
+    def build(
+        self,
+        documents: DataFrame,
+        id_column: str,
+        fields: Sequence[str],
+        attributes: Sequence[str] = (),
+        shards: int | None = None,
+    ) -> None:
+        """Index the text `fields` anew, and keep the `attributes` for searches to filter on, and any `version`."""
+        settings = {"id": id_column, "fields": list(fields), "attributes": list(attributes)}
+        settings |= {"shards": shards or shards_for(documents), "analyzer": self._analyzer_identity()}
+        versioned = documents if VERSION in documents.columns else documents.withColumn(VERSION, F.lit(None))
+        analyzed = self._analyzed(versioned, settings)
+        with self._store.commit(**settings) as commit:
+            by_id, by_term = Sharding(id_column, settings["shards"]), Sharding("term", settings["shards"])
+            written = commit.replace("documents", by_id.laid_out(analyzed), [SHARD])
+            postings = by_term.laid_out(_postings(written, settings), "field", id_column)
+            added = commit.replace("postings", postings, [SHARD]).withColumn("_sign", F.lit(1))
+            commit.replace("terms", by_term.laid_out(_term_totals(added)), [SHARD])
+            commit.replace("fields", _field_totals(_lengths(written, settings).withColumn("_sign", F.lit(1))))
 
     @property
     def is_built(self) -> bool:
         return "postings" in self._store
 
-    @property
-    def last_batch(self) -> int:
-        """The number of the last finished update, or -1."""
-        return self._store.notes["batch"]
-
-    def update(self, changes: DataFrame, batch: int) -> None:
+    def pending(self, changes: DataFrame) -> DataFrame:
+        """The changes whose `version` is above the last one applied to their document."""
+        id_column = self._store.notes["id"]
+        stored = self._store.read("documents").where(self._sharding(id_column).shards_of(changes))
+        applied = stored.where(F.isnotnull(VERSION)).select(id_column, F.col(VERSION).alias("_applied"))
+        return join_on(changes, applied, [id_column], "left_anti", where=F.col(VERSION) <= F.col("_applied"))
+
+    def deletions(self, documents: DataFrame) -> DataFrame:
+        """The changes that would delete all indexed documents but these."""
+        id_column = self._store.notes["id"]
+        has_terms = any_of(F.col("dl")[name] > 0 for name in self._store.notes["fields"])
+        live = self._store.read("documents").where(has_terms)
+        gone = live.join(documents.select(id_column), id_column, "left_anti")
+        return gone.select(id_column, (F.zeroifnull(VERSION) + 1).alias(VERSION))
+
+    def update(self, changes: DataFrame) -> None:
         """Add or replace documents, one row for each id; a row whose fields are all null deletes.
 
-        Only the changes are written. Batch numbers must rise, and one that was applied already is ignored.
+        Each row has a `version`, and only `pending` ones count. So batches may come again, or in any order.
         """
-        if batch <= self.last_batch:
-            return
-        id_column, fields = self._store.notes["id"], self._store.notes["fields"]
-        changes = materialize(changes.select(id_column, *fields))
-        outdated = self.postings().join(changes, id_column, "left_semi").withColumn("_sign", F.lit(-1))
-        with self._store.commit(batch=batch) as commit:
-            fresh = commit.merge("postings", self._analyze(changes, id_column, fields), [id_column], changes)
-            commit.merge("lengths", _lengths(fresh, id_column), [id_column], changes)
-            _add_statistics(commit, outdated.unionByName(fresh.withColumn("_sign", F.lit(1))))
-
-    def postings(self) -> DataFrame:
-        """`field`, `term`, the document id, `tf`, `positions` and the field's length `dl`."""
-        return self._store.read("postings")
+        self._store.require_settings(analyzer=self._analyzer_identity())
+        settings, id_column = self._store.notes, self._store.notes["id"]
+        by_id, by_term = self._sharding(id_column), self._sharding("term")
+        fresh = materialize(self._analyzed(self.pending(changes), settings))
+        outdated = materialize(by_id.rows_for(self._store.read("documents"), fresh, id_column))
+        with self._store.commit() as commit:
+            commit.merge("documents", by_id.laid_out(fresh), [id_column], partition_by=[SHARD])
+            postings = by_term.laid_out(_postings(fresh, settings), "field", id_column)
+            added = commit.merge("postings", postings, [id_column], fresh, [SHARD]).drop(SHARD)
+            terms = _term_totals(_signed(added, _postings(outdated, settings)))
+            commit.append("terms", by_term.laid_out(terms), [SHARD])
+            commit.append("fields", _field_totals(_signed(_lengths(fresh, settings), _lengths(outdated, settings))))
+
+    def postings(self, terms: DataFrame | None = None) -> DataFrame:
+        """`field`, `term`, the document id, `tf`, `positions` and the field's length `dl`: all, or of some `terms`."""
+        stored = self._of_terms("postings", terms)
+        return stored.select("field", "term", self._store.notes["id"], "tf", "positions", "dl")
 
     def lengths(self) -> DataFrame:
-        return self._store.read("lengths")
+        return _lengths(self._store.read("documents"), self._store.notes)
 
-    def term_statistics(self) -> DataFrame:
+    def term_statistics(self, terms: DataFrame | None = None) -> DataFrame:
         """`df` and `ttf` per field and term."""
-        totals = self._store.read("terms").groupBy("field", "term")
+        totals = self._of_terms("terms", terms).groupBy("field", "term")
         return totals.agg(F.sum("df").alias("df"), F.sum("ttf").alias("ttf")).where("df > 0")
 
     def field_statistics(self) -> DataFrame:
@@ -73,47 +115,77 @@ class SearchIndex:
         totals = self._store.read("fields").groupBy("field")
         return totals.agg(F.sum("field_docs").alias("field_docs"), F.sum("tokens").alias("tokens"))
 
-    def search(self, field: str, queries: Texts, size: int = 10) -> DataFrame:
-        """What `multi_search` gives, without analyzing the documents again."""
-        wanted = F.col("field") == field
-        words = queries.tokens().select("term").distinct().take(_MAX_PUSHED_TERMS + 1)
-        narrowed = (
-            wanted & F.col("term").isin([row.term for row in words]) if len(words) <= _MAX_PUSHED_TERMS else wanted
-        )
+    def search(self, field: str, queries: Texts, size: int = 10, only: PairFilter = NO_FILTER) -> DataFrame:
+        """What `multi_search` gives, without analyzing the documents again. Filters may use the attributes."""
+        queries, terms = self._asked(queries)
+        id_column, in_field = self._store.notes["id"], F.col("field") == field
         corpus = record(docs="field_docs", avgdl=F.try_divide("tokens", "field_docs"))
         statistics = (
-            self.term_statistics()
-            .where(narrowed)
-            .withColumn("_corpus", self.field_statistics().where(wanted).select(corpus).scalar())
+            self.term_statistics(terms)
+            .where(in_field)
+            .withColumn("_corpus", self.field_statistics().where(in_field).select(corpus).scalar())
             .select("term", "df", "_corpus.docs", "_corpus.avgdl")
         )
-        return rank_postings(
-            queries, Postings(self.postings().where(narrowed), statistics, self._store.notes["id"]), size
-        )
+        rows = self.postings(terms).where(in_field)
+        if only.document_columns:
+            rows = rows.join(self._store.read("documents").select(id_column, *only.document_columns), id_column)
+        return rank_postings(queries, Postings(rows, statistics, id_column), size, only)
 
-    def _analyze(self, documents: DataFrame, id_column: str, fields: Sequence[str]) -> DataFrame:
-        texts = Texts(documents.unpivot(id_column, list(fields), "field", "_text"), id_column, "_text", self._analyzer)
-        postings = texts.postings("field", positions=True).select("field", "term", id_column, "tf", "positions", "dl")
-        return postings.sortWithinPartitions("term", "field", id_column)
+    def phrase_search(self, field: str, queries: Texts, slop: int = 0) -> DataFrame:
+        """What `phrase_search` gives. Texts are put together again from the positions of the wanted terms alone."""
+        queries, terms = self._asked(queries)
+        id_column = self._store.notes["id"]
+        tokens = F.collect_list(F.transform("positions", lambda pos: record(pos=pos, value="term")))
+        by_document = self.postings(terms).where(F.col("field") == field).groupBy(id_column)
+        texts = by_document.agg(scattered(F.sort_array(F.flatten(tokens))).alias("_sparse"))
+        return phrase_search(Texts(texts, id_column, "_sparse", as_column), queries, slop)
 
+    def _asked(self, queries: Texts) -> tuple[Texts, DataFrame]:
+        self._store.require_settings(analyzer=self._analyzer_identity())
+        queries = replace(queries, analyzer=self._analyzer)
+        return queries, queries.tokens().select("term")
 
-def _lengths(postings: DataFrame, id_column: str) -> DataFrame:
-    """Exactly one posting of a text holds position 0, so no grouping is needed."""
-    return postings.where("positions[0] = 0").select("field", id_column, "dl")
+    def _sharding(self, key: str) -> Sharding:
+        return Sharding(key, self._store.notes["shards"])
 
+    def _of_terms(self, table: str, terms: DataFrame | None) -> DataFrame:
+        stored = self._store.read(table)
+        spread_by = self._store.notes["id"] if table == "postings" else "field"
+        return stored if terms is None else self._sharding("term").rows_for(stored, terms, spread_by)
 
-def _term_totals(signed: DataFrame) -> DataFrame:
-    """What postings with a `_sign` of 1 add to the statistics, and those with -1 take away."""
-    return signed.groupBy("field", "term").agg(
-        F.expr("sum(_sign) AS df"),
-        F.expr("sum(_sign * tf) AS ttf"),
-        F.expr("sum(if(positions[0] = 0, _sign, 0)) AS openings"),
-    )
+    def _analyzer_identity(self) -> list:
+        terms = self._store.spark.sql("VALUES (0)").select(self._analyzer(F.lit(_SAMPLE_TEXT))).first()[0]
+        return [analyzer_name(self._analyzer), terms]
+
+    def _analyzed(self, documents: DataFrame, settings: dict) -> DataFrame:
+        """A row per document: its id, version and attributes, and the `terms` and the length `dl` of each field."""
+        terms = with_once(documents, {"terms": record(**{name: self._analyzer(name) for name in settings["fields"]})})
+        lengths = record(**{name: F.array_size(F.array_compact(F.col("terms")[name])) for name in settings["fields"]})
+        version = F.col(VERSION).cast("long")
+        return terms.select(settings["id"], version, *settings["attributes"], "terms", lengths.alias("dl"))
 
 
-def _field_totals(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("field").agg(F.sum("openings").alias("field_docs"), F.sum("ttf").alias("tokens"))
+def _per_field(documents: DataFrame, settings: dict, column: str) -> DataFrame:
+    values = (record(field=F.lit(name), **{column: F.col(column)[name]}) for name in settings["fields"])
+    return documents.select(settings["id"], F.inline(F.array(*values)))
+
+
+def _postings(documents: DataFrame, settings: dict) -> DataFrame:
+    return placed_postings(_per_field(documents, settings, "terms"), settings["id"], "field")
+
+
+def _lengths(documents: DataFrame, settings: dict) -> DataFrame:
+    return _per_field(documents, settings, "dl").where("dl > 0").select("field", settings["id"], "dl")
+
+
+def _signed(added: DataFrame, removed: DataFrame) -> DataFrame:
+    return added.withColumn("_sign", F.lit(1)).unionByName(removed.withColumn("_sign", F.lit(-1)))
+
+
+def _term_totals(postings: DataFrame) -> DataFrame:
+    """What postings with a `_sign` of 1 add to the statistics, and those with -1 take away."""
+    return postings.groupBy("field", "term").agg(F.expr("sum(_sign) AS df"), F.expr("sum(_sign * tf) AS ttf"))
 
 
-def _add_statistics(commit: Commit, signed: DataFrame) -> None:
-    commit.append("fields", _field_totals(commit.append("terms", _term_totals(signed))))
+def _field_totals(lengths: DataFrame) -> DataFrame:
+    return lengths.groupBy("field").agg(F.expr("sum(_sign) AS field_docs"), F.expr("sum(_sign * dl) AS tokens"))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sparksift.functions import vectors
@@ -22,6 +24,8 @@ from sparksift.plans.projection import with_once
 from sparksift.plans.ranking import top_rows
 
 _TILE_BYTES = 32 << 20
+# So many scores are computed in one step.
+_PAIRS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,7 @@ def vector_search(
 ) -> DataFrame:
     """The best documents per query and `metric`: cosine, dot, l1 or l2. Incomplete vectors are left out.
 
-    Each task scores its documents in blocks and passes on only the best of a block, so the pairs never
+    Each task scores its documents by matrix products and passes on only its best, so the pairs never
     become rows. Queries are broadcast if they fit; otherwise both sides are cut into tiles of bounded size.
     """
     if unknown := set(metrics) - {"cosine", "dot", "l1", "l2"}:
@@ -51,20 +55,23 @@ def vector_search(
     schema = schema.add("_order", "double")
     vector_bytes = 8 * (dimensions + 2)
     query_bytes = asked.count() * vector_bytes
+    arrow_schema = to_arrow_schema(schema)
+
+    def best_of(wanted: pa.Table, batches: Iterable[pa.RecordBatch]) -> pa.Table:
+        return pa.Table.from_batches(_best_of_stream(wanted, batches, metrics, size, arrow_schema), arrow_schema)
 
     if query_bytes <= broadcast_limit(asked.sparkSession):
         shared = asked.sparkSession.sparkContext.broadcast(asked.toArrow())
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _best_of_tile(shared.value, pa.table(batch), metrics, size).to_batches()
+            yield from best_of(shared.value, batches).to_batches()
 
         candidates = stored.mapInArrow(scan, schema)
     else:
         stripes = (math.ceil(side / _TILE_BYTES) for side in (query_bytes, stored.count() * vector_bytes))
         shape = list(map(max, stripes, (1, task_count(asked.sparkSession))))
         tiles = _tiled(asked, shape, own_axis=0).cogroup(_tiled(stored, shape, own_axis=1))
-        candidates = tiles.applyInArrow(lambda left, right: _best_of_tile(left, right, metrics, size), schema)
+        candidates = tiles.applyInArrow(lambda left, right: best_of(left, right.to_batches()), schema)
     best = top_rows(candidates, ["_order", documents.id], size, [queries.id, "metric"])
     return best.select(queries.id, "metric", "rank", documents.id, "score")
 
@@ -82,43 +89,56 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return table["_vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
 
-def _best_of_tile(asked: pa.Table, stored: pa.Table, metrics: Sequence[str], size: int) -> pa.Table:
-    picks = []
-    if len(asked) and len(stored):
-        stored = stored.sort_by(stored.column_names[0])
-        matrix = _matrix(stored)
-        lengths = np.linalg.norm(matrix, axis=1)
-        for row, query in enumerate(_matrix(asked)):
+def _best_of_stream(
+    asked: pa.Table, batches: Iterable[pa.RecordBatch], metrics: Sequence[str], size: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The best of all these documents for each query and metric. Only the leaders so far outlive a batch."""
+    leaders: dict[str, pa.Table] = {}
+    for batch in batches:
+        if len(asked) and len(batch):
+            stored = pa.table(batch).sort_by(batch.column_names[0])
             for metric in metrics:
-                scores = _scores(metric, matrix, lengths, query)
-                order = np.floor(scores * 1e6 + 0.5) * (1 if metric in ("l1", "l2") else -1)
-                picks += [(row, at, metric, scores[at], order[at]) for at in _least(order, size)]
-    rows, places, names, scores, orders = zip(*picks) if picks else [()] * 5
-    return pa.table(
-        {
-            asked.column_names[0]: asked[0].take(pa.array(rows, pa.int64())),
-            stored.column_names[0]: stored[0].take(pa.array(places, pa.int64())),
-            "metric": pa.array(names, pa.string()),
-            "score": pa.array(scores, pa.float64()),
-            "_order": pa.array(orders, pa.float64()),
-        }
-    )
-
-
-def _scores(metric: str, matrix: np.ndarray, lengths: np.ndarray, query: np.ndarray) -> np.ndarray:
+                entrants = list(_best_of_batch(_matrix(asked), stored, metric, size))
+                leaders[metric] = _leading(pa.concat_tables([*entrants, leaders.get(metric, entrants[0][:0])]), size)
+    for metric, best in leaders.items():
+        named = asked[0].take(best["query"]), best["id"], pa.repeat(metric, len(best)), best["score"], best["order"]
+        yield from pa.table(list(named), schema=schema).to_batches()
+
+
+def _best_of_batch(queries: np.ndarray, stored: pa.Table, metric: str, size: int) -> Iterator[pa.Table]:
+    """For some queries at a time, their `size` best of the documents, which come in the order of their ids."""
+    documents, step = _matrix(stored), max(1, _PAIRS_AT_ONCE // len(stored))
+    last = min(size, len(stored)) - 1
+    for first in range(0, len(queries), step):
+        scores = _scores(metric, queries[first : first + step], documents)
+        order = np.floor(scores * 1e6 + 0.5) * (1 if metric in ("l1", "l2") else -1)
+        border = np.nan_to_num(np.partition(order, last)[:, [last]], nan=np.inf)
+        tied = order == border
+        query, row = np.nonzero((order < border) | tied & (tied.cumsum(axis=1) <= size))
+        columns = query + first, stored[0].take(row), scores[query, row], order[query, row]
+        yield pa.table(list(columns), ["query", "id", "score", "order"])
+
+
+def _leading(entrants: pa.Table, size: int) -> pa.Table:
+    ranked = entrants.take(pc.sort_indices(entrants, [(name, "ascending") for name in ("query", "order", "id")]))
+    queries = ranked["query"].to_numpy()
+    return ranked.filter(np.arange(len(queries)) - np.searchsorted(queries, queries) < size)
+
+
+def _scores(metric: str, queries: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """A row per query and a column per document."""
     if metric in ("l1", "l2"):
-        gaps = matrix - query
-        return np.abs(gaps).sum(axis=1) if metric == "l1" else np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
-    dots = np.einsum("ij,j->i", matrix, query)
+        # Summed by dimension, since the shortcut through a product loses the distance of close vectors.
+        sums, fold = np.zeros((len(queries), len(documents))), np.abs if metric == "l1" else np.square
+        for asked, offered in zip(queries.T, np.ascontiguousarray(documents.T)):
+            gaps = np.subtract.outer(asked, offered)
+            sums += fold(gaps, out=gaps)
+        return sums if metric == "l1" else np.sqrt(sums)
+    dots = queries @ documents.T
+    if metric == "dot":
+        return dots
     with np.errstate(invalid="ignore"):
-        return dots if metric == "dot" else dots / (lengths * np.linalg.norm(query))
-
-
-def _least(order: np.ndarray, size: int) -> np.ndarray:
-    """The places of the least values that are numbers; ties go to the earlier place."""
-    border = np.partition(order, size - 1)[size - 1] if len(order) > size else np.nan
-    close = np.flatnonzero(order <= np.nan_to_num(border, nan=np.inf))
-    return close[np.argsort(order[close], kind="stable")[:size]]
+        return dots / np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(documents, axis=1))
 
 
 def sparse_vector_search(documents: Vectors, queries: Vectors, size: int = 10) -> DataFrame:

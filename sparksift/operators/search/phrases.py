@@ -1,15 +1,19 @@
-"""Running a table of phrases."""
+"""Running a table of phrases or of words that have to stand near each other."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparksift.functions.columns import counting
-from sparksift.functions.spans import phrase_fits
+from sparksift.functions.analysis import term_positions
+from sparksift.functions.columns import counting, record
+from sparksift.functions.spans import all_near, phrase_fits, widths
 from sparksift.operators.search.batch import anchored
 from sparksift.operators.text.texts import Texts
 from sparksift.plans.joins import lookup_join
+from sparksift.plans.partitions import before_fan_out
 from sparksift.plans.projection import with_once
 
 
@@ -19,10 +23,10 @@ def phrase_search(documents: Texts, queries: Texts, slop: int = 0) -> DataFrame:
     `min_slop` is that of the closest occurrence, and `exact_count` counts the exact ones. Each phrase is
     joined by just one of its words; the few tokens around each occurrence of that word then decide.
     """
-    phrases = queries.analyzed().where("array_size(terms) > 1").withColumnRenamed("terms", "words")
+    phrases = queries.analyzed(gaps=True).where("size(array_compact(terms)) > 1").withColumnRenamed("terms", "words")
     reach = (phrases.agg(F.max(F.array_size("words"))).first()[0] or 1) - 1 + slop
     tokens = (
-        documents.analyzed()
+        documents.analyzed(gaps=True)
         .select("*", F.posexplode("terms").alias("pos", "word"))
         .selectExpr(
             documents.id,
@@ -31,7 +35,7 @@ def phrase_search(documents: Texts, queries: Texts, slop: int = 0) -> DataFrame:
             f"slice(terms, greatest(pos - {reach}, 0) + 1, {2 * reach + 1}) AS _around",
         )
     )
-    all_nearby = F.forall("words", lambda word: F.array_contains("_around", word))
+    all_nearby = F.forall("words", lambda word: word.isNull() | F.array_contains("_around", word))
     candidates = lookup_join(tokens, anchored(phrases, queries.id), ["word"], spread_by=documents.id, where=all_nearby)
 
     def least_so_far(found: Column, allowed: Column) -> Column:
@@ -45,3 +49,46 @@ def phrase_search(documents: Texts, queries: Texts, slop: int = 0) -> DataFrame:
     return found.groupBy(queries.id, documents.id).agg(
         F.min("_slop").alias("min_slop"), F.expr("int(count_if(_slop = 0))").alias("exact_count")
     )
+
+
+def proximity_search(
+    documents: Texts, queries: Texts, slop: int, stem: Callable[[Column], Column] = lambda term: term
+) -> DataFrame:
+    """The pairs in which all words of the query stand within `slop` unused positions, in any order.
+
+    The last word is matched in a second field of each term's `stem`, which has the same positions. A pair has its
+    `min_gaps`, its `ordered_gaps` if the words also occur in order, the number of tightest `intervals`, and the
+    `first_start` of one. Only the positions of wanted terms are shuffled, and each query is joined by one word.
+    """
+
+    def stemmed(term: Column) -> Column:
+        return F.concat(stem(term), F.lit("\N{HORIZONTAL ELLIPSIS}"))
+
+    last = F.array_size("terms") - 1
+    words = F.transform("terms", lambda term, at: F.when(at == last, stemmed(term)).otherwise(term))
+    asked = queries.analyzed().select(queries.id, words.alias("words"))
+    entries = F.concat(term_positions("terms"), term_positions(F.transform("terms", stemmed)))
+    postings = documents.analyzed(gaps=True).select(documents.id, F.inline(entries))
+    wanted = asked.select(F.explode("words").alias("term")).distinct()
+    held = (
+        before_fan_out(lookup_join(postings, wanted, ["term"], "left_semi", spread_by=documents.id), documents.id)
+        .groupBy(documents.id)
+        .agg(F.map_from_entries(F.collect_list(record(term="term", positions="positions"))).alias("_held"))
+    )
+
+    has_all = F.forall("words", lambda word: F.map_contains_key("_held", word))
+    probes = held.withColumn("word", F.explode(F.map_keys("_held")))
+    pairs = lookup_join(probes, anchored(asked, queries.id), ["word"], spread_by=documents.id, where=has_all)
+    clauses = F.transform("words", lambda word: F.col("_held")[word])
+    return (
+        with_once(pairs, {"_near": all_near(clauses, slop)})
+        .where("array_size(_near) > 0")
+        .select(
+            queries.id,
+            documents.id,
+            (F.array_min(widths("_near")) - F.array_size("words")).alias("min_gaps"),
+            (F.array_min(widths(all_near(clauses, slop, in_order=True))) - F.array_size("words")).alias("ordered_gaps"),
+            F.array_size("_near").alias("intervals"),
+            F.get("_near", 0)["start"].alias("first_start"),
+        )
+    )

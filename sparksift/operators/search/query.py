@@ -7,9 +7,9 @@ whole table, which Catalyst drops when nothing uses the score.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from copy import copy
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import wraps
 from typing import Concatenate, ParamSpec
 
@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparksift.functions.analysis import Analyzer, occurrences, standard, term_count
+from sparksift.functions.analysis import Analyzer, leaves_gaps, occurrences, standard, term_count
 from sparksift.functions.arrays import descend, field_values
 from sparksift.functions.columns import ColumnLike, aliased, any_of, holds, labels_of
 from sparksift.functions.scoring import BM25, Similarity, TermStats
+from sparksift.operators.text.vocabulary import document_frequencies
 from sparksift.plans.projection import with_once
+from sparksift.plans.scratch import materialize
 
 _Arguments = ParamSpec("_Arguments")
 _POSITION_GAP = 100
@@ -57,8 +59,11 @@ class Corpus:
         self._analyzers = analyzers or {}
         self._fields: dict[str, int] = {}
         self._terms: dict[tuple[int, str], int] = {}
+        self._blends: dict[tuple[str, ...], int] = {}
         self._scores: dict[str, Column] = {}
         self._elements: dict[str, tuple[Column, T.DataType]] = {}
+        self._vocabularies: dict[str, DataFrame] = {}
+        self._marks: dict[str, list[Callable[[], Column]]] = {}
 
     def clause(self, query: QueryLike) -> Clause:
         """Any boolean Column is a query too, with score 1."""
@@ -88,10 +93,34 @@ class Corpus:
     def analyzer(self, field: str) -> Analyzer:
         return self._analyzers.get(field, standard)
 
-    def analyze(self, field: str, text: str) -> list[str]:
-        """The terms of a query text under the field's analyzer."""
+    def phrase(self, field: str, text: str) -> list[str | None]:
+        """The terms of a query text under the field's analyzer, with None for each dropped token between them."""
         one_row = self.documents.sparkSession.sql("VALUES (0)")
-        return one_row.select(self.analyzer(field)(F.lit(text))).first()[0] or []
+        terms = one_row.select(self.analyzer(field)(F.lit(text))).first()[0] or []
+        places = [at for at, term in enumerate(terms) if term is not None]
+        return terms[places[0] : places[-1] + 1] if places else []
+
+    def analyze(self, field: str, text: str) -> list[str]:
+        return [term for term in self.phrase(field, text) if term is not None]
+
+    def vocabulary(self, field: str) -> DataFrame:
+        """Each `term` of a field with its `df`. One pass over the field serves all clauses that expand words."""
+        if field not in self._vocabularies:
+            self._vocabularies[field] = materialize(document_frequencies(self.documents, self.analyzed(field)))
+        return self._vocabularies[field]
+
+    def mark(self, field: str, spans: Callable[[], Column]) -> None:
+        """Note how to find the spans of a field that a clause matches, in case they are to be highlighted."""
+        self._marks.setdefault(field, []).append(spans)
+
+    def marked_spans(self, field: str) -> list[Column]:
+        return [spans() for spans in self._marks.get(field, [])]
+
+    def unmarked(self) -> Corpus:
+        """The corpus for clauses whose matches are not to be highlighted."""
+        quiet = copy(self)
+        quiet._marks = {}
+        return quiet
 
     def analyzed(self, field: str) -> Column:
         """The terms of a field, as an expression. Null positions keep phrases from running across its values."""
@@ -103,7 +132,8 @@ class Corpus:
         return F.flatten(F.array_compact(F.transform(values, lambda value: F.concat(analyze(value), gap))))
 
     def _length(self, field: str, terms: ColumnLike) -> Column:
-        return term_count(F.array_compact(terms) if self.values(field)[1] else terms)
+        has_gaps = self.values(field)[1] or leaves_gaps(self.analyzer(field))
+        return term_count(F.array_compact(terms) if has_gaps else terms)
 
     def is_nested(self, field: str) -> bool:
         return any(field.startswith(f"{path}.") for path in self._elements)
@@ -124,6 +154,13 @@ class Corpus:
             avgdl=F.col(f"_stats.avgdl{number}"),
         )
 
+    def blended_stats(self, fields: Sequence[str], term: str) -> dict[str, TermStats]:
+        """A term's statistics in each field as if the fields were one: it is as frequent in all as in any."""
+        own = {field: self.stats(field, term) for field in fields}
+        slot = self._blends.setdefault(tuple(fields), len(self._blends))
+        shared = {"df": F.array_max(F.array(*(stats.df for stats in own.values()))), "docs": F.col(f"_stats.any{slot}")}
+        return {field: replace(stats, **shared) for field, stats in own.items()}
+
     def term_clause(self, field: str, term: str) -> Clause:
         """The documents that hold a term. It is scored once per row however many clauses use it."""
         stats = self.stats(field, term)
@@ -157,6 +194,9 @@ class Corpus:
         for field, number in self._fields.items():
             length = F.nullifzero(self._length(field, f"_terms{number}"))
             totals |= {f"docs{number}": F.count(length), f"avgdl{number}": F.avg(length)}
+        for fields, slot in self._blends.items():
+            filled = (self._length(field, f"_terms{self._fields[field]}") > 0 for field in fields)
+            totals[f"any{slot}"] = F.count_if(any_of(filled))
         statistics = {"_stats": analyzed.agg(F.struct(*aliased(totals))).scalar()}
         return add(add(with_once(analyzed, counts), statistics), self._scores)
 
@@ -197,7 +237,7 @@ def flagged(documents: DataFrame, wanted: QueryLike, flag: str, **settings) -> D
 
 
 def count(documents: DataFrame, queries: Mapping[str, QueryLike], **settings) -> DataFrame:
-    """The number of matches of each named query, from one scan."""
+    """The number of matches of each named query, from one scan, after one of each field whose words expand."""
     corpus = Corpus(documents, **settings)
     tests = {f"_meets{n}": corpus.clause(wanted).matches for n, wanted in enumerate(queries.values())}
     counts = F.map_from_arrays(F.lit(list(queries)), F.array(*map(F.count_if, tests))).alias("counts")

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from sparksift.functions.analysis import shingles
 from sparksift.functions.columns import aliased, labels_of, record
 from sparksift.functions.edits import MAX_EDITS
+from sparksift.functions.geo import Geohash, is_complete
 from sparksift.functions.normalizers import normalize, squeeze_spaces
 from sparksift.operators.search.batch import NO_FILTER, PairFilter
 from sparksift.operators.search.expansion import similar_terms, starting_with
 from sparksift.operators.search.paging import by_score
 from sparksift.operators.text.texts import Texts
 from sparksift.operators.text.vocabulary import document_frequencies
+from sparksift.plans.joins import lookup_join
 from sparksift.plans.projection import with_once
 from sparksift.plans.ranking import top_rows
 from sparksift.plans.scratch import materialize
@@ -101,7 +103,7 @@ def phrase_suggest(
         " AS (_role, term)",
     )
     counted = (
-        lookups.join(counts, "term", "left")
+        lookup_join(lookups, counts, ["term"], "left", spread_by=queries.id)
         .groupBy(*reading, "pos")
         .agg(
             *(
@@ -137,19 +139,49 @@ def completion_suggest(
 ) -> DataFrame:
     """The weightiest distinct texts that start with each query, ignoring case and spacing.
 
-    `context` limits a query to documents of its category, or to those near its place.
+    `context` limits a query to documents of its category.
     """
-
-    def normalized(texts: Texts, name: str) -> DataFrame:
-        return with_once(texts.rows, {name: normalize(texts.field, [F.lower, squeeze_spaces])}).where(f"{name} != ''")
-
-    entries = normalized(documents, "suggestion").select(
+    entries = _normalized(documents, "suggestion").select(
         documents.id, "suggestion", weight.alias("weight"), *context.document_columns
     )
-    typed = normalized(queries, "prefix").select(queries.id, "prefix", *context.query_columns)
+    typed = _normalized(queries, "prefix").select(queries.id, "prefix", *context.query_columns)
     completions = starting_with(entries, "suggestion", typed, documents.id, context.condition)
     order = [F.desc("weight"), documents.id]
     distinct = top_rows(completions, order, 1, [queries.id, "suggestion"])
     return top_rows(distinct, order, size, [queries.id]).select(
         queries.id, "rank", "suggestion", documents.id, "weight"
     )
+
+
+def geo_completion(
+    documents: Texts,
+    queries: Texts,
+    places: str,
+    origins: DataFrame,
+    weight: Column,
+    grid: Geohash,
+    boosts: tuple[float, float] = (2.0, 1.0),
+    size: int = 5,
+) -> DataFrame:
+    """For each query and each of `origins`, the best texts that start with the query and are offered nearby.
+
+    `origins` has an id and a point. A document's `weight` counts by the first of `boosts` if one of its `places` lies
+    in the origin's cell, and else by the second if one lies in a neighbouring cell. Both steps are equi-joins.
+    """
+    origin_id, origin = origins.columns
+    around = origins.where(is_complete(origin)).select(origin_id, F.inline(grid.neighbourhood(origin)))
+    cells = F.array_distinct(F.transform(F.filter(places, lambda one: is_complete(one)), lambda one: grid.number(one)))
+    entries = _normalized(documents, "suggestion").where(F.array_size(places) > 0)
+    offers = entries.select(documents.id, "suggestion", weight.alias("_weight"), cells.alias("_cells"))
+
+    typed = _normalized(queries, "prefix").select(queries.id, "prefix")
+    completions = starting_with(offers, "suggestion", typed, documents.id).withColumn("cell", F.explode("_cells"))
+    nearby = lookup_join(completions.drop("_cells"), around, ["cell"], spread_by=documents.id)
+    score = F.when(F.bool_or("is_own"), boosts[0]).otherwise(boosts[1]) * F.col("_weight")
+    scored = nearby.groupBy(queries.id, origin_id, documents.id, "suggestion", "_weight").agg(score.alias("score"))
+    best = top_rows(scored, [F.desc("score"), documents.id], size, [queries.id, origin_id])
+    return best.select(queries.id, origin_id, "rank", documents.id, "suggestion", "score")
+
+
+def _normalized(texts: Texts, name: str) -> DataFrame:
+    return with_once(texts.rows, {name: normalize(texts.field, [F.lower, squeeze_spaces])}).where(f"{name} != ''")

@@ -1,6 +1,7 @@
 """Queries over a few made-up documents."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from sparksift.functions import analysis, spans
 from sparksift.operators.search import accumulate, compound, full_text, nearest, relations
 from sparksift.operators.search import term_level as exact
 from sparksift.operators.search.access import Role, restricted_view
-from sparksift.operators.search.batch import multi_search
+from sparksift.operators.search.batch import cross_fields_search, multi_search
+from sparksift.operators.search.expansion import phrase_prefix_search
+from sparksift.operators.search.highlight import highlight_fragments
 from sparksift.operators.search.index import SearchIndex
 from sparksift.operators.search.paging import SortKey, ordering, page
 from sparksift.operators.search.percolate import percolate
@@ -20,7 +23,16 @@ from sparksift.operators.search.similar import more_like_this
 from sparksift.operators.text.texts import Texts
 from sparksift.plans.ranking import top_rows
 from tests import brute_force as slow
-from tests.support import LIKE_LARGE_TABLES, assert_same_rows, rows_of, settings, table, values_of
+from tests.support import (
+    LIKE_LARGE_TABLES,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    rows_passed_to,
+    settings,
+    table,
+    values_of,
+)
 
 
 @pytest.fixture(scope="module")
@@ -159,7 +171,7 @@ def test_an_updated_index_equals_a_fresh_one(spark, tmp_path):
     SearchIndex(spark, tmp_path / "kept").build(documents(texts), "id", ["text"])
     batches = [{1: None, 4: "steel lamp", 9: None}, {1: "desk", 4: "steel", 3: "new"}]
     for number in (0, 0, 1, 0):
-        SearchIndex(spark, tmp_path / "kept").update(documents(batches[number]), number)
+        SearchIndex(spark, tmp_path / "kept").update(documents(batches[number]).withColumn("version", F.lit(number)))
     kept, fresh = SearchIndex(spark, tmp_path / "kept"), SearchIndex(spark, tmp_path / "fresh")
     with pytest.raises(FileNotFoundError):
         fresh.postings()
@@ -168,6 +180,70 @@ def test_an_updated_index_equals_a_fresh_one(spark, tmp_path):
         assert_same_rows(part(kept), part(fresh))
 
 
+@pytest.mark.parametrize("words", [1, 1500])
+def test_a_lookup_opens_only_the_shards_of_its_terms(spark, destination, words):
+    index = SearchIndex(spark, destination)
+    index.build(table("id long, text string", [(1, "w0 other"), (2, "more")]), "id", ["text"], shards=4096)
+    found = index.postings(table("term string", [f"w{number}" for number in range(words)]))
+    assert re.search(r"PartitionFilters: \[[^\]]*shard", plan_of(found))
+    assert rows_of(found, "term", "id") == [("w0", 1)]
+
+
+def test_an_index_refuses_another_analyzer(spark, documents, destination):
+    SearchIndex(spark, destination, analysis.whitespace).build(documents, "id", ["text"])
+    for other in (analysis.standard, analysis.letter):
+        with pytest.raises(ValueError, match="analyzer"):
+            SearchIndex(spark, destination, other).update(documents.withColumn("version", F.lit(1)))
+        with pytest.raises(ValueError, match="analyzer"):
+            SearchIndex(spark, destination, other).search("text", Texts(documents, "id", "text"))
+
+
+def test_a_stop_word_leaves_a_gap_in_phrases(spark, destination):
+    analyzer = analysis.custom(stop_words=["and", "or", "the"])
+    texts = Texts(table("id long, text string", [(1, "the oak and lamp"), (2, "oak lamp")]), "id", "text", analyzer)
+    phrases = {1: "the oak or lamp", 2: "oak lamp and"}
+    for expected, phrase in phrases.items():
+        for kind in (full_text.match_phrase, full_text.match_phrase_prefix):
+            assert values_of(search(texts.rows, kind("text", phrase), analyzers={"text": analyzer}), "id") == [expected]
+
+    queries = Texts(table("query long, text string", phrases.items()), "query", "text", analyzer)
+    index = SearchIndex(spark, destination, analyzer)
+    index.build(texts.rows, "id", ["text"])
+    stored = index.phrase_search("text", queries)
+    for found in (phrase_search(texts, queries), phrase_prefix_search(texts, queries), stored):
+        assert rows_of(found, "query", "id") == [(1, 1), (2, 2)]
+    assert rows_of(index.field_statistics()) == [("text", 2, 4)]
+
+
+def test_one_blended_query_scores_as_a_table_of_them():
+    rows = table("id long, a string, b string", [(1, "oak", "z z"), (2, None, "oak"), (3, "x y", "oak"), (4, "", "")])
+    queries, boosts = Texts(table("query long, text string", [(1, "oak")]), "query", "text"), {"a": 2, "b": 1}
+    single = search(rows, full_text.multi_match(boosts, "oak", "cross_fields"))
+    many = cross_fields_search(rows, "id", boosts, queries)
+    assert_same_rows(single.select("id", "score"), many.select("id", "score"))
+
+
+def test_highlights_follow_the_clauses_that_count():
+    rows = table("text string", ["Oak old lamp. Far off stands a lamp. Kettle, not elm."])
+    unwanted = compound.boolean(must=[full_text.match("text", "elm"), full_text.match("text", "absent")])
+    should = [full_text.match_phrase("text", "oak lamp", slop=1), full_text.fuzzy("text", "ketle")]
+    found = highlight_fragments(rows, compound.boolean(should=should, must_not=[unwanted]), ["text"], ("[", "]"))
+    assert rows_of(found, "rank", "fragment") == [(1, "[Oak] old [lamp]."), (2, "[Kettle], not elm.")]
+
+
+def test_a_task_passes_on_one_list_of_neighbours_however_many_batches_it_reads(spark, monkeypatch):
+    def vectors(name: str, size: int) -> nearest.Vectors:
+        rows = spark.range(0, size, 1, 2).selectExpr(f"id AS {name}", "array(float(id % 7), float(id % 5)) AS v")
+        return nearest.Vectors(rows, name, "v")
+
+    arguments = vectors("id", 400), vectors("query", 3), 2, ["dot", "l1"], 4
+    expected = nearest.vector_search(*arguments).toArrow()
+    passed_on = rows_passed_to(monkeypatch, nearest, "top_rows")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        assert_same_rows(nearest.vector_search(*arguments), expected)
+    assert passed_on == [2 * 3 * 2 * 4]
+
+
 def test_a_query_without_words_accepts_every_document(documents, like_large_tables):
     stored = Texts(table("query long, words string", [(1, None), (2, "fox dog quick")]), "query", "words")
     found = percolate(Texts(documents, "id", "text"), stored, F.lit("2"))
@@ -176,7 +252,8 @@ def test_a_query_without_words_accepts_every_document(documents, like_large_tabl
 
 def test_unlike_terms_are_not_searched():
     texts = Texts(table("id long, text string", [(1, "oak desk lamp"), (2, "oak"), (3, "desk")]), "id", "text")
-    assert rows_of(more_like_this(texts, table("id long", [1]), unlike="OAK"), "example_id", "id") == [(1, 3)]
+    found = more_like_this(texts, table("id long", [1]), unlike="OAK", max_doc_freq=3)
+    assert rows_of(found, "example_id", "id") == [(1, 3)]
 
 
 def test_tiled_vector_search_equals_the_broadcast_one(spark, monkeypatch):
