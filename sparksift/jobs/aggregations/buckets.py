@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksift.functions import ip
-from sparksift.functions.columns import holds, total
+from sparksift.functions.columns import holds, score_key, total
 from sparksift.functions.significance import Frequencies, chi_square, mutual_information
-from sparksift.functions.times import Interval, local_date, utc
+from sparksift.functions.times import DAY, HOUR, Interval, local_date, utc
 from sparksift.jobs.search.sorting import MOST_POPULAR_FIRST
 from sparksift.jobs.shop import Shop, or_scratch
-from sparksift.operators.aggregations import buckets, histograms, relations, significance
+from sparksift.operators.aggregations import buckets, histograms, relations, significance, tree
 from sparksift.operators.search.paging import SortKey
 from sparksift.operators.search.term_level import in_range, prefix
 from sparksift.plans.projection import union_labelled, with_once
@@ -29,6 +29,33 @@ def aggregation_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.terms_tree(requests, levels, {"total_bytes": "bytes_sent"})
 
 
+def dashboard_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day, its three slowest services, and their good, failed and broken requests, with metrics for all."""
+    metrics = {
+        "avg_duration_ms": F.avg("duration_ms"),
+        "median_duration_ms": tree.Percentile("duration_ms", 50),
+        "max_bytes": F.max("bytes_sent"),
+        "clients": F.count_distinct("client_ip"),
+    }
+    ranges = {"ok": (None, 400), "failed": (400, None), "server": (500, None)}
+    conditions = {name: buckets.in_span("status", *ends) for name, ends in ranges.items()}
+    levels = [
+        tree.Histogram("day", "ts", DAY, metrics=metrics),
+        tree.Terms("service", 3, F.desc(score_key("avg_duration_ms")), metrics=metrics),
+        tree.Filters("status_range", conditions, metrics=metrics),
+    ]
+    requests = Shop(spark, data_dir).requests("ts", "service", "status", "duration_ms", "bytes_sent", "client_ip")
+    return tree.bucket_tree(requests, levels).withColumn("day", local_date("day"))
+
+
+def active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each hour the sessions that touch it, lie within it, or last through all of it."""
+    requests = Shop(spark, data_dir).table("web_requests").dropna(subset=["session_id", "ts"])
+    sessions = requests.groupBy("session_id").agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"))
+    hours = histograms.range_histogram(sessions, "started_at", "ended_at", HOUR)
+    return hours.withColumnsRenamed({"within": "within_hour", "containing": "containing_hour"})
+
+
 def rare_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every tag that at most two products have."""
     rare = buckets.rare_terms(

@@ -14,6 +14,7 @@ from sparksift.functions.columns import NamedColumns, record
 from sparksift.functions.times import Interval
 from sparksift.operators.aggregations.buckets import aggregate
 from sparksift.plans.projection import union_labelled
+from sparksift.plans.ranking import preceding
 from sparksift.plans.scratch import checkpointed
 
 # The intervals that `auto_date_histogram` chooses from. The first divides all the others.
@@ -79,6 +80,33 @@ def date_histograms(
     return fill_gaps(buckets, ["bucket_unit", *by], {"doc_count": 0}).withColumn("bucket_start", F.coalesce(*starts))
 
 
+def range_histogram(ranges: DataFrame, start: str, end: str, interval: Interval) -> DataFrame:
+    """Count per bucket the time ranges, both ends included, that are `intersecting`, `within` or `containing` it.
+
+    Buckets run from the first that a range touches to the last. A range notes only where it enters and leaves
+    each count, so the work does not depend on its length.
+    """
+    first, last = interval.number(start), interval.number(end)
+    first_whole = first + (F.col(start) > interval.floor(start)).cast("int")
+    spans = {
+        "intersecting": (first, last + 1),
+        "within": (first, first + (first == last).cast("int")),
+        "containing": (F.least(first_whole, last), last),
+    }
+    steps = [
+        record(bucket=bucket, **{name: F.lit(sign * (name == counted)) for name in spans})
+        for counted, borders in spans.items()
+        for bucket, sign in zip(borders, (1, -1))
+    ]
+    stepped = ranges.where(F.col(start) <= F.col(end)).select(F.inline(F.array(*steps)))
+    changes = stepped.groupBy("bucket").agg(*(F.sum(name).alias(f"_{name}") for name in spans))
+    filled = checkpointed(fill_gaps(changes, [], {f"_{name}": 0 for name in spans}))
+    running = preceding(filled, [], ["bucket"], {name: F.col(f"_{name}") for name in spans})
+    counts = ((F.col(name) + F.col(f"_{name}")).alias(name) for name in spans)
+    touched = running.where(F.col("bucket") < filled.agg(F.max("bucket")).scalar())
+    return touched.select(interval.start("bucket").alias("bucket_start"), *counts)
+
+
 def auto_date_histogram(
     rows: DataFrame, time: str, budgets: Sequence[int], zone: str = "UTC", ladder: Sequence[str] = INTERVAL_LADDER
 ) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from sparksift.functions import metrics
 from sparksift.functions import significance as heuristics
 from sparksift.functions.times import DAY, Interval, utc
-from sparksift.operators.aggregations import buckets, histograms, series, significance, statistics
+from sparksift.operators.aggregations import buckets, histograms, series, significance, statistics, tree
 from sparksift.operators.aggregations.rollup import Rollup, build_rollup, rollup_search
 from sparksift.operators.aggregations.transform import transform_pivot
 from sparksift.operators.search.paging import SortKey
 from sparksift.operators.search.term_level import term
-from tests.support import applied, assert_same_rows, rows_of, table, values_of
+from tests.support import applied, assert_same_rows, is_close, rows_of, table, values_of
 
 HOURLY = Rollup("ts", "1h", ["kind"], metrics={"size": "size"})
 
@@ -55,6 +55,24 @@ def test_long_gaps_are_filled():
     assert filled.agg(F.count("*"), F.count_distinct("bucket"), F.sum("doc_count")).first()[:] == (259_201, 259_201, 2)
 
 
+def test_levels_of_a_tree_come_in_any_order(like_large_tables):
+    rows = table("id long, tags array<string>, x double", [(1, ["a", "b", "a"], 0.3), (2, ["a"], 0.55), (3, None, 0.1)])
+    levels = [
+        tree.Filters("kind", {"any": F.lit(True), "none": F.lit(False)}),
+        tree.Terms("tags", 1, metrics={"middle": tree.Percentile("x", 50)}),
+        tree.Histogram("band", "x", tree.Width(0.1), metrics={"ids": F.sum("id")}),
+    ]
+    expected = [
+        (1, "any", None, None, 3, None, None),
+        (1, "none", None, None, 0, None, None),
+        (2, "any", "a", None, 2, 0.425, None),
+        (3, "any", "a", 0.3, 1, None, 1),
+        (3, "any", "a", 0.4, 0, None, None),
+        (3, "any", "a", 0.5, 1, None, 2),
+    ]
+    assert is_close(rows_of(tree.bucket_tree(rows, levels)), expected)
+
+
 def test_a_rollup_resumes_without_counting_twice(events, destination):
     build_rollup(events, HOURLY, destination, until=utc("2024-03-30 10:30"))
     build_rollup(events.where(F.col("ts") < utc("2024-03-31 05:30")), HOURLY, destination)

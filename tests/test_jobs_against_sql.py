@@ -24,4 +24,6 @@ def results(request, spark, data_dir):
 
 @pytest.mark.parametrize("name", [name for name, file in SQL_FILES.items() if file.exists()])
 def test_job_agrees_with_its_sql(results, data_dir, name):
-    assert_same_rows(results[name].result(), run_sql(SQL_FILES[name].read_text(encoding="utf-8"), data_dir))
+    expected = run_sql(SQL_FILES[name].read_text(encoding="utf-8"), data_dir)
+    assert len(expected), "two empty results would agree without showing anything"
+    assert_same_rows(results[name].result(), expected)
