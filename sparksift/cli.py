@@ -7,27 +7,37 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from sparksift import jobs
 from sparksift.session import start_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in `sparksift.jobs` that take a session and the folder of the tables."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's public functions that take a session and the folder of the tables."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def find_jobs() -> Jobs:
+    """All jobs in `sparksift.jobs`."""
     found = {}
     for module in pkgutil.walk_packages(jobs.__path__, f"{jobs.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                found[name] = function
+        found |= jobs_in(importlib.import_module(module.name))
     return dict(sorted(found.items()))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(ready: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sparksift", description="Run a job over a folder of Parquet tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in ready.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job, destination=None)
@@ -39,8 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, ready: Jobs | None = None) -> None:
+    options = _parser(ready or find_jobs()).parse_args(arguments)
     stored = {"destination": options.destination} if options.destination else {}
     result = options.job(start_session(options.master), options.data_dir, **stored)
     if options.output:
