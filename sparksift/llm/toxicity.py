@@ -34,9 +34,9 @@ _PASSAGES = "array<struct<start:long,end:long,log_odds:double,expected:double>>"
 class ToxicitySettings:
     # Pseudo-counts per term of the Dirichlet prior, shared between the classes by their size.
     prior: float = 1.0
-    # A term counts as toxic from these log-odds and this G statistic (p < 0.001) on.
+    # A term counts as toxic from these log-odds and this G statistic on: p < 0.0001, as thousands are tested.
     min_log_odds: float = 2.0
-    min_significance: float = 10.8
+    min_significance: float = 15.1
     # The share of toxic tokens within a toxic passage. It sets the log-odds of all other tokens.
     passage_density: float = 0.1
     # A passage is significant if a clean text of the same length is expected to hold fewer like it than this.
@@ -199,7 +199,8 @@ def _independent_counts(examples: DataFrame, counts: DataFrame, odds: _Odds) ->
     """Count the terms that look toxic again, without what other terms explain.
 
     Every rare word of a much-copied toxic text looks toxic. So each toxic text is put down to its most significant
-    term, and for any other term all texts with the same such cause count as one.
+    term, which counts once per pair of neighbouring tokens. Any other term counts, for each such cause, by the
+    effective number of its contexts: the number of texts if they all differ, but about one in a family of copies.
     """
     toxic, clean = F.col("toxic"), F.col("clean")
     suspects = materialize(
@@ -213,16 +214,30 @@ def _independent_counts(examples: DataFrame, counts: DataFrame, odds: _Odds) ->
     def suspicion(token: str) -> list[tuple[float, str]]:
         return sorted(((significance[term], term) for term in _terms_of(token) if term in significance), reverse=True)
 
-    def attribute(value: str) -> tuple:
-        tokens = [terms for terms in map(suspicion, set(_TOKEN.findall(value))) if terms]
-        causes = [term for _, term in max(tokens, default=[])]
-        found = {term for terms in tokens for _, term in terms}
-        return ([(term, None if term in causes else causes[0]) for term in found],)
+    def start():
+        suspicions = Memo(suspicion)
 
-    columns = "found array<struct<term:string,cause:string>>"
-    attributed = with_computed(examples.where("label = 1"), F.col("text"), columns, lambda: each(attribute))
-    by_cause = attributed.select(F.inline("found")).groupBy("term", "cause").count()
-    recounted = by_cause.groupBy("term").agg(F.expr("sum(if(cause IS NULL, count, 1)) AS toxic"))
+        def attribute(value: str) -> tuple:
+            tokens = _TOKEN.findall(value)
+            terms = list(map(suspicions.__getitem__, tokens))
+            causes = [term for _, term in max(terms, default=[])]
+            places = {term: at for at in compress(count(), terms) for _, term in terms[at]}
+            contexts = {term: " ".join(tokens[max(at - 1, 0) : at + 2]) for term, at in places.items()}
+            return ([(term, None if term in causes else causes[0], context) for term, context in contexts.items()],)
+
+        return each(attribute)
+
+    columns = "found array<struct<term:string,cause:string,context:string>>"
+    recounted = (
+        with_computed(examples.where("label = 1"), F.col("text"), columns, start)
+        .select(F.inline("found"))
+        .groupBy("term", "cause", "context")
+        .count()
+        .groupBy("term", "cause")
+        .agg(F.expr("if(cause IS NULL, count(*), sum(count) * sum(count) div sum(count * count)) AS effective"))
+        .groupBy("term")
+        .agg(F.sum("effective").alias("toxic"))
+    )
     return recounted.join(F.broadcast(suspects.select("term", "clean")), "term")
 
 
@@ -238,7 +253,7 @@ def _background(weights: np.ndarray, chances: np.ndarray, settings: ToxicitySett
     return ordinary, fit_extreme_values(np.append(weights, ordinary), np.append(chances, rest))
 
 
-def _calibrated(model: ToxicityModel, examples: DataFrame, left_out: Mapping[int, Mapping[str, float]]) -> ToxicityModel:
+def _calibrated(model: ToxicityModel, examples: DataFrame, left_out: dict[int, dict[str, float]]) -> ToxicityModel:
     """Fit the way from surprise to probability, scanning each example with log-odds that leave it out."""
 
     def start():
