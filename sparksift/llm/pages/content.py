@@ -54,7 +54,9 @@ def main_text(page: Page, pattern: Pattern, wrapper: Pattern) -> str:
 def _matched(pattern: Pattern, wrapper: Pattern) -> list[_Part]:
     known = {term.label: term for term in chain(*wrapper)}
     pairs = ((own, known[own.label]) for own in chain(*pattern))
-    return [_Part(own.label, its.repeated, _matched(own.body, its.body), own.slot or [], its.slot) for own, its in pairs]
+    return [
+        _Part(own.label, its.repeated, _matched(own.body, its.body), own.slot or [], its.slot) for own, its in pairs
+    ]
 
 
 def _without_furniture(part: _Part, page_weight: float, in_article: bool = False) -> _Part:

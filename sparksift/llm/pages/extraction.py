@@ -42,7 +42,8 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 2000, url: str = "url", ht
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         patterns = Memo(pattern_of, _TERMS_PER_TASK)
         read = ((host, tokenize(markup)) for host, markup in _rows(batches))
-        return _batches(_aligned(((host, 1, wrapper_of(page, patterns[page.tokens])) for host, page in read), max_terms))
+        alone = ((host, 1, wrapper_of(page, patterns[page.tokens])) for host, page in read)
+        return _batches(_aligned(alone, max_terms))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches(_aligned(((host, count, from_json(text)) for host, count, text in _rows(batches)), max_terms))
@@ -67,7 +68,8 @@ def extract_text(
     wrappers = infer_wrappers(pages, url=url, html=html) if wrappers is None else wrappers
     host, wrapper, digest = (unused_name(pages, name) for name in ("_host", "_wrapper", "_digest"))
     keyed = pages.withColumns({host: host_of(url), digest: F.xxhash64(url, html)})
-    joined = lookup_join(keyed, wrappers.select("host", "wrapper").toDF(host, wrapper), [host], "left", spread_by=digest)
+    lookup = wrappers.select("host", "wrapper").toDF(host, wrapper)
+    joined = lookup_join(keyed, lookup, [host], "left", spread_by=digest)
 
     def start():
         patterns, parsed = Memo(pattern_of, _TERMS_PER_TASK), Memo(from_json)

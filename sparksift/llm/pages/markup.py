@@ -50,6 +50,7 @@ class Page(NamedTuple):
     tokens: tuple[str, ...]
     blocks: list[str]
     linked: list[int]
+    headlines: list[str]
 
 
 def tag_of(label: str) -> str:
@@ -71,7 +72,7 @@ def tokenize(html: str) -> Page:
 
 class _Stream:
     def __init__(self):
-        self._tokens, self._blocks, self._linked = [], [], []
+        self._tokens, self._blocks, self._linked, self._headlines = [], [], [], []
         # The tag of each open element, and whether it has a token.
         self._open: list[tuple[str, bool]] = []
         self._open_tags, self._depth = Counter(), 0
@@ -105,7 +106,7 @@ class _Stream:
         self._end_block()
         while self._open:
             self._close()
-        return Page(tuple(self._tokens), self._blocks, self._linked)
+        return Page(tuple(self._tokens), self._blocks, self._linked, self._headlines)
 
     def _begin(self, tag: str, attributes: str) -> None:
         while self._open and (self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ())):
@@ -133,6 +134,8 @@ class _Stream:
             self._tokens.append(TEXT)
             self._blocks.append(block)
             self._linked.append(min(self._link_chars, len(block)))
+            if self._open_tags["h1"] or self._open_tags["h2"]:
+                self._headlines.append(block)
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 

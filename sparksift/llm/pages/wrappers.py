@@ -85,8 +85,11 @@ def _siblings(terms: list[Term]) -> Pattern:
 
 
 def wrapper_of(page: Page, pattern: Pattern) -> Pattern:
-    """The wrapper of a single page, given `pattern_of` its tokens. Pages count as different by their longest text."""
-    witness = xxhash.xxh3_64_intdigest(max(page.blocks, key=len, default="").encode())
+    """The wrapper of a single page, given `pattern_of` its tokens.
+
+    Pages count as different by their headlines and longest text, so one article amid changing adverts counts once.
+    """
+    witness = xxhash.xxh3_64_intdigest("\n".join([*page.headlines, max(page.blocks, key=len, default="")]).encode())
 
     def filled(term: Term) -> Term:
         if term.label != TEXT:
