@@ -7,6 +7,7 @@ only where a complementary part stands nearby in the same paragraph or configura
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,7 +34,7 @@ class Rule:
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
-_URL_USER, _URL_PASSWORD = r"[^\s:/@]{1,128}", r"[^\s/@]{1,256}"
+_URL_LOGIN = r"://[^\s:/@]{1,128}:[^\s/@]{1,256}"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]{0,251}[A-Za-z0-9](?::[0-9]{1,5})?"
 
 STRONG_RULES = (
@@ -51,8 +52,8 @@ WEAK_RULES = (
     Rule("session_access", IDENTIFIER, "ASIA[A-Z0-9]{16,}", weak=True),
     Rule("passphrase", SECRET, rf"""(?i)(?:pwd|pass(?:word|wd|phrase)?){_ASSIGNED}[^\s"';,\[]{{3,}}""", weak=True),
     Rule("encoded_key", SECRET, "[A-Za-z0-9+/]{40,}={0,2}", weak=True, check="^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"),
-    Rule("url_login", SECRET, f"://{_URL_USER}:{_URL_PASSWORD}(?=@)", weak=True),
-    Rule("url_host", ENDPOINT, rf"@(?<=://{_URL_USER}:{_URL_PASSWORD}@){_HOST}|://(?![^\s/]{{0,385}}@){_HOST}", weak=True),
+    Rule("url_login", SECRET, f"{_URL_LOGIN}(?=@)", weak=True),
+    Rule("url_host", ENDPOINT, rf"(?:@(?<={_URL_LOGIN}@)|://(?![^\s/]{{0,385}}@)){_HOST}", weak=True),
     Rule("host", ENDPOINT, rf"(?i)(?:host(?:name)?|server|endpoint){_ASSIGNED}(?>{_HOST})(?!://)", weak=True),
 )
 RULES = STRONG_RULES + WEAK_RULES
@@ -98,11 +99,13 @@ def redact_credentials(
     stretches = parts.groupBy("document").agg(F.array_append(F.array_sort(F.collect_list(gap)), rest))
     joined, name = _attached(docs, stretches, id, text)
 
-    def pieces(wide: Column) -> Column:
-        return F.transform(name, lambda s: F.decode(F.substring(wide, 4 * s.start + 1, 4 * (s.end - s.start)), "UTF-32"))
+    def piece(wide: Column, stretch: Column) -> Column:
+        cut = F.substring(wide, 4 * stretch.start + 1, 4 * (stretch.end - stretch.start))
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
 
     # With four bytes for every character, cutting out a piece does not walk the text from its start.
-    redacted = F.array_join(let(F.encode(text_of(text), "UTF-32"), pieces), mask)
+    pieces = let(F.encode(text_of(text), "UTF-32"), lambda wide: F.transform(name, lambda kept: piece(wide, kept)))
+    redacted = F.array_join(pieces, mask)
     return joined.withColumn(text, F.when(F.isnull(name), F.col(text)).otherwise(redacted)).drop(name)
 
 
@@ -171,7 +174,8 @@ def _matches(text: Column, rule: Rule, number: int) -> Column:
 
     def measured(pair: Column, place: Column) -> Column:
         passed = pair.match.rlike(rule.check) if rule.check else F.lit(True)
-        return record(rule=F.lit(number), number=place, gap=F.length(pair.gap), size=F.length(pair.match), passed=passed)
+        gap, size = F.length(pair.gap), F.length(pair.match)
+        return record(rule=F.lit(number), number=place, gap=gap, size=size, passed=passed)
 
     found, gaps = F.regexp_extract_all(text, F.lit(rule.pattern), 0), F.split(text, rule.pattern)
     pairs = F.filter(F.arrays_zip(found.alias("match"), gaps.alias("gap")), lambda pair: pair.match.isNotNull())

@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from sparksift.functions.columns import ColumnLike, as_column
-from sparksift.plans.projection import with_once
 
 # A word is a run of anything but ASCII white space, which is also how `bytes.split` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -51,7 +50,8 @@ def with_computed(df: DataFrame, source: Column, columns: str, start: Callable[[
                 yield pa.array(list(compute(batch.slice(first, _ROWS_AT_ONCE).to_pylist())), arrow_type)
 
     packed = unused_name(df, "_computed")
-    rows = with_once(df, {packed: computed(source)})
+    # A later filter cannot be pushed through a generator, where it would compute the columns a second time.
+    rows = df.withColumn(packed, F.explode(F.array(computed(source))))
     return rows.withColumns({name: F.col(packed)[name] for name in schema.names}).drop(packed)
 
 
