@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put `token_ids` and their number in the place of each text."""
-    encoded = encode(docs, jobs.corpus_vocabulary()).drop("text")
+    """Put `token_ids` and their number in the place of each text, beside its `step` in the curriculum."""
+    encoded = encode(curriculum.with_stored_step(docs), jobs.corpus_vocabulary()).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

@@ -16,6 +16,8 @@ from sparksift.plans.joins import lookup_join
 from sparksift.plans.ranking import preceding, with_rank
 from sparksift.plans.scratch import materialize
 
+_SPLIT = "struct<name_length:int,file:string,start:long,task:int>"
+
 
 def measure_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The narrow table that plans are made from: `id`, `source`, a `digest` of the text and its `size` in words.
@@ -100,6 +102,24 @@ def in_training_order(
     return docs.withColumn(key, _identity(id, text, source)).join(steps, key).orderBy(step).drop(key, step)
 
 
+def with_stored_step(stream: DataFrame, into: str = "step") -> DataFrame:
+    """Number from 1 the rows that were written `in_training_order` and are now read again.
+
+    Spark reads files in no fixed order, so the order has to become a column if it is to outlive further stages. A
+    row's number is its place in its split plus the sizes of the splits before; the rows themselves are not shuffled.
+    """
+    split, row, first = (unused_name(stream, name) for name in ("_split", "_row", "_first"))
+    file = F.input_file_name()
+    place = F.struct(F.length(file), file, F.input_file_block_start(), F.spark_partition_id())
+    placed = stream.withColumns({split: place.cast(_SPLIT), row: F.monotonically_increasing_id()})
+    sizes = placed.groupBy(split).agg(F.count("*").alias("rows"), F.min(row).alias("lowest"))
+    firsts = preceding(materialize(sizes), [], [split], {"before": F.col("rows")}).select(
+        F.xxhash64(split).alias(split), (F.col("before") - F.col("lowest") + 1).alias(first)
+    )
+    joined = lookup_join(placed.withColumn(split, F.xxhash64(split)), firsts, [split], spread_by=row)
+    return joined.withColumn(into, F.col(first) + F.col(row)).drop(split, row, first)
+
+
 def _identity(id: str, text: str, source: str) -> Column:
     return record(id=id, source=source, digest=F.xxhash64(id, text))
 
