@@ -23,6 +23,7 @@ from sparksift.llm.tokens.counting import count_tokens
 from sparksift.llm.tokens.vocabulary import Vocabulary, load_vocabulary
 from sparksift.llm.toxicity import fit_toxicity, score_toxicity
 from sparksift.plans.ranking import with_rank
+from sparksift.plans.scratch import materialize
 from sparksift.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -121,7 +122,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five embeddings with the highest inner product for every fiftieth one."""
-    rows = bit_slices.quantised(read_table(spark, data_dir, "embeddings"), scale=256)
+    rows = materialize(bit_slices.quantised(read_table(spark, data_dir, "embeddings"), scale=256))
     hits = bit_slices.search_index(bit_slices.build_index(rows), rows.where("id % 50 = 0"), k=5)
     return hits.withColumnRenamed("id", "vec_id")
 
