@@ -7,6 +7,7 @@ grown to the words before it, so sorting by position yields a stream that follow
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +17,6 @@ from sparksift.plans.joins import lookup_join
 from sparksift.plans.ranking import preceding, with_rank
 from sparksift.plans.scratch import materialize
 
-_SPLIT = "struct<name_length:int,file:string,start:long,task:int>"
-
 
 def measure_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The narrow table that plans are made from: `id`, `source`, a `digest` of the text and its `size` in words.
@@ -103,21 +102,23 @@ def in_training_order(
 
 
 def with_stored_step(stream: DataFrame, into: str = "step") -> DataFrame:
-    """Number from 1 the rows that were written `in_training_order` and are now read again.
+    """Number from 1 the rows that were written `in_training_order` as Parquet. Other rows are written first.
 
     Spark reads files in no fixed order, so the order has to become a column if it is to outlive further stages. A
-    row's number is its place in its split plus the sizes of the splits before; the rows themselves are not shuffled.
+    row's number is its index in its file plus the sizes of the files before. That needs no shuffle of the rows, and
+    does not depend on how the files are split, which changes with the number of executors.
     """
-    split, row, first = (unused_name(stream, name) for name in ("_split", "_row", "_first"))
-    file = F.input_file_name()
-    place = F.struct(F.length(file), file, F.input_file_block_start(), F.spark_partition_id())
-    placed = stream.withColumns({split: place.cast(_SPLIT), row: F.monotonically_increasing_id()})
-    sizes = placed.groupBy(split).agg(F.count("*").alias("rows"), F.min(row).alias("lowest"))
-    firsts = preceding(materialize(sizes), [], [split], {"before": F.col("rows")}).select(
-        F.xxhash64(split).alias(split), (F.col("before") - F.col("lowest") + 1).alias(first)
-    )
-    joined = lookup_join(placed.withColumn(split, F.xxhash64(split)), firsts, [split], spread_by=row)
-    return joined.withColumn(into, F.col(first) + F.col(row)).drop(split, row, first)
+    try:
+        stream.select(stream.metadataColumn("_metadata").row_index)
+    except AnalysisException:
+        stream = materialize(stream)
+    file, row, before = (unused_name(stream, name) for name in ("_file", "_row", "_before"))
+    place = stream.metadataColumn("_metadata")
+    sizes = stream.groupBy(place.file_path.alias("path")).agg((F.max(place.row_index) + 1).alias("rows"))
+    earlier = preceding(materialize(sizes), [], [F.length("path"), "path"], {before: F.col("rows")})
+    placed = stream.withColumns({file: F.xxhash64(place.file_path), row: place.row_index})
+    joined = lookup_join(placed, earlier.select(F.xxhash64("path").alias(file), before), [file], spread_by=row)
+    return joined.withColumn(into, F.col(before) + F.col(row) + 1).drop(file, row, before)
 
 
 def _identity(id: str, text: str, source: str) -> Column:

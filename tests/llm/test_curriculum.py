@@ -4,9 +4,16 @@ import re
 import pytest
 
 from sparksift.llm import jobs
-from sparksift.llm.curriculum import in_training_order, measure_documents, plan_curriculum, source_targets
+from sparksift.llm.curriculum import (
+    in_training_order,
+    measure_documents,
+    plan_curriculum,
+    source_targets,
+    with_stored_step,
+)
+from sparksift.plans.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, prose
-from tests.support import read_rows, rows_of, table
+from tests.support import read_rows, rows_of, settings, table
 
 DOCS, SCHEDULES = "doc_id long, source string, text string", "source string, schedule array<double>"
 
@@ -55,6 +62,15 @@ def test_the_stream_follows_the_schedules_however_the_input_is_partitioned():
     assert streams[0] == streams[1]
 
 
+def test_stored_steps_hold_when_the_files_are_split_anew(spark):
+    """Spark cuts a scan by the cores that it has at the moment, so losing an executor changes the splits."""
+    stream = spark.range(1, 5001, numPartitions=12).selectExpr("id", "'mine' AS _metadata", "'mine' AS rows")
+    numbered = [with_stored_step(rows) for rows in (materialize(stream), stream)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"}):
+        for rows in numbered:
+            assert rows_of(rows) == [(step, "mine", "mine", step) for step in range(1, 5001)]
+
+
 def test_a_source_pauses_while_its_weight_is_zero():
     docs = table(DOCS, [(number, "a", "word") for number in range(100)])
     plan = plan_curriculum(measure_documents(docs), table(SCHEDULES, [("a", [1.0, 0.0, 0.0, 1.0])]), budget=2).collect()
