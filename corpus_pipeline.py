@@ -14,7 +14,7 @@ from sparksift.llm.credentials import redact_credentials
 from sparksift.llm.quality import score_quality
 from sparksift.llm.rows import unused_name
 from sparksift.llm.simhash import drop_near_duplicates
-from sparksift.llm.tokens.codec import encode
+from sparksift.llm.tokens.codec import round_trip
 from sparksift.plans.scratch import materialize
 
 
@@ -41,9 +41,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put `token_ids` and their number in the place of each text, beside its `step` in the curriculum."""
-    encoded = encode(curriculum.with_stored_step(docs), jobs.corpus_vocabulary()).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Put `token_ids` and their number in the place of each text, beside its `step` in the curriculum.
+
+    The ids are decoded again, and by `decoded_sha256` a trainer can verify that its own tokenizer reads them alike.
+    """
+    encoded = round_trip(curriculum.with_stored_step(docs), jobs.corpus_vocabulary())
+    summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return encoded.withColumns(summary).drop("text", "decoded")
 
 
 STAGES = [

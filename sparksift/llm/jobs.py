@@ -18,7 +18,7 @@ from sparksift.llm.pages.extraction import extract_text
 from sparksift.llm.quality import fit_quality, score_quality
 from sparksift.llm.rows import text_of
 from sparksift.llm.simhash import near_duplicate_groups
-from sparksift.llm.tokens.codec import decode, encode
+from sparksift.llm.tokens.codec import round_trip
 from sparksift.llm.tokens.counting import count_tokens
 from sparksift.llm.tokens.vocabulary import Vocabulary, load_vocabulary
 from sparksift.llm.toxicity import fit_toxicity, score_toxicity
@@ -63,9 +63,7 @@ def rising_schedules(documents: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and give digests of both."""
-    vocabulary = corpus_vocabulary(tokenizer_dir)
-    encoded = encode(_texts(spark, data_dir), vocabulary).drop("text")
-    return decode(encoded, vocabulary).select(
+    return round_trip(_texts(spark, data_dir), corpus_vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -48,6 +48,25 @@ def decode(
     return with_computed(rows, F.col(ids), f"`{into}` string", start)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add `token_ids` as `encode` does and `decoded` as `decode` does, in one pass that pipes one into the other."""
+    lookahead = sufficient_lookahead(vocabulary)
+
+    def start():
+        encoder, decoder = Encoder(vocabulary, lookahead), Decoder(vocabulary)
+
+        def there_and_back(value: str) -> tuple[list[int], str]:
+            ids, pieces = [], []
+            for portion in encoder.stream(value):
+                ids += portion
+                pieces.append(decoder.feed(portion))
+            return ids, "".join(pieces) + decoder.finish()
+
+        return each(there_and_back)
+
+    return with_computed(docs, text_of(text), "token_ids array<int>, decoded string", start)
+
+
 def token_lengths(vocabulary: Vocabulary) -> dict[int, int]:
     """The bytes that each token covers. Each merge must make a new token out of earlier ones."""
     lengths = dict.fromkeys(vocabulary.inner_ids + vocabulary.final_ids, 1)

@@ -1,3 +1,4 @@
+import hashlib
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     library = Tokenizer.from_file(tokenizer_path(jobs.TOKENIZER_FILE))
     expected = sorted((row.doc_id, library.encode(row.text, add_special_tokens=False).ids) for row in mixed)
     assert sorted((row.doc_id, row.token_ids) for row in encoded) == expected
+    for row in encoded:
+        assert row.decoded_sha256 == hashlib.sha256(library.decode(row.token_ids, False).encode()).hexdigest()
     in_order = corpus_pipeline.mix_sources(spark, table(SCHEMAS["documents"], redacted), str(tmp_path)).collect()
     assert sorted((row.step, row.doc_id) for row in encoded) == list(enumerate((row.doc_id for row in in_order), 1))
     assert sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()) == sorted(encoded)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sparksift.llm import jobs
-from sparksift.llm.tokens.codec import Decoder, Encoder, Transducer, decode, encode, sufficient_lookahead
+from sparksift.llm.tokens.codec import Decoder, Encoder, Transducer, decode, encode, round_trip, sufficient_lookahead
 from sparksift.llm.tokens.counting import TokenCounter, count_merges, count_tokens
 from sparksift.llm.tokens.vocabulary import load_vocabulary
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, tokenizer_path
@@ -41,6 +41,7 @@ def test_odd_and_very_long_texts(tokenizer):
     rows = decode(encode(documents(texts), tokenizer.vocabulary), tokenizer.vocabulary)
     found = rows_of(count_tokens(rows, tokenizer.vocabulary), "doc_id", "token_ids", "decoded", "n_tokens")
     assert found == [(n, ids, tokenizer.text(ids), len(ids)) for n, ids in enumerate(map(tokenizer.ids, texts))]
+    assert rows_of(round_trip(documents(texts), tokenizer.vocabulary)) == rows_of(rows)
 
 
 def test_a_text_may_be_sliced_anywhere(tokenizer):
