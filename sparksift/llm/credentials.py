@@ -10,6 +10,7 @@ from __future__ import annotations
 import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,38 +24,54 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
 @dataclass(frozen=True)
 class Rule:
-    """The leftmost matches of a Java `pattern` that do not overlap, less those in which `check` is not found."""
+    """The leftmost matches of a Java `pattern` that do not overlap, less those in which `check` is not found.
+
+    The `hint` is a quicker pattern that is found in every text with a match. Rules with equal hints share its pass.
+    """
 
     kind: str
     role: str | None
     pattern: str
-    weak: bool = False
+    hint: str = ""
     check: str | None = None
+    weak: bool = False
 
 
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+_ACCOUNT_NAMES = "user(?:_?name)?|login|client_?id|key_?id"
+_PASSPHRASE_NAMES = "pwd|pass(?:word|wd|phrase)?"
+_HOST_NAMES = "host(?:name)?|server|endpoint"
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _URL_LOGIN = r"://[^\s:/@]{1,128}:[^\s/@]{1,256}"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]{0,251}[A-Za-z0-9](?::[0-9]{1,5})?"
 
+# The hints. One looks for names only behind the rare sign, and one leaps from gap to gap until 20 characters have none.
+_ASSIGNMENT = rf"""[:=](?<=(?i:{_SECRET_NAMES}|{_ACCOUNT_NAMES}|{_PASSPHRASE_NAMES}|{_HOST_NAMES}|["'\x20]).)"""
+_LONG_RUN = "(?s)^(?:.{0,19}[^A-Za-z0-9+/])*+.{20}"
+_URL = "://"
+
+_weak = partial(Rule, weak=True)
+
 STRONG_RULES = (
     Rule(
         "assign",
         SECRET,
-        rf"(?i)(?:password|passwd|secret|token|api_?key){_ASSIGNED}{_VALUE}+",
+        f"(?i)(?:{_SECRET_NAMES}){_ASSIGNED}{_VALUE}+",
+        _ASSIGNMENT,
         check=rf"""^[^:=]+[:=]\x20*["']?{_VALUE}{{6}}""",
     ),
-    Rule("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}"),
-    Rule("hex", SECRET, "[0-9a-f]{24,}"),
+    Rule("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", _LONG_RUN),
+    Rule("hex", SECRET, "[0-9a-f]{24,}", _LONG_RUN),
 )
 WEAK_RULES = (
-    Rule("account", IDENTIFIER, rf"(?i)(?:user(?:_?name)?|login|client_?id|key_?id){_ASSIGNED}[\w.@-]+", weak=True),
-    Rule("session_access", IDENTIFIER, "ASIA[A-Z0-9]{16,}", weak=True),
-    Rule("passphrase", SECRET, rf"""(?i)(?:pwd|pass(?:word|wd|phrase)?){_ASSIGNED}[^\s"';,\[]{{3,}}""", weak=True),
-    Rule("encoded_key", SECRET, "[A-Za-z0-9+/]{40,}={0,2}", weak=True, check="^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"),
-    Rule("url_login", SECRET, f"{_URL_LOGIN}(?=@)", weak=True),
-    Rule("url_host", ENDPOINT, rf"(?:@(?<={_URL_LOGIN}@)|://(?![^\s/]{{0,385}}@)){_HOST}", weak=True),
-    Rule("host", ENDPOINT, rf"(?i)(?:host(?:name)?|server|endpoint){_ASSIGNED}(?>{_HOST})(?!://)", weak=True),
+    _weak("account", IDENTIFIER, rf"(?i)(?:{_ACCOUNT_NAMES}){_ASSIGNED}[\w.@-]+", _ASSIGNMENT),
+    _weak("session_access", IDENTIFIER, "ASIA[A-Z0-9]{16,}", _LONG_RUN),
+    _weak("passphrase", SECRET, rf"""(?i)(?:{_PASSPHRASE_NAMES}){_ASSIGNED}[^\s"';,\[]{{3,}}""", _ASSIGNMENT),
+    _weak("encoded_key", SECRET, "[A-Za-z0-9+/]{40,}={0,2}", _LONG_RUN, check="^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"),
+    _weak("url_login", SECRET, f"{_URL_LOGIN}(?=@)", _URL),
+    _weak("url_host", ENDPOINT, rf"(?:@(?<={_URL_LOGIN}@)|://(?![^\s/]{{0,385}}@)){_HOST}", _URL),
+    _weak("host", ENDPOINT, rf"(?i)(?:{_HOST_NAMES}){_ASSIGNED}(?>{_HOST})(?!://)", _ASSIGNMENT),
 )
 RULES = STRONG_RULES + WEAK_RULES
 
@@ -147,10 +164,13 @@ def _reported_parts(docs: DataFrame, rules: Sequence[Rule], reach: int, id: str,
 def _parts(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """A row for each match with its position and scope. Only numbers are shuffled, never the matched text."""
     text, listed = text_of("text"), [*rules, _SCOPE_BREAK]
-    own = F.flatten(F.array(*(_matches(text, rule, number) for number, rule in enumerate(rules))))
+    hints = {rule.hint: f"hint{number}" for number, rule in enumerate(rules)}
+    hinted = texts.withColumns({name: text.rlike(hint) for hint, name in hints.items()})
+    tried = (F.when(F.col(hints[rule.hint]), _matches(text, rule, number)) for number, rule in enumerate(rules))
+    own = F.flatten(F.array_compact(F.array(*tried)))
     # Scopes matter only in the few texts that hold any part.
     every = let(own, lambda found: F.when(F.size(found) > 0, F.concat(found, _matches(text, _SCOPE_BREAK, len(rules)))))
-    described = texts.select("text", _document("id", "text").alias("document"), F.octet_length(text).alias("length"))
+    described = hinted.select("*", _document("id", "text").alias("document"), F.octet_length(text).alias("length"))
     matches = described.select("document", F.col("length").cast("long"), F.inline(every)).distinct()
 
     def of_rule(values: list) -> Column:

@@ -3,9 +3,10 @@
 import hashlib
 import random
 import re
+from dataclasses import replace
 
 from sparksift.llm import jobs
-from sparksift.llm.credentials import redact_credentials, scan_credentials
+from sparksift.llm.credentials import RULES, redact_credentials, scan_credentials
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose
 from tests.support import read_rows, rows_of, table
 
@@ -60,6 +61,17 @@ def test_weak_parts_need_a_complementary_part_in_reach_and_scope():
     assert dict(zip(cases, ([span["kind"] for span in spans] for spans in found))) == cases
 
 
+def test_hints_hide_no_match():
+    chance = random.Random(1)
+    parts = ["User_Name", "LOGIN", "keyid", "pwd", "Passphrase", "host", "endpoint", ":", "=", "='", "://", "a:b@"]
+    parts += [*FRAGMENTS, "\r", ACCESS.replace("K", "S"), ENCODED]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(2, 12))) for _ in range(4000)]
+    texts += [f"{'😀 a' * shift}{'x' * (shift % 3)}.{ACCESS}{end}" for shift in range(25) for end in ("", ".", "\n")]
+    found = column(scan_credentials(documents(texts)), "spans")
+    assert found == column(scan_credentials(documents(texts), [replace(rule, hint="") for rule in RULES]), "spans")
+    assert {span["kind"] for spans in found for span in spans} == {rule.kind for rule in RULES}
+
+
 def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest():
     long = prose(0, 30)
     cases = {
