@@ -8,14 +8,22 @@ from __future__ import annotations
 
 import codecs
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise, repeat
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby, pairwise, repeat
+from operator import itemgetter
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparksift.llm.rows import Memo, each, text_of, with_computed
+from sparksift.llm.rows import each, text_of, with_computed
 from sparksift.llm.tokens.vocabulary import Vocabulary
+from sparksift.llm.tokens.words import Run
+
+_WORDS_AT_ONCE = 100_000
+# An encoder forgets the words that it knows once their lengths add up to this.
+_REMEMBERED_CHARS = 3_000_000
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "token_ids") -> DataFrame:
@@ -27,7 +35,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: st
 
     def start():
         encoder = Encoder(vocabulary, lookahead)
-        return each(lambda value: (list(chain.from_iterable(encoder.stream(value))),))
+        return lambda values: ((np.concatenate(list(portions)),) for portions in encoder.streams(values))
 
     return with_computed(docs, text_of(text), f"`{into}` array<int>", start)
 
@@ -45,7 +53,7 @@ def decode(
         decoder = Decoder(vocabulary, readable)
         return each(lambda value: (decoder.feed(value or ()) + decoder.finish(),))
 
-    return with_computed(rows, F.col(ids), f"`{into}` string", start)
+    return with_computed(rows, F.array_compact(ids), f"`{into}` string", start)
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -55,14 +63,11 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> D
     def start():
         encoder, decoder = Encoder(vocabulary, lookahead), Decoder(vocabulary)
 
-        def there_and_back(value: str) -> tuple[list[int], str]:
-            ids, pieces = [], []
-            for portion in encoder.stream(value):
-                ids += portion
-                pieces.append(decoder.feed(portion))
-            return ids, "".join(pieces) + decoder.finish()
+        def with_text(portions: Iterable[np.ndarray]) -> tuple[np.ndarray, str]:
+            ids, pieces = zip(*((portion, decoder.feed(portion)) for portion in portions))
+            return np.concatenate(ids), "".join(pieces) + decoder.finish()
 
-        return each(there_and_back)
+        return lambda values: map(with_text, encoder.streams(values))
 
     return with_computed(docs, text_of(text), "token_ids array<int>, decoded string", start)
 
@@ -97,6 +102,7 @@ class Transducer:
     def __init__(self, vocabulary: Vocabulary, lookahead: int):
         self._vocabulary, self._lookahead, self._lengths = vocabulary, lookahead, token_lengths(vocabulary)
         self._window = lookahead + max(lookahead, *self._lengths.values())
+        self._lanes = _Lanes(vocabulary)
         self.pending = b""
 
     def feed(self, data: bytes) -> list[int]:
@@ -118,6 +124,14 @@ class Transducer:
         rest, self.pending = self.pending, b""
         return stable + self._merged(rest, ends=True)
 
+    def finish_each(self, words: Sequence[bytes]) -> list[bytes]:
+        """What `finish` gives for each of many whole words, packed as 32-bit ids.
+
+        Words that never fill the window emit nothing before their end, so they can advance side by side.
+        """
+        packed = self._lanes.merged([word if len(word) < self._window else b"" for word in words])
+        return [ids or np.array(self.finish(word), np.int32).tobytes() for word, ids in zip(words, packed)]
+
     def _merged(self, window: bytes, ends: bool) -> list[int]:
         merges, rank_of = self._vocabulary.merges, self._vocabulary.ranks.get
         never = len(merges)
@@ -134,24 +148,103 @@ class Transducer:
         return tokens
 
 
+class _Lanes:
+    """Merges the last windows of many words at once, as the rows of a matrix.
+
+    Each step applies the lowest merge of every row, which makes all rows one token shorter. Rows without a merge
+    leave, and the windows that have as many bytes as the others now have tokens join.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        left, right, self._joined = np.array(vocabulary.merges, np.int32).reshape(-1, 3).T
+        self._pairs = pd.Index(left.astype(np.int64) << 32 | right)
+        self._inner, self._final = np.array([vocabulary.inner_ids, vocabulary.final_ids], np.int32)
+
+    def merged(self, windows: Sequence[bytes]) -> list[bytes]:
+        data, sizes = np.frombuffer(b"".join(windows), np.uint8), np.fromiter(map(len, windows), np.int64)
+        starts, widest, packed = sizes.cumsum() - sizes, sizes.max(initial=1), np.full(len(windows), b"", object)
+        numbers, (tokens, ranks) = np.empty(0, np.int64), self._entering(np.empty((0, widest), np.uint8))
+        for width in range(widest, 0, -1):
+            joining = np.flatnonzero(sizes == width)
+            entering = joining, *self._entering(data[starts[joining, None] + np.arange(width)])
+            numbers, tokens, ranks = map(np.concatenate, zip((numbers, tokens, ranks), entering))
+            at = ranks.argmin(axis=1)
+            goes_on = ranks[np.arange(len(at)), at] < len(self._pairs)
+            packed[numbers[~goes_on]] = tokens[~goes_on].view(f"V{4 * width}").ravel().astype(object)
+            numbers, (tokens, ranks) = numbers[goes_on], self._step(tokens[goes_on], ranks[goes_on], at[goes_on])
+        return packed.tolist()
+
+    def _entering(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of rows of bytes, and the rank of merging each with the next. The last has no merge."""
+        tokens, ranks = self._inner[windows], np.full(windows.shape, len(self._pairs), np.int32)
+        tokens[:, -1] = self._final[windows[:, -1]]
+        ranks[:, :-1] = self._ranks(tokens[:, :-1], tokens[:, 1:])
+        return tokens, ranks
+
+    def _step(self, tokens: np.ndarray, ranks: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows, shape = np.arange(len(at)), (len(at), tokens.shape[1] - 1)
+        tokens[rows, at + 1] = self._joined[ranks[rows, at]]
+        stays = np.arange(tokens.shape[1]) != at[:, None]
+        tokens, ranks = tokens[stays].reshape(shape), ranks[stays].reshape(shape)
+        for place in (at - 1, at):
+            row = np.flatnonzero((place >= 0) & (place < shape[1] - 1))
+            left = place[row]
+            ranks[row, left] = self._ranks(tokens[row, left], tokens[row, left + 1])
+        return tokens, ranks
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        found = self._pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel()) if left.size else left
+        return np.where(found < 0, len(self._pairs), found).reshape(left.shape)
+
+
 class Encoder:
     """Streams texts through the splitter and the transducer, and remembers the ids of recent words."""
 
     def __init__(self, vocabulary: Vocabulary, lookahead: int):
         self._splitter = vocabulary.splitter
-        self._transducer = transducer = Transducer(vocabulary, lookahead)
-        self._ids = Memo(lambda word: tuple(transducer.finish(word.encode())))
-
-    def stream(self, text: str) -> Iterator[list[int]]:
-        """The text's ids, in portions."""
-        for words, head, special in self._splitter.runs(text):
-            if words and self._transducer.pending:
-                yield self._transducer.finish(words.pop(0).encode())
-            yield list(chain.from_iterable(map(self._ids.__getitem__, words)))
-            if head:
-                yield self._transducer.feed(head.encode())
-            if special is not None:
-                yield [special]
+        # A word that the splitter has cut may still be pending when the next whole words are learned.
+        self._whole_words, self._cut_words = Transducer(vocabulary, lookahead), Transducer(vocabulary, lookahead)
+        self._ids, self._remembered_chars = {}, 0
+
+    def stream(self, text: str) -> Iterator[np.ndarray]:
+        """The text's ids, in one or more portions."""
+        return next(self.streams([text]))
+
+    def streams(self, texts: Iterable[str]) -> Iterator[Iterator[np.ndarray]]:
+        """The `stream` of each text. Each must be read before the next is asked for."""
+        for _, runs in groupby(self._learned_runs(texts), itemgetter(0)):
+            yield chain.from_iterable(self._portions(run) for _, run in runs)
+
+    def _learned_runs(self, texts: Iterable[str]) -> Iterator[tuple[int, Run]]:
+        """Each text's number with its runs, which are held back until there are enough words to learn at once."""
+        held, words = [], []
+        for number, text in enumerate(texts):
+            for run in self._splitter.runs(text) if text else [Run([])]:
+                held.append((number, run))
+                words += run.words
+                if len(words) + len(held) >= _WORDS_AT_ONCE or run.head:
+                    self._learn(words)
+                    yield from held
+                    held, words = [], []
+        self._learn(words)
+        yield from held
+
+    def _learn(self, words: list[str]) -> None:
+        if self._remembered_chars >= _REMEMBERED_CHARS:
+            self._ids, self._remembered_chars = {}, 0
+        new = list(set(words).difference(self._ids))
+        self._ids.update(zip(new, self._whole_words.finish_each(list(map(str.encode, new)))))
+        self._remembered_chars += sum(map(len, new))
+
+    def _portions(self, run: Run) -> Iterator[np.ndarray]:
+        words, head, special = run
+        if words and self._cut_words.pending:
+            yield np.array(self._cut_words.finish(words.pop(0).encode()), np.int32)
+        yield np.frombuffer(b"".join(map(self._ids.__getitem__, words)), np.int32)
+        if head:
+            yield np.array(self._cut_words.feed(head.encode()), np.int32)
+        if special is not None:
+            yield np.array([special], np.int32)
 
 
 class Decoder:
@@ -165,12 +258,13 @@ class Decoder:
         as_text = readable or vocabulary.has_decoder
         self._separator = b"" if as_text else b" "
         pieces = vocabulary.contents if as_text else [spelling.encode() for spelling in vocabulary.spellings]
-        self._bytes = {number: self._separator + piece for number, piece in enumerate(pieces) if piece}
+        # The empty entries at both ends stand for all unknown ids.
+        self._bytes = np.array([b"", *(piece and self._separator + piece for piece in pieces), b""], object)
         self._unfinished, self._begun = b"", False
 
-    def feed(self, ids: Iterable[int]) -> str:
+    def feed(self, ids: Sequence[int] | np.ndarray) -> str:
         """The characters that these ids complete."""
-        data = b"".join(map(self._bytes.get, ids, repeat(b"")))
+        data = b"".join(self._bytes.take(np.asarray(ids, np.int64) + 1, mode="clip").tolist())
         if data and not self._begun:
             data, self._begun = data.removeprefix(self._separator), True
         data = self._unfinished + data

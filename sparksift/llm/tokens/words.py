@@ -42,7 +42,7 @@ class Splitter:
         self.slice_chars = slice_chars
         self._specials, self._compose, self._lower = dict(specials), compose, lower
         self._special = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)")
-        self._word = regex.compile(pattern)
+        self._word = _for_basic_plane(pattern)
         # Libraries ship different versions of Unicode. Where a slice holds a recent character, the tables of the
         # slower library that defines the file format decide.
         self._recent = _recent_characters()
@@ -96,6 +96,17 @@ def _hold_back(piece: str, words: list[str]) -> tuple[Run, str]:
     return Run(words, piece[limit:resume]), piece[resume:]
 
 
+def _for_basic_plane(pattern: str) -> re.Pattern:
+    """A split pattern with its Unicode classes spelled out as ranges, which the quicker standard module can run."""
+    plane, named = "".join(map(chr, range(0x10000))), re.compile(r"\\p\{\w\}|\\[sS]")
+
+    def ranges(name: re.Match) -> str:
+        return "".join(rf"\u{run.start():04x}-\u{run.end() - 1:04x}" for run in regex.finditer(f"{name[0]}+", plane))
+
+    bracketed = re.sub(rf"(\[.*?\])|{named.pattern}", lambda part: part[1] or f"[{part[0]}]", pattern)
+    return re.compile(named.sub(ranges, bracketed))
+
+
 def _recent_characters() -> re.Pattern:
     """Matches any character but those that Unicode 3.2 had in the basic plane."""
     known = groupby(range(0x10000), lambda code: unicodedata.ucd_3_2_0.category(chr(code)) not in ("Cn", "Cs"))

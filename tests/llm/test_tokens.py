@@ -3,17 +3,20 @@
 import hashlib
 import json
 import random
+import unicodedata
 from dataclasses import replace
 from itertools import chain
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sparksift.llm import jobs
+from sparksift.llm.tokens import codec
 from sparksift.llm.tokens.codec import Decoder, Encoder, Transducer, decode, encode, round_trip, sufficient_lookahead
 from sparksift.llm.tokens.counting import TokenCounter, count_merges, count_tokens
 from sparksift.llm.tokens.vocabulary import load_vocabulary
@@ -67,6 +70,30 @@ def test_the_transducer_emits_as_it_reads_and_holds_little(tokenizer):
     assert emitted + transducer.finish() == tokenizer.ids(word)
 
 
+def test_words_that_advance_side_by_side_end_as_they_would_alone(tokenizer):
+    chance, transducer = random.Random(0), Transducer(tokenizer.vocabulary, tokenizer.lookahead)
+    parts = [b"in", b"the", b"e", b"ss", b"aaaa", b"!", b"\0", "語".encode()]
+    words = [b"".join(chance.choices(parts, k=size)) for size in [*range(200), *[1, 2, 3, 4] * 200]]
+    found = [np.frombuffer(ids, np.int32).tolist() for ids in transducer.finish_each(words)]
+    assert found == [transducer.finish(word) for word in words]
+    assert transducer.finish_each([]) == []
+
+
+def test_texts_stay_apart_while_words_are_learned_and_forgotten(tokenizer, monkeypatch):
+    monkeypatch.setattr(codec, "_WORDS_AT_ONCE", 50)
+    monkeypatch.setattr(codec, "_REMEMBERED_CHARS", 300)
+    texts = ["", " ", *(prose(seed, seed * 7) for seed in range(1, 20)), "<|endoftext|>", "", ""]
+    streams = Encoder(tokenizer.vocabulary, tokenizer.lookahead).streams(texts)
+    assert [list(chain.from_iterable(portions)) for portions in streams] == list(map(tokenizer.ids, texts))
+
+
+def test_every_long_known_character_is_split_as_in_the_library(tokenizer):
+    known = (c for c in map(chr, range(0x10000)) if unicodedata.ucd_3_2_0.category(c) not in ("Cn", "Cs"))
+    text = "".join(f"a{character}! " for character in known)
+    portions = Encoder(tokenizer.vocabulary, tokenizer.lookahead).stream(text)
+    assert np.concatenate(list(portions)).tolist() == tokenizer.ids(text)
+
+
 def test_lookahead_covers_a_chain_in_which_the_last_byte_decides_the_first_token(tokenizer):
     merges = [(byte, byte + 1, 256 + rank) for rank, byte in enumerate(range(8, -1, -1))]
     chained = replace(
