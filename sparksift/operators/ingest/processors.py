@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +11,7 @@ from pyspark.sql.types import StructType
 from sparksift.functions import json_values as js
 from sparksift.functions import parsing
 from sparksift.functions.columns import ColumnLike, as_column, let, record
+from sparksift.functions.dotted_keys import nest_dotted_keys
 from sparksift.functions.html import strip_html
 from sparksift.functions.normalizers import Normalizer, normalize
 from sparksift.functions.times import Interval, local_date, parse_time
@@ -170,27 +169,8 @@ def remove_keys(field: str, *keys: str) -> Step:
 
 
 def expand_dots(field: str) -> Step:
-    """Nest the dotted keys of a VARIANT object. Only the documents that have any go through Python."""
-    dotted = let(F.to_json(field), lambda text: F.when(text.rlike(r'\.[^".]*+":'), text))
-
-    @F.pandas_udf("string")
-    def nest(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: json.dumps(json.loads(text, object_hook=_nested)), na_action="ignore")
-
-    return Step(f"expand_dots:{field}", {field: F.coalesce(F.try_parse_json(VALUE), field)}, nest(dotted))
-
-
-def _nested(members: dict) -> dict:
-    """A value that meets another joins it in an array. A key whose way is blocked by a plain value stays."""
-    for key in [key for key in members if "." in key]:
-        *parents, last = key.split(".")
-        holder = members
-        for name in parents:
-            holder = holder.setdefault(name, {}) if isinstance(holder, dict) else None
-        if isinstance(holder, dict):
-            value = members.pop(key)
-            holder[last] = [holder[last], value] if last in holder else value
-    return members
+    """Nest the dotted keys of a VARIANT object, as `nest_dotted_keys` describes."""
+    return Step(f"expand_dots:{field}", {field: F.col(VALUE)}, nest_dotted_keys(field))
 
 
 def dated_name(prefix: ColumnLike, ts: ColumnLike, interval: Interval) -> Column:
