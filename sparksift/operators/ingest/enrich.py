@@ -6,14 +6,13 @@ No enrichment adds or loses a row. The costly kinds are worked out once per dist
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksift.functions import geo, ip, shapes
-from sparksift.functions.columns import record
+from sparksift.functions.columns import counting, record
 from sparksift.operators.search.expansion import starting_with
 from sparksift.plans.joins import lookup_join
 from sparksift.plans.projection import with_once
@@ -23,6 +22,9 @@ from sparksift.sources.store import Store
 
 MAX_MATCHES = 128
 RULES_PER_PAGE = 200
+HEADERS_PER_BLOCK = 500
+# Alternatives that never match. The line feed ends a comment with which the pattern may end.
+_SPARE_GROUP = "|(?!)\n|(?!)()"
 _CLIENT = "struct<rule_id:long,family:string,major:string>"
 # The finest grid for zones has cells of 360 / 2^24 degrees, a few metres.
 _FINEST_LEVEL = 24
@@ -82,39 +84,50 @@ def enrich_ip(rows: DataFrame, id_column: str, field: str, networks: DataFrame)
 def enrich_user_agent(rows: DataFrame, id_column: str, field: str, rules: DataFrame) -> DataFrame:
     """Add `rule_id`, `family` and `major` by the first rule whose pattern is found in the header.
 
-    `rules` has `rule_id`, `pattern` and `family`; a pattern's first group is the major version. Rules become
-    part of the plan, so that each is compiled once. A long list is applied page by page.
+    `rules` has `rule_id`, `pattern` and `family`; a pattern's first group is the major version, and an invalid
+    pattern matches nothing. Blocks of distinct headers meet pages of rules, so a pattern is compiled once per block,
+    and neither side has to fit on one machine.
     """
-    header = F.col(field)
-
-    def outcomes(page: Sequence[Row]) -> Iterator[Column]:
-        for rule in page:
-            groups = _group_count(rows.sparkSession, rule.pattern)
-            if groups is not None:
-                major = F.nullif(F.regexp_extract(header, rule.pattern, 1), F.lit("")) if groups else F.lit(None)
-                yield F.when(header.rlike(rule.pattern), _client(rule.rule_id, rule.family, major))
-
-    clients, remaining = rows.select(field).dropna().distinct().withColumn("_client", F.lit(None)), rules
-    while True:
-        page = remaining.orderBy("rule_id").take(RULES_PER_PAGE)
-        clients = clients.withColumn("_client", F.coalesce("_client", *outcomes(page)).cast(_CLIENT))
-        if len(page) < RULES_PER_PAGE:
-            break
-        clients, remaining = checkpointed(clients), rules.where(F.col("rule_id") > page[-1].rule_id)
-    named = clients.withColumn("_client", F.coalesce("_client", _client(None, "Other", F.lit(None))))
-    return lookup_join(rows, named, [field], "left", spread_by=id_column).select(*rows.columns, "_client.*")
-
-
-def _client(rule_id: int | None, family: str | None, major: Column) -> Column:
-    return F.struct(F.lit(rule_id), F.lit(family), major).cast(_CLIENT)
-
-
-def _group_count(spark: SparkSession, pattern: str) -> int | None:
-    """The number of groups as the engine that will run the pattern sees it; None if it is invalid."""
-    try:
-        return getattr(spark._jvm, "java.util.regex.Pattern").compile(pattern).matcher("").groupCount()
-    except PySparkException:
-        return None
+    counts, usable = materialize(rows.groupBy(field).count()), checkpointed(_usable_rules(rules))
+    block_count, page_count = counts.count() // HEADERS_PER_BLOCK + 1, usable.count() // RULES_PER_PAGE + 1
+    blocks = (
+        counts.groupBy(F.pmod(F.xxhash64(field), F.lit(block_count)).alias("_block"))
+        .agg(F.collect_list(field).alias("headers"))
+        .withColumn("_page", F.explode(counting(0, page_count - 1)))
+    )
+    pages = usable.groupBy(F.pmod(F.hash("rule_id"), F.lit(page_count)).alias("_page")).agg(
+        F.sort_array(F.collect_list(F.struct(*usable.columns))).alias("rules")
+    )
+    met = lookup_join(blocks, pages, ["_page"], spread_by="_block")
+    found = met.select(F.inline(_first_matches(F.col("headers"), F.col("rules")))).where("client IS NOT NULL")
+    clients = found.groupBy(F.col("header").alias(field)).agg(F.min("client").alias("_client"))
+    other = F.when(F.isnotnull(field), F.struct(F.lit(None), F.lit("Other"), F.lit(None)).cast(_CLIENT))
+    joined = lookup_join(rows, clients, [field], "left", spread_by=id_column, counts=counts)
+    return joined.withColumn("_client", F.coalesce("_client", other)).select(*rows.columns, "_client.*")
+
+
+def _usable_rules(rules: DataFrame) -> DataFrame:
+    """The rules whose pattern compiles, each with a `grouped` form that matches alike but surely has a group."""
+
+    def if_valid(pattern: Column) -> Column:
+        return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+
+    valid = rules.select("rule_id", if_valid(F.col("pattern")).alias("pattern"), "family").dropna(subset="pattern")
+    unquoted = F.coalesce(if_valid(F.concat("pattern", F.lit(r"\E"))), "pattern")
+    return valid.withColumn("grouped", F.concat(unquoted, F.lit(_SPARE_GROUP)))
+
+
+def _first_matches(headers: Column, rules: Column) -> Column:
+    """Each `header` with the `client` that the first matching rule gives it. Rules take turns over all headers."""
+
+    def tried(entry: Column, rule: Column) -> Column:
+        major = F.call_function("regexp_extract", entry.header, rule.grouped, F.lit(1))
+        client = F.struct(rule.rule_id, rule.family, F.when(major != "", major)).cast(_CLIENT)
+        matched = F.when(F.regexp_instr(entry.header, rule.pattern) > 0, client)
+        return record(header=entry.header, client=F.coalesce(entry.client, matched))
+
+    unmatched = F.transform(headers, lambda header: record(header=header, client=F.lit(None).cast(_CLIENT)))
+    return F.aggregate(rules, unmatched, lambda entries, rule: F.transform(entries, lambda entry: tried(entry, rule)))
 
 
 def zones_of_places(places: DataFrame, field: str, zones: DataFrame, details: Sequence[str]) -> DataFrame:

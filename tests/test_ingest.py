@@ -166,6 +166,25 @@ def test_the_first_valid_agent_rule_wins(monkeypatch, rules_per_page):
     ]
 
 
+def test_many_agent_rules_meet_many_headers_without_a_broadcast(monkeypatch, like_large_tables):
+    monkeypatch.setattr(enrich, "HEADERS_PER_BLOCK", 40)
+    rules = table(
+        "rule_id long, pattern string, family string", [(n, rf"app{n}/(\d+)", f"App {n}") for n in range(1000)]
+    )
+    headers = lines_of(*(f"app{n + 500}/7 app{n}/{n % 9}" for n in range(300)))
+    enriched = enrich.enrich_user_agent(headers, "id", "message", rules)
+    assert [row[2:] for row in rows_of(enriched)] == [(n, f"App {n}", str(n % 9)) for n in range(300)]
+    assert set(values_of(enrich.enrich_user_agent(headers, "id", "message", rules.limit(0)), "family")) == {"Other"}
+
+
+def test_agent_patterns_may_end_inside_a_quote_or_a_comment():
+    patterns = [None, "open\\", r"(\d)\Q+x", r"\Q(y", "(?x) z z # two of them", "^$"]
+    rules = table("rule_id long, pattern string, family string", [(n, p, "F") for n, p in enumerate(patterns)])
+    enriched = enrich.enrich_user_agent(lines_of("4+x", "(y", "zz", "", "open\\E"), "id", "message", rules)
+    found = [row[1:] for row in rows_of(enriched, "id", "rule_id", "major")]
+    assert found == [(2, "4"), (3, None), (4, None), (5, None), (None, None)]
+
+
 def test_zones_with_holes_at_the_date_line_and_around_a_pole(like_large_tables):
     def place(lat, lon):
         return {"lat": lat, "lon": lon}
