@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from sparksift.sources.store import Store
 
 # No analyzer yields an empty term, so it can stand for the document as a whole.
 WHOLE_DOCUMENT = ""
+_FREQUENCY_SAMPLE = 0.02
 
 
 @dataclass(frozen=True)
@@ -172,16 +173,24 @@ def save_multi_search(
     return Store(documents.rows.sparkSession, destination).save("hits", multi_search(documents, queries, size, only))
 
 
-def anchored(queries: DataFrame, query_id: str) -> DataFrame:
-    """Add the `word` among each query's `words` that is likely its rarest, and its place as `anchor`.
+def sampled_frequencies(documents: Texts) -> DataFrame:
+    """Each `term` with its `frequency` in a small share of the documents: enough to tell which are common."""
+    sample = replace(documents, rows=documents.rows.sample(_FREQUENCY_SAMPLE, seed=0))
+    return sample.tokens().groupBy("term").agg(F.count("*").alias("frequency"))
 
-    A query that needs all its words can be joined by that one alone. It is the word that fewest queries have,
-    and then the longest, so no pass over the corpus is needed.
+
+def anchored(queries: DataFrame, query_id: str, frequencies: DataFrame) -> DataFrame:
+    """Add the `word` among each query's `words` that is rarest in the corpus, and its place as `anchor`.
+
+    A query that needs all its words can be joined by that one alone, so the choice changes only the work.
+    `frequencies` lists each `term` once with its `frequency`; other words count as rarest, and the longest wins a tie.
     """
-    words = queries.select(query_id, F.posexplode("words").alias("anchor", "word")).where("word IS NOT NULL")
-    choice = F.min(record(uses="count", brevity=-F.length("word"), word="word", anchor="anchor")).alias("_choice")
-    anchors = words.join(words.groupBy("word").count(), "word").groupBy(query_id).agg(choice)
-    return queries.join(anchors, query_id).select(query_id, "words", "_choice.word", "_choice.anchor")
+    words = queries.select(query_id, "words", F.posexplode("words").alias("anchor", "term")).dropna(subset="term")
+    choice = record(
+        frequency=F.zeroifnull("frequency"), brevity=-F.length("term"), word="term", anchor="anchor", words="words"
+    )
+    chosen = words.join(frequencies.hint("merge"), "term", "left").groupBy(query_id).agg(F.min(choice).alias("_choice"))
+    return chosen.select(query_id, "_choice.words", "_choice.word", "_choice.anchor")
 
 
 def match_every_word(
@@ -191,9 +200,10 @@ def match_every_word(
 
     `meanings` says that a `term` meets a `word` at a `cost`. A pair's cost sums the cheapest way to meet each.
     """
-    met = lookup_join(
-        documents.distinct_terms(*keep), meanings.select("word", "term", "cost"), ["term"], spread_by=documents.id
-    )
+    meanings = checkpointed(meanings.select("word", "term", "cost"))
+    met = lookup_join(documents.distinct_terms(*keep), meanings, ["term"], spread_by=documents.id)
+    meant = meanings.join(sampled_frequencies(documents).hint("merge"), "term").groupBy("word").sum("frequency")
+    anchors = anchored(queries, query_id, meant.toDF("term", "frequency"))
     costs = (
         before_fan_out(met, documents.id)
         .groupBy(documents.id, *keep, "word")
@@ -204,5 +214,5 @@ def match_every_word(
     # A word that is not met has no cost, which makes the sum null.
     cost = F.aggregate("words", F.lit(0), lambda so_far, word: so_far + F.try_element_at("_costs", word))
     probes = costs.withColumn("word", F.explode(F.map_keys("_costs")))
-    pairs = lookup_join(probes, anchored(queries, query_id), ["word"], spread_by=documents.id, where=cost.isNotNull())
+    pairs = lookup_join(probes, anchors, ["word"], spread_by=documents.id, where=cost.isNotNull())
     return pairs.select(query_id, documents.id, *keep, cost.alias("cost"))

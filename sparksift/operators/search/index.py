@@ -138,7 +138,8 @@ class SearchIndex:
         tokens = F.collect_list(F.transform("positions", lambda pos: record(pos=pos, value="term")))
         by_document = self.postings(terms).where(F.col("field") == field).groupBy(id_column)
         texts = by_document.agg(scattered(F.sort_array(F.flatten(tokens))).alias("_sparse"))
-        return phrase_search(Texts(texts, id_column, "_sparse", as_column), queries, slop)
+        frequencies = self.term_statistics(terms).where(F.col("field") == field).selectExpr("term", "ttf AS frequency")
+        return phrase_search(Texts(texts, id_column, "_sparse", as_column), queries, slop, frequencies)
 
     def _asked(self, queries: Texts) -> tuple[Texts, DataFrame]:
         self._store.require_settings(analyzer=self._analyzer_identity())

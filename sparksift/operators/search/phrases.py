@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from sparksift.functions.analysis import term_positions
 from sparksift.functions.columns import counting, record
 from sparksift.functions.spans import all_near, phrase_fits, widths
-from sparksift.operators.search.batch import anchored
+from sparksift.operators.search.batch import anchored, sampled_frequencies
 from sparksift.operators.text.texts import Texts
 from sparksift.plans.joins import lookup_join
 from sparksift.plans.partitions import before_fan_out
 from sparksift.plans.projection import with_once
 
 
-def phrase_search(documents: Texts, queries: Texts, slop: int = 0) -> DataFrame:
+def phrase_search(documents: Texts, queries: Texts, slop: int = 0, frequencies: DataFrame | None = None) -> DataFrame:
     """The pairs in which the document holds the query, of two or more words, as a phrase within `slop`.
 
     `min_slop` is that of the closest occurrence, and `exact_count` counts the exact ones. Each phrase is
-    joined by just one of its words; the few tokens around each occurrence of that word then decide.
+    joined by just its rarest word; the few tokens around each occurrence of that word then decide. Without
+    `frequencies` for `anchored`, they are estimated from the documents.
     """
     phrases = queries.analyzed(gaps=True).where("size(array_compact(terms)) > 1").withColumnRenamed("terms", "words")
     reach = (phrases.agg(F.max(F.array_size("words"))).first()[0] or 1) - 1 + slop
@@ -36,7 +37,8 @@ def phrase_search(documents: Texts, queries: Texts, slop: int = 0) -> DataFrame:
         )
     )
     all_nearby = F.forall("words", lambda word: word.isNull() | F.array_contains("_around", word))
-    candidates = lookup_join(tokens, anchored(phrases, queries.id), ["word"], spread_by=documents.id, where=all_nearby)
+    anchors = anchored(phrases, queries.id, sampled_frequencies(documents) if frequencies is None else frequencies)
+    candidates = lookup_join(tokens, anchors, ["word"], spread_by=documents.id, where=all_nearby)
 
     def least_so_far(found: Column, allowed: Column) -> Column:
         aligned = F.col("_at") - F.col("anchor")
@@ -78,7 +80,9 @@ def proximity_search(
 
     has_all = F.forall("words", lambda word: F.map_contains_key("_held", word))
     probes = held.withColumn("word", F.explode(F.map_keys("_held")))
-    pairs = lookup_join(probes, anchored(asked, queries.id), ["word"], spread_by=documents.id, where=has_all)
+    forms = sampled_frequencies(documents).withColumn("term", F.explode(F.array("term", stemmed(F.col("term")))))
+    anchors = anchored(asked, queries.id, forms.groupBy("term").agg(F.sum("frequency").alias("frequency")))
+    pairs = lookup_join(probes, anchors, ["word"], spread_by=documents.id, where=has_all)
     clauses = F.transform("words", lambda word: F.col("_held")[word])
     return (
         with_once(pairs, {"_near": all_near(clauses, slop)})

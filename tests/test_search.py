@@ -10,7 +10,7 @@ from sparksift.functions import analysis, spans
 from sparksift.operators.search import accumulate, compound, full_text, nearest, relations
 from sparksift.operators.search import term_level as exact
 from sparksift.operators.search.access import Role, restricted_view
-from sparksift.operators.search.batch import cross_fields_search, multi_search
+from sparksift.operators.search.batch import anchored, cross_fields_search, multi_search, sampled_frequencies
 from sparksift.operators.search.expansion import phrase_prefix_search
 from sparksift.operators.search.highlight import highlight_fragments
 from sparksift.operators.search.index import SearchIndex
@@ -323,3 +323,10 @@ def test_sums_survive_chunk_borders(spark, monkeypatch, adjacent):
             matches.repartition(3, adjacent).sortWithinPartitions(adjacent), "query", "id", adjacent, 5
         )
         assert_same_rows(found, expected.select(*found.columns))
+
+
+def test_a_phrase_is_anchored_at_the_word_that_is_rarest_in_the_corpus():
+    texts = [(n, "delivery included" if n % 500 else "oak delivery") for n in range(2000)]
+    frequencies = sampled_frequencies(Texts(table("id long, text string", texts), "id", "text"))
+    phrases = table("query long, words array<string>", [(0, ["oak", "delivery"]), (1, ["included", None, "oak"])])
+    assert rows_of(anchored(phrases, "query", frequencies), "query", "word", "anchor") == [(0, "oak", 0), (1, "oak", 2)]
