@@ -10,11 +10,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
-from sparksift.llm.pages.markup import FURNITURE, TEXT, Page, tag_of
+from sparksift.llm.pages.markup import FURNITURE, HEADINGS, TEXT, Page, tag_of
 from sparksift.llm.pages.wrappers import Evidence, Pattern, align, wrapper_of
 
-_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
-_PROSE = _HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl"}
+_PROSE = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl"}
 # A slot with a greater share of its characters in links is a menu.
 _MAX_LINK_SHARE = 0.8
 
@@ -67,7 +66,7 @@ def _without_furniture(part: _Part, page_weight: float, in_article: bool = False
         if not child.label.startswith(FURNITURE) or _frames_the_article(child, page_weight):
             kept.append(_without_furniture(child, page_weight, in_article) if child.children else child)
         elif in_article and child.tag == "header":
-            kept += (inner for inner in child.walk() if inner.tag in _HEADINGS)
+            kept += (inner for inner in child.walk() if inner.tag in HEADINGS)
     return _Part(part.label, part.repeated, kept)
 
 
@@ -111,7 +110,7 @@ def _density(part: _Part) -> float:
 def _trimmed(part: _Part) -> list[_Part]:
     """A container of prose without the boxes before and after that prose."""
     prose = [child for child in part.children if child.tag in _PROSE]
-    if not sum(child.weight for child in prose if child.tag not in _HEADINGS):
+    if not sum(child.weight for child in prose if child.tag not in HEADINGS):
         return part.children
     numbers = [number for child in prose for inner in child.walk() for number in inner.blocks]
     span = range(min(numbers), max(numbers))
@@ -125,7 +124,7 @@ def _trimmed(part: _Part) -> list[_Part]:
 def _blocks(part: _Part, parent: str = "div") -> Iterator[int]:
     """The texts of a part, less menus and template text. Plain headings, cells and items may well be constant."""
     if seen := part.evidence:
-        is_menu = seen.link_chars > _MAX_LINK_SHARE * seen.chars and tag_of(parent) not in _HEADINGS | {"p"}
+        is_menu = seen.link_chars > _MAX_LINK_SHARE * seen.chars and tag_of(parent) not in HEADINGS | {"p"}
         is_fixture = seen.is_template and (tag_of(parent) == "div" or "." in parent)
         if not is_menu and not is_fixture:
             yield from part.blocks

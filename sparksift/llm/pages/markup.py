@@ -25,10 +25,12 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 # Tags that neither begin nor end a block of text.
 _INLINE = frozenset(
-    "a abbr area b base bdi bdo big body cite code col data del dfn em embed font head html i img input ins kbd link"
-    " mark meta nobr param picture q rp rt ruby s samp small source span strike strong sub sup time track tt u var"
-    " wbr".split()
+    "a abbr acronym area b base bdi bdo big body cite code col data del dfn em embed font head html i img input ins"
+    " kbd link mark math meta mfrac mi mn mo mrow msqrt msub msup mtext nobr output param picture q rp rt ruby s samp"
+    " small source span strike strong sub sup time track tt u var wbr".split()
 )
+# Where these are furniture, they are cut out of a block of text without ending it.
+_INSERTS = frozenset("button canvas ins select small span svg".split())
 # Besides an open paragraph, an opening tag ends these.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 _ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
@@ -36,12 +38,15 @@ _ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar navigation newsletter"
-    " notice pager pagination popup promo related replies share sharing sidebar signup social sponsor sponsored"
-    " subscribe toolbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog"
+    " footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup related replies share"
+    " sharing sidebar signup social subscribe toolbar widget".split()
 )
+# Names that tell an article's topic or what comes with it, not what the element is.
+_ABOUT_THE_ARTICLE = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with)-\S*")
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 
 class Page(NamedTuple):
@@ -77,8 +82,12 @@ class _Stream:
         self._open: list[tuple[str, bool]] = []
         self._open_tags, self._depth = Counter(), 0
         self._pieces, self._link_chars, self._in_link, self._after_break = [], 0, False, False
+        # The tag of the insert that is being cut out, and the elements that are open from there on.
+        self._insert, self._in_insert = None, Counter()
 
     def text(self, text: str) -> None:
+        if self._insert:
+            return
         text = unescape(text)
         self._pieces.append(text)
         self._after_break = self._after_break and text.isspace()
@@ -86,6 +95,10 @@ class _Stream:
             self._link_chars += len(text)
 
     def tag(self, tag: str, closing: bool, attributes: str) -> None:
+        if not self._insert and not closing and tag in _INSERTS and _label(tag, attributes).startswith(FURNITURE):
+            self._insert, self._in_insert = tag, Counter()
+        if self._insert and self._belongs_to_insert(tag, closing, attributes):
+            return
         if tag == "a":
             self._in_link = not closing and "href" in attributes.lower()
         if tag in _INLINE:
@@ -108,6 +121,18 @@ class _Stream:
             self._close()
         return Page(tuple(self._tokens), self._blocks, self._linked, self._headlines)
 
+    def _belongs_to_insert(self, tag: str, closing: bool, attributes: str) -> bool:
+        """Follow an insert to its end. If its closing tag is missing, it ends with the block around it."""
+        next_paragraph = tag == "p" and self._insert in _INLINE
+        if (closing or next_paragraph) and self._open_tags[tag] and not self._in_insert[tag]:
+            self._insert = None
+            return False
+        change = -1 if closing else 0 if attributes.endswith("/") else 1
+        self._in_insert[tag] = max(self._in_insert[tag] + change, 0)
+        if not self._in_insert[self._insert]:
+            self._insert = None
+        return True
+
     def _begin(self, tag: str, attributes: str) -> None:
         while self._open and (self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ())):
             self._close()
@@ -144,9 +169,14 @@ def _label(tag: str, attributes: str) -> str:
     if not attributes:
         return FURNITURE * (tag in _FURNITURE_TAGS) + tag
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    # A heading's id is mostly made from its own words.
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(name, "") for name in naming)
+    if tag in ("article", "main"):
+        names = _ABOUT_THE_ARTICLE.sub("", names)
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    furniture = hidden or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+    telling = _ADVERT_WORDS if tag in _INLINE else _FURNITURE_WORDS
+    furniture = hidden or tag in _FURNITURE_TAGS or not words.isdisjoint(telling)
     name = re.sub("[^A-Za-z_-]", "", next(iter(names.split()), ""))
     return FURNITURE * furniture + tag + (f".{name}" if name else "")

@@ -72,6 +72,18 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pieces):
         ("<form><div class='with-sidebar'><h1>Title</h1><p>The whole story</div></form>", "Title\n\nThe whole story"),
         ("<article><p>a<ul><li>b<li>c</ul><p hidden>no<table><tr><td>d<td>e</table><p>f", "\n\n".join("abcdef")),
         ("<p>cut off<a href='", "cut off"),
+        ("<p>Press <svg><title>icon</title><g><text>i</text></g></svg> to <button>Copy</button> go", "Press to go"),
+        ("<p>One<span hidden>no <span>no</span> no</span> two <ins class='ad-slot'>Buy</ins>three", "One two three"),
+        ("<article><p>a<span hidden>never closed<p>b<button><p>no</p></button></article>", "a\n\nb"),
+        ("<pre>x = 1 <span class='comment'># one</span></pre>", "x = 1 # one"),
+        ("<p>The <acronym>UN</acronym> has <math><mi>n</mi><mo>+</mo><mn>1</mn></math> seats", "The UN has n+1 seats"),
+        ("<article><p>a<h2 id='social-media'>Social media</h2><p>b</article>", "a\n\nSocial media\n\nb"),
+        pytest.param(
+            "<article class='post tag-social has-comments'><h1>Title</h1><p>Short</article>"
+            "<div id='comments'><article class='comment'><p>A far longer reply by a reader</article></div>",
+            "Title\n\nShort",
+            id="topics among the classes",
+        ),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
         pytest.param("<article>" + "<h2>a</h2><p>b" * 20_000, "\n\n".join("ab" * 20_000), id="long"),
     ],
