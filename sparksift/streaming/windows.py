@@ -23,6 +23,7 @@ from sparksift.streaming.feed import Feed, drop_copies
 
 # Parallel writers close their files at different times, so the arrival times in successive files overlap.
 SLACK = "1 hour"
+_FOLD_NAMES = ("count", "sum", "min", "max")
 
 
 @dataclass(frozen=True)
@@ -84,12 +85,9 @@ class Buckets:
             return spark.createDataFrame([], schema)
         state = spark.read.format("statestore").load(self.feed.checkpoint)
         keys = [name for name in state.schema["key"].dataType.names if name in schema.names]
-        # The measures are the last fields of the state, under the names of their functions.
-        stored, measures = state.schema["value"].dataType, schema.names[len(keys) :]
-        names = [f"_key{n}" for n in range(len(stored) - len(measures))] + measures
-        renamed = StructType([StructField(name, part.dataType) for name, part in zip(names, stored, strict=True)])
-        values = state.withColumn("value", F.col("value").cast(renamed))
-        return values.select(*(f"key.{name}" for name in keys), *(f"value.{name}" for name in measures))
+        measures = [part for part in schema if part.name not in keys]
+        values = _stored_measures(F.col("value"), state.schema["value"].dataType, measures)
+        return state.select(*(f"key.{name}" for name in keys), *values)
 
     def write_closed(self, destination: str) -> StreamingQuery:
         """Append each bucket to a Parquet table exactly once."""
@@ -101,6 +99,23 @@ class Buckets:
         return closed.unionByName(self.still_open())
 
 
+def _stored_measures(value: Column, stored: StructType, measures: Sequence[StructField]) -> list[Column]:
+    """The measures out of a bucket's state, where they stand in order under the names of their functions.
+
+    A decimal sum is followed by a flag that tells zero from no value. A layout that does not fit is refused.
+    """
+    places = [at for at, name in enumerate(stored.names) if name in _FOLD_NAMES][-len(measures) :]
+    if [stored[at].dataType.simpleString() for at in places] != [part.dataType.simpleString() for part in measures]:
+        raise ValueError(f"the state {stored.simpleString()} does not hold {[part.name for part in measures]}")
+    numbered = value.cast(StructType([StructField(f"_{at}", part.dataType) for at, part in enumerate(stored)]))
+
+    def measure(at: int) -> Column:
+        flagged = stored.names[at + 1 : at + 2] == ["isEmpty"]
+        return F.when(~numbered[f"_{at + 1}"], numbered[f"_{at}"]) if flagged else numbered[f"_{at}"]
+
+    return [measure(at).alias(part.name) for at, part in zip(places, measures)]
+
+
 def time_windows(
     feed: Feed,
     stream: DataFrame,

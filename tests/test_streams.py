@@ -18,6 +18,7 @@ from sparksift.sources.files import Location
 from sparksift.sources.store import Store
 from sparksift.streaming.feed import Feed
 from sparksift.streaming.tables import continuous_transform
+from sparksift.streaming.windows import Measures, Timing, time_windows
 from tests.support import assert_same_rows, rows_of, run_sql
 
 START = utc("2024-03-17 18:00")
@@ -78,6 +79,18 @@ def test_open_buckets_survive_restarts(spark, shop, destination, job, folder):
     assert all(has_both[:-1]), "each restart should meet written and open buckets"
 
 
+def test_open_buckets_name_their_measures_rightly_beside_a_decimal_sum(spark, shop, destination):
+    arrived = {"ts": START, "ingested_at": START, "status": 503}
+    requests = [{**arrived, "service": "api", "bytes_sent": 70}] * 2 + [{**arrived, "service": "web"}]
+    folder = f"{shop.add('web_requests', requests)}/web_requests.parquet"
+    feed = Feed(spark, folder, SCHEMAS["web_requests"], f"{destination}/checkpoint")
+    measures = Measures({"rows": "ts"}, {"sent": F.col("bytes_sent").cast("decimal(12,2)")}, maxima={"worst": "status"})
+    hours = time_windows(feed, feed.read(), Timing("ts", "ingested_at"), ["service"], measures, "1h")
+    hours.write_closed(f"{destination}/closed")
+    found = rows_of(hours.still_open(), "service", "rows", "sent", "worst")
+    assert found == [("api", 2, 140, 503), ("web", 1, None, 503)]
+
+
 @pytest.mark.parametrize("job", [feeds.stream_ingest, feeds.continuous_transform, feeds.watch_alerts])
 def test_a_stop_around_a_commit_loses_and_repeats_nothing(spark, shop, destination, monkeypatch, job):
     shop.add("accounts", [{"account_id": n, "email": "a@shop.example", "tier": f"t{n}"} for n in (2, 1)])
