@@ -125,9 +125,12 @@ def ingest(
     if target is not None:
         # Gathers each target into few files, but splits a large one among tasks.
         rows = rows.hint("rebalance", TARGET)
+    rows = rows.sortWithinPartitions(TARGET, *sort_by)
     with store.commit() as commit:
-        write = commit.append if id_column else commit.replace
-        write("lines", rows.sortWithinPartitions(TARGET, *sort_by), [TARGET])
+        if id_column:
+            commit.append("lines", rows, [TARGET], sort_by)
+        else:
+            commit.replace("lines", rows, [TARGET])
         name_parts(commit, rows, raw.columns, raw_text)
     return store
 

@@ -94,7 +94,7 @@ class SearchIndex:
             postings = by_term.laid_out(_postings(fresh, settings), "field", id_column)
             added = commit.merge("postings", postings, [id_column], fresh, [SHARD]).drop(SHARD)
             terms = _term_totals(_signed(added, _postings(outdated, settings)))
-            commit.append("terms", by_term.laid_out(terms), [SHARD])
+            commit.append("terms", by_term.laid_out(terms), [SHARD], ["term"])
             commit.append("fields", _field_totals(_signed(_lengths(fresh, settings), _lengths(outdated, settings))))
 
     def postings(self, terms: DataFrame | None = None) -> DataFrame:

@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparksift.plans.joins import join_on
+from sparksift.plans.partitions import estimated_bytes
 from sparksift.sources.files import Location
 
 _WRITE = "_write"
 # After this many merges, their rows are rewritten as one, so that reading stays cheap.
 _MAX_MERGES = 16
+# The same goes for this many small appends, so a table's folders grow with its bytes and not with its batches.
+_MAX_SMALL_APPENDS, _SMALL_APPEND_BYTES = 32, 1 << 30
 
 
 class Store:
@@ -114,15 +117,24 @@ class Commit:
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         self._tables.pop(table, None)
-        return self.append(table, rows, partition_by)
+        return self._write(table, rows, partition_by)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        write = f"{self._number:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(self._path(table, write))
-        entry = self._tables.setdefault(table, {"writes": [], "merges": []})
-        entry["schema"] = rows.schema.jsonValue()
-        entry["writes"].append(write)
-        return self._store._current_rows(table, {**entry, "merges": []}, [write])
+    def append(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), sorted_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add `rows`. Once many small appends have piled up, they are rewritten as one, in files `sorted_by` these."""
+        entry = self._tables.get(table, {})
+        # Rewriting rows under another schema would lose the columns that it lacks.
+        alike = entry and StructType.fromJson(entry["schema"]).simpleString() == rows.schema.simpleString()
+        small = entry.get("small", []) if alike else []
+        if len(small) >= _MAX_SMALL_APPENDS:
+            piled = self._store._current_rows(table, entry, small).hint("rebalance", *_quoted(partition_by))
+            entry["writes"] = [write for write in entry["writes"] if write not in small]
+            in_order = piled.sortWithinPartitions(*partition_by, *sorted_by) if sorted_by else piled
+            small = self._last_write_if_small(table, self._write(table, in_order, partition_by))
+        written = self._write(table, rows, partition_by)
+        self._tables[table]["small"] = small + self._last_write_if_small(table, written)
+        return written
 
     def name_part(self, name: str, table: str, where: str, columns: Sequence[str]) -> None:
         """Let some partitions of a table be read as a table of their own, so that one write feeds several."""
@@ -141,17 +153,28 @@ class Commit:
         `replacing` lists all keys whose stored rows go, where some of them get no new rows.
         """
         if table not in self._tables:
-            return self.append(table, rows, partition_by)
+            return self._write(table, rows, partition_by)
         entry = self._tables[table]
         entry["key"] = list(key)
         if len(entry["merges"]) >= _MAX_MERGES:
             rows, replacing = self._absorb_merges(table, rows, rows if replacing is None else replacing)
-        written = self.append(table, rows, partition_by)
+        written = self._write(table, rows, partition_by)
         keys = (written if replacing is None else replacing).select(*key)
         keys.write.parquet(self._path(f"{table}.keys", entry["writes"][-1]))
         entry["merges"].append(entry["writes"][-1])
         return written
 
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        write = f"{self._number:010d}-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(*partition_by).parquet(self._path(table, write))
+        entry = self._tables.setdefault(table, {"writes": [], "merges": []})
+        entry["schema"] = rows.schema.jsonValue()
+        entry["writes"].append(write)
+        return self._store._current_rows(table, {**entry, "merges": []}, [write])
+
+    def _last_write_if_small(self, table: str, written: DataFrame) -> list[str]:
+        return self._tables[table]["writes"][-1:] if estimated_bytes(written) < _SMALL_APPEND_BYTES else []
+
     def _absorb_merges(self, table: str, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
         entry = self._tables[table]
         keys = keys.select(*entry["key"])

@@ -1,6 +1,8 @@
 """Stores change as a whole or not at all."""
 
 import random
+import re
+from functools import partial
 
 import pytest
 
@@ -31,6 +33,40 @@ def test_partitioned_appends_keep_types_and_may_be_empty(spark, destination):
     assert rows_of(store.read("lines")) == [(None, 3), ("007", 1), ("007", 2)]
 
 
+def folders_of(rows) -> int:
+    return len({re.search("_write=[^/]+", file)[0] for file in rows.inputFiles()})
+
+
+@pytest.mark.parametrize("small_bytes, most_folders", [(1 << 30, 3), (1, 7)])
+def test_only_small_appends_are_gathered(spark, destination, monkeypatch, small_bytes, most_folders):
+    monkeypatch.setattr(stores, "_MAX_SMALL_APPENDS", 3)
+    monkeypatch.setattr(stores, "_SMALL_APPEND_BYTES", small_bytes)
+    expected, folders = [], []
+    for number in range(7):
+        rows = [(number, None), (number, "007")]
+        with Store(spark, destination).commit() as commit:
+            assert rows_of(commit.append("lines", table("n int, code string", rows), ["code"], ["n"])) == rows
+        expected += rows
+        folders.append(folders_of(Store(spark, destination).read("lines")))
+    assert (rows_of(Store(spark, destination).read("lines")), max(folders)) == (expected, most_folders)
+
+
+def test_gathering_survives_a_stop_and_revives_no_replaced_row(spark, destination, monkeypatch):
+    monkeypatch.setattr(stores, "_MAX_SMALL_APPENDS", 2)
+    store, pairs = Store(spark, destination), partial(table, "key int, value string")
+    for key in (1, 2):
+        with store.commit() as commit:
+            commit.append("pairs", pairs([(key, "old")]))
+    with store.commit() as commit:
+        commit.merge("pairs", pairs([(1, "new")]), ["key"])
+    with pytest.raises(KeyboardInterrupt), store.commit() as commit:
+        commit.append("pairs", pairs([(3, "stopped")]))
+        raise KeyboardInterrupt
+    with store.commit() as commit:
+        commit.append("pairs", pairs([(3, "new")]))
+    assert rows_of(Store(spark, destination).read("pairs")) == [(1, "new"), (2, "old"), (3, "new")]
+
+
 def test_merges_act_like_a_dictionary_through_compaction(spark, destination, monkeypatch):
     monkeypatch.setattr(stores, "_MAX_MERGES", 2)
     store, expected, chance = Store(spark, destination), {}, random.Random(2)
