@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
-from sparksift.llm.pages.markup import FURNITURE, HEADINGS, TEXT, Page, tag_of
+from sparksift.llm.pages.markup import BOXES, FURNITURE, HEADINGS, TEXT, Page, tag_of
 from sparksift.llm.pages.wrappers import Evidence, Pattern, align, wrapper_of
 
 _PROSE = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl"}
@@ -38,6 +38,14 @@ class _Part:
         for child in self.children:
             yield from child.walk()
 
+    def numbers(self) -> list[int]:
+        """The numbers of the page's texts within this part."""
+        return [number for inner in self.walk() for number in inner.blocks]
+
+    def varies(self) -> bool:
+        """Whether two of the host's pages are known to differ here."""
+        return any(inner.evidence and inner.evidence.digest is None for inner in self.walk())
+
 
 def main_text(page: Page, pattern: Pattern, wrapper: Pattern) -> str:
     """The article's blocks in page order. A wrapper that lacks some of the page's `pattern` is first widened."""
@@ -59,14 +67,15 @@ def _matched(pattern: Pattern, wrapper: Pattern) -> list[_Part]:
 
 
 def _without_furniture(part: _Part, page_weight: float, in_article: bool = False) -> _Part:
-    """Drop what the markup marks as furniture, but for the headings in an article's own header."""
+    """Drop what the markup marks as furniture, but for a header's headings that belong to the article."""
     in_article = in_article or part.tag in ("article", "main")
     kept = []
     for child in part.children:
         if not child.label.startswith(FURNITURE) or _frames_the_article(child, page_weight):
             kept.append(_without_furniture(child, page_weight, in_article) if child.children else child)
-        elif in_article and child.tag == "header":
-            kept += (inner for inner in child.walk() if inner.tag in HEADINGS)
+        elif child.tag == "header":
+            headings = (inner for inner in child.walk() if inner.tag in HEADINGS)
+            kept += (inner for inner in headings if in_article or (inner.tag == "h1" and inner.varies()))
     return _Part(part.label, part.repeated, kept)
 
 
@@ -80,16 +89,34 @@ def _frames_the_article(part: _Part, page_weight: float) -> bool:
 
 
 def _article(page: _Part) -> list[_Part]:
-    """The heaviest article element, or else the densest container, and the title if it stands apart."""
+    """The heaviest article element, or else the densest container, and the title and lead if they stand apart."""
     marked = max((part for part in page.walk() if part.tag == "article"), key=lambda part: part.weight, default=None)
-    titles = [part for part in page.walk() if part.tag == "h1" and part.weight]
     if marked and (marked.weight >= page.weight / 3 or any(part.tag == "h1" for part in marked.walk())):
         body = [marked]
     else:
         main = next((part for part in page.walk() if part.tag == "main"), page)
         body = _trimmed(max(_containers(main), key=_density))
     has_title = any(part.tag == "h1" for outer in body for part in outer.walk())
-    return body if has_title else body + titles[:1]
+    return body if has_title else body + _title_and_lead(page, body)
+
+
+def _title_and_lead(page: _Part, body: list[_Part]) -> list[_Part]:
+    """The title, and the paragraphs beside it that lead on to the `body`.
+
+    Where the top heading is the site's name, the title is the last second-level heading before the body.
+    """
+    start = min(chain.from_iterable(part.numbers() for part in body), default=0)
+    placed = [(part, outer) for outer in page.walk() for part in outer.children if part.tag in HEADINGS and part.weight]
+    placed.sort(key=lambda pair: min(pair[0].numbers()))
+    first_level = [(part, outer) for part, outer in placed if part.tag == "h1"]
+    single = [(part, outer) for part, outer in placed if part.tag == "h2" and len(part.numbers()) == 1]
+    second_level = [(part, outer) for part, outer in single if part.varies() and part.numbers()[0] < start]
+    if not first_level and not second_level:
+        return []
+    title, outer = first_level[0] if first_level else second_level[-1]
+    between = range(max(title.numbers()), start)
+    near = (part for beside in outer.children for part in (beside, *beside.children) if part.tag == "p")
+    return [title, *(part for part in near if part.weight and all(number in between for number in part.numbers()))]
 
 
 def _containers(part: _Part) -> Iterator[_Part]:
@@ -112,17 +139,22 @@ def _trimmed(part: _Part) -> list[_Part]:
     prose = [child for child in part.children if child.tag in _PROSE]
     if not sum(child.weight for child in prose if child.tag not in HEADINGS):
         return part.children
-    numbers = [number for child in prose for inner in child.walk() for number in inner.blocks]
+    numbers = [number for child in prose for number in child.numbers()]
     span = range(min(numbers), max(numbers))
 
     def is_inside(child: _Part) -> bool:
-        return child.tag != "div" or any(number in span for inner in child.walk() for number in inner.blocks)
+        return child.tag != "div" or any(number in span for number in child.numbers())
 
     return list(filter(is_inside, part.children))
 
 
 def _blocks(part: _Part, parent: str = "div") -> Iterator[int]:
-    """The texts of a part, less menus and template text. Plain headings, cells and items may well be constant."""
+    """The texts of a part, less menus and template text.
+
+    Plain headings, cells and items may well be constant, so they go only with a whole box that has no text of its own.
+    """
+    if part.tag in BOXES and not part.weight and not any(_is_linked_prose(inner) for inner in part.walk()):
+        return
     if seen := part.evidence:
         is_menu = seen.link_chars > _MAX_LINK_SHARE * seen.chars and tag_of(parent) not in HEADINGS | {"p"}
         is_fixture = seen.is_template and (tag_of(parent) == "div" or "." in parent)
@@ -130,3 +162,8 @@ def _blocks(part: _Part, parent: str = "div") -> Iterator[int]:
             yield from part.blocks
     for child in part.children:
         yield from _blocks(child, part.label)
+
+
+def _is_linked_prose(part: _Part) -> bool:
+    """Whether a title or paragraph without weight is the page's own, and only lies wholly within a link."""
+    return part.tag in ("h1", "p") and any(text.evidence and not text.evidence.is_template for text in part.children)

@@ -47,6 +47,9 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 # Names that tell an article's topic or what comes with it, not what the element is.
 _ABOUT_THE_ARTICLE = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with)-\S*")
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+BOXES = frozenset({"div", "section"})
+# The whole heading of a box of reader comments.
+_DISCUSSION = re.compile(r"(?:\d+ |no |reader )?(?:comments?|replies)(?: ?\(\d+\))?:?", re.IGNORECASE)
 
 
 class Page(NamedTuple):
@@ -156,6 +159,8 @@ class _Stream:
         if not self._pieces:
             return
         if block := " ".join("".join(self._pieces).split()):
+            if _DISCUSSION.fullmatch(block):
+                self._mark_headed_box()
             self._tokens.append(TEXT)
             self._blocks.append(block)
             self._linked.append(min(self._link_chars, len(block)))
@@ -163,6 +168,12 @@ class _Stream:
                 self._headlines.append(block)
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
+    def _mark_headed_box(self) -> None:
+        """If a box has just begun with a subheading, make it furniture."""
+        box, heading = map(tag_of, [CLOSE, CLOSE, *self._tokens[-2:]][-2:])
+        if box in BOXES and heading in HEADINGS - {"h1"}:
+            self._tokens[-2] = FURNITURE + self._tokens[-2].lstrip(FURNITURE)
+
 
 def _label(tag: str, attributes: str) -> str:
     """The tag and its first name without digits, so that `post-17` and `post-18` are the same place of a template."""

@@ -19,7 +19,7 @@ from typing import Any, NamedTuple
 
 import xxhash
 
-from sparksift.llm.pages.markup import CLOSE, TEXT, Page
+from sparksift.llm.pages.markup import BOXES, CLOSE, TEXT, Page, tag_of
 
 # Text belongs to the template once so many different pages agree on it, and none disagrees.
 _WITNESSES = 3
@@ -80,10 +80,27 @@ def pattern_of(tokens: Iterable[str]) -> Pattern:
 
 
 def _siblings(terms: list[Term]) -> Pattern:
+    terms = _told_apart(terms) if terms[1:] else terms
     times = Counter(term.label for term in terms)
     return _folded([term._replace(repeated=times[term.label] > 1) for term in terms], [], iadd)
 
 
+def _told_apart(terms: list[Term]) -> list[Term]:
+    """Boxes of one name that begin differently, as the columns of a grid do, are no repetition of each other."""
+    openings = [_opening(term) if tag_of(term.label) in BOXES else None for term in terms]
+    kinds = Counter(label for label, opening in set(zip((term.label for term in terms), openings)) if opening)
+    return [
+        term._replace(label=f"{term.label}>{opening}") if opening and kinds[term.label] > 1 else term
+        for term, opening in zip(terms, openings)
+    ]
+
+
+def _opening(term: Term) -> str | None:
+    """The label of the element around the first text."""
+    found = (term.label if inner.label == TEXT else _opening(inner) for inner in chain(*term.body))
+    return next(filter(None, found), None)
+
+
 def wrapper_of(page: Page, pattern: Pattern) -> Pattern:
     """The wrapper of a single page, given `pattern_of` its tokens.
 

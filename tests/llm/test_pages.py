@@ -84,6 +84,18 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pieces):
             "Title\n\nShort",
             id="topics among the classes",
         ),
+        pytest.param(
+            "<div class='w'><h1>Title</h1><div class='lead'><p>Lead</div><div class='z'><a href=/>Buy</a></div>"
+            "<div class='rest'><p>The much longer rest of the story</div></div>",
+            "Title\n\nLead\n\nThe much longer rest of the story",
+            id="lead apart",
+        ),
+        pytest.param(
+            "<div class='w'><h1>T</h1><div class='b'><p>a</div><div class='b'><h2>b</h2></div><div class='b'><p>c",
+            "\n\n".join("Tabc"),
+            id="every block in a box",
+        ),
+        ("<article><div><h1><a href=/>Title</a></h1></div><h2>Comments</h2><p>a</article>", "Title\n\nComments\n\na"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
         pytest.param("<article>" + "<h2>a</h2><p>b" * 20_000, "\n\n".join("ab" * 20_000), id="long"),
     ],
@@ -105,6 +117,21 @@ LAYOUTS = {
     "no names": "<div>{other}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div><div><h4>About</h4>{fixed}",
     "title apart": "<div class='t'><h1>{title}</h1></div><div class='u'>{body}</div><div class='v'><p>{fixed}</div>",
     "table": "<table><tr><td><a href=/>Home</a></td><td><h1>{title}</h1>{body}<tr><td><h5>{fixed}</h5></table>",
+    "grid columns": (
+        "<div class='row'><div class='col-md-8'><h1>{title}</h1>{body}</div>"
+        "<div class='col-md-4'><h3>About us</h3><p>{other}</p></div></div>"
+    ),
+    "one name for all boxes": (
+        "<div class='box'><a href='/'>Home</a></div><div class='box'><h1>{title}</h1>{body}</div>"
+        "<div class='box'><h3>Your say</h3>{comments}</div><div class='box'><p>{fixed}</p></div>"
+    ),
+    "unmarked boxes in the article": (
+        "<article><h1>{title}</h1><div class='q'><p>Try our new plan</p></div>{body}"
+        "<div class='m'><h3>Read more</h3><ul><li><a href='/x'>{other}</a></ul></div>"
+        "<section><h3>Comments (2)</h3>{comments}</section></article>"
+    ),
+    "title in a header": "<header><h1>Site</h1></header><div class='post'><header><h1>{title}</h1></header>{body}",
+    "second-level title": "<div class='top'><h1>Site</h1></div><div class='w'><h2>{title}</h2><div class='b'>{body}",
 }
 
 
