@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparksift.functions.columns import let, record
+from sparksift.functions.columns import any_of, let, record
 from sparksift.llm.rows import text_of, unused_name
 from sparksift.plans.scratch import materialize
 
@@ -106,15 +106,18 @@ def redact_credentials(
 ) -> DataFrame:
     """Put `mask` in the place of what `scan_credentials` finds, once for spans that overlap or touch.
 
-    Texts without a finding, null ones included, stay as they are.
+    Texts without a finding, null ones included, stay as they are. Only the few that could hold one are joined to
+    the findings; all others pass through the task that reads them.
     """
+    suspect = _may_hold_finding(text_of(text), rules)
+    suspects = materialize(docs.where(suspect))
     in_order = Window.partitionBy("document").orderBy("start", "rule").rowsBetween(Window.unboundedPreceding, -1)
-    parts = _reported_parts(docs, rules, reach, id, text).withColumn("covered", F.max("end").over(in_order))
+    parts = _reported_parts(suspects, rules, reach, id, text).withColumn("covered", F.max("end").over(in_order))
     # What stays is the gap before each part that no earlier part reaches, and the rest after the last.
     gap = F.when(F.expr("covered IS NULL OR covered < start"), record(start=F.zeroifnull("covered"), end="start"))
     rest = record(start=F.max("end"), end=F.max("length"))
     stretches = parts.groupBy("document").agg(F.array_append(F.array_sort(F.collect_list(gap)), rest))
-    joined, name = _attached(docs, stretches, id, text)
+    joined, name = _attached(suspects, stretches, id, text)
 
     def piece(wide: Column, stretch: Column) -> Column:
         cut = F.substring(wide, 4 * stretch.start + 1, 4 * (stretch.end - stretch.start))
@@ -122,8 +125,17 @@ def redact_credentials(
 
     # With four bytes for every character, cutting out a piece does not walk the text from its start.
     pieces = let(F.encode(text_of(text), "UTF-32"), lambda wide: F.transform(name, lambda kept: piece(wide, kept)))
-    redacted = F.array_join(pieces, mask)
-    return joined.withColumn(text, F.when(F.isnull(name), F.col(text)).otherwise(redacted)).drop(name)
+    redacted = F.when(F.isnull(name), F.col(text)).otherwise(F.array_join(pieces, mask))
+    return docs.where(~suspect).unionByName(joined.withColumn(text, redacted).drop(name))
+
+
+def _may_hold_finding(text: Column, rules: Sequence[Rule]) -> Column:
+    """Every finding is a strong part or belongs to a link, and every link has a secret at one end."""
+    telling: dict[str, list[Column]] = {}
+    for rule in rules:
+        if not rule.weak or rule.role == SECRET:
+            telling.setdefault(rule.hint, []).append(text.rlike(rule.pattern))
+    return any_of(text.rlike(hint) & any_of(matches) for hint, matches in telling.items())
 
 
 def _document(id: str, text: str) -> Column:

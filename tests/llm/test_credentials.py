@@ -5,10 +5,10 @@ import random
 import re
 from dataclasses import replace
 
-from sparksift.llm import jobs
+from sparksift.llm import credentials, jobs
 from sparksift.llm.credentials import RULES, redact_credentials, scan_credentials
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose
-from tests.support import read_rows, rows_of, table
+from tests.support import read_rows, rows_of, rows_passed_to, table
 
 ACCESS, HEX, ENCODED = "AKIA" + "EXAMPLE0" * 2, "0123456789abcdef" * 2, "MadeUp/Key" + "0Zz" * 10
 FRAGMENTS = ["token", "Secret", "API_KEY", "apikey", "ſecret", "=", " : ", '"']
@@ -84,6 +84,14 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest():
     assert column(redact_credentials(documents(cases)), "text") == list(cases.values())
 
 
+def test_redaction_joins_only_texts_that_could_hold_a_finding(monkeypatch, like_large_tables):
+    clean = [*(prose(seed) for seed in range(20)), "user=ann at https://example.org", ""]
+    cases = {**dict(zip(clean, clean)), "user=ann pwd=x1y": "_ _", "pwd=x1y": "pwd=x1y", HEX: "_"}
+    joined = rows_passed_to(monkeypatch, credentials, "_attached")
+    assert column(redact_credentials(documents(cases), "_"), "text") == list(cases.values())
+    assert joined == [3]
+
+
 def test_rows_with_null_or_equal_ids_do_not_mix():
     docs = table("doc_id long, text string", [(None, ACCESS), (None, ENCODED), (1, HEX), (1, HEX), (1, "user=ann")])
     assert rows_of(redact_credentials(docs, "_")) == [(None, ENCODED), (None, "_"), (1, "_"), (1, "_"), (1, "user=ann")]
