@@ -17,8 +17,11 @@ def build_search_index(spark: SparkSession, data_dir: str, destination: str | No
     """Index titles and descriptions, and return the stored postings with their statistics."""
     index = SearchIndex(spark, or_scratch(spark, destination))
     index.build(Shop(spark, data_dir).on_all_cores("products"), "product_id", ["title", "description"])
-    postings = lookup_join(index.postings(), index.term_statistics(), ["field", "term"], spread_by="product_id")
-    return lookup_join(postings, index.field_statistics().drop("tokens"), ["field"], spread_by="product_id")
+    terms = index.term_statistics()
+    sizes = terms.withColumnRenamed("df", "count")
+    postings = lookup_join(index.postings(), terms, ["field", "term"], spread_by="product_id", counts=sizes)
+    # One row for each of the two fields.
+    return postings.join(F.broadcast(index.field_statistics().drop("tokens")), "field")
 
 
 def maintain_search_index(
