@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from functools import reduce
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,17 +14,29 @@ from pyspark.sql import functions as F
 from sparksift.functions.columns import record
 from sparksift.llm.pages.content import main_text
 from sparksift.llm.pages.markup import tokenize
-from sparksift.llm.pages.wrappers import Pattern, align, from_json, pattern_of, size, to_json, wrapper_of
+from sparksift.llm.pages.wrappers import (
+    Pattern,
+    align,
+    assembled,
+    from_json,
+    pattern_of,
+    single_terms,
+    size,
+    to_json,
+    wrapper_of,
+)
 from sparksift.llm.rows import Memo, each, text_of, unused_name, with_computed
 from sparksift.plans.joins import lookup_join
+from sparksift.plans.scratch import materialize
 
-_WRAPPERS = "host string, pages long, wrapper string"
+_WRAPPERS = "host string, pages long, wrapper string, is_full boolean"
+_TERMS = "path binary, term string"
 # A task hands on its wrappers once it holds this many terms.
 _TERMS_PER_TASK = 200_000
 # So many tasks at most share the merging of one host's partial wrappers.
 _MERGERS = 32
 
-_Learned = tuple[str, int, Pattern]
+_Learned = tuple[str, int, Pattern, bool]
 
 
 def host_of(url: str) -> Column:
@@ -32,28 +46,34 @@ def host_of(url: str) -> Column:
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 2000, url: str = "url", html: str = "html") -> DataFrame:
-    """Each `host` with its `wrapper` as JSON and the number of `pages` aligned into it. Pages without one are skipped.
+    """Rows of a `host`, a `wrapper` as JSON and the number of `pages` aligned into it.
 
     Every task aligns the pages that it reads. The partial wrappers are then aligned with each other in two steps, so
-    no HTML is shuffled and the work of a large host stays spread. A host without a common template would make its
-    wrapper grow for ever, so an alignment beyond `max_terms` is put off until the page is extracted.
+    no HTML is shuffled and the work of a large host stays spread. A wrapper that would grow beyond `max_terms` is
+    handed on and another is begun, so a host may have several. Every page that has a host is in exactly one of them,
+    and the extracted texts do not depend on how they were divided.
     """
 
+    def written(wrappers: Iterable[_Learned]) -> Iterator[pa.RecordBatch]:
+        rows = ((host, count, to_json(pattern), full) for host, count, pattern, full in _aligned(wrappers, max_terms))
+        return _batches(rows, "host", "pages", "wrapper", "is_full")
+
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         patterns = Memo(pattern_of, _TERMS_PER_TASK)
         read = ((host, tokenize(markup)) for host, markup in _rows(batches))
-        alone = ((host, 1, wrapper_of(page, patterns[page.tokens])) for host, page in read)
-        return _batches(_aligned(alone, max_terms))
+        return written((host, 1, wrapper_of(page, patterns[page.tokens]), False) for host, page in read)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(_aligned(((host, count, from_json(text)) for host, count, text in _rows(batches)), max_terms))
+        return written((host, count, from_json(text), full) for host, count, text, full in _rows(batches))
 
-    def merged(wrappers: DataFrame, *keys: Column | str) -> DataFrame:
-        return wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper").mapInArrow(merge, _WRAPPERS)
+    def merged(wrappers: DataFrame, mergers: int) -> DataFrame:
+        # Full wrappers need not meet any other, so they stay spread however many a host has.
+        digest = F.xxhash64("wrapper")
+        share = F.when(F.col("is_full"), digest).otherwise(F.pmod(digest, F.lit(mergers)))
+        return wrappers.repartition("host", share).sortWithinPartitions("host", "wrapper").mapInArrow(merge, _WRAPPERS)
 
     hosted = pages.select(host_of(url).alias("host"), text_of(html).alias("html")).where("host IS NOT NULL")
-    partial = hosted.mapInArrow(learn, _WRAPPERS)
-    return merged(merged(partial, "host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGERS))), "host")
+    return merged(merged(hosted.mapInArrow(learn, _WRAPPERS), _MERGERS), 1).drop("is_full")
 
 
 def extract_text(
@@ -63,45 +83,104 @@ def extract_text(
 
     Blocks are trimmed, have single spaces, and are joined by an empty line. One line break is a space, and two end
     the block. Null HTML and pages without an article give the empty text. A page without a host, or of a host that
-    `wrappers` lacks, is its own wrapper. Without `wrappers`, they are inferred from `pages`.
+    `wrappers` lacks, is its own wrapper. Without `wrappers`, they are inferred from `pages`. Several wrappers of one
+    host give the texts that their alignment would.
     """
     wrappers = infer_wrappers(pages, url=url, html=html) if wrappers is None else wrappers
-    host, wrapper, digest = (unused_name(pages, name) for name in ("_host", "_wrapper", "_digest"))
+    wrappers = materialize(wrappers.select("host", "wrapper"))
+    names = "_host", "_wrapper", "_divided", "_digest", "_terms"
+    host, wrapper, divided, digest, terms = (unused_name(pages, name) for name in names)
+    several = F.count("*") > 1
+    hosts = wrappers.groupBy("host").agg(F.when(~several, F.first("wrapper")).alias(wrapper), several.alias(divided))
     keyed = pages.withColumns({host: host_of(url), digest: F.xxhash64(url, html)})
-    lookup = wrappers.select("host", "wrapper").toDF(host, wrapper)
-    joined = lookup_join(keyed, lookup, [host], "left", spread_by=digest)
+    joined = lookup_join(keyed, hosts.withColumnRenamed("host", host), [host], "left", spread_by=digest)
+
+    rows = joined.withColumn(terms, F.lit(None).cast(f"array<struct<{_TERMS}>>"))
+    divided_hosts = hosts.where(F.col(divided)).select("host")
+    if not divided_hosts.isEmpty():
+        # Such a host's wrappers may be of any size together, so each page gets only the terms on its own paths.
+        summed = _summed_terms(lookup_join(wrappers, divided_hosts, ["host"], "inner", spread_by="wrapper"))
+        asking = joined.where(F.col(divided))
+        found = _terms_by_page(asking.select(digest, host, text_of(html)).toDF("digest", "host", "html"), summed)
+        answered = asking.join(materialize(found.toDF(digest, terms)).hint("merge"), digest, "left")
+        rows = rows.where(~F.col(divided).eqNullSafe(True)).unionByName(answered)
 
     def start():
         patterns, parsed = Memo(pattern_of, _TERMS_PER_TASK), Memo(from_json)
 
         def extract(row: dict) -> tuple[str]:
             page = tokenize(row["html"])
-            return (main_text(page, patterns[page.tokens], parsed[row["wrapper"] or "[]"]),)
+            pattern = patterns[page.tokens]
+            if not row["terms"]:
+                return (main_text(page, pattern, parsed[row["wrapper"] or "[]"]),)
+            known = {entry["path"]: parsed[entry["term"]] for entry in row["terms"]}
+            return (main_text(page, pattern, assembled(pattern, row["host"].encode(), known)),)
 
         return each(extract)
 
-    source = record(html=text_of(html), wrapper=wrapper)
-    return with_computed(joined, source, f"`{into}` string", start).drop(host, wrapper, digest)
+    # The record is a column of its own: built inside the generator, it makes Spark prune the wrong columns.
+    rows = rows.withColumn(terms, record(html=text_of(html), host=host, wrapper=wrapper, terms=terms))
+    return with_computed(rows, F.col(terms), f"`{into}` string", start).drop(host, wrapper, divided, digest, terms)
+
+
+def _summed_terms(wrappers: DataFrame) -> DataFrame:
+    """The `term` at each `path` of a host, with the evidence of all its wrappers. Each task first sums its own."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = (pair for host, text in _rows(batches) for pair in single_terms(from_json(text), host.encode()))
+        return _batches(((path, to_json(term)) for path, term in terms), "path", "term")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_path = groupby(_rows(batches), itemgetter(0))
+        sums = ((path, to_json(reduce(align, (from_json(text) for _, text in same)))) for path, same in by_path)
+        return _batches(sums, "path", "term")
+
+    def summed(terms: DataFrame) -> DataFrame:
+        return terms.sortWithinPartitions("path").mapInArrow(add_up, _TERMS)
+
+    return summed(summed(wrappers.select("host", "wrapper").mapInArrow(listed, _TERMS)).repartition("path"))
+
+
+def _terms_by_page(pages: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each page's `digest`, and a list of the `terms` that lie on its paths."""
+
+    def start():
+        patterns = Memo(pattern_of, _TERMS_PER_TASK)
+
+        def paths(row: dict) -> tuple[list[bytes]]:
+            return ([path for path, _ in single_terms(patterns[tokenize(row["html"]).tokens], row["host"].encode())],)
+
+        return each(paths)
+
+    listed = with_computed(pages, record(host="host", html="html"), "paths array<binary>", start)
+    wanted = listed.select("digest", F.explode("paths").alias("path"))
+    found = lookup_join(wanted, terms, ["path"], "inner", spread_by="digest").distinct()
+    return found.groupBy("digest").agg(F.collect_list(F.struct("path", "term")))
 
 
 def _aligned(wrappers: Iterable[_Learned], max_terms: int) -> Iterator[_Learned]:
-    """Align the wrappers of each host one after the other. Input that is sorted by host gives each host once."""
+    """Align the wrappers of each host one after the other. One that has no room for the next is handed on as full."""
     held: dict[str, tuple[int, int, Pattern]] = {}
     terms = 0
-    for host, count, wrapper in wrappers:
+    for host, count, wrapper, full in wrappers:
+        if full:
+            yield host, count, wrapper, True
+            continue
         if host in held:
-            earlier_count, earlier_size, earlier = held[host]
+            earlier_count, earlier_size, earlier = held.pop(host)
             both = align(earlier, wrapper)
             if (grown := size(both)) <= max(max_terms, earlier_size):
                 held[host] = earlier_count + count, grown, both
                 terms += grown - earlier_size
-            continue
+                continue
+            yield host, earlier_count, earlier, True
+            terms -= earlier_size + 1
         if terms >= _TERMS_PER_TASK:
-            yield from ((name, pages, pattern) for name, (pages, _, pattern) in held.items())
+            yield from ((name, pages, pattern, False) for name, (pages, _, pattern) in held.items())
             held, terms = {}, 0
         held[host] = count, size(wrapper), wrapper
         terms += held[host][1] + 1
-    yield from ((name, pages, pattern) for name, (pages, _, pattern) in held.items())
+    yield from ((name, pages, pattern, False) for name, (pages, _, pattern) in held.items())
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -110,7 +189,6 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(value.as_py() for value in row)
 
 
-def _batches(wrappers: Iterator[_Learned]) -> Iterator[pa.RecordBatch]:
-    while rows := list(islice(wrappers, 100)):
-        hosts, counts, patterns = zip(*rows)
-        yield pa.record_batch([list(hosts), list(counts), list(map(to_json, patterns))], ["host", "pages", "wrapper"])
+def _batches(rows: Iterator[tuple], *names: str) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, 100)):
+        yield pa.record_batch(list(map(list, zip(*some))), list(names))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from difflib import SequenceMatcher
 from functools import reduce
 from itertools import chain, pairwise
@@ -185,6 +185,28 @@ def size(pattern: Pattern) -> int:
     return sum(1 + size(term.body) for term in chain(*pattern))
 
 
+def single_terms(pattern: Pattern, above: bytes) -> Iterator[tuple[bytes, Pattern]]:
+    """Each term without its body, under a digest of `above` and the labels that lead down to it."""
+    for term in chain(*pattern):
+        path = _path(above, term.label)
+        yield path, ((term._replace(body=()),),)
+        yield from single_terms(term.body, path)
+
+
+def assembled(pattern: Pattern, above: bytes, known: Mapping[bytes, Pattern]) -> Pattern:
+    """The inverse of `single_terms`: a wrapper of the `known` terms that lie on the paths of `pattern`."""
+    groups = []
+    for own in chain(*pattern):
+        if (path := _path(above, own.label)) in known:
+            ((term,),) = known[path]
+            groups.append((term._replace(body=assembled(own.body, path, known)),))
+    return tuple(groups)
+
+
+def _path(above: bytes, label: str) -> bytes:
+    return xxhash.xxh3_128_digest(above + b"/" + label.encode())
+
+
 def render(wrapper: Pattern) -> str:
     """The expression in readable form, such as `<ul> <li> #text </>+ </> <p> #template </>?`."""
 

@@ -184,6 +184,39 @@ def test_pages_that_do_not_fit_a_full_wrapper_are_still_extracted():
     assert rows_of(extract_text(pages, infer_wrappers(pages, max_terms=10)), "text") == [(name,) for name in names]
 
 
+def letters(number: int) -> str:
+    return "".join(chr(97 + int(digit)) for digit in str(number))
+
+
+@pytest.mark.parametrize("max_terms, partitions", [(1, 1), (10, 5), (30, 3), (2000, 5)])
+def test_texts_depend_neither_on_the_size_of_wrappers_nor_on_partitions(like_large_tables, max_terms, partitions):
+    mixed = made_up_site("title apart") | made_up_site("unmarked boxes in the article") | made_up_site("no names")
+    rows = [("http://mixed.example", markup, text) for markup, text in mixed.items()]
+    rows += [rows[0], ("http://mixed.example", None, ""), ("http://lone.example", "<p>a", "a"), (None, "<p>b", "b")]
+    pages = table(PAGES, [(number, *row[:2]) for number, row in enumerate(rows)]).repartition(partitions)
+    wrappers = infer_wrappers(pages, max_terms)
+    assert rows_of(extract_text(pages, wrappers)) == [(number, *row) for number, row in enumerate(rows)]
+    assert sum(row.pages for row in wrappers.collect()) == len(rows) - 1
+
+
+def test_a_layout_that_follows_many_pages_with_names_of_their_own_is_learned():
+    site = {f"<div id='x{letters(number)}'><p>Story {number}</div>": f"Story {number}" for number in range(800)}
+    site |= made_up_site("title apart")
+    pages = table(PAGES, [(number, "http://a.example", markup) for number, markup in enumerate(site)]).coalesce(1)
+    assert rows_of(extract_text(pages), "page_id", "text") == list(enumerate(site.values()))
+
+
+def test_divided_wrappers_treat_unseen_pages_as_their_alignment_does():
+    markups = [markup for layout in LAYOUTS for markup in made_up_site(layout, 5)]
+    seen = [markup for number, markup in enumerate(markups) if number % 5 < 2 + number // 25]
+    markups += [f"{markup}<address>New</address>" for markup in markups]
+    wrappers = infer_wrappers(table(PAGES, [(0, "http://a.example", markup) for markup in seen]), max_terms=20)
+    pages = table(PAGES, [(number, "http://a.example", markup) for number, markup in enumerate(markups)])
+    whole = infer(seen)
+    expected = [(number, extracted(markup, whole)) for number, markup in enumerate(markups)]
+    assert rows_of(extract_text(pages, wrappers), "page_id", "text") == expected
+
+
 def test_job_returns_the_article_elements(spark, data_dir):
     expected = []
     for row in read_rows(data_dir, "pages"):
