@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import dataclass
-from itertools import compress, count, islice, pairwise
+from itertools import compress, count, groupby, islice, pairwise
 
 import numpy as np
 import zstandard
@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame
 from sparksift.llm.rows import each, text_of, with_computed
 
 _SYMBOLS = b"#*$%&|<>"
+_ASCII = bytes(range(0x80))
+# In UTF-8, these begin a character of three or four bytes.
+_WIDE_LEADS = bytes(range(0xE0, 0x100))
+_WIDTHS = (1, 2, 3)
 _WINDOW_WORDS = 5
 _COLUMNS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,"
@@ -25,17 +29,17 @@ _COLUMNS = (
     " n_incompressible_chunks long"
 )
 
-# Length in bytes, then the least and the greatest ratio of compressed to plain size, at zstandard's level 3.
-# The bands are wide enough for prose in scripts of one to three bytes a character.
+# Length in bytes, then the least ratio of compressed to plain size at zstandard's level 3, then the greatest for
+# scripts of one, two and three bytes a character. Up to 128 bytes, prose itself often does not compress at all.
 PROSE_BANDS = (
-    (64, 0.42, 1.05),
-    (128, 0.36, 1.05),
-    (256, 0.30, 1.00),
-    (512, 0.26, 0.87),
-    (1024, 0.22, 0.80),
-    (4096, 0.16, 0.70),
-    (16384, 0.12, 0.66),
-    (65536, 0.10, 0.64),
+    (64, 0.42, 1.05, 1.05, 1.05),
+    (128, 0.36, 1.05, 1.05, 1.05),
+    (256, 0.30, 0.86, 0.93, 1.00),
+    (512, 0.26, 0.77, 0.82, 0.87),
+    (1024, 0.22, 0.70, 0.74, 0.80),
+    (4096, 0.16, 0.57, 0.63, 0.70),
+    (16384, 0.12, 0.53, 0.59, 0.66),
+    (65536, 0.10, 0.51, 0.57, 0.64),
 )
 
 
@@ -45,14 +49,18 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: tuple[tuple[float, ...], ...] = PROSE_BANDS
     level: int = 3
     chunk_bytes: int = 2048
     # The share of a text's chunks that may lie outside the band for their length.
     max_odd_chunks: float = 0.3
+    # So many of them may follow each other, however long the text is.
+    max_odd_run: int = 3
 
-    def band(self, length: int) -> tuple[float, float]:
-        lengths, lows, highs = zip(*self.bands)
+    def band(self, length: int, width: int = 1) -> tuple[float, float]:
+        """The limits for a script of `width` bytes a character. The last upper limit also holds for wider ones."""
+        lengths, lows, *by_width = zip(*self.bands)
+        highs = by_width[min(width, len(by_width)) - 1]
         at, known = math.log(max(length, 1)), np.log(lengths)
         return float(np.interp(at, known, lows)), float(np.interp(at, known, highs))
 
@@ -65,8 +73,9 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), t
     five-word windows that occur twice or more. `base_failed` tells that there are too few words or too many
     repeated ones, so it holds for null and empty texts, whose `ratio` is null.
 
-    Other texts are kept if their compression `ratio` lies within the band for their length, limits included, and
-    few enough of their chunks lie outside theirs. The chunks find bad stretches that the whole would average out.
+    Other texts are kept if their compression `ratio` lies within the band for their length and script, limits
+    included, and few enough of their chunks lie outside theirs, both in all and in a row. The chunks find bad
+    stretches that the whole would average out.
     """
 
     def start():
@@ -77,7 +86,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), t
 
 class _Inspector:
     def __init__(self, rules: QualityRules):
-        self._rules, self._chunk_band = rules, rules.band(rules.chunk_bytes)
+        self._rules = rules
+        self._chunk_bands = {width: rules.band(rules.chunk_bytes, width) for width in _WIDTHS}
         self._compress = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
         self._frame_bytes = len(self._compress(b""))
 
@@ -87,16 +97,16 @@ class _Inspector:
         repeated = count_repeated_words(words)
         too_short, too_alike = len(words) < rules.min_words, 100 * repeated > rules.max_repeat_percent * len(words)
 
-        ratio, (low, high) = self._ratio(data), rules.band(len(data))
-        chunks = [self._ratio(data[at : at + rules.chunk_bytes]) for at in _chunk_starts(len(data), rules.chunk_bytes)]
-        below = sum(chunk < self._chunk_band[0] for chunk in chunks)
-        above = sum(chunk > self._chunk_band[1] for chunk in chunks)
+        ratio, (low, high) = self._ratio(data), rules.band(len(data), _script_width(data))
+        chunks = [self._side(data[at : at + rules.chunk_bytes]) for at in _chunk_starts(len(data), rules.chunk_bytes)]
+        below, above = chunks.count(-1), chunks.count(1)
         faults = {
             "too_few_words": too_short,
             "repeated_words": too_alike,
             "repetitive": ratio is not None and ratio < low,
             "incompressible": ratio is not None and ratio > high,
             "odd_chunks": below + above > rules.max_odd_chunks * len(chunks),
+            "odd_run": any(odd and len(list(run)) > rules.max_odd_run for odd, run in groupby(chunks, bool)),
         }
         reason = next((name for name, found in faults.items() if found), None)
         counts = (
@@ -111,6 +121,19 @@ class _Inspector:
     def _ratio(self, data: bytes) -> float | None:
         return (len(self._compress(data)) - self._frame_bytes) / len(data) if data else None
 
+    def _side(self, chunk: bytes) -> int:
+        """-1 for a chunk below its band, 1 for one above it, and otherwise 0."""
+        ratio, (low, high) = self._ratio(chunk), self._chunk_bands[_script_width(chunk)]
+        return (ratio > high) - (ratio < low)
+
+
+def _script_width(data: bytes) -> int:
+    """The bytes a character of the text's script. A few accents or typographic signs do not change it."""
+    if data.isascii() or 20 * len(data.translate(None, _ASCII)) < len(data):
+        return 1
+    wide_bytes = 3 * (len(data) - len(data.translate(None, _WIDE_LEADS)))
+    return 2 if 10 * wide_bytes < len(data) else 3
+
 
 def _chunk_starts(length: int, size: int) -> list[int]:
     """Chunks of one size that cover a longer text. The last overlaps the one before it."""

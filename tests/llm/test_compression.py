@@ -42,6 +42,34 @@ def test_bands_reject_what_the_word_counts_let_through():
     assert column(apply_quality_rules(documents(cases)), "reason") == list(cases.values())
 
 
+def random_words(alphabet: str, length: int) -> str:
+    """Noise made up for the tests."""
+    chance = random.Random(length)
+    return " ".join("".join(chance.choices(alphabet, k=chance.randint(3, 9))) for _ in range(length))[:length]
+
+
+def test_upper_limits_follow_the_script():
+    noise = [random_words(string.ascii_lowercase, length) for length in (4096, 20_000, 100_000)]
+    noise += [random_words(f"{string.ascii_letters}{string.digits}+/", length) for length in (256, 512, 1024, 2000)]
+    # Both compress worse than prose in plain Latin letters may.
+    accented = random_words(f"{string.ascii_lowercase}áčé", 3800)
+    ideographs = random_words("".join(chr(0x4E00 + 17 * rank) * (1000 // rank) for rank in range(1, 1000)), 1500)
+    cases = dict.fromkeys(noise, "incompressible") | dict.fromkeys([accented, ideographs, prose(0, 50), prose(1, 900)])
+    assert column(apply_quality_rules(documents(cases)), "reason") == list(cases.values())
+
+
+def test_a_long_odd_stretch_is_rejected_whatever_its_share():
+    # Noise made up for the test.
+    blob = base64.encodebytes(random.Random(0).randbytes(18_500)).decode()
+    cases = {
+        f"{prose(0, 8000)} {blob} {prose(1, 8000)}": "odd_run",
+        f"{prose(0, 80_000)} {blob[:10_240]} {prose(1, 8000)}": "odd_run",
+        f"{prose(0, 8000)} {'-' * 10_240} {prose(1, 8000)}": "odd_run",
+        " ".join(f"{prose(part, 4000)} {blob[3000 * part : 3000 * (part + 1)]}" for part in range(6)): None,
+    }
+    assert column(apply_quality_rules(documents(cases)), "reason") == list(cases.values())
+
+
 def test_limits_follow_the_length():
     rules = QualityRules(bands=((100, 0.5, 1.0), (10_000, 0.1, 0.6)))
     assert [round(rules.band(length)[0], 9) for length in (0, 100, 1000, 10_000, 10**9)] == [0.5, 0.5, 0.3, 0.1, 0.1]
