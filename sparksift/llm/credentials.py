@@ -2,7 +2,7 @@
 
 A working credential has several parts: an identifier, a secret and an endpoint. Some parts give themselves away
 by their form. Others, such as a user name or forty characters of base64, are harmless alone, so they are reported
-only where a complementary part stands nearby in the same paragraph or configuration section.
+only where a complementary part stands nearby in the same paragraph, or anywhere in the same configuration section.
 """
 
 from __future__ import annotations
@@ -76,7 +76,9 @@ WEAK_RULES = (
 RULES = STRONG_RULES + WEAK_RULES
 
 # An empty line or a [section] line begins a new scope.
-_SCOPE_BREAK = Rule("scope", None, r"\n[\x20\t\r]*(?=\n|\[[\w\x20.-]{1,80}\]\r?\n)")
+_HEADER = r"\[[\w\x20.-]{1,80}\]\r?\n"
+_SCOPE_BREAK = Rule("scope", None, rf"\n[\x20\t\r]*(?=\n|{_HEADER})")
+_SECTION_START = Rule("section", None, rf"(?:\A\ufeff?|\n)[\x20\t\r]*(?={_HEADER})\[")
 _SPANS = "array<struct<kind:string,start:long,end:long>>"
 
 
@@ -87,6 +89,7 @@ def scan_credentials(
 
     Matches of strong rules are always listed. A weak secret is listed if an identifier or an endpoint lies within
     `reach` characters in its scope without overlapping it, and a weak identifier or endpoint if a secret does.
+    In a scope that a [section] line begins, any distance will do. An empty line ends a scope of either kind.
     Null and empty texts have no spans. Ids only spread the work; they may be null or repeated.
     """
     span = record(start="start", rule="rule", kind="kind", end="end")
@@ -154,7 +157,8 @@ def _reported_parts(docs: DataFrame, rules: Sequence[Rule], reach: int, id: str,
     """The strong parts, and the weak ones that an interval join links to a complementary part.
 
     Scopes are cut into cells as wide as the reach, and parts meet only in the cells that their intervals touch. So
-    each part meets a bounded number of others, however many a text holds.
+    each part meets a bounded number of others, however many a text holds. Sections need no join: there it is enough
+    to know where the first complementary part ends and where the last one starts.
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     parts = materialize(_parts(texts, rules))
@@ -168,20 +172,33 @@ def _reported_parts(docs: DataFrame, rules: Sequence[Rule], reach: int, id: str,
         f" AND (weak.role = '{SECRET}') <> (other.role = '{SECRET}')"
         f" AND greatest(other.start - weak.end, weak.start - other.end) BETWEEN 0 AND {reach}"
     )
-    others = in_cells(parts, 0).alias("other").hint("merge")
-    confirmed = in_cells(parts.where("is_weak"), reach).alias("weak").join(others, linked, "left_semi")
-    return parts.where("NOT is_weak").unionByName(confirmed.drop("cell").distinct())
+    loose = parts.where("NOT in_section")
+    others = in_cells(loose, 0).alias("other").hint("merge")
+    near = in_cells(loose.where("is_weak"), reach).alias("weak").join(others, linked, "left_semi")
+
+    def apart_from(complementary: Column) -> Column:
+        section = Window.partitionBy("document", "scope")
+        first_end = F.min(F.when(complementary, F.col("end"))).over(section)
+        last_start = F.max(F.when(complementary, F.col("start"))).over(section)
+        return (first_end <= F.col("start")) | (last_start >= F.col("end"))
+
+    is_secret = F.col("role") == SECRET
+    paired = (is_secret & apart_from(~is_secret)) | (~is_secret & apart_from(is_secret))
+    together = parts.where("in_section").withColumn("paired", paired).where("is_weak AND paired").drop("paired")
+    return parts.where("NOT is_weak").unionByName(near.drop("cell").distinct()).unionByName(together)
 
 
 def _parts(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """A row for each match with its position and scope. Only numbers are shuffled, never the matched text."""
-    text, listed = text_of("text"), [*rules, _SCOPE_BREAK]
+    text, marks = text_of("text"), [_SCOPE_BREAK, _SECTION_START]
+    listed = [*rules, *marks]
     hints = {rule.hint: f"hint{number}" for number, rule in enumerate(rules)}
     hinted = texts.withColumns({name: text.rlike(hint) for hint, name in hints.items()})
     tried = (F.when(F.col(hints[rule.hint]), _matches(text, rule, number)) for number, rule in enumerate(rules))
     own = F.flatten(F.array_compact(F.array(*tried)))
     # Scopes matter only in the few texts that hold any part.
-    every = let(own, lambda found: F.when(F.size(found) > 0, F.concat(found, _matches(text, _SCOPE_BREAK, len(rules)))))
+    marked = [_matches(text, mark, number) for number, mark in enumerate(marks, len(rules))]
+    every = let(own, lambda found: F.when(F.size(found) > 0, F.concat(found, *marked)))
     described = hinted.select("*", _document("id", "text").alias("document"), F.octet_length(text).alias("length"))
     matches = described.select("document", F.col("length").cast("long"), F.inline(every)).distinct()
 
@@ -190,11 +207,13 @@ def _parts(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("document", "rule").orderBy("number"))
     scope = F.count_if(F.col("rule") == len(rules)).over(Window.partitionBy("document").orderBy("start"))
+    in_section = F.bool_or(F.col("rule") == len(rules) + 1).over(Window.partitionBy("document", "scope"))
     placed = matches.repartition("document").withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
     return (
         placed.withColumn("scope", scope)
+        .withColumn("in_section", in_section)
         .where(F.col("passed") & (F.col("rule") < len(rules)))
-        .select("document", "length", "scope", "rule", "start", "end")
+        .select("document", "length", "scope", "in_section", "rule", "start", "end")
         .withColumn("kind", of_rule([rule.kind for rule in listed]))
         .withColumn("role", of_rule([rule.role for rule in listed]))
         .withColumn("is_weak", of_rule([rule.weak for rule in listed]))

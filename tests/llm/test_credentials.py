@@ -61,6 +61,29 @@ def test_weak_parts_need_a_complementary_part_in_reach_and_scope():
     assert dict(zip(cases, ([span["kind"] for span in spans] for spans in found))) == cases
 
 
+def test_parts_of_a_section_link_at_any_distance():
+    # A profile made up for the test.
+    profile = f"aws_access_key_id = {ACCESS}\naws_session_token = {'made-up.' * 90}\naws_secret_access_key = {ENCODED}"
+    near, far = ["account", "access", "assign"], "# remark\n" * 500
+    cases = {
+        f"[default]\n{profile}": [*near, "encoded_key"],
+        f"\ufeff[default]\n{profile}": [*near, "encoded_key"],
+        f"😀 Setup\n\n [default]\n{profile}".replace("\n", "\r\n"): [*near, "encoded_key"],
+        f"[one]\n[two]\npwd=x1y\n{far}user=ann": ["passphrase", "account"],
+        f"[one]\nuser=ann\n{far}[two]\npwd=x1y": [],
+        f"[one]\nuser=ann\n{far}host=db.example.org": [],
+        f"[one]\npwd=x1y\n{far}{ENCODED}": [],
+        f"[one]\nuser={HEX}": ["hex"],
+        f"user=ann\n{far}pwd=x1y\n[one]\na=b\n\nuser=ann\n{far}pwd=x1y": [],
+        "[many]\n" + "user=ann\npwd=x1y\n" * 5000: ["account", "passphrase"] * 5000,
+    }
+    found = column(scan_credentials(documents(cases)), "spans")
+    assert [[span["kind"] for span in spans] for spans in found] == list(cases.values())
+    assert column(redact_credentials(documents([f"[default]\n{profile}"]), "*"), "text") == [
+        "[default]\naws_access_*\naws_session_*\naws_secret_access_key = *"
+    ]
+
+
 def test_hints_hide_no_match():
     chance = random.Random(1)
     parts = ["User_Name", "LOGIN", "keyid", "pwd", "Passphrase", "host", "endpoint", ":", "=", "='", "://", "a:b@"]
