@@ -18,25 +18,50 @@ _SLOT_BITS = 16
 _SLOTS = 1 << _SLOT_BITS
 # Log probabilities are kept in whole thousandths, so that equal texts get exactly equal sums.
 _UNIT = 1000
+# Finding trigrams takes many times the memory of the text, so it is done for this much text at a time.
+_BLOCK_BYTES = 1 << 20
 
 
-def _trigram_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of the trigrams of all the texts in a row, and where each text's begin.
+def _blocks(texts: pa.Array) -> Iterator[tuple[slice, pa.Array, bool]]:
+    """The texts in blocks of about `_BLOCK_BYTES`: a block's rows, its pieces of them, and whether the last goes on.
+
+    A text that crosses the end of a block is split between two characters. No text is copied.
+    """
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    borders = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    start, stop = int(borders[0]), int(borders[-1])
+    while start < stop:
+        end = min(start + _BLOCK_BYTES, stop)
+        # In UTF-8, a byte 10xxxxxx continues a character.
+        while end < stop and data[end] & 0xC0 == 0x80:
+            end += 1
+        first, after = borders.searchsorted(start, "right") - 1, borders.searchsorted(end)
+        inside = pa.py_buffer(borders[first : after + 1].clip(start, end) - start)
+        pieces = pa.LargeStringArray.from_buffers(after - first, inside, data[start:end])
+        yield slice(first, after), pieces, bool(end < borders[after])
+        start = end
+
+
+def _trigram_slots(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Block by block: the rows in it, the slots of their trigrams in a row, and where each row's begin.
 
     Texts are lower-cased and all but letters become spaces. Trigrams around a space get an extra, unused
     slot: they say little, and those that would run from one text into the next are among them.
     """
-    words = pc.replace_substring_regex(pc.utf8_lower(pc.utf8_upper(texts)), r"[^\pL\x00-\x7f]", " ")
-    space, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
-    padded = pc.binary_join_element_wise(space, pc.replace_substring(words, "ß", "ss"), space, nothing).cast(
-        pa.large_binary()
-    )
-    borders = np.frombuffer(padded.buffers()[1], np.int64, len(padded) + 1)
-    codes = np.frombuffer(padded.buffers()[2], np.uint8, borders[-1])
-    is_letter = (codes >= 128) | ((codes >= ord("a")) & (codes <= ord("z")))
-    letters = (codes * is_letter).astype(np.uint32)
-    trigrams = np.roll(letters, 1) << 16 | letters << 8 | np.roll(letters, -1)
-    return np.where(is_letter, trigrams * np.uint32(2654435761) >> (32 - _SLOT_BITS), _SLOTS), borders[:-1]
+    space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    letters = np.zeros(2, np.uint32)
+    for rows, pieces, goes_on in _blocks(texts):
+        words = pc.replace_substring_regex(pc.utf8_lower(pc.utf8_upper(pieces)), r"[^\pL\x00-\x7f]", " ")
+        padded = pc.binary_join_element_wise(pc.replace_substring(words, "ß", "ss"), space, nothing)
+        borders = np.frombuffer(padded.buffers()[1], np.int64, len(padded) + 1)
+        codes = np.frombuffer(padded.buffers()[2], np.uint8, borders[-1] - goes_on)
+        is_letter = (codes >= 128) | ((codes >= ord("a")) & (codes <= ord("z")))
+        # A text that goes on gets no space, and each block begins with the end of the last, so no trigram is lost.
+        letters = np.concatenate([letters[-2:], codes * is_letter])
+        trigrams = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
+        slots = np.where(letters[1:-1] > 0, trigrams * np.uint32(2654435761) >> (32 - _SLOT_BITS), _SLOTS)
+        yield rows, slots, borders[:-1]
 
 
 def learn_profiles(rows: DataFrame, text: str, label: str) -> DataFrame:
@@ -45,8 +70,9 @@ def learn_profiles(rows: DataFrame, text: str, label: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch[label].unique():
-                slots, _ = _trigram_slots(batch[text].filter(pc.equal(batch[label], language)))
-                counts = np.bincount(slots, minlength=_SLOTS)[:_SLOTS]
+                counts = np.zeros(_SLOTS, np.int64)
+                for _, slots, _ in _trigram_slots(batch[text].filter(pc.equal(batch[label], language))):
+                    counts += np.bincount(slots, minlength=_SLOTS)[:_SLOTS]
                 used = np.flatnonzero(counts)
                 yield pa.record_batch({"language": pa.repeat(language, len(used)), "slot": used, "count": counts[used]})
 
@@ -70,8 +96,9 @@ def identify_language(rows: DataFrame, text: str, profiles: DataFrame) -> DataFr
 
     @F.arrow_udf("language string, confidence double")
     def classify(texts: pa.Array) -> pa.Array:
-        slots, starts = _trigram_slots(texts.fill_null(""))
-        evidence = np.array([np.add.reduceat(profile[slots], starts, dtype=np.int64) for profile in weights.value])
+        evidence = np.zeros((len(languages), len(texts)), np.int64)
+        for block, slots, starts in _trigram_slots(texts):
+            evidence[:, block] += [np.add.reduceat(profile[slots], starts, dtype=np.int64) for profile in weights.value]
         # Every letter is in three trigrams, which would otherwise count it three times.
         confidence = 1 / np.exp((evidence - evidence.max(axis=0)) / (3 * _UNIT)).sum(axis=0)
         best = pa.array(languages).take(evidence.argmax(axis=0))

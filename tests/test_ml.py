@@ -1,9 +1,11 @@
 """Models on made-up rows with planted patterns."""
 
 import random
+import tracemalloc
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -240,3 +242,38 @@ def test_language_ignores_case_and_needs_letters():
     ]
     assert [row[0] for row in found] == ["de", "de", "ru", "en", None, None, None]
     assert found[0] == found[1] and found[-1] == (None, None)
+
+
+@pytest.mark.parametrize(("more_texts", "longer"), [(8, 1), (1, 8)])
+def test_language_trigrams_take_no_more_memory_for_more_text(more_texts, longer):
+    def peak_bytes(texts: pa.Array) -> int:
+        tracemalloc.start()
+        try:
+            for _ in language._trigram_slots(texts):
+                pass
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    text = "the cat and the other thing " * 100_000
+    assert peak_bytes(pa.array([text * longer] * more_texts)) < 1.5 * peak_bytes(pa.array([text]))
+
+
+def test_language_loses_no_trigram_between_blocks():
+    def learned(repeats: int):
+        samples = [("Große Straße — " * repeats, "de"), ("БОЛЬШОЙ дом " * repeats, "ru"), ("大房子𠀀 " * repeats, "zh")]
+        return language.learn_profiles(table("text string, lang string", samples), "text", "lang")
+
+    profiles, repeats = learned(1), language._BLOCK_BYTES // 3
+    assert_same_rows(learned(repeats), profiles.withColumn("count", F.col("count") * repeats))
+
+    # Each text is a byte shorter than a block, so the blocks end at later and later places in the words.
+    words = "ßд大 ом"
+    padded = words + " " * (language._BLOCK_BYTES - len(words.encode()) - 1)
+    alike = table("text string, lang string", [(f"{words} {words} ßд", "a"), (f"{words} {words} ом", "b")])
+    profiles = language.learn_profiles(alike, "text", "lang")
+    texts = table("text string", [padded, None, ""] * 10 + [words]).coalesce(1)
+    [alone] = rows_of(language.identify_language(table("text string", [words]), "text", profiles))
+    found = rows_of(language.identify_language(texts, "text", profiles), "language", "confidence")
+    assert 0.5 < alone[2] < 0.99
+    assert found == [(None, None)] * 20 + [alone[1:]] * 11
