@@ -64,6 +64,21 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Run a query and sum the sizes, before compression, of the rows that its plan shuffles."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def _sortable(value):
     if isinstance(value, (list, tuple)):
         return 1, [_sortable(element) for element in value]
@@ -104,9 +119,9 @@ def rows_passed_to(monkeypatch, module, function: str) -> list[int]:
     """A list that gets the size of the first argument of each call of a module's function."""
     sizes, original = [], getattr(module, function)
 
-    def counting(rows: DataFrame, *rest):
+    def counting(rows: DataFrame, *rest, **named):
         sizes.append(rows.count())
-        return original(rows, *rest)
+        return original(rows, *rest, **named)
 
     monkeypatch.setattr(module, function, counting)
     return sizes
