@@ -5,6 +5,7 @@ Jobs over time windows take a `slack`: how far the arrival times of successive f
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,7 @@ from sparksift.operators.ingest import processors as do
 from sparksift.operators.ingest.steps import routed
 from sparksift.operators.ml.baseline import Baseline
 from sparksift.operators.text.texts import Texts
+from sparksift.plans.joins import fits_broadcast
 from sparksift.sources.store import Store
 from sparksift.streaming import tables
 from sparksift.streaming.alerts import Watch
@@ -39,9 +41,13 @@ def _server_error() -> Column:
     return F.when(F.col("status") >= 500, True)
 
 
-def route_requests(requests: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Clean requests, add the user's tier from a built lookup, and choose each one's weekly table."""
-    cleaned = enrich.enrich_match(requests, "request_id", "email", tiers).withColumns(
+def route_requests(requests: DataFrame, tiers: DataFrame, by_id: bool = False) -> DataFrame:
+    """Clean requests, add the user's tier from a built lookup, and choose each one's weekly table.
+
+    `by_id` spares a shuffle of requests that are persisted, partitioned by id, and free of repeated ids.
+    """
+    with_matches = enrich.enrich_match_by_id if by_id else enrich.enrich_match
+    cleaned = with_matches(requests, "request_id", "email", tiers).withColumns(
         {
             "http_method": F.upper("http_method"),
             "path": F.substring_index("url", "?", 1),
@@ -60,7 +66,10 @@ def ingest_requests(
     arriving = feed.read().where("url IS DISTINCT FROM '/health'")
 
     def process(batch: DataFrame) -> DataFrame:
-        return route_requests(batch, enrich.read_lookup(spark, lookup))
+        tiers = enrich.read_lookup(spark, lookup)
+        if fits_broadcast(tiers):
+            return route_requests(batch, tiers)
+        return route_requests(batch.persist(StorageLevel.DISK_ONLY), tiers, by_id=True)
 
     return tables.stream_ingest(feed, arriving, "request_id", process, Store(spark, destination))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparksift.functions import geo, ip, shapes
 from sparksift.functions.columns import counting, record
 from sparksift.operators.search.expansion import starting_with
-from sparksift.plans.joins import lookup_join
+from sparksift.plans.joins import join_on, lookup_join
 from sparksift.plans.projection import with_once
 from sparksift.plans.ranking import top_rows
 from sparksift.plans.scratch import checkpointed, materialize
@@ -56,6 +56,19 @@ def enrich_match(rows: DataFrame, id_column: str, field: str, lookup: DataFrame)
     return lookup_join(rows, lookup.withColumnRenamed("key", field), [field], "left", spread_by=id_column)
 
 
+def enrich_match_by_id(rows: DataFrame, id_column: str, field: str, lookup: DataFrame) -> DataFrame:
+    """`enrich_match` for wide rows that are persisted, and partitioned by an id that no two of them share.
+
+    The rows stay where they are. Only ids and fields are shuffled to the lookup, and only matches come back.
+    """
+    asked = rows.select(id_column, field).where(F.isnotnull(field))
+    found = materialize(enrich_match(asked, id_column, field, lookup).drop(field).where(F.isnotnull("matches")))
+    # A null-safe join could not use the partitioning, so the one row that may lack an id is served apart.
+    without_id = found.where(F.isnull(id_column)).select("matches").scalar()
+    joined = join_on(rows, found.hint("merge"), [id_column], "left")
+    return joined.withColumn("matches", F.when(F.isnull(id_column), without_id).otherwise(F.col("matches")))
+
+
 def locate_addresses(addresses: DataFrame, field: str, networks: DataFrame) -> DataFrame:
     """Each distinct address that lies in a block, with the narrowest one's row as the struct `network`.
 

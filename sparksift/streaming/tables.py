@@ -28,11 +28,16 @@ def stream_ingest(
     """Write each id once, however far apart its copies arrive, into one folder per target.
 
     `process` is a function for batch tables that ends in `steps.routed`. The store's tables are those that
-    `steps.ingest` writes.
+    `steps.ingest` writes. A batch comes partitioned by id, and each reading of it drops its copies anew. So a
+    `process` that reads it twice should persist it; it is released once it is written.
     """
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        name_parts(commit, commit.append("lines", process(batch).hint("rebalance", TARGET), [TARGET]), batch.columns)
+        try:
+            written = commit.append("lines", process(batch).hint("rebalance", TARGET), [TARGET])
+        finally:
+            batch.unpersist()
+        name_parts(commit, written, batch.columns)
 
     return feed.run_into(store, drop_copies(stream, [id_column]), write)
 

@@ -15,11 +15,11 @@ from sparksift.jobs.streams import feeds
 from sparksift.operators.ingest.enrich import read_lookup
 from sparksift.plans.scratch import checkpointed, materialize
 from sparksift.sources.files import Location
-from sparksift.sources.store import Store
+from sparksift.sources.store import Commit, Store
 from sparksift.streaming.feed import Feed
 from sparksift.streaming.tables import continuous_transform
 from sparksift.streaming.windows import Measures, Timing, time_windows
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, shuffled_bytes
 
 START = utc("2024-03-17 18:00")
 
@@ -119,6 +119,42 @@ def test_distant_copies_are_ingested_once_and_like_a_table(spark, shop, destinat
     )
 
 
+def test_a_large_lookup_serves_odd_requests_across_stops(spark, shop, destination, monkeypatch, like_large_tables):
+    # The addresses are made up for the test.
+    accounts = [("a@shop.example", "pro"), ("a@shop.example", "free"), ("b@shop.example", None), (None, "lost")]
+    shop.add("accounts", [{"account_id": n, "email": email, "tier": tier} for n, (email, tier) in enumerate(accounts)])
+    senders = [(None, "a@shop.example"), (-1, "b@shop.example"), (-2, "A@shop.example"), (-3, ""), (-4, None)]
+    odd = [{"request_id": number, "ts": START, "email": email} for number, email in senders]
+    persisted = set(spark.sparkContext._jsc.getPersistentRDDs())
+    for requests, after_publishing in zip([*request_files()[:2], []], (False, True, None)):
+        tables = shop.add("web_requests", requests + odd * 2)
+        if after_publishing is not None:
+            stop_once(monkeypatch, after_publishing)
+            with pytest.raises(StreamingQueryException):
+                feeds.stream_ingest(spark, tables, destination)
+        ingested = feeds.stream_ingest(spark, tables, destination)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= persisted
+    assert rows_of(ingested, "request_id", "tier")[:5] == [(None, "pro"), *((n, None) for n in range(-4, 0))]
+    whole = Shop(spark, tables).table("web_requests").where("url IS DISTINCT FROM '/health'").distinct()
+    as_a_table = feeds.route_requests(whole, read_lookup(spark, f"{destination}/tiers"))
+    assert_same_rows(Store(spark, destination).read("lines"), as_a_table)
+
+
+def test_whole_requests_are_not_shuffled_to_a_large_lookup(spark, shop, destination, monkeypatch, like_large_tables):
+    shuffled, append = [], Commit.append
+
+    def measuring(commit, table, rows, *rest):
+        shuffled.append(shuffled_bytes(rows))
+        return append(commit, table, rows, *rest)
+
+    monkeypatch.setattr(Commit, "append", measuring)
+    # The address is made up for the test.
+    shop.add("accounts", [{"account_id": 1, "email": "a@shop.example", "tier": "pro"}])
+    requests = [{"request_id": n, "ts": START, "email": "a@shop.example", "agent": "x" * 1000} for n in range(200)]
+    assert feeds.stream_ingest(spark, shop.add("web_requests", requests), destination).count() == 200
+    assert 0 < sum(shuffled) < 200 * 1000
+
+
 def test_a_store_refuses_batches_of_another_checkpoint(spark, shop, tmp_path, destination):
     source = Shop(spark, shop.add("reviews", [{"review_id": 1}])).path("reviews")
 
