build_search_index: read common terms back without a shuffle

Symptom: build_search_index wrote and read 336 MB of shuffle for a 22 MB catalogue of 100,000 products.
Evidence: Once the vocabulary was too large to broadcast, all 4.1 million stored postings were shuffled again (108 MB) only to get their term statistics, though 87% of them belong to 10,000 terms.
Fix: Broadcast the statistics of at most 10,000 of the commonest terms, about a megabyte for any catalogue, and shuffle only the postings of the other terms.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 666 -> 682 s, shuffle 3.04 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.08 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 472 -> 336 MB; at 6 GB of input CPU 3017 -> 2507 s, shuffle 16.71 -> 11.02 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 6.50 GB, longest task 65 -> 59 s, peak JVM execution memory of a task 571 -> 470 MB; with hot keys, at 1 GB of input CPU 728 -> 708 s, shuffle 3.04 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.08 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 472 -> 336 MB.

@@ -8,22 +8,35 @@ from pyspark.sql import functions as F
 from sparksift.functions import json_values as js
 from sparksift.jobs.search.saved import within_limits
 from sparksift.jobs.shop import Shop, or_scratch
+from sparksift.operators.search.batch import commonest_terms
 from sparksift.operators.search.index import VERSION, SearchIndex
-from sparksift.plans.joins import lookup_join
-from sparksift.plans.scratch import materialize
+from sparksift.plans.joins import fits_broadcast, lookup_join
+from sparksift.plans.scratch import checkpointed, materialize
 
 
 def build_search_index(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Index titles and descriptions, and return the stored postings with their statistics."""
     index = SearchIndex(spark, or_scratch(spark, destination))
     index.build(Shop(spark, data_dir).on_all_cores("products"), "product_id", ["title", "description"])
-    terms = index.term_statistics()
-    sizes = terms.withColumnRenamed("df", "count")
-    postings = lookup_join(index.postings(), terms, ["field", "term"], spread_by="product_id", counts=sizes)
+    postings = _with_term_statistics(index.postings(), checkpointed(index.term_statistics()))
     # One row for each of the two fields.
     return postings.join(F.broadcast(index.field_statistics().drop("tokens")), "field")
 
 
+def _with_term_statistics(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where the vocabulary cannot be broadcast, its commonest terms still can, so most postings need no shuffle."""
+    keys = ["field", "term"]
+
+    def looked_up(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        return lookup_join(rows, lookup, keys, spread_by="product_id", counts=lookup.withColumnRenamed("df", "count"))
+
+    if fits_broadcast(terms):
+        return looked_up(postings, terms)
+    common = F.broadcast(commonest_terms(terms))
+    of_rare_terms = looked_up(postings.join(common, keys, "left_anti"), terms.join(common, keys, "left_anti"))
+    return postings.join(common, keys).unionByName(of_rare_terms)
+
+
 def maintain_search_index(
     spark: SparkSession, data_dir: str, destination: str | None = None, batches: int = 3
 ) -> DataFrame:
