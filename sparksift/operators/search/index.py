build_search_index: shuffle narrower postings to their shards

Symptom: build_search_index still wrote and read 243 MB of shuffle for a 22 MB catalogue.
Evidence: 125 MB were postings on their way to their term's shard, each with its field's name and a count that its positions already tell.
Fix: Send a field number and no count, and fill in both after the sort, in builds and updates alike. The stored columns and their order stay the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 666 -> 682 s, shuffle 3.04 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.08 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 472 -> 336 MB; at 6 GB of input CPU 3017 -> 2507 s, shuffle 16.71 -> 11.02 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 6.50 GB, longest task 65 -> 59 s, peak JVM execution memory of a task 571 -> 470 MB; with hot keys, at 1 GB of input CPU 728 -> 708 s, shuffle 3.04 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.08 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 472 -> 336 MB.

@@ -55,7 +55,7 @@ class SearchIndex:
         with self._store.commit(**settings) as commit:
             by_id, by_term = Sharding(id_column, settings["shards"]), Sharding("term", settings["shards"])
             written = commit.replace("documents", by_id.laid_out(analyzed), [SHARD])
-            postings = by_term.laid_out(_postings(written, settings), "field", id_column)
+            postings = _laid_out_postings(written, settings, by_term)
             added = commit.replace("postings", postings, [SHARD]).withColumn("_sign", F.lit(1))
             commit.replace("terms", by_term.laid_out(_term_totals(added)), [SHARD])
             commit.replace("fields", _field_totals(_lengths(written, settings).withColumn("_sign", F.lit(1))))
@@ -91,7 +91,7 @@ class SearchIndex:
         outdated = materialize(by_id.rows_for(self._store.read("documents"), fresh, id_column))
         with self._store.commit() as commit:
             commit.merge("documents", by_id.laid_out(fresh), [id_column], partition_by=[SHARD])
-            postings = by_term.laid_out(_postings(fresh, settings), "field", id_column)
+            postings = _laid_out_postings(fresh, settings, by_term)
             added = commit.merge("postings", postings, [id_column], fresh, [SHARD]).drop(SHARD)
             terms = _term_totals(_signed(added, _postings(outdated, settings)))
             commit.append("terms", by_term.laid_out(terms), [SHARD], ["term"])
@@ -175,6 +175,15 @@ def _postings(documents: DataFrame, settings: dict) -> DataFrame:
     return placed_postings(_per_field(documents, settings, "terms"), settings["id"], "field")
 
 
+def _laid_out_postings(documents: DataFrame, settings: dict, by_term: Sharding) -> DataFrame:
+    """The postings ready to be written. They are shuffled without `tf`, and with a number in place of their field."""
+    names, field = F.lit(sorted(settings["fields"])), F.col("field")
+    narrow = _postings(documents, settings).drop("tf").withColumn("field", F.array_position(names, field).cast("int"))
+    in_order = by_term.laid_out(narrow, "field", settings["id"])
+    whole = in_order.withColumns({"field": F.element_at(names, field), "tf": F.array_size("positions")})
+    return whole.select(settings["id"], "field", "dl", "term", "tf", "positions", SHARD)
+
+
 def _lengths(documents: DataFrame, settings: dict) -> DataFrame:
     return _per_field(documents, settings, "dl").where("dl > 0").select("field", settings["id"], "dl")
 

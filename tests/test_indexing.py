@@ -1,11 +1,15 @@
 """The index of a made-up catalogue: what is read back, and how much is shuffled on the way."""
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sparksift.jobs.search.indexing import build_search_index
 from sparksift.operators.search import batch
+from sparksift.operators.search.index import SearchIndex
+from sparksift.sources.store import Commit
 from tests.support import assert_same_rows, shuffled_bytes, table
 
 pytestmark = pytest.mark.usefixtures("like_large_tables")
@@ -46,3 +50,25 @@ def test_postings_of_common_terms_are_read_back_without_a_shuffle(spark, shop, m
     of_a_few = shuffled_bytes(build_search_index(spark, shop.add("products", products[:5])))
     of_all = shuffled_bytes(build_search_index(spark, shop.add("products", products[5:])))
     assert 0 < of_a_few == of_all
+
+
+def test_field_names_are_not_shuffled_with_the_postings(spark, destination, monkeypatch):
+    shuffled, replace = [], Commit.replace
+
+    def measuring(commit, name, rows, *rest):
+        if name == "postings":
+            shuffled.append(shuffled_bytes(rows))
+        return replace(commit, name, rows, *rest)
+
+    monkeypatch.setattr(Commit, "replace", measuring)
+    for field in ("text", "text_with_a_much_longer_name"):
+        SearchIndex(spark, destination).build(table(f"id long, {field} string", [(1, "oak lamp")]), "id", [field])
+    assert 0 < shuffled[0] == shuffled[1]
+
+
+def test_postings_are_stored_in_the_order_of_term_field_and_id(spark, destination):
+    documents = table("id long, title string, body string", [(-n, f"w{n} oak", f"oak w{n % 7}") for n in range(40)])
+    SearchIndex(spark, destination).build(documents, "id", ["title", "body"], shards=2)
+    files = [pq.ParquetFile(file).read().to_pylist() for file in Path(destination, "postings").rglob("*.parquet")]
+    assert sum(map(len, files)) == 160
+    assert all(rows == sorted(rows, key=lambda row: (row["term"], row["field"], row["id"])) for rows in files)
