@@ -8,7 +8,7 @@ import pytest
 
 from sparksift.operators.search import batch, similar
 from sparksift.operators.text.texts import Texts
-from tests.support import assert_same_rows, rows_passed_to, shuffled_bytes, table, values_of
+from tests.support import assert_same_rows, plan_of, rows_of, rows_passed_to, shuffled_bytes, table, values_of
 
 pytestmark = pytest.mark.usefixtures("like_large_tables")
 
@@ -59,6 +59,12 @@ def test_postings_are_not_shuffled_for_each_example():
     assert 0 < shuffled_bytes(found) < 2 * 300 * 300
 
 
+def test_hits_are_ranked_where_they_are_found():
+    found = similar.more_like_this(texts_of([(n, "oak") for n in range(3)]), max_doc_freq=3)
+    assert "hashpartitioning(example_id" not in plan_of(found)
+    assert rows_of(found, "example_id", "rank", "id")[:4] == [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2)]
+
+
 def test_postings_of_too_common_terms_do_not_reach_the_join(monkeypatch):
     joined = rows_passed_to(monkeypatch, similar, "lookup_join")
     similar.more_like_this(texts_of([(n, f"the of w{n // 2}") for n in range(20)]), max_doc_freq=2)
